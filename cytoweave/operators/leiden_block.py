@@ -1,0 +1,162 @@
+"""What one task does with its block of a graph: move nodes between communities, then fuse them.
+
+A node's fit to a community is its edge weight to it, less scale * the node's mass * the community's
+mass. Nodes of other blocks stand still and are known only by their community.
+"""
+
+import random
+from collections import Counter, deque
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+PARTS = "node bigint, part bigint, label bigint, mass bigint, volume bigint, scale double"
+
+# Two blocks could send two small communities into each other at once, which would only swap their
+# names. So this share of the labels holds still in each step, and only the others may join them.
+ANCHOR_SHARE = 0.4
+
+# That rule binds a node that is over a quarter of its community and over a sixteenth of the target.
+_OWN_SHARE, _TARGET_SHARE = 1 / 4, 1 / 16
+
+# A node waits for a later step if the moves open to it gain less than this share of its best move.
+_PATIENCE = 0.5
+
+
+@dataclass
+class _Nodes:
+    """Per node: weights to the block's other nodes, weights to labels outside of it, mass and label."""
+
+    inside: list[dict[int, int]]
+    outside: list[dict[int, int]]
+    masses: list[int]
+    labels: list[int]
+
+
+def improve_block(links: pa.Table) -> pa.Table:
+    """One row per node with its `part`: a connected set of nodes that now share a label.
+
+    A part is named by its least node, and label, mass and volume are the whole part's.
+    """
+    links = links.sort_by([("src", "ascending"), ("dst", "ascending")])
+    ids, first_links = np.unique(np.asarray(links["src"]), return_index=True)
+    own = links.take(first_links)
+    nodes, totals = _load(links, own, ids)
+    scale, seed = own["scale"][0].as_py(), own["seed"][0].as_py()
+    rng = random.Random(seed + int(ids[0]))
+
+    parts = np.arange(len(ids))
+    while True:
+        order = rng.sample(range(len(nodes.labels)), len(nodes.labels))
+        _move(nodes, totals, order, scale, seed, rng)
+        leaders, fused = np.unique(_fuse(nodes, order, scale), return_inverse=True)
+        if len(leaders) == len(order):
+            break
+        nodes, parts = _contract(nodes, leaders.tolist(), fused.tolist()), fused[parts]
+
+    return pa.table(
+        {
+            "graph": own["graph"],
+            "node": ids,
+            "part": ids[np.unique(parts, return_index=True)[1]][parts],
+            "label": np.array(nodes.labels)[parts],
+            "mass": np.array(nodes.masses)[parts],
+            "volume": np.bincount(parts, np.asarray(own["volume"])).astype(np.int64)[parts],
+            "scale": own["scale"],
+        }
+    )
+
+
+def _load(links: pa.Table, own: pa.Table, ids: np.ndarray) -> tuple[_Nodes, dict[int, int]]:
+    """The block's nodes, and the mass of every label that they have or touch."""
+    nodes = _Nodes([{} for _ in ids], [{} for _ in ids], own["mass"].to_pylist(), own["label"].to_pylist())
+    sources, targets, weights = (np.asarray(links[name]) for name in ("src", "dst", "weight"))
+    sources, places = np.searchsorted(ids, sources), np.searchsorted(ids, targets) % len(ids)
+    inner = ids[places] == targets
+    for node, other, weight in zip(sources[inner].tolist(), places[inner].tolist(), weights[inner].tolist()):
+        nodes.inside[node][other] = weight
+
+    if "label_mass" not in links.column_names:
+        totals = Counter()
+        for label, mass in zip(nodes.labels, nodes.masses):
+            totals[label] += mass
+        return nodes, dict(totals)
+
+    far_labels, far_masses = (np.asarray(links[name])[~inner].tolist() for name in ("dst_label", "dst_label_mass"))
+    for node, label, weight in zip(sources[~inner].tolist(), far_labels, weights[~inner].tolist()):
+        nodes.outside[node][label] = nodes.outside[node].get(label, 0) + weight
+    return nodes, dict(zip(far_labels, far_masses)) | dict(zip(nodes.labels, own["label_mass"].to_pylist()))
+
+
+def _move(nodes: _Nodes, totals: dict[int, int], order: list[int], scale: float, seed: int, rng: random.Random) -> None:
+    """Move nodes to their best-fitting label, revisiting the neighbours of every node that moves."""
+
+    def is_anchor(label: int) -> bool:
+        return hash((seed, label, seed)) % 1000 < 1000 * ANCHOR_SHARE
+
+    labels, queue, queued = nodes.labels, deque(order), set(order)
+    while queue:
+        node = queue.popleft()
+        queued.remove(node)
+        current, mass, outside = labels[node], nodes.masses[node], nodes.outside[node]
+        pulls = outside.copy()
+        for other, weight in nodes.inside[node].items():
+            pulls[labels[other]] = pulls.get(labels[other], 0) + weight
+
+        dominates = mass > _OWN_SHARE * totals[current]
+        totals[current] -= mass
+        chosen, cost = current, scale * mass
+        staying = chosen_fit = best_fit = pulls.get(current, 0) - cost * totals[current]
+        for label, weight in pulls.items():
+            fit = weight - cost * totals[label]
+            if fit > chosen_fit:
+                best_fit = max(best_fit, fit)
+                could_swap = dominates and label in outside and mass > _TARGET_SHARE * totals[label]
+                if not could_swap or (is_anchor(label) and not is_anchor(current)):
+                    chosen, chosen_fit = label, fit
+        if chosen_fit - staying < _PATIENCE * (best_fit - staying):
+            chosen, chosen_fit = current, staying
+        if chosen_fit < 0:
+            chosen = rng.getrandbits(62)
+
+        totals[chosen] = totals.get(chosen, 0) + mass
+        if chosen != current:
+            labels[node] = chosen
+            unsettled = [other for other in nodes.inside[node] if other not in queued and labels[other] != chosen]
+            queue.extend(unsettled)
+            queued.update(unsettled)
+
+
+def _fuse(nodes: _Nodes, order: list[int], scale: float) -> list[int]:
+    """Each node that is still alone joins its best-fitting adjacent group of the same label.
+
+    Nobody ever leaves a group, so every group is connected. Returns each node's group leader.
+    """
+    leaders, masses, joined = list(range(len(order))), list(nodes.masses), set()
+    for node in order:
+        if node in joined:
+            continue
+        pulls, label, cost = {}, nodes.labels[node], scale * masses[node]
+        for other, weight in nodes.inside[node].items():
+            if nodes.labels[other] == label:
+                pulls[leaders[other]] = pulls.get(leaders[other], 0) + weight
+        fit, leader = max(((weight - cost * masses[group], group) for group, weight in pulls.items()), default=(-1, 0))
+        if fit >= 0:
+            leaders[node] = leader
+            masses[leader] += masses[node]
+            joined.add(leader)
+    return leaders
+
+
+def _contract(nodes: _Nodes, leaders: list[int], fused: list[int]) -> _Nodes:
+    groups = _Nodes([{} for _ in leaders], [{} for _ in leaders], [0] * len(leaders), [nodes.labels[n] for n in leaders])
+    for node, group in enumerate(fused):
+        inside, outside = groups.inside[group], groups.outside[group]
+        groups.masses[group] += nodes.masses[node]
+        for other, weight in nodes.inside[node].items():
+            inside[fused[other]] = inside.get(fused[other], 0) + weight
+        for label, weight in nodes.outside[node].items():
+            outside[label] = outside.get(label, 0) + weight
+        inside.pop(group, None)
+    return groups
