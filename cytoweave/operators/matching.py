@@ -23,7 +23,7 @@ PAGE_VALUES = 2**23
 Costs = Callable[[pa.RecordBatch, pa.Table], np.ndarray]
 
 
-def best_match(rows: DataFrame, model: DataFrame, width: int, costs: Costs, page_values: int = PAGE_VALUES) -> DataFrame:
+def best_match(rows: DataFrame, model: DataFrame, width: int, costs: Costs) -> DataFrame:
     """Add the `match` with the least `cost`, ties to the least label, and its softmax `confidence`.
 
     `model` has one row per text `label`, with about `width` numbers each. All three columns are null
@@ -31,7 +31,7 @@ def best_match(rows: DataFrame, model: DataFrame, width: int, costs: Costs, page
     """
     unmatched = {"match": F.lit(None).cast("string"), "cost": F.lit(np.inf), "log_mass": F.lit(-np.inf)}
     matched, remaining = rows.withColumns(unmatched), model
-    page_labels = max(1, page_values // max(1, width))
+    page_labels = max(1, PAGE_VALUES // max(1, width))
     while (page := remaining.orderBy("label").limit(page_labels).toArrow().combine_chunks()).num_rows:
         matched = matched.mapInArrow(_challenge(page, width, costs), matched.schema.toNullable())
         if page.num_rows < page_labels:

@@ -23,6 +23,16 @@ KNOWN_TOOLS = {"tool_a": ("arpack", "randomized"), "tool_b": ("irlba",)}
 
 VALID, INVALID, UNREADABLE = 0, 1, 2
 
+# What a verdict says about a valid result.
+SUMMARY = {
+    "n_cells": "get(embedding.shape, 0)",
+    "n_genes": "get(loadings.shape, 0)",
+    "n_components": "get(embedding.shape, 1)",
+    "tool": "attrs.tool",
+    "tool_version": "attrs.tool_version",
+    "solver": "attrs.solver",
+}
+
 
 class _Rule(NamedTuple):
     """`broken` and `found` are SQL on the description; `message` has one slot for what was found."""
@@ -51,21 +61,13 @@ def error_rows(checked: DataFrame) -> DataFrame:
 def verdicts(checked: DataFrame) -> DataFrame:
     """One row per result with its verdict and status code, and a summary if it is valid."""
     n_errors = F.size("errors")
-    summary = {
-        "n_cells": "get(embedding.shape, 0)",
-        "n_genes": "get(loadings.shape, 0)",
-        "n_components": "get(embedding.shape, 1)",
-        "tool": "attrs.tool",
-        "tool_version": "attrs.tool_version",
-        "solver": "attrs.solver",
-    }
     status = F.when(n_errors == 0, VALID).when(F.col("file_state") == "ok", INVALID).otherwise(UNREADABLE)
     return checked.select(
         "run_id",
         F.when(n_errors == 0, "OK").otherwise("INVALID").alias("verdict"),
         status.alias("status_code"),
         n_errors.alias("n_errors"),
-        *[F.when(n_errors == 0, F.expr(value)).alias(name) for name, value in summary.items()],
+        *[F.when(n_errors == 0, F.expr(value)).alias(name) for name, value in SUMMARY.items()],
     )
 
 

@@ -1,13 +1,17 @@
-"""The list of cell ids that passed an earlier quality filter.
+"""The list of cell ids that passed an earlier quality filter."""
 
-The list comes as rows (line_no, line): a table, or a plain or gzipped file read by `text.read_lines`.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import strip_white_space
 from cytoweave.operators.ordering import number_rows
+from cytoweave.sources.tables import read_table
+from cytoweave.sources.text import read_lines
+
+
+def read_kept_lines(spark: SparkSession, folder: str, text_file: str | None = None) -> DataFrame:
+    """Rows (line_no, line) from a plain or gzipped text file, or else from the folder's table kept_lines."""
+    return read_lines(spark, text_file) if text_file else read_table(spark, folder, "kept_lines")
 
 
 def _listed_ids(lines: DataFrame) -> DataFrame:

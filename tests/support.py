@@ -1,5 +1,7 @@
 """Comparing tables, and building small inputs."""
 
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -91,3 +93,15 @@ def edges_frame(spark, edges, value="weight"):
 
 def lines_frame(spark, lines):
     return spark.createDataFrame(pa.table({"line_no": np.arange(1, len(lines) + 1), "line": pa.array(lines, pa.string())}))
+
+
+@contextmanager
+def settings(spark, changed):
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
