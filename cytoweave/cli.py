@@ -1,4 +1,4 @@
-"""The command line: one subcommand per stage, one for all five, and one to validate PCA results."""
+"""The command line: one subcommand per stage, one for all five, and ones to validate and export."""
 
 import argparse
 import logging
@@ -29,12 +29,16 @@ from cytoweave.plans.parameters import (
 from cytoweave.plans.run import Run
 from cytoweave.plans.workflow import run_from_counts
 from cytoweave.session import build_session
+from cytoweave.sources import files
+from cytoweave.sources.count_input import open_counts
 from cytoweave.sources.embedding import EmbeddingText
 from cytoweave.sources.graphs import weighted_edges
 from cytoweave.sources.kept_cells import read_kept_lines
+from cytoweave.sources.matrix_market import write_matrix_market
 from cytoweave.sources.matrix_output import read_matrix
 from cytoweave.sources.outputs import Output, find_output
-from cytoweave.sources.raw_counts import RawCounts, read_cells
+from cytoweave.sources.pca_output import describe_published, descriptions_frame
+from cytoweave.sources.raw_counts import read_cells
 from cytoweave.sources.stored_matrix import StoredMatrix
 from cytoweave.sources.tables import read_table
 
@@ -56,12 +60,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _normalize(run: Run, arguments: argparse.Namespace) -> int:
     parameters = _parameters(Normalize, arguments)
     lines = read_kept_lines(run.spark, arguments.counts, arguments.kept)
-    return _show(stages.normalize_stage(run, RawCounts.read(run.spark, arguments.counts), lines, parameters))
+    return _show(stages.normalize_stage(run, open_counts(run.spark, arguments.counts), lines, parameters))
 
 
 def _select(run: Run, arguments: argparse.Namespace) -> int:
     parameters = _parameters(Select, arguments)
-    raw = RawCounts.read(run.spark, arguments.counts) if arguments.counts else None
+    raw = open_counts(run.spark, arguments.counts) if arguments.counts else None
     return _show(stages.select_stage(run, _open_matrix(run.spark, arguments.matrix), parameters, raw))
 
 
@@ -101,16 +105,27 @@ def _all_stages(run: Run, arguments: argparse.Namespace) -> int:
 def _validate(run: Run, arguments: argparse.Namespace) -> int:
     if arguments.results:
         report = stages.validation_stage(run, read_table(run.spark, arguments.results, "pca_outputs"))
-        _show(report)
-        return report.facts["status_code"]
-    checked = stages.check_pca_result(run.open("pcas"), run.open("loadings"))
-    verdict = validation.verdicts(checked).first()
-    print(f"{verdict['verdict']}: {run.path('pcas')}")
-    for error in checked.first()["errors"]:
-        print(f"  {error['message']}")
-    if verdict["status_code"] == validation.VALID:
-        print("  " + ", ".join(f"{name} {verdict[name]}" for name in validation.SUMMARY))
-    return verdict["status_code"]
+    else:
+        prefixes = arguments.runs or [files.join(run.output_dir, run.name)]
+        described = descriptions_frame(run.spark, [describe_published(run.spark, prefix) for prefix in prefixes])
+        report = stages.validation_stage(run, described, stages.OWN_TOOL)
+        _show_verdicts(report, prefixes)
+    _show(report)
+    return report.facts["status_code"]
+
+
+def _show_verdicts(report: Output, prefixes: Sequence[str]) -> None:
+    errors = report.read("errors").collect()
+    for prefix, verdict in zip(prefixes, sorted(report.read("verdicts").collect())):
+        summary = ", ".join(f"{name} {verdict[name]}" for name in validation.SUMMARY)
+        details = [error["message"] for error in errors if error["run_id"] == verdict["run_id"]]
+        print(f"{verdict['verdict']}: {prefix}", *(details or [summary]), sep="\n  ")
+
+
+def _export(run: Run, arguments: argparse.Namespace) -> int:
+    draft = run.draft("mtx")
+    write_matrix_market(draft, stages.sound_part(_open_matrix(run.spark, arguments.matrix)))
+    return _show(draft.publish())
 
 
 def _parameters(stage: type, arguments: argparse.Namespace, **fixed: str) -> Parameters:
@@ -133,12 +148,13 @@ def _show(*outputs: Output) -> int:
 _OPTIONS = {
     "output-dir": {"required": True, "help": "folder for the outputs"},
     "name": {"required": True, "help": "prefix of the outputs' names"},
-    "counts": {"required": True, "help": "folder with the tables raw_counts, cells and genes"},
+    "counts": {"required": True, "help": "folder with raw_counts, cells and genes, or with Matrix Market files"},
     "kept": {"help": "text file of cell ids, maybe gzipped (default: the table kept_lines beside the counts)"},
     "matrix": {"required": True, "help": "a stage's matrix output, or a folder with matrix_cells and matrix_genes"},
     "embedding": {"required": True, "help": "the PCA stage's NAME_pcas, or tab-separated text"},
     "graph": {"required": True, "help": "the neighbour stage's output, or a folder with stored_weights and cells"},
-    "results": {"help": "folder with the table pca_outputs (default: check the PCA output of this name)"},
+    "runs": {"nargs": "+", "metavar": "DIR/NAME", "help": "runs whose PCA output to check (default: this one)"},
+    "results": {"help": "instead, a folder with the table pca_outputs that describes other tools' results"},
     "flavor": {"required": True},
     "normalization": {"choices": NORMALIZE_FLAVORS, "default": NORMALIZE_FLAVORS[0]},
     "selection": {"required": True, "choices": SELECT_FLAVORS},
@@ -202,5 +218,6 @@ def _parser() -> argparse.ArgumentParser:
         """counts kept normalization selection number-selected solver n-components unit-variance
         n-neighbors weighting effort objective resolution seed""",
     )
-    add("validate", _validate, "check PCA results against the format", "results")
+    add("validate", _validate, "check PCA results against the format", "runs results")
+    add("export", _export, "write a matrix as Matrix Market text for single-machine tools", "matrix")
     return parser

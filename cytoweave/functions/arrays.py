@@ -20,11 +20,6 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often lambdas inside `body` use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def array_sum(values: Column | str, then: Callable[[Column], Column] | None = None) -> Column:
     """The sum of an array, or `then(sum)` with the sum evaluated only once."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, then)
@@ -43,30 +38,6 @@ def zip_named(**arrays: Column | str) -> Column:
     return F.arrays_zip(*[column(values).alias(name) for name, values in arrays.items()])
 
 
-def tidy_entries(indices: Column | str, data: Column | str) -> Column:
-    """Structs (index, value) in index order, with repeated indices added up and zeros dropped."""
-    entries = F.sort_array(zip_named(index=indices, value=data).cast("array<struct<index:int,value:double>>"))
-    has_repeats = F.size(F.array_distinct(indices)) < F.size(indices)
-    summed = F.when(has_repeats, bind(entries, _sum_runs)).otherwise(entries)
-    return F.filter(summed, lambda entry: entry["value"] != 0)
-
-
-def _sum_runs(entries: Column) -> Column:
-    """Collapse each run of equal indices in sorted, non-empty entries."""
-
-    def starts_run(place: Column) -> Column:
-        return fails(F.get(entries, place - 1)["index"] == entries[place]["index"])
-
-    def collapse(start: Column, stop: Column) -> Column:
-        run = F.slice(entries, start + 1, F.coalesce(stop, F.size(entries)) - start)
-        return F.struct(entries[start]["index"].alias("index"), array_sum(run["value"]).alias("value"))
-
-    return bind(
-        F.filter(F.sequence(F.lit(0), F.size(entries) - 1), starts_run),
-        lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), collapse),
-    )
-
-
 def outer_zip(left: tuple[Column | str, Column | str], right: tuple[Column | str, Column | str]) -> Column:
     """Line up two (indices, values) vectors as sorted structs (index, left, right); absent is null."""
     joined = F.map_zip_with(

@@ -32,7 +32,7 @@ def fit_type_model(counts: CellMatrix, label: str) -> DataFrame:
     Training is one aggregation over the labelled cells.
     """
     width = len(counts.genes)
-    sums = materialize(gene_sums(_damped(counts).where(F.col(label).isNotNull()), [label]))
+    sums = materialize(gene_sums(counts.where(F.col(label).isNotNull()), [label], F.log1p("value")))
 
     def totals(rows: pa.Table) -> np.ndarray:
         return np.bincount(np.asarray(rows["gene_no"]) - CELL_TALLY, np.asarray(rows["total"]), width + 1)[1:]
@@ -53,9 +53,9 @@ def predict_types(counts: CellMatrix, model: DataFrame) -> DataFrame:
     width = len(counts.genes)
 
     def surprise(rows: pa.RecordBatch, page: pa.Table) -> np.ndarray:
-        return -(to_dense(rows, width) @ to_matrix(page["log_shares"]).T + np.asarray(page["log_prior"]))
+        return -(np.log1p(to_dense(rows, width)) @ to_matrix(page["log_shares"]).T + np.asarray(page["log_prior"]))
 
-    return best_match(_damped(counts).rows, model, width, surprise).drop("indices", "data", "cost")
+    return best_match(counts.rows, model, width, surprise).drop("indices", "data", "cost")
 
 
 def accuracy_by_label(predicted: DataFrame, label: str) -> DataFrame:
@@ -63,7 +63,3 @@ def accuracy_by_label(predicted: DataFrame, label: str) -> DataFrame:
     is_right = F.col("match").eqNullSafe(F.col(label)).cast("double")
     known = predicted.where(F.col(label).isNotNull())
     return known.groupBy(label).agg(F.count("*").alias("n_cells"), F.avg(is_right).alias("accuracy"))
-
-
-def _damped(counts: CellMatrix) -> CellMatrix:
-    return counts.with_data(F.transform("data", lambda count: F.log1p(count)))

@@ -59,10 +59,11 @@ def with_silhouette(points: DataFrame, label: str, dimensions: int) -> DataFrame
     size, between, within = F.col("size"), F.col("cost"), F.col("within")
     larger = F.greatest(within, between)
     is_defined = (size > 1) & between.isNotNull() & (larger >= NOISE)
+    silhouette = F.when(is_defined, (between - within) / larger).otherwise(0.0)
     return (
         matched.join(centres.withColumnRenamed("label", label), label)
         .withColumn("within", F.try_divide(size * (squared_distance("vec", "centre") + F.col("spread")), size - 1))
-        .select(*points.columns, "match", F.when(is_defined, (between - within) / larger).otherwise(0.0).alias("silhouette"))
+        .select(*points.columns, "match", silhouette.alias("silhouette"))
     )
 
 

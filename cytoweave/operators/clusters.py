@@ -35,9 +35,12 @@ def label_by_size(members: DataFrame, group: str) -> DataFrame:
 
 def side_by_side(labelled: DataFrame, graphs: Sequence[int]) -> DataFrame:
     """One row (cell_pos, cell_id) per cell with its label in each graph as `cluster_<graph>`."""
-    number = F.col("cluster").cast("bigint")
-    labels = [F.max(F.when(F.col("graph") == graph, number)).cast("string").alias(f"cluster_{graph}") for graph in graphs]
-    return labelled.groupBy("cell_pos", "cell_id").agg(*labels)
+
+    def label_in(graph: int) -> Column:
+        number = F.max(F.when(F.col("graph") == graph, F.col("cluster").cast("bigint")))
+        return number.cast("string").alias(f"cluster_{graph}")
+
+    return labelled.groupBy("cell_pos", "cell_id").agg(*map(label_in, graphs))
 
 
 def majority(rows: DataFrame, group: str, label: str) -> DataFrame:
@@ -73,7 +76,11 @@ def agreement(cells: DataFrame, first: str, second: str, groups: Sequence[str])
     kinds["joint"] = ~(kinds["a"] | kinds["b"])
     terms = {"cells": size, "labels": F.lit(1), "pairs": size * ((size - 1) / 2), "logs": size * F.log(size)}
     sums = counts.groupBy(*groups).agg(
-        *[F.sum(F.when(test, term)).alias(f"{kind}_{name}") for kind, test in kinds.items() for name, term in terms.items()]
+        *[
+            F.sum(F.when(is_kind, term)).alias(f"{kind}_{name}")
+            for kind, is_kind in kinds.items()
+            for name, term in terms.items()
+        ]
     )
 
     n = F.col("joint_cells")

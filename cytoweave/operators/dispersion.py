@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 from cytoweave.functions.scalars import NOISE, denoise, is_finite, or_zero, sample_variance
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.operators.gene_stats import gene_sums, over_whole_axis, with_cell_counts, with_rank
+from cytoweave.operators.normalize import scaled_value
 
 MEAN_BINS = 20
 
 
-def rank_by_dispersion(scaled: CellMatrix) -> DataFrame:
-    """Score and rank every gene of a matrix of depth-scaled values that are not logged."""
-    return rank_sums(gene_sums(scaled), scaled.genes)
+def rank_counts(counts: CellMatrix) -> DataFrame:
+    """Score and rank every gene of a count matrix on its depth-scaled values."""
+    return rank_sums(gene_sums(counts, value=scaled_value()), counts.genes)
+
+
+def rank_log_values(normalized: CellMatrix) -> DataFrame:
+    """Score and rank every gene of a log-normalised matrix."""
+    return rank_sums(unlogged_sums(normalized), normalized.genes)
+
+
+def unlogged_sums(normalized: CellMatrix) -> DataFrame:
+    return gene_sums(normalized, value=F.expm1("value"))
 
 
 def rank_sums(sums: DataFrame, genes: GeneAxis) -> DataFrame:
@@ -26,19 +36,19 @@ def rank_sums(sums: DataFrame, genes: GeneAxis) -> DataFrame:
     return _score(over_whole_axis(sums, genes), len(genes), groups=())
 
 
-def rank_across_groups(scaled: CellMatrix, group: str, number: int) -> DataFrame:
+def rank_across_groups(counts: CellMatrix, group: str, number: int) -> DataFrame:
     """Rank genes by how many groups of cells have them among their own `number` best.
 
     Genes that merely differ between groups get no votes. Returns the gene axis with `votes`, the
     `mean_rank` in the voting groups and the overall `rank`.
     """
-    ballots = _score(gene_sums(scaled, [group]), len(scaled.genes), [group])
+    ballots = _score(gene_sums(counts, [group], scaled_value()), len(counts.genes), [group])
     tally = (
         ballots.where(F.col("score").isNotNull() & (F.col("rank") <= number))
         .groupBy("gene_no")
         .agg(F.count("*").alias("votes"), F.avg("rank").alias("mean_rank"))
     )
-    axis = scaled.genes.frame(scaled.spark).join(tally, "gene_no", "left").withColumn("votes", or_zero("votes"))
+    axis = counts.genes.frame(counts.spark).join(tally, "gene_no", "left").withColumn("votes", or_zero("votes"))
     return axis.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("votes"), "mean_rank", "gene_no")))
 
 

@@ -6,36 +6,39 @@ leaves the aggregation has one row per gene and group; windows over it are bound
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.functions.scalars import comparable, or_zero
+from cytoweave.functions.arrays import array_sum
+from cytoweave.functions.scalars import column, comparable, or_zero
 from cytoweave.matrix import CellMatrix, GeneAxis
 
 SUMS = ("n_nonzero", "total", "squares")
 
-# An extra entry in every cell, so that the pass that sums the genes also counts the cells.
+# An extra entry without a value in every cell, so that the pass that sums the genes also counts the cells.
 CELL_TALLY = -1
 
 
-def gene_sums(matrix: CellMatrix, groups: Sequence[str] = ()) -> DataFrame:
+def gene_sums(
+    matrix: CellMatrix, groups: Sequence[str] = (), value: Column | str = "value", **more: Column
+) -> DataFrame:
     """Rows (*groups, gene_no, n_nonzero, total, squares) for the genes seen in each group.
 
+    What is summed is an expression of an entry's `value` and its cell's `depth`, and each keyword sums
+    another one. Applied here it runs as generated code, several times faster than inside a list.
+
     The row with gene_no `CELL_TALLY` counts the group's cells. Sums of different cells simply add.
     """
     tallied = matrix.rows.withColumns(
-        {"indices": F.array_append("indices", CELL_TALLY), "data": F.array_append("data", 0.0)}
-    )
-    return (
-        matrix.with_rows(tallied)
-        .entries(*groups)
-        .groupBy(*groups, "gene_no")
-        .agg(
-            F.count("*").alias("n_nonzero"),
-            F.sum("value").alias("total"),
-            F.sum(F.col("value") * F.col("value")).alias("squares"),
-        )
+        {
+            "depth": array_sum("data"),
+            "indices": F.concat("indices", F.array(F.lit(CELL_TALLY))),
+        }
     )
+    terms = {"total": column(value), "squares": column(value) * column(value), **more}
+    sums = [or_zero(F.sum(term)).alias(name) for name, term in terms.items()]
+    entries = matrix.with_rows(tallied).entries(*groups, "depth")
+    return entries.groupBy(*groups, "gene_no").agg(F.count("*").alias("n_nonzero"), *sums)
 
 
 def add_sums(sums: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

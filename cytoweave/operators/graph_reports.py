@@ -36,7 +36,7 @@ def audit_edges(stored: DataFrame, cells: DataFrame, value: Column, is_valid: Co
         F.max(F.when(is_good, F.col("src"))).alias("last_start"),
     )
 
-    def total(amount: Column | str, condition: str) -> Column:
+    def total(amount: str, condition: str) -> Column:
         return or_zero(F.sum(F.when(F.expr(f"place = 0 AND {condition}"), F.expr(amount))))
 
     tallies = {
@@ -117,9 +117,9 @@ def pack_graphs(cells: DataFrame, **graphs: DataFrame) -> DataFrame:
     graphs to each other as edge rows, which have no such limit.
     """
     axis = number_rows(cells.select("cell_pos", "cell_id"), ["cell_pos"], "row_no")
-    packed = axis
+    packed, indices = axis, axis.selectExpr("cell_pos AS dst", "row_no AS index")
     for name, entries in graphs.items():
-        located = entries.toDF("cell_pos", "dst", "value").join(axis.selectExpr("cell_pos AS dst", "row_no AS index"), "dst")
+        located = entries.toDF("cell_pos", "dst", "value").join(indices, "dst")
         runs = located.groupBy("cell_pos").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("run"))
         lists = {f"{name}_indices": or_empty("run.index"), f"{name}_data": or_empty("run.value")}
         packed = packed.join(runs, "cell_pos", "left").withColumns(lists).drop("run")

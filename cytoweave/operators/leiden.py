@@ -26,13 +26,14 @@ from cytoweave.functions.arrow import schema_with
 from cytoweave.functions.scalars import hash_bucket, seeded_fraction
 from cytoweave.operators.components import connected_components
 from cytoweave.operators.edges import as_graphs, both_directions, by_block, by_pair, with_ends
+from cytoweave.operators.joins import lookup_side
 from cytoweave.operators.leiden_block import PARTS, improve_block
 from cytoweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
 OBJECTIVES = ("RBConfiguration", "CPM", "Modularity")
 
 # A block holds about a quarter of all links (an edge has one at each end), within these bounds.
-MIN_BLOCK_LINKS, MAX_BLOCK_LINKS = 20_000, 500_000
+MIN_BLOCK_LINKS, MAX_BLOCK_LINKS = 20_000, 300_000
 MIN_BLOCKS = 8
 
 # Two passes suffice unless the first needed more than this many levels; then a third follows.
@@ -48,6 +49,7 @@ STALLED_SHARE = 0.95
 MERGE_TOLERANCE = 1e-4
 
 _NODE = ["graph", "node"]
+_WEIGHT_BITS, _NAME_BITS = 32, 46
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,6 +63,11 @@ class _Level:
     links: DataFrame
     nodes: DataFrame
     n_links: int
+    n_nodes: int
+
+    def lookup(self, per_node: DataFrame) -> DataFrame:
+        """Mark a table with at most one row per node as the side that the links look up."""
+        return lookup_side(per_node, self.n_nodes)
 
 
 def leiden(
@@ -84,11 +91,11 @@ def leiden(
     block_links = block_links or min(max(n_edges // 2, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
     graphs = edges.groupBy("graph").agg(F.sum("weight").alias("total_weight"), F.max("unit").alias("unit"))
     links = both_directions(edges.drop("unit"))
-    cells = materialize(_first_nodes(links, graphs, objective, F.lit(resolution), seed))
+    cells, n_cells = materialize_counted(_first_nodes(links, graphs, objective, F.lit(resolution), seed))
 
     def run_pass(nodes: DataFrame, pass_no: int) -> list[DataFrame]:
         pass_seed = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(pass_no))
-        return _climb(_Level(links, nodes, 2 * n_edges), graphs, pass_seed, block_links)
+        return _climb(_Level(links, nodes, 2 * n_edges, n_cells), graphs, pass_seed, block_links)
 
     merges = run_pass(cells, 0)
     for pass_no in range(1, PASSES + (len(merges) > DEEP_LEVELS)):
@@ -101,31 +108,38 @@ def _with_whole_weights(edges: DataFrame) -> tuple[DataFrame, int]:
     """Weights in multiples of a `unit` that is as fine as a 64-bit total allows."""
     positive = as_graphs(edges).where("weight > 0").select("graph", "src", "dst", "weight")
     stored, measured = materialize_measured(positive, n_edges=F.count("*"), heaviest=F.max("weight"))
-    bits = min(32, 60 - measured["n_edges"].bit_length())
+    bits = min(_WEIGHT_BITS, 60 - measured["n_edges"].bit_length())
     unit = math.ldexp(1.0, math.frexp(measured["heaviest"] or 1.0)[1] - bits)
     whole = F.greatest(F.ceil(F.col("weight") / unit), F.lit(1))
     return stored.withColumns({"weight": whole, "unit": F.lit(unit)}), measured["n_edges"]
 
 
-def _first_nodes(links: DataFrame, graphs: DataFrame, objective: str, resolution: Column, seed: Column | int) -> DataFrame:
-    """Every cell labelled with its closest founder, so that the first blocks already hold neighbours."""
+def _first_nodes(
+    links: DataFrame, graphs: DataFrame, objective: str, resolution: Column, seed: Column | int
+) -> DataFrame:
+    """Every cell labelled after its closest founder, so that the first blocks already hold neighbours."""
+
+    def name(node: str) -> Column:
+        return F.floor(seeded_fraction(seed, node) * 2**_NAME_BITS)
 
     def founds(node: str) -> Column:
-        return seeded_fraction(seed, node) < FOUNDER_SHARE
+        return name(node) < FOUNDER_SHARE * 2**_NAME_BITS
 
-    closeness = F.col("weight") + seeded_fraction(seed, "src", "dst")
+    # The weight in the high bits and the founder's name in the low ones: a plain maximum picks both.
+    offer = F.shiftleft(F.shiftright("weight", _WEIGHT_BITS + _NAME_BITS - 62), _NAME_BITS) + name("dst")
     nodes = links.groupBy("graph", F.col("src").alias("node")).agg(
         F.sum("weight").alias("strength"),
         F.count("*").alias("degree"),
-        F.max(F.when(founds("dst"), F.struct(closeness, "dst")))["dst"].alias("founder"),
+        F.max(F.when(founds("dst"), offer)).bitwiseAND(2**_NAME_BITS - 1).alias("founder"),
     )
-    if objective == "CPM":
-        mass, scale = F.lit(1).cast("bigint"), resolution / F.col("unit")
-    else:
-        mass, scale = F.col("strength"), (1.0 if objective == "Modularity" else resolution) / (2 * F.col("total_weight"))
+    mass, scale = {
+        "RBConfiguration": (F.col("strength"), resolution / (2 * F.col("total_weight"))),
+        "Modularity": (F.col("strength"), 1.0 / (2 * F.col("total_weight"))),
+        "CPM": (F.lit(1).cast("bigint"), resolution / F.col("unit")),
+    }[objective]
     return nodes.join(graphs, "graph").select(
         *_NODE,
-        F.coalesce(F.when(~founds("node"), F.col("founder")), "node").alias("label"),
+        F.coalesce(F.when(~founds("node"), F.col("founder")), name("node")).alias("label"),
         mass.alias("mass"),
         F.col("degree").alias("volume"),
         scale.alias("scale"),
@@ -153,7 +167,7 @@ def _climb(level: _Level, graphs: DataFrame, seed: Column, block_links: int) ->
             break
         stalls = stalls + 1 if size["parts"] > STALLED_SHARE * size["nodes"] else 0
         merges.append(parts)
-        level = _contract(level, parts)
+        level = _contract(level, parts, size["parts"])
     return merges
 
 
@@ -171,12 +185,16 @@ def _improve(level: _Level, seed: Column, block_links: int) -> DataFrame:
     nodes = _with_degrees(level)
     labels = nodes.groupBy("graph", "label").agg(F.sum("mass").alias("label_mass"), F.sum("degree").alias("load"))
     together = F.when(F.col("load") <= block_links // 2, F.col("label")).otherwise(F.col("home"))
-    placed = nodes.join(labels, ["graph", "label"]).withColumn("block", hash_bucket(n_blocks, seed, together))
+    placed = nodes.join(level.lookup(labels), ["graph", "label"])
+    placed = placed.withColumn("block", hash_bucket(n_blocks, seed, together))
     fits = F.col("degree") <= block_links
 
-    near = placed.where(fits).selectExpr("graph", "node AS src", "block", "label", "label_mass", "mass", "volume", "scale")
+    near = placed.where(fits).withColumnRenamed("node", "src").drop("home", "degree", "load")
     far = placed.selectExpr("graph", "node AS dst", "label AS dst_label", "label_mass AS dst_label_mass")
-    improved = _run_blocks(level.links.join(near, ["graph", "src"]).join(far, ["graph", "dst"]), n_blocks, seed)
+    links = level.links.join(level.lookup(near), ["graph", "src"]).join(level.lookup(far), ["graph", "dst"])
+    improved = _run_blocks(links, n_blocks, seed)
+    if level.n_nodes <= block_links:
+        return improved
     return improved.union(nodes.where(~fits).withColumn("part", F.col("node")).select(*improved.columns))
 
 
@@ -191,11 +209,11 @@ def _run_blocks(links: DataFrame, n_blocks: int, seed: Column) -> DataFrame:
     return blocks.applyInArrow(improve_block, schema_with(links, ["graph"], PARTS))
 
 
-def _contract(level: _Level, parts: DataFrame) -> _Level:
-    between = with_ends(level.links, parts, "node", "part").where("src_part != dst_part")
+def _contract(level: _Level, parts: DataFrame, n_parts: int) -> _Level:
+    between = with_ends(level.links, level.lookup(parts), "node", "part").where("src_part != dst_part")
     merged = between.groupBy("graph", F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
     links, n_links = materialize_counted(merged.agg(F.sum("weight").alias("weight")))
-    return _Level(links, parts.where("node = part").withColumnRenamed("part", "home"), n_links)
+    return _Level(links, parts.where("node = part").withColumnRenamed("part", "home"), n_links, n_parts)
 
 
 def _connected_pieces(level: _Level) -> DataFrame:

@@ -150,7 +150,8 @@ def _fuse(nodes: _Nodes, order: list[int], scale: float) -> list[int]:
 
 
 def _contract(nodes: _Nodes, leaders: list[int], fused: list[int]) -> _Nodes:
-    groups = _Nodes([{} for _ in leaders], [{} for _ in leaders], [0] * len(leaders), [nodes.labels[n] for n in leaders])
+    labels = [nodes.labels[leader] for leader in leaders]
+    groups = _Nodes([{} for _ in leaders], [{} for _ in leaders], [0] * len(leaders), labels)
     for node, group in enumerate(fused):
         inside, outside = groups.inside[group], groups.outside[group]
         groups.masses[group] += nodes.masses[node]

@@ -39,7 +39,8 @@ def best_match(rows: DataFrame, model: DataFrame, width: int, costs: Costs) -> D
         matched, remaining = materialize(matched), model.where(F.col("label") > page["label"][-1].as_py())
     found = F.col("match").isNotNull()
     confidence = F.least(F.exp(-F.col("cost") - F.col("log_mass")), F.lit(1.0))
-    return matched.withColumns({"cost": F.when(found, F.col("cost")), "confidence": F.when(found, confidence)}).drop("log_mass")
+    results = {"cost": F.when(found, F.col("cost")), "confidence": F.when(found, confidence)}
+    return matched.withColumns(results).drop("log_mass")
 
 
 def _challenge(page: pa.Table, width: int, costs: Costs) -> Callable:

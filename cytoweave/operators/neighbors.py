@@ -162,7 +162,7 @@ def _choose_pivots(points: DataFrame, seed: int) -> np.ndarray:
 
 def _without_surplus_copies(points: DataFrame, count: int) -> DataFrame:
     """Ties go to the lower cell_pos, so only the first count + 1 of equal vectors can be listed."""
-    copy_no = F.row_number().over(Window.partitionBy("vec").orderBy("cell_pos"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vec"), "vec").orderBy("cell_pos"))
     return points.select("cell_pos", "vec", copy_no.alias("copy_no")).where(F.col("copy_no") <= count + 1)
 
 
@@ -216,8 +216,8 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Squared distances, taken about the pivots' mean so that a common offset costs no precision."""
-    origin = pivots.mean(axis=0)
+    """Squared distances, taken about the pivots' median so that a common offset costs no precision."""
+    origin = np.median(pivots, axis=0)
     vectors, pivots = vectors - origin, pivots - origin
     return _squared_norms(vectors)[:, None] + (_squared_norms(pivots) - 2 * vectors @ pivots.T)
 
@@ -233,7 +233,7 @@ def _within_reach(visitors: pa.Table, radii: np.ndarray, home: int, buckets: _Bu
     for batch in in_blocks(visitors.to_batches(), len(pivots)):
         vectors, radius = to_matrix(batch["vec"]), radii[start : start + len(batch), None]
         squared = _to_pivots(vectors, pivots)
-        margin = _MARGIN * (np.abs(squared) + _squared_norms(vectors - pivots.mean(axis=0))[:, None])
+        margin = _MARGIN * (np.abs(squared) + _squared_norms(vectors - np.median(pivots, axis=0))[:, None])
         near_border = squared - squared[:, [home]] - margin <= 2 * gaps * effort * radius
         with np.errstate(invalid="ignore"):
             near_ball = np.sqrt(np.maximum(squared - margin, 0)) <= buckets.extents + radius

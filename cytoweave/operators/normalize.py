@@ -4,38 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import array_sum
+from cytoweave.functions.scalars import column
 from cytoweave.matrix import CellMatrix
 
 # Every cell is scaled to this many counts.
 TARGET_DEPTH = 10_000.0
 
 
-def scaled_values(counts: Column | str) -> Column:
-    return array_sum(counts, lambda depth: F.transform(counts, lambda count: TARGET_DEPTH * count / depth))
+def scaled_value(count: Column | str = "value", depth: Column | str = "depth") -> Column:
+    return TARGET_DEPTH * column(count) / column(depth)
 
 
-def log_value(count: Column, depth: Column) -> Column:
-    return F.log1p(TARGET_DEPTH * count / depth)
+def log_value(count: Column | str = "value", depth: Column | str = "depth") -> Column:
+    return F.log1p(scaled_value(count, depth))
 
 
 def log_values(counts: Column | str) -> Column:
+    """The log values of one cell's list of counts."""
     return array_sum(counts, lambda depth: F.transform(counts, lambda count: log_value(count, depth)))
 
 
-def scale_depth(counts: CellMatrix) -> CellMatrix:
-    """Scale each cell to the target depth. An empty cell stays empty."""
-    return counts.with_data(scaled_values("data"))
-
-
 def log_normalize(counts: CellMatrix) -> CellMatrix:
     """ln(1 + scaled count) as the data; the counts stay available as the list `counts`."""
     return counts.with_rows(counts.rows.withColumns({"counts": F.col("data"), "data": log_values("data")}))
 
 
-def undo_log(normalized: CellMatrix) -> CellMatrix:
-    return normalized.with_data(F.transform("data", lambda value: F.expm1(value)))
-
-
 def with_depths(counts: CellMatrix) -> DataFrame:
     """Each cell's annotations with its depth, detected genes, scale factor and top gene's share."""
     measured = counts.rows.withColumn("depth", array_sum("data"))

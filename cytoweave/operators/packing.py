@@ -2,71 +2,81 @@
 
 This is the only step that touches every raw entry, so it decides the cost of a run. Grouping by cell
 and gene and then by cell would shuffle each entry twice as a row of its own. Instead every task first
-folds its entries into runs, one per cell, and only the runs are shuffled. A run has at most one entry
-per gene, so a cell with a huge number of repeated rows is small before it leaves the task.
+folds its entries into runs, one per cell, and only the runs are shuffled, once. A run has at most one
+entry per gene, so a cell with a huge number of repeated rows is small before it leaves the task.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from cytoweave.functions.arrays import or_empty
 from cytoweave.functions.arrow import list_lengths, list_values, to_lists
 from cytoweave.matrix import GeneAxis
 
 # Entries that a task holds before it folds them.
 BUFFER_ENTRIES = 2**21
 
-# Equally long arrays: cell keys, gene numbers, then one array per amount.
+# Equally long arrays: cells, gene numbers, then one array per amount.
 Entries = list[np.ndarray]
 
 
 def pack_entries(
-    entries: DataFrame, genes: GeneAxis, amounts: Sequence[str], buffer_entries: int = BUFFER_ENTRIES
+    entries: DataFrame, cells: DataFrame, genes: GeneAxis, amounts: Sequence[str], keep_empty: bool = True
 ) -> DataFrame:
-    """Rows (cell_idx, indices, *amounts) from rows (cell_idx, gene_idx, *amounts) without nulls.
+    """Add to each of `cells` its ascending gene numbers `indices` and one list per name in `amounts`.
 
-    Amounts of the same cell and gene add up. Entries of genes that are not on the axis are left out.
+    `entries` are rows (cell_idx, gene_idx, *amounts) without nulls. Amounts of the same cell and gene
+    add up, and entries of other cells or genes are left out.
     """
-    keys, width = genes.keys, len(genes)
-    names = ["cell_idx", "indices", *amounts]
-    schema = "cell_idx bigint, indices array<int>, " + ", ".join(f"{name} array<double>" for name in amounts)
+    lists, width = ["indices", *amounts], len(genes)
+    runs = _task_runs(entries, genes, amounts)
+    runs = cells.hint("shuffle_hash").join(runs, "cell_idx", "left" if keep_empty else "inner")
+    # The window keeps a cell's runs next to each other in one task, on the shuffle that the join made.
+    run_no = F.row_number().over(Window.partitionBy("cell_idx").orderBy("cell_idx"))
+    runs = runs.withColumns({name: or_empty(name) for name in lists} | {"opens_cell": run_no == 1})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            merged = _merge_runs(pa.Table.from_batches([*unfinished, batch], batch.schema), lists, width)
+            unfinished = [merged[-1:]]
+            yield merged[:-1]
+        yield from unfinished
+
+    return runs.mapInArrow(merge, runs.schema.toNullable()).drop("opens_cell")
+
+
+def _task_runs(entries: DataFrame, genes: GeneAxis, amounts: Sequence[str]) -> DataFrame:
+    """Rows (cell_idx, indices, *amounts); a cell has one for each task, or full buffer, that saw it."""
+    keys, width, names = genes.keys, len(genes), ["cell_idx", "indices", *amounts]
+    keys_and_beyond = np.append(keys, 0)
 
     def on_axis(batch: pa.RecordBatch) -> Entries:
         cells, gene_keys, *values = (np.asarray(column) for column in batch.columns)
         gene_nos = np.searchsorted(keys, gene_keys).astype(np.int32)
-        known = (gene_nos < width) & (np.append(keys, 0)[gene_nos] == gene_keys)
+        known = (gene_nos < width) & (keys_and_beyond[gene_nos] == gene_keys)
         return [column[known] for column in (cells, gene_nos, *values)]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folded in _fold_stream(map(on_axis, batches), width, buffer_entries):
-            yield _to_runs(folded, names)
+        held, size = [], 0
+        for chunk in map(on_axis, batches):
+            held.append(chunk)
+            size += len(chunk[0])
+            if size >= BUFFER_ENTRIES:
+                held = [_fold(held, width)]
+                size = len(held[0][0])
+                if size > BUFFER_ENTRIES // 2:
+                    yield _to_runs(held.pop(), names)
+                    size = 0
+        if size:
+            yield _to_runs(_fold(held, width), names)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folded in _fold_stream(map(_from_runs, batches), width, buffer_entries):
-            yield _to_runs(folded, names)
-
-    runs = entries.select("cell_idx", "gene_idx", *amounts).mapInArrow(pack, schema)
-    return runs.repartition("cell_idx").sortWithinPartitions("cell_idx").mapInArrow(merge, schema)
-
-
-def _fold_stream(chunks: Iterable[Entries], width: int, buffer_entries: int) -> Iterator[Entries]:
-    """Fold chunks in bounded memory. A cell whose entries are adjacent comes out in one piece."""
-    held, size = [], 0
-    for chunk in chunks:
-        held.append(chunk)
-        size += len(chunk[0])
-        if size >= buffer_entries:
-            folded = _fold(held, width)
-            cells = folded[0]
-            last_cell = int(np.argmax(cells == cells[-1]))
-            if last_cell and len(cells) > buffer_entries // 2:
-                yield [column[:last_cell] for column in folded]
-                folded = [column[last_cell:] for column in folded]
-            held, size = [folded], len(folded[0])
-    if size:
-        yield _fold(held, width)
+    schema = "cell_idx bigint, indices array<int>, " + ", ".join(f"{name} array<double>" for name in amounts)
+    return entries.select("cell_idx", "gene_idx", *amounts).mapInArrow(pack, schema)
 
 
 def _fold(chunks: list[Entries], width: int) -> Entries:
@@ -86,6 +96,11 @@ def _to_runs(entries: Entries, names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([cells[starts], *(to_lists(lengths, values) for values in columns)], names=names)
 
 
-def _from_runs(runs: pa.RecordBatch) -> Entries:
-    cells, *lists = runs.columns
-    return [np.repeat(np.asarray(cells), list_lengths(lists[0])), *map(list_values, lists)]
+def _merge_runs(runs: pa.Table, lists: list[str], width: int) -> pa.RecordBatch:
+    """One row per cell: its first run's row, with the lists of all its runs folded into one."""
+    cells = runs.filter(runs["opens_cell"]).combine_chunks().to_batches()[0]
+    owners = np.repeat(np.cumsum(runs["opens_cell"]) - 1, list_lengths(runs["indices"]))
+    owners, *columns = _fold([[owners, *(list_values(runs[name]) for name in lists)]], width)
+    lengths = np.bincount(owners, minlength=len(cells))
+    folded = {name: to_lists(lengths, values) for name, values in zip(lists, columns)}
+    return pa.record_batch([folded.get(name, cells[name]) for name in cells.column_names], schema=cells.schema)

@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cytoweave.arguments import require_choice
 from cytoweave.functions.arrow import in_blocks, schema_with, to_dense, to_vectors

@@ -9,6 +9,7 @@ from cytoweave.functions.arrays import array_sum
 from cytoweave.functions.scalars import sample_variance
 from cytoweave.matrix import CellMatrix
 from cytoweave.operators.gene_stats import CELL_TALLY, add_sums, gene_sums, with_cell_counts, with_rank
+from cytoweave.operators.normalize import log_value
 from cytoweave.sources.scratch import materialize
 
 # A marker's mean difference and its standard error must both exceed this.
@@ -17,14 +18,17 @@ LEAST_EFFECT = 1e-6
 # Quantiles may be off by one in this many ranks.
 QUANTILE_ACCURACY = 1000
 
+# The size of the bitmaps that Spark aggregates.
+_BITMAP_BITS = 32_768
 
-def find_markers(matrix: CellMatrix, label: str, number: int) -> DataFrame:
-    """Each label's `number` genes with the highest Welch t against all other labelled cells.
+
+def find_markers(counts: CellMatrix, label: str, number: int) -> DataFrame:
+    """Each label's `number` genes with the highest Welch t on log values against all other labelled cells.
 
     Returns (label, rank, gene_id, t, mean_in, mean_out, share_in). The other side's sums are the
     overall sums less the label's own, so all labels are tested from one pass over the matrix.
     """
-    sums = materialize(gene_sums(matrix.where(F.col(label).isNotNull()), [label]))
+    sums = materialize(gene_sums(counts.where(F.col(label).isNotNull()), [label], log_value()))
     overall = with_cell_counts(add_sums(sums)).select("gene_no", F.struct("n_cells", "total", "squares").alias("all"))
     n_in, total_in, squares_in = F.col("n_cells"), F.col("total"), F.col("squares")
     n_out, total_out = F.col("all.n_cells") - n_in, F.col("all.total") - total_in
@@ -41,29 +45,17 @@ def find_markers(matrix: CellMatrix, label: str, number: int) -> DataFrame:
     effect = F.col("mean_in") - F.col("mean_out")
     tested = compared.where((effect > LEAST_EFFECT) & (F.col("error") > LEAST_EFFECT))
     ranked = with_rank(tested.withColumn("t", effect / F.col("error")), "t", [label]).where(F.col("rank") <= number)
-    return matrix.genes.describe(ranked).select(label, "rank", "gene_id", "t", "mean_in", "mean_out", "share_in")
+    return counts.genes.describe(ranked).select(label, "rank", "gene_id", "t", "mean_in", "mean_out", "share_in")
 
 
-def pseudobulk(normalized: CellMatrix, groups: Sequence[str]) -> DataFrame:
+def pseudobulk(counts: CellMatrix, groups: Sequence[str]) -> DataFrame:
     """Rows (*groups, gene_id, n_cells, n_expressing, total, mean_value) for each group's detected genes.
 
-    `total` sums the counts layer; `mean_value` averages the log values over all of the group's cells.
+    `total` sums the counts; `mean_value` averages the log values over all of the group's cells.
     """
-    tallies = {"indices": CELL_TALLY, "data": 0.0, "counts": 0.0}
-    tallied = normalized.rows.withColumns({name: F.array_append(name, value) for name, value in tallies.items()})
-    sums = (
-        normalized.with_rows(tallied)
-        .entries(*groups, count="counts")
-        .groupBy(*groups, "gene_no")
-        .agg(F.count("*").alias("n_nonzero"), F.sum("count").alias("total"), F.sum("value").alias("value"))
-    )
-    return normalized.genes.describe(with_cell_counts(sums, groups)).select(
-        *groups,
-        "gene_id",
-        "n_cells",
-        F.col("n_nonzero").alias("n_expressing"),
-        "total",
-        (F.col("value") / F.col("n_cells")).alias("mean_value"),
+    sums = with_cell_counts(gene_sums(counts, groups, log_total=log_value()), groups)
+    return counts.genes.describe(sums).selectExpr(
+        *groups, "gene_id", "n_cells", "n_nonzero AS n_expressing", "total", "log_total / n_cells AS mean_value"
     )
 
 
@@ -73,19 +65,19 @@ def depth_summary(counts: CellMatrix, group: str, quantiles: Mapping[str, float]
     Depths go into a mergeable sketch and detected genes into a bitmap over the gene axis, so one
     aggregation with a fixed-size state serves groups of any size.
     """
-    bits_per_bitmap = 32_768
-    sketch = F.percentile_approx(F.when(F.col("place") == 0, F.col("depth")), list(quantiles.values()), QUANTILE_ACCURACY)
-    rows = counts.rows.select(group, array_sum("data").alias("depth"), "indices").select(
-        group, "depth", F.posexplode(F.array_prepend("indices", CELL_TALLY)).alias("place", "gene_no")
-    )
-
-    def detected(first: int) -> Column:
-        bit = F.col("gene_no") - first
-        return F.bitmap_count(F.bitmap_construct_agg(F.when(bit.between(0, bits_per_bitmap - 1), bit)))
-
-    n_genes = sum((detected(first) for first in range(0, len(counts.genes), bits_per_bitmap)), F.lit(0))
-    summary = rows.groupBy(group).agg(
-        F.count_if(F.col("place") == 0).alias("n_cells"), sketch.alias("depths"), n_genes.cast("bigint").alias("n_genes")
+    rows = counts.rows.withColumn("depth", array_sum("data"))
+    entries = rows.select(group, "depth", F.explode(F.array_prepend("indices", CELL_TALLY)).alias("gene_no"))
+    depth = F.when(F.col("gene_no") == CELL_TALLY, F.col("depth"))
+
+    def detected_from(first_gene: int) -> Column:
+        bit = F.col("gene_no") - first_gene
+        return F.bitmap_count(F.bitmap_construct_agg(F.when(bit.between(0, _BITMAP_BITS - 1), bit)))
+
+    n_genes = sum(map(detected_from, range(0, len(counts.genes), _BITMAP_BITS)), F.lit(0))
+    summary = entries.groupBy(group).agg(
+        F.count(depth).alias("n_cells"),
+        F.percentile_approx(depth, list(quantiles.values()), QUANTILE_ACCURACY).alias("depths"),
+        n_genes.cast("bigint").alias("n_genes"),
     )
     depths = [F.col("depths")[place].alias(name) for place, name in enumerate(quantiles)]
     return summary.select(group, "n_cells", *depths, "n_genes")

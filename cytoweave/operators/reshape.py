@@ -20,11 +20,12 @@ def take_genes(matrix: CellMatrix, gene_nos: Iterable[int]) -> CellMatrix:
     new_numbers = np.full(len(matrix.genes), -1)
     new_numbers[chosen] = np.arange(len(chosen))
     lookup = literal_array(new_numbers, "int")
-    renumbered = F.zip_with(
-        "indices", "data", lambda gene_no, value: F.struct(lookup[gene_no].alias("index"), value.alias("value"))
-    )
-    rows = matrix.rows.withColumn("entries", F.filter(renumbered, lambda entry: entry["index"] >= 0))
-    return CellMatrix(_unzip(rows).drop("counts"), matrix.genes.take(chosen), matrix.n_cells)
+    rows = matrix.rows.withColumn("renumbered", F.transform("indices", lambda gene_no: lookup[gene_no]))
+    kept = {
+        "indices": F.array_remove("renumbered", -1),
+        "data": F.expr("filter(data, (value, place) -> renumbered[place] >= 0)"),
+    }
+    return CellMatrix(rows.withColumns(kept).drop("renumbered", "counts"), matrix.genes.take(chosen), matrix.n_cells)
 
 
 def to_dense_rows(matrix: CellMatrix) -> DataFrame:
@@ -45,11 +46,8 @@ def from_dense_rows(rows: DataFrame, genes: GeneAxis) -> CellMatrix:
     checked = F.when(F.size("vec") == len(genes), F.col("vec").cast("array<double>")).otherwise(wrong_width)
     placed = F.transform(checked, lambda value, place: F.struct(place.alias("index"), value.alias("value")))
     nonzero = F.filter(placed, lambda entry: entry["value"] != 0)
-    return CellMatrix(_unzip(rows.withColumn("entries", nonzero).drop("vec")), genes)
-
-
-def _unzip(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"indices": F.col("entries.index"), "data": F.col("entries.value")}).drop("entries")
+    lists = {"indices": F.col("entries.index"), "data": F.col("entries.value")}
+    return CellMatrix(rows.withColumn("entries", nonzero).withColumns(lists).drop("vec", "entries"), genes)
 
 
 def with_offsets(matrix: CellMatrix, order: list[str]) -> CellMatrix:

@@ -18,6 +18,8 @@ ID_DATASETS = {"cell_ids": 1, "gene_ids": 1}
 NUMERIC_TYPE = "float64"
 MAX_RATIO_SUM = 1.000001
 
+Tools = Mapping[str, Sequence[str]]
+
 # The tools whose results are accepted unless the caller names others, and their solvers.
 KNOWN_TOOLS = {"tool_a": ("arpack", "randomized"), "tool_b": ("irlba",)}
 
@@ -44,7 +46,7 @@ class _Rule(NamedTuple):
     found: str = "''"
 
 
-def with_errors(results: DataFrame, tools: Mapping[str, Sequence[str]] = KNOWN_TOOLS) -> DataFrame:
+def with_errors(results: DataFrame, tools: Tools = KNOWN_TOOLS) -> DataFrame:
     """Add `errors`, the array of all (rule, subject, message) that each result breaks."""
     solvers = F.create_map(*[F.lit(part) for tool, names in tools.items() for part in (tool, list(names))])
     unreadable = _Rule("io", "file", "file_state IS DISTINCT FROM 'ok'", "cannot be read: %s", "file_state")

@@ -4,10 +4,13 @@ Both kernels adapt their width to each cell's own list. Lists of ordinary length
 each. A stored graph may also hold a list too long for one row; those are solved by aggregations.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import array_sum, bind, zip_named
+from cytoweave.functions.arrays import zip_named
+from cytoweave.functions.arrow import list_lengths, list_values, to_lists
 from cytoweave.functions.scalars import or_zero
 from cytoweave.operators.edges import by_pair, with_ends
 from cytoweave.operators.ordering import order_statistics
@@ -47,7 +50,8 @@ def gaussian_weights(lists: DataFrame, longest: int | None = None, row_limit: in
     short, long = _split_by_length(lists, longest, row_limit)
     square = F.col("distance") * F.col("distance")
     squares = short.groupBy("src").agg(F.sort_array(F.array_append(F.collect_list(square), 0.0)).alias("squares"))
-    widths = squares.selectExpr("src", "(squares[(size(squares) - 1) div 2] + squares[size(squares) div 2]) / 2 AS median")
+    median = "(squares[(size(squares) - 1) div 2] + squares[size(squares) div 2]) / 2 AS median"
+    widths = squares.selectExpr("src", median)
     if long is not None:
         selves = long.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0).alias("square"))
         entries = long.select("src", "dst", square.alias("square")).union(selves)
@@ -74,74 +78,61 @@ def _split_by_length(lists: DataFrame, longest: int | None, row_limit: int) -> t
     return lists.join(owners, "src", "left_anti"), materialize(lists.join(owners, "src", "left_semi"))
 
 
-def _gap(distance: Column) -> Column:
-    return F.greatest(distance - F.col("nearest"), F.lit(0.0))
-
-
-def _problem(length: Column, n_gapless: Column, total: Column) -> dict[str, Column]:
-    """What the listings with a gap must add up to, and the rate at the narrowest allowed width."""
-    return {
-        "target": F.log2(length + 1) - n_gapless,
-        "top_rate": or_zero(F.try_divide(length + 1, LEAST_WIDTH * total)),
-    }
-
-
-def _state(rate: Column, done: Column) -> Column:
-    return F.struct(rate.alias("rate"), done.alias("done")).cast("struct<rate: double, done: boolean>")
-
-
-def _first_state() -> Column:
-    reached = F.col("target") < _SETTLED
-    return _state(F.when(reached, F.col("top_rate")).otherwise(0.0), reached)
-
+def _memberships_in_rows(lists: DataFrame) -> DataFrame:
+    rows = lists.groupBy("src").agg(F.sort_array(F.collect_list(F.struct("distance", "dst"))).alias("listed"))
+    solve = F.arrow_udf(_solve_lists, "array<double>")
+    return rows.select("src", F.inline(zip_named(dst="listed.dst", membership=solve("listed.distance"))))
 
-def _newton_step(rate: Column, mass: Column, slope: Column) -> Column:
-    """ln(mass) is convex and falling in the rate, so steps from 0 rise to the root without overshooting."""
-    raised = F.least(rate + F.log(mass / F.col("target")) * mass / slope, F.col("top_rate"))
-    return bind(raised, lambda new_rate: _state(new_rate, new_rate - rate <= _SETTLED * rate))
 
+def _solve_lists(lists: pa.Array) -> pa.Array:
+    """The memberships of a batch of non-empty distance lists, all solved together by Newton's method.
 
-def _memberships_in_rows(lists: DataFrame) -> DataFrame:
-    distances, gaps = F.col("listed.distance"), F.col("gaps")
-
-    def improve(state: Column, _: Column) -> Column:
-        def step(terms: Column) -> Column:
-            slope = array_sum(F.zip_with(gaps, terms, lambda gap, term: gap * term))
-            return array_sum(terms, lambda mass: _newton_step(state["rate"], mass, slope))
-
-        terms = F.transform(gaps, lambda gap: F.exp(-state["rate"] * gap))
-        return F.when(state["done"], state).otherwise(bind(terms, step))
-
-    def memberships(state: Column) -> Column:
-        return F.transform(distances, lambda distance: F.exp(-state["rate"] * _gap(distance)))
-
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), _first_state(), improve, memberships)
-    return (
-        lists.groupBy("src")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "dst"))).alias("listed"))
-        .withColumn("nearest", or_zero(F.array_min(F.filter(distances, lambda distance: distance > 0))))
-        .withColumn("gaps", F.filter(F.transform(distances, _gap), lambda gap: gap > 0))
-        .withColumns(_problem(F.size("listed"), F.size("listed") - F.size(gaps), array_sum(distances)))
-        .select("src", F.inline(zip_named(dst="listed.dst", membership=solved)))
-    )
+    Listings without a gap count 1 at any rate, so the others must add up to the rest, the target. The
+    logarithm of their sum is convex and falls with the rate: steps from 0 never overshoot the root.
+    """
+    distances, lengths = list_values(lists), list_lengths(lists)
+    starts = np.cumsum(lengths) - lengths
+    nearest = np.minimum.reduceat(np.where(distances > 0, distances, np.inf), starts)
+    gaps = np.maximum(distances - nearest.repeat(lengths), 0.0)
+    targets = np.log2(lengths + 1) - np.add.reduceat(gaps == 0, starts)
+    totals = np.add.reduceat(distances, starts)
+    top_rates = (lengths + 1) / (LEAST_WIDTH * np.where(totals > 0, totals, 1.0))
+
+    open_lists = targets >= _SETTLED
+    rates = np.where(open_lists, 0.0, top_rates)
+    for _ in range(NEWTON_STEPS):
+        if not open_lists.any():
+            break
+        terms = np.exp(-rates.repeat(lengths) * gaps) * (gaps > 0)
+        mass, slope = (np.add.reduceat(values, starts)[open_lists] for values in (terms, terms * gaps))
+        before = rates[open_lists]
+        steps = np.log(mass / targets[open_lists]) * mass / slope
+        rates[open_lists] = np.minimum(before + steps, top_rates[open_lists])
+        open_lists[open_lists] = rates[open_lists] - before > _SETTLED * before
+    return to_lists(lengths, np.exp(-rates.repeat(lengths) * gaps))
 
 
 def _memberships_by_aggregation(lists: DataFrame) -> DataFrame:
-    distance = F.col("distance")
+    """The steps of `_solve_lists` for lists of any length, with one aggregation per step."""
+    distance, gap, rate, is_open = F.col("distance"), F.col("gap"), F.col("rate"), F.col("is_open")
     nearest = lists.groupBy("src").agg(or_zero(F.min(F.when(distance > 0, distance))).alias("nearest"))
-    gaps = materialize(lists.join(nearest, "src").withColumn("gap", _gap(distance)))
-    problem = _problem(F.count("*"), F.count_if(F.col("gap") == 0), F.sum(distance))
-    solving = gaps.groupBy("src").agg(*[value.alias(name) for name, value in problem.items()])
-    solving = solving.withColumn("state", _first_state())
-    membership = F.exp(-F.col("state.rate") * F.col("gap"))
+    beyond_nearest = F.greatest(distance - F.col("nearest"), F.lit(0.0))
+    gaps = materialize(lists.join(nearest, "src").withColumn("gap", beyond_nearest))
+    rates = gaps.groupBy("src").agg(
+        (F.log2(F.count("*") + 1) - F.count_if(gap == 0)).alias("target"),
+        or_zero(F.try_divide(F.count("*") + 1, LEAST_WIDTH * F.sum(distance))).alias("top_rate"),
+    )
+    rates = rates.withColumn("is_open", F.col("target") >= _SETTLED)
+    rates = rates.withColumn("rate", F.when(is_open, 0.0).otherwise(F.col("top_rate")))
+
+    membership = F.exp(-rate * gap)
+    mass, slope = F.sum(F.when(gap > 0, membership)), F.sum(gap * membership)
+    raised = F.when(is_open, F.least(rate + F.log(mass / F.col("target")) * mass / slope, "top_rate")).otherwise(rate)
     for _ in range(NEWTON_STEPS):
-        solving, measured = materialize_measured(solving, done=F.bool_and("state.done"))
-        if measured["done"]:
+        rates, measured = materialize_measured(rates, any_open=F.bool_or(is_open))
+        if not measured["any_open"]:
             break
-        sums = gaps.join(solving, "src").groupBy("src").agg(
-            F.sum(F.when(F.col("gap") > 0, membership)).alias("mass"), F.sum(F.col("gap") * membership).alias("slope")
-        )
-        stepped = _newton_step(F.col("state.rate"), F.col("mass"), F.col("slope"))
-        state = F.when(F.col("state.done"), F.col("state")).otherwise(stepped)
-        solving = solving.join(sums, "src").withColumn("state", state).drop("mass", "slope")
-    return gaps.join(solving, "src").select("src", "dst", membership.alias("membership"))
+        stepped = gaps.join(rates, "src").groupBy(*rates.columns).agg(raised.alias("raised"))
+        still_open = F.col("raised") - rate > _SETTLED * rate
+        rates = stepped.withColumns({"is_open": still_open, "rate": F.col("raised")}).drop("raised")
+    return gaps.join(rates, "src").select("src", "dst", membership.alias("membership"))

@@ -4,21 +4,18 @@ A stage publishes its output only when all of it is written. Input that it had t
 the same output, in the table `set_aside`, with the reason for each row.
 """
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cytoweave import __version__
 from cytoweave.matrix import CellMatrix
-from cytoweave.operators import validation
+from cytoweave.operators import dispersion, validation
 from cytoweave.operators.alignment import rank_on_raw_counts, unmatched
 from cytoweave.operators.clusters import cluster_cells
-from cytoweave.operators.dispersion import rank_by_dispersion
 from cytoweave.operators.edges import both_directions
 from cytoweave.operators.gene_stats import top_genes
 from cytoweave.operators.neighbors import nearest_neighbors
-from cytoweave.operators.normalize import log_normalize, undo_log
+from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.pca import SOLVERS, fit_pca, project
 from cytoweave.operators.reshape import take_genes
 from cytoweave.operators.residuals import rank_by_residuals
@@ -30,15 +27,13 @@ from cytoweave.sources.embedding import EmbeddingText, default_labels, write_vec
 from cytoweave.sources.kept_cells import in_list_order, kept_cells, line_statuses
 from cytoweave.sources.matrix_output import write_matrix
 from cytoweave.sources.outputs import Draft, Output
-from cytoweave.sources.pca_output import COMPONENT_PREFIX, write_model
+from cytoweave.sources.pca_output import COMPONENT_PREFIX, describe_result, descriptions_frame, write_model
 from cytoweave.sources.raw_counts import RawCounts
 from cytoweave.sources.scratch import materialize
 from cytoweave.sources.stored_matrix import StoredMatrix
-from cytoweave.sources.tables import SCHEMAS
-
-log = logging.getLogger(__name__)
 
 TOOL = "cytoweave"
+OWN_TOOL = {TOOL: SOLVERS}
 
 
 def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters: Normalize) -> Output:
@@ -54,19 +49,24 @@ def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters:
         counts = raw.matrix(in_list_order(kept).select("cell_idx", "cell_pos", "cell_id"))
         write_matrix(draft, log_normalize(counts.with_rows(counts.rows.drop("cell_idx"))))
 
-    ignored = line_statuses(kept_lines, kept).where("status != 'kept'")
-    concurrently(run.spark, write_values, lambda: set_aside(draft, ignored.selectExpr("line_no", "cell_id", "status AS reason")))
+    def write_report() -> None:
+        ignored = line_statuses(kept_lines, kept).where("status != 'kept'")
+        draft.set_aside(ignored.selectExpr("line_no", "cell_id", "status AS reason"))
+
+    concurrently(run.spark, write_values, write_report)
     return draft.publish(**run.recipe(parameters))
 
 
-def select_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Select, raw: RawCounts | None = None) -> Output:
+def select_stage(
+    run: Run, source: CellMatrix | StoredMatrix, parameters: Select, raw: RawCounts | None = None
+) -> Output:
     """Publish `<name>_normalized_selected`: all cells, the most variable genes, and every gene's `ranking`.
 
     Residuals need counts. They are matched by name from `raw`, and what `raw` lacks is reported in the
     table `unmatched`. A matrix from the normalise stage brings its own counts and needs no `raw`.
     """
     parameters.require_genes(len(source.genes))
-    matrix = source.sound() if isinstance(source, StoredMatrix) else source
+    matrix = sound_part(source)
     on_counts = parameters.flavor == "pearson_residuals"
     if on_counts and raw is not None:
         raw.require_counts_layer()
@@ -76,7 +76,7 @@ def select_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Select
 
     def rank() -> DataFrame:
         if not on_counts:
-            return rank_by_dispersion(undo_log(matrix))
+            return dispersion.rank_log_values(matrix)
         return rank_by_residuals(matrix.with_data(F.col("counts"))) if raw is None else rank_on_raw_counts(matrix, raw)
 
     def write_selection() -> None:
@@ -86,7 +86,7 @@ def select_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Select
     def write_reports() -> None:
         _set_aside_unsound(draft, source)
         if on_counts and raw is not None:
-            set_aside(draft, unmatched(matrix, raw), table="unmatched")
+            draft.set_aside(unmatched(matrix, raw), table="unmatched")
 
     concurrently(run.spark, write_selection, write_reports)
     return draft.publish(**run.recipe(parameters))
@@ -122,7 +122,9 @@ def pca_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Pca) -> O
             labels = default_labels(model.n_components, COMPONENT_PREFIX)
             write_vectors(scores, "text", scores.read("scores"), id_column="cell_id", order="cell_pos", labels=labels)
 
-        concurrently(run.spark, write_scores, lambda: write_model(loadings, model), lambda: _set_aside_unsound(scores, source))
+        concurrently(
+            run.spark, write_scores, lambda: write_model(loadings, model), lambda: _set_aside_unsound(scores, source)
+        )
         scores.facts["attrs"] = {
             "format_version": validation.FORMAT_VERSION,
             "tool": TOOL,
@@ -131,40 +133,24 @@ def pca_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Pca) -> O
             "n_components": parameters.n_components,
             "random_state": parameters.seed,
         }
-        if errors := check_pca_result(scores, loadings).first()["errors"]:
+        if errors := check_pca_result(scores, loadings):
             raise ValueError("invalid PCA result: " + "; ".join(error["message"] for error in errors))
         loadings.publish(**run.recipe(parameters))
         return scores.publish(**run.recipe(parameters))
 
 
-def check_pca_result(scores: Output, loadings: Output) -> DataFrame:
-    """Describe the PCA stage's two outputs as one pca_outputs row, with the validator's `errors`."""
-
-    def matrix_with_ids(rows: DataFrame, id_column: str) -> tuple[tuple, tuple]:
-        n_rows, n_ids, least, most = rows.selectExpr("count(*)", f"count({id_column})", "min(size(vec))", "max(size(vec))").first()
-        dtype = validation.NUMERIC_TYPE if dict(rows.dtypes)["vec"] == "array<double>" else "other"
-        return (dtype, [n_rows, most] if least == most else [n_rows]), ("string", [n_ids])
-
-    (embedding, cell_ids), (components, gene_ids), explained = concurrently(
-        scores.spark,
-        lambda: matrix_with_ids(scores.read("scores"), "cell_id"),
-        lambda: matrix_with_ids(loadings.read("genes"), "gene_id"),
-        lambda: loadings.read("variance").collect(),
-    )
-    variance, ratio = (
-        (validation.NUMERIC_TYPE, [len(explained)], [row[name] for row in explained]) for name in ("variance", "variance_ratio")
-    )
-    row = (scores.number, scores.path, "ok", scores.facts.get("attrs"), embedding, components, variance, ratio, cell_ids, gene_ids)
-    described = scores.spark.createDataFrame([row], SCHEMAS["pca_outputs"])
-    return validation.with_errors(described, {TOOL: SOLVERS})
+def check_pca_result(scores: Output, loadings: Output) -> list[Row]:
+    """The errors (rule, subject, message) that the validator finds in the PCA stage's two outputs."""
+    described = descriptions_frame(scores.spark, [describe_result(scores, loadings)])
+    return validation.with_errors(described, OWN_TOOL).first()["errors"]
 
 
-def validation_stage(run: Run, results: DataFrame) -> Output:
+def validation_stage(run: Run, results: DataFrame, tools: validation.Tools = validation.KNOWN_TOOLS) -> Output:
     """Publish `<name>_validation`: all `errors` of the described PCA results, and their `verdicts`.
 
     The fact `status_code` is the worst of all results: 0 valid, 1 invalid, 2 unreadable.
     """
-    checked, draft = validation.with_errors(results), run.draft("validation")
+    checked, draft = validation.with_errors(results, tools), run.draft("validation")
     _, worst = concurrently(
         run.spark,
         lambda: draft.write("errors", validation.error_rows(checked)),
@@ -182,14 +168,15 @@ def neighbors_stage(run: Run, source: DataFrame | EmbeddingText, parameters: Nei
     points = materialize(source.points()) if isinstance(source, EmbeddingText) else source
 
     def write_graphs() -> None:
-        lists = nearest_neighbors(points, points, parameters.n_neighbors - 1, seed=parameters.seed, effort=parameters.effort)
+        count = parameters.n_neighbors - 1
+        lists = nearest_neighbors(points, points, count, seed=parameters.seed, effort=parameters.effort)
         draft.write("distances", lists)
         _write_weights(draft, parameters)
 
     def write_cells() -> None:
         draft.write("cells", points.select("cell_pos", "cell_id").orderBy("cell_pos"))
         if isinstance(source, EmbeddingText):
-            set_aside(draft, source.set_aside(points).where("reason != 'header'"))
+            draft.set_aside(source.set_aside(points).where("reason != 'header'"))
 
     concurrently(run.spark, write_graphs, write_cells)
     return draft.publish(**run.recipe(parameters))
@@ -226,16 +213,13 @@ def publish_clusters(run: Run, labelled: DataFrame, parameters: Cluster) -> Outp
     return draft.publish(**run.recipe(parameters))
 
 
-def set_aside(draft: Draft, rows: DataFrame, table: str = "set_aside") -> None:
-    """Store rejected input with an output, record its size as the fact n_<table>, and warn of it."""
-    n_rows = draft.facts[f"n_{table}"] = draft.write(table, rows, rows=F.count("*"))["rows"]
-    if n_rows:
-        log.warning("%s: %d input rows are listed in the table %s", draft.path, n_rows, table)
+def sound_part(source: CellMatrix | StoredMatrix) -> CellMatrix:
+    return source.sound() if isinstance(source, StoredMatrix) else source
 
 
 def _set_aside_unsound(draft: Draft, source: CellMatrix | StoredMatrix) -> None:
     if isinstance(source, StoredMatrix):
-        set_aside(draft, source.unsound())
+        draft.set_aside(source.unsound())
 
 
 def _write_weights(draft: Draft, parameters: Neighbors) -> None:

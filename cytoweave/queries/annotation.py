@@ -51,4 +51,5 @@ def classify_cell_types(spark: SparkSession, folder: str) -> DataFrame:
     )
     result.write("predictions", predict_types(counts.where(~is_training), model.publish().read("types")))
     result.write("accuracy", accuracy_by_label(result.read("predictions"), "cell_type"))
-    return result.publish().read("predictions").selectExpr("cell_id", "cell_type", "match AS predicted_type", "confidence")
+    predictions = result.publish().read("predictions")
+    return predictions.selectExpr("cell_id", "cell_type", "match AS predicted_type", "confidence")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoweave.operators import dispersion
 from cytoweave.operators.covariance import pairwise_covariance, spectrum_by_group
-from cytoweave.operators.dispersion import rank_by_dispersion
 from cytoweave.operators.gene_stats import top_genes
-from cytoweave.operators.normalize import log_normalize, scale_depth
+from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.pca import fit_on_sample, fit_pca, max_components, project
 from cytoweave.operators.reshape import take_genes
 from cytoweave.operators.residuals import fit_noise, rank_by_residuals, with_depth
@@ -72,7 +72,8 @@ def pca_sampled_fit(spark: SparkSession, folder: str) -> DataFrame:
     share = max(SAMPLED_SHARE, LEAST_SAMPLED / max(1, matrix.count_cells()))
     model, sample = fit_on_sample(matrix, N_COMPONENTS, share, SEED)
     draft = new_run(spark).draft("loadings")
-    concurrently(spark, lambda: write_model(draft, model), lambda: draft.write("sample", sample.rows.select("cell_pos", "cell_id")))
+    sampled = sample.rows.select("cell_pos", "cell_id")
+    concurrently(spark, lambda: write_model(draft, model), lambda: draft.write("sample", sampled))
     return _both_axes(draft.publish(share=min(1.0, share), seed=SEED).read("genes"), project(matrix, model))
 
 
@@ -98,7 +99,7 @@ def residual_pca(spark: SparkSession, folder: str) -> DataFrame:
 def pca_per_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's own leading variances on the shared selected genes, to spot unusual samples."""
     counts = kept_counts(spark, folder, "sample_id").materialized()
-    chosen = top_genes(rank_by_dispersion(scale_depth(counts)), N_SELECTED)
+    chosen = top_genes(dispersion.rank_counts(counts), N_SELECTED)
     return spectrum_by_group(take_genes(log_normalize(counts), chosen), "sample_id", COMPONENTS_PER_SAMPLE)
 
 

@@ -7,10 +7,11 @@ from cytoweave.operators.normalize import with_depths
 from cytoweave.operators.profiles import depth_summary
 from cytoweave.operators.reshape import with_offsets
 from cytoweave.plans.incremental import changed_entries, merge_delivery
-from cytoweave.plans.stages import normalize_stage, set_aside
+from cytoweave.plans.stages import normalize_stage
 from cytoweave.queries.inputs import NORMALIZE, is_established, new_run, raw_and_kept
 from cytoweave.session import concurrently
 from cytoweave.sources.kept_cells import in_list_order, kept_cells, line_statuses
+from cytoweave.sources.matrix_market import read_matrix_market, write_matrix_market
 from cytoweave.sources.matrix_output import read_matrix, write_matrix
 from cytoweave.sources.raw_counts import RawCounts, read_cells
 from cytoweave.sources.tables import read_table
@@ -25,7 +26,7 @@ def load_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     raw.require_counts_layer()
     counts = raw.matrix(raw.cells.select("cell_idx", "cell_pos", "cell_id"), n_rows=F.lit(1))
     draft = new_run(spark).draft("counts")
-    concurrently(spark, lambda: write_matrix(draft, counts), lambda: set_aside(draft, raw.unusable()))
+    concurrently(spark, lambda: write_matrix(draft, counts), lambda: draft.set_aside(raw.unusable()))
     entries = read_matrix(draft.publish()).named_entries("cell_id", n_rows="n_rows")
     return entries.select("cell_id", "gene_id", F.col("value").alias("cnt"), F.col("n_rows").cast("bigint"))
 
@@ -74,6 +75,14 @@ def pack_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     return draft.publish().read("cells")
 
 
+def exchange_matrix_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the count matrix as Matrix Market text for single-machine tools, and import it again."""
+    raw, draft = RawCounts.read(spark, folder), new_run(spark).draft("mtx")
+    write_matrix_market(draft, raw.matrix(raw.cells.select("cell_idx", "cell_pos", "cell_id")))
+    imported = read_matrix_market(spark, draft.publish().folder).matrix()
+    return imported.named_entries("cell_id").selectExpr("cell_id", "gene_id", "value AS cnt")
+
+
 def merge_new_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the matrix of the established counts, merge in the later ones, and list what changed."""
     raw, kept = raw_and_kept(spark, folder)

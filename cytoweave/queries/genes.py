@@ -3,11 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cytoweave.operators.dispersion import rank_across_groups, rank_by_dispersion
+from cytoweave.operators import dispersion
 from cytoweave.operators.gene_stats import list_overlap
-from cytoweave.operators.normalize import log_normalize, scale_depth
 from cytoweave.operators.profiles import find_markers, pseudobulk
 from cytoweave.operators.residuals import rank_by_residuals
 from cytoweave.plans.parameters import Select
@@ -42,7 +40,7 @@ def _select_in_panel(spark: SparkSession, folder: str, select: Select, raw: RawC
 
 def dispersion_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every gene's mean, variance, bin and standardised dispersion over the kept cells, with its rank."""
-    ranked = rank_by_dispersion(scale_depth(kept_counts(spark, folder)))
+    ranked = dispersion.rank_counts(kept_counts(spark, folder))
     return ranked.selectExpr("gene_id", "mean", "variance", "log_dispersion", "bin", "score", "rank", _IS_SELECTED)
 
 
@@ -55,22 +53,22 @@ def residual_variances(spark: SparkSession, folder: str) -> DataFrame:
 def selector_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far the two selection flavors agree, and how many of the counts they cover, by list size."""
     counts = kept_counts(spark, folder).materialized()
-    overlap = list_overlap(rank_by_dispersion(scale_depth(counts)), rank_by_residuals(counts), COMPARED_LIST_SIZES)
+    overlap = list_overlap(dispersion.rank_counts(counts), rank_by_residuals(counts), COMPARED_LIST_SIZES)
     return overlap.toDF("number_selected", "n_shared", "jaccard", "dispersion_share", "residual_share")
 
 
 def select_across_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Rank genes by how many samples find them variable, so that differences between samples do not count."""
-    ranked = rank_across_groups(scale_depth(kept_counts(spark, folder, "sample_id")), "sample_id", N_SELECTED)
+    ranked = dispersion.rank_across_groups(kept_counts(spark, folder, "sample_id"), "sample_id", N_SELECTED)
     return ranked.selectExpr("gene_id", "votes", "mean_rank", "rank", _IS_SELECTED)
 
 
 def marker_genes(spark: SparkSession, folder: str) -> DataFrame:
     """The genes that best set each annotated cell type apart from the other annotated cells."""
-    return find_markers(log_normalize(kept_counts(spark, folder, "cell_type")), "cell_type", MARKERS_PER_TYPE)
+    return find_markers(kept_counts(spark, folder, "cell_type"), "cell_type", MARKERS_PER_TYPE)
 
 
 def pseudobulk_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One expression profile per sample and cell type, for comparisons between samples."""
     groups = ["sample_id", "cell_type"]
-    return pseudobulk(log_normalize(kept_counts(spark, folder, *groups)), groups)
+    return pseudobulk(kept_counts(spark, folder, *groups), groups)

@@ -50,8 +50,9 @@ def pack_neighbor_graph(spark: SparkSession, folder: str) -> DataFrame:
 def audit_neighbor_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Count the kinds of damage in the stored distances and weights before anything is built on them."""
     cells = read_cells(spark, folder)
-    distances = audit_edges(read_table(spark, folder, "stored_distances"), cells, -F.col("dist"), is_non_negative("dist"))
-    weights = audit_edges(read_table(spark, folder, "stored_weights"), cells, F.col("weight"), is_positive("weight"))
+    distances, weights = (read_table(spark, folder, table) for table in ("stored_distances", "stored_weights"))
+    distances = audit_edges(distances, cells, -F.col("dist"), is_non_negative("dist"))
+    weights = audit_edges(weights, cells, F.col("weight"), is_positive("weight"))
     return distances.selectExpr("'distances' AS graph", "*").union(weights.selectExpr("'weights'", "*"))
 
 

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoweave.operators import dispersion
 from cytoweave.operators.alignment import both_layers, unmatched
-from cytoweave.operators.dispersion import rank_by_dispersion
 from cytoweave.operators.gene_stats import top_genes
-from cytoweave.operators.normalize import undo_log
 from cytoweave.operators.reshape import entries_by_gene, gene_offsets, take_genes, to_dense_rows
-from cytoweave.plans.stages import set_aside
 from cytoweave.queries.inputs import N_SELECTED_IN_PANEL, new_run
 from cytoweave.session import concurrently
 from cytoweave.sources.matrix_output import gene_annotation, write_genes, write_matrix
@@ -19,9 +17,9 @@ from cytoweave.sources.tables import read_table
 
 def resolve_axis_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The id of every stored gene and cell, where it came from, whether it repeats, and gene annotation."""
-    genes = name_genes(read_table(spark, folder, "matrix_genes")).withColumns({"axis": F.lit("gene"), **gene_annotation("id")})
+    genes = name_genes(read_table(spark, folder, "matrix_genes")).withColumn("axis", F.lit("gene"))
     cells = name_cells(read_table(spark, folder, "matrix_cells")).withColumn("axis", F.lit("cell"))
-    named = genes.unionByName(cells, allowMissingColumns=True)
+    named = genes.withColumns(gene_annotation("id")).unionByName(cells, allowMissingColumns=True)
     repeated = named.groupBy("axis", "id").count().where("count > 1")
     return named.join(repeated, ["axis", "id"], "left").select(
         "axis", "pos", "id", "origin", F.col("count").isNotNull().alias("is_repeated"), "name", "feature_type", "genome"
@@ -32,7 +30,7 @@ def unpack_stored_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The named nonzero entries of the sound rows; the other rows are set aside with a reason."""
     stored = StoredMatrix.read(spark, folder)
     report = new_run(spark).draft("report")
-    set_aside(report, stored.unsound())
+    report.set_aside(stored.unsound())
     report.publish()
     entries = stored.sound().named_entries("cell_pos", "cell_id")
     return entries.select("cell_pos", F.col("gene_key").alias("gene_pos"), "cell_id", "gene_id", "value")
@@ -52,7 +50,7 @@ def align_raw_to_stored(spark: SparkSession, folder: str) -> DataFrame:
     """Raw counts next to stored values on the stored axes; cells and genes without a match are reported."""
     matrix, raw = StoredMatrix.read(spark, folder).sound(), RawCounts.read(spark, folder)
     report = new_run(spark).draft("report")
-    set_aside(report, unmatched(matrix, raw), table="unmatched")
+    report.set_aside(unmatched(matrix, raw), table="unmatched")
     report.publish()
     return both_layers(matrix, raw).withColumnRenamed("gene_key", "gene_pos")
 
@@ -60,7 +58,7 @@ def align_raw_to_stored(spark: SparkSession, folder: str) -> DataFrame:
 def dense_selected_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the most dispersed genes as one full vector per cell, and those vectors in sparse form again."""
     matrix = StoredMatrix.read(spark, folder).sound()
-    selected = take_genes(matrix, top_genes(rank_by_dispersion(undo_log(matrix)), N_SELECTED_IN_PANEL))
+    selected = take_genes(matrix, top_genes(dispersion.rank_log_values(matrix), N_SELECTED_IN_PANEL))
     run = new_run(spark)
     dense, sparse = run.draft("dense"), run.draft("sparse")
     write_genes(dense, selected.genes)

@@ -40,7 +40,8 @@ def pca_phase_log(spark: SparkSession, folder: str) -> DataFrame:
         log.info("attempt %r failed: %s", bad.name, refusal)
     good_events, bad_events = (read_phase_log(run).withColumn("attempt", F.lit(run.name)) for run in (good, bad))
     measured = F.from_json("attrs", "n_cells bigint, n_genes bigint, solver string, n_components int")
-    return good_events.union(bad_events).withColumn("attrs", measured).select("attempt", "seq", "phase", "mark", "attrs.*")
+    events = good_events.union(bad_events).withColumn("attrs", measured)
+    return events.select("attempt", "seq", "phase", "mark", "attrs.*")
 
 
 def solver_timings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from archived tables in several batches with a restart in between."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from cytoweave.functions.scalars import denoise
 from cytoweave.operators.centres import group_centres
 from cytoweave.operators.pca import fit_moments
-from cytoweave.queries.inputs import N_COMPONENTS, N_SELECTED_IN_PANEL, annotated_points, new_run, per_component, raw_and_kept
+from cytoweave.queries.inputs import (
+    N_COMPONENTS,
+    N_SELECTED_IN_PANEL,
+    annotated_points,
+    new_run,
+    per_component,
+    raw_and_kept,
+)
 from cytoweave.sources.embedding import EmbeddingText
 from cytoweave.sources.matrix_output import read_matrix
 from cytoweave.sources.outputs import open_output
@@ -39,7 +47,8 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gene_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Gene statistics and the dispersion selection after all normalised cells have arrived."""
     genes, path = StoredMatrix.read(spark, folder).genes, new_run(spark).path("gene_selection")
-    replay(spark, folder, "matrix_cells", lambda rows: jobs.track_gene_selection(StoredMatrix(rows, genes), N_SELECTED_IN_PANEL, path))
+    track = partial(jobs.track_gene_selection, number_selected=N_SELECTED_IN_PANEL, path=path)
+    replay(spark, folder, "matrix_cells", lambda rows: track(StoredMatrix(rows, genes)))
     ranking = open_output(spark, path).read("ranking")
     return ranking.selectExpr("gene_key AS gene_pos", "n_cells", "mean", "variance", "score", "selected")
 
@@ -47,22 +56,24 @@ def stream_gene_selection(spark: SparkSession, folder: str) -> DataFrame:
 def stream_incremental_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the exact PCA of all arrived cells, none of which was read a second time."""
     genes, run = StoredMatrix.read(spark, folder).genes, new_run(spark)
-    replay(spark, folder, "matrix_cells", lambda rows: jobs.track_pca_moments(StoredMatrix(rows, genes), run.path("moments")))
+    path = run.path("moments")
+    replay(spark, folder, "matrix_cells", lambda rows: jobs.track_pca_moments(StoredMatrix(rows, genes), path))
     draft = run.draft("loadings")
     write_model(draft, fit_moments(run.open("moments").read("moments"), genes, N_COMPONENTS))
     model = draft.publish()
-    loadings = per_component(model.read("genes"), ["gene_key", "mean"], "loading").join(model.read("variance"), "pc")
-    return loadings.select(F.col("gene_key").alias("gene_pos"), "pc", "loading", denoise("mean").alias("gene_mean"), "variance")
+    gene_columns = [F.col("gene_key").alias("gene_pos"), denoise("mean").alias("gene_mean")]
+    loadings = per_component(model.read("genes"), gene_columns, "loading").join(model.read("variance"), "pc")
+    return loadings.select("gene_pos", "pc", "loading", "gene_mean", "variance")
 
 
 def stream_assign_types(spark: SparkSession, folder: str) -> DataFrame:
     """Save one centre per established cell type, then give each arriving embedded cell the nearest."""
-    run = new_run(spark)
+    run, established = new_run(spark), annotated_points(spark, folder).where("is_established")
     draft = run.draft("centres")
-    draft.write("centres", group_centres(annotated_points(spark, folder).where("is_established"), "cell_type", N_COMPONENTS))
-    centres, path = draft.publish().read("centres"), run.path("assignments")
-    replay(spark, folder, "embedding_lines", lambda rows: jobs.assign_arrivals(EmbeddingText(rows, N_COMPONENTS), centres, path))
-    assignments = open_output(spark, path).read("assignments")
+    draft.write("centres", group_centres(established, "cell_type", N_COMPONENTS))
+    assign = partial(jobs.assign_arrivals, centres=draft.publish().read("centres"), path=run.path("assignments"))
+    replay(spark, folder, "embedding_lines", lambda rows: assign(EmbeddingText(rows, N_COMPONENTS)))
+    assignments = run.open("assignments").read("assignments")
     return assignments.selectExpr("cell_id", "cell_pos AS line_no", "match AS assigned_type", "distance")
 
 

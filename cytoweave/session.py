@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A count entry takes two or three bytes in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Iterative jobs run the same plans again and again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

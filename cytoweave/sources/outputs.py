@@ -45,22 +45,39 @@ class Output:
         self.tables = tables
         self.facts = facts
 
+    @property
+    def folder(self) -> str:
+        """The folder of the tables that this version wrote."""
+        return files.join(self.path, self.token)
+
     def folders(self, table: str) -> list[str]:
         """Where the table's files lie, for tools that read them directly."""
         return [files.join(self.path, part) for part in self.tables[table]["parts"]]
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. Of rows upserted under the same key, the latest counts."""
-        entry = self.tables[table]
-        schema = StructType.fromJson(entry["schema"])
-        if entry["format"] == "tsv":
-            rows = text.read_tsv(self.spark, self.folders(table), schema)
-        else:
-            rows = self.spark.read.schema(schema).parquet(*self.folders(table))
-        if entry["key"] and len(entry["parts"]) > 1:
-            age = F.row_number().over(Window.partitionBy(*entry["key"]).orderBy(F.desc(_WRITTEN_IN)))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
-        return rows.drop(_WRITTEN_IN)
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those that match a row of `keys`.
+
+        Of rows upserted under the same key the latest counts. The first part holds most of an upserted
+        table, so it is only filtered, and just the later parts are sorted out among themselves.
+        """
+        entry, (first, *later) = self.tables[table], self.folders(table)
+        schema, key = StructType.fromJson(entry["schema"]), entry["key"]
+
+        def scan(*folders: str) -> DataFrame:
+            if entry["format"] == "tsv":
+                rows = text.read_tsv(self.spark, list(folders), schema)
+            else:
+                rows = self.spark.read.load(list(folders), entry["format"], schema)
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*schema.names)
+
+        if not key or not later:
+            return scan(first, *later).drop(_WRITTEN_IN)
+        changed = scan(*later)
+        unchanged = _without(scan(first), changed, key)
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_WRITTEN_IN)))
+            changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
+        return unchanged.union(changed).drop(_WRITTEN_IN)
 
 
 class Draft(Output):
@@ -83,7 +100,7 @@ class Draft(Output):
         super().__init__(spark, path, current.number + 1 if current else 1, files.unique_token(), tables, facts)
         self._on_write = on_write
 
-    def write(self, table: str, rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
+    def write(self, table: str, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Set the table's content; return the aggregates `measures` over the written rows."""
         measured = write_measured(rows, self._target(table), measures)
         self._record(table, rows)
@@ -96,6 +113,17 @@ class Draft(Output):
         text.write_tsv(rows, self._target(table))
         self._record(table, rows, file_format="tsv")
 
+    def write_lines(self, table: str, lines: DataFrame) -> None:
+        """Write one text column as gzipped parts that can simply be concatenated."""
+        lines.write.text(self._target(table), compression="gzip")
+        self._record(table, lines.toDF("value"), file_format="text")
+
+    def set_aside(self, rows: DataFrame, table: str = "set_aside") -> None:
+        """Keep rejected input with the output, record its size as the fact n_<table>, and warn of it."""
+        n_rows = self.facts[f"n_{table}"] = self.write(table, rows, n_rows=F.count("*"))["n_rows"]
+        if n_rows:
+            log.warning("%s: %d input rows are listed in the table %s", self.path, n_rows, table)
+
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(self._target(table))
         self._record(table, rows, earlier=self._parts(table))
@@ -104,9 +132,7 @@ class Draft(Output):
         """Insert or replace rows by `key`, at the cost of writing only those rows."""
         earlier = self._parts(table)
         if len(earlier) >= MAX_PARTS:
-            same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-            untouched = self.read(table).alias("old").join(rows.alias("new"), same_key, "left_anti")
-            rows, earlier = rows.unionByName(untouched), []
+            rows, earlier = rows.unionByName(_without(self.read(table), rows, key)), []
         rows = rows.withColumn(_WRITTEN_IN, F.lit(self.number))
         rows.write.parquet(self._target(table))
         self._record(table, rows, earlier=earlier, key=key)
@@ -120,7 +146,7 @@ class Draft(Output):
         return Output(self.spark, self.path, self.number, **json.loads(content))
 
     def _target(self, table: str) -> str:
-        return files.join(self.path, self.token, table)
+        return files.join(self.folder, table)
 
     def _parts(self, table: str) -> list[str]:
         return self.tables[table]["parts"] if table in self.tables else []
@@ -159,6 +185,12 @@ def open_output(spark: SparkSession, path: str) -> Output:
     return output
 
 
+def _without(rows: DataFrame, replacements: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, nulls included, is not among the replacements."""
+    replaced = replacements.select(*[F.col(name).alias(f"_replaced_{name}") for name in key])
+    return rows.join(replaced, [F.col(name).eqNullSafe(F.col(f"_replaced_{name}")) for name in key], "left_anti")
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:08d}.json"
 

@@ -2,9 +2,15 @@
 `variance` what each component explains.
 """
 
+import json
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytoweave.functions.arrow import to_matrix, to_vectors
 from cytoweave.functions.scalars import NOISE
@@ -12,10 +18,14 @@ from cytoweave.matrix import GeneAxis
 from cytoweave.operators.pca import PcaModel
 from cytoweave.session import concurrently
 from cytoweave.sources.embedding import default_labels, write_vectors
-from cytoweave.sources.outputs import Draft, Output
+from cytoweave.sources.outputs import Draft, Output, open_output
+from cytoweave.sources.tables import SCHEMAS
 
 COMPONENT_PREFIX = "PC"
 
+# What the result format calls the column types that it knows.
+_DTYPES = {"double": "float64", "array<double>": "float64", "float": "float32", "array<float>": "float32"}
+
 
 def loadings_frame(spark: SparkSession, model: PcaModel) -> DataFrame:
     return model.genes.frame(spark, mean=model.means, scale=model.scales, vec=to_vectors(model.loadings))
@@ -58,3 +68,46 @@ def read_model(output: Output) -> PcaModel:
         variances=np.array(output.facts["variances"]),
         total_variance=output.facts["total_variance"],
     )
+
+
+def describe_result(scores: Output, loadings: Output) -> dict:
+    """The fields of a pca_outputs row: the types, shapes and variances of what was actually written."""
+
+    def dataset(rows: DataFrame, name: str, *shape: int) -> dict:
+        return {"dtype": _DTYPES.get(kind := dict(rows.dtypes)[name], kind), "shape": shape}
+
+    def matrix_with_ids(rows: DataFrame, name: str, id_column: str) -> dict:
+        measures = ["count(*)", f"count({id_column})", "min(size(vec))", "max(size(vec))"]
+        n_rows, n_ids, narrowest, widest = rows.selectExpr(*measures).first()
+        shape = [n_rows, widest] if narrowest == widest else [n_rows]
+        return {name: dataset(rows, "vec", *shape), f"{id_column}s": dataset(rows, id_column, n_ids)}
+
+    def variances(rows: DataFrame) -> dict:
+        columns = rows.select("variance", "variance_ratio").toArrow().to_pydict()
+        return {name: dataset(rows, name, len(values)) | {"vals": values} for name, values in columns.items()}
+
+    cells, genes, explained = concurrently(
+        scores.spark,
+        lambda: matrix_with_ids(scores.read("scores"), "embedding", "cell_id"),
+        lambda: matrix_with_ids(loadings.read("genes"), "loadings", "gene_id"),
+        lambda: variances(loadings.read("variance")),
+    )
+    header = {"file_path": scores.path, "file_state": "ok", "attrs": scores.facts.get("attrs")}
+    return header | cells | genes | explained
+
+
+def describe_published(spark: SparkSession, prefix: str) -> dict:
+    """Describe `<prefix>_pcas` and `<prefix>_loadings`. If that fails, the description says how."""
+    try:
+        return describe_result(open_output(spark, f"{prefix}_pcas"), open_output(spark, f"{prefix}_loadings"))
+    except FileNotFoundError:
+        return {"file_path": f"{prefix}_pcas", "file_state": "missing"}
+    except (KeyError, ValueError, PySparkException, Py4JJavaError):
+        return {"file_path": f"{prefix}_pcas", "file_state": "unreadable"}
+
+
+def descriptions_frame(spark: SparkSession, descriptions: Sequence[dict]) -> DataFrame:
+    """Descriptions as a pca_outputs table, with run_id counting them from 1."""
+    numbered = [description | {"run_id": run_id} for run_id, description in enumerate(descriptions, 1)]
+    texts = spark.createDataFrame(pa.table({"text": [json.dumps(description) for description in numbered]}))
+    return texts.select(F.from_json("text", SCHEMAS["pca_outputs"]).alias("row")).select("row.*")

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import or_empty
 from cytoweave.functions.scalars import fails, is_non_negative, is_positive
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.operators.packing import pack_entries
@@ -80,10 +79,10 @@ class RawCounts:
             )
         )
 
-    def runs(self, **amounts: Column) -> DataFrame:
-        """Rows (cell_idx, indices, data) for each cell that has counts, on the axis or not.
+    def matrix(self, cells: DataFrame | None = None, *, keep_empty: bool = True, **amounts: Column) -> CellMatrix:
+        """The count matrix of `cells`, by default the whole axis, with their columns as annotations.
 
-        Each keyword sums another expression per entry into a further list.
+        Each further keyword sums another expression per entry into a list of that name.
         """
         counted = self.entries.where(
             (F.col("layer") == COUNTS_LAYER)
@@ -91,15 +90,10 @@ class RawCounts:
             & F.col("cell_idx").isNotNull()
             & F.col("gene_idx").isNotNull()
         )
-        amounts = {"data": F.col("cnt"), **amounts}
-        as_doubles = {name: amount.cast("double") for name, amount in amounts.items()}
-        return pack_entries(counted.withColumns(as_doubles), self.genes, list(amounts))
-
-    def matrix(self, cells: DataFrame | None = None, **amounts: Column) -> CellMatrix:
-        """The count matrix of `cells`, by default the whole axis, with their columns as annotations."""
-        rows = (self.cells if cells is None else cells).join(self.runs(**amounts), "cell_idx", "left")
-        filled = {name: or_empty(name) for name in ("indices", "data", *amounts)}
-        return CellMatrix(rows.withColumns(filled), self.genes)
+        amounts = {name: amount.cast("double") for name, amount in {"data": F.col("cnt"), **amounts}.items()}
+        cells = self.cells if cells is None else cells
+        rows = pack_entries(counted.withColumns(amounts), cells, self.genes, list(amounts), keep_empty)
+        return CellMatrix(rows, self.genes)
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:

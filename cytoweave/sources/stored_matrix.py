@@ -6,11 +6,40 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import literal_array, tidy_entries
-from cytoweave.functions.scalars import decode_utf8, fails, is_non_negative
+from cytoweave.functions.arrays import literal_array
+from cytoweave.functions.scalars import decode_utf8
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.sources.tables import read_table, require_columns
 
+# array_contains is null for a list that holds a null, and NaN counts as larger than infinity.
+_DEFECT = """CASE
+    WHEN indices IS NULL OR data IS NULL THEN 'missing_list'
+    WHEN size(indices) != size(data) THEN 'unequal_lengths'
+    WHEN array_contains(gene_nos, -1) IS NULL OR array_min(gene_nos) < 0 OR array_max(gene_nos) >= {n_genes}
+        THEN 'unknown_gene'
+    WHEN array_contains(data, -1) IS NULL OR array_min(data) < 0 OR array_max(data) >= double('Infinity')
+        THEN 'bad_value'
+END"""
+
+# Most rows are ascending and free of zeros and repeats already; they give null and skip the slow part.
+# The others are sorted and cut into runs of one gene. transform(array(x), ...)[0] evaluates x once.
+_TIDIED = """CASE WHEN gene_nos != sort_array(array_distinct(gene_nos)) OR array_min(data) = 0 THEN
+    transform(array(sort_array(zip_with(gene_nos, data, (i, v) -> named_struct('index', i, 'value', v)))), pairs ->
+        transform(
+            array(filter(sequence(0, size(pairs) - 1), at -> at = 0 OR pairs[at].index != pairs[at - 1].index)),
+            starts -> filter(
+                zip_with(starts, array_append(slice(starts, 2, size(starts)), size(pairs)), (start, stop) ->
+                    named_struct(
+                        'index', pairs[start].index,
+                        'value', aggregate(slice(pairs, start + 1, stop - start), 0D, (sum, pair) -> sum + pair.value)
+                    )
+                ),
+                entry -> entry.value != 0
+            )
+        )[0]
+    )[0]
+END"""
+
 
 def name_genes(genes: DataFrame) -> DataFrame:
     """Rows (pos, id, origin): the feature id, else the legacy id, else a name made from the position."""
@@ -54,17 +83,21 @@ class StoredMatrix:
 
     def sound(self) -> CellMatrix:
         """The sound rows, with repeated indices added up and stored zeros dropped."""
-        rows = (
-            self.cells.where(self._defect().isNull())
-            .withColumns({"cell_id": F.coalesce(*_cell_names().values()), "indices": self._gene_nos()})
-            .withColumn("entries", tidy_entries("indices", "data"))
-            .withColumns({"indices": F.col("entries.index"), "data": F.col("entries.value")})
-        )
-        return CellMatrix(rows.drop("barcode", "entries"), self.genes)
+        rows = self._judged().where("reason IS NULL").withColumn("tidied", F.expr(_TIDIED))
+        cleaned = {
+            "cell_id": F.coalesce(*_cell_names().values()),
+            "indices": F.coalesce("tidied.index", "gene_nos"),
+            "data": F.coalesce("tidied.value", "data"),
+        }
+        return CellMatrix(rows.withColumns(cleaned).drop("barcode", "gene_nos", "reason", "tidied"), self.genes)
 
     def unsound(self) -> DataFrame:
         """The other rows, unchanged, each with its `reason`."""
-        return self.cells.withColumn("reason", self._defect()).where("reason IS NOT NULL")
+        return self._judged().where("reason IS NOT NULL").drop("gene_nos")
+
+    def _judged(self) -> DataFrame:
+        reason = F.expr(_DEFECT.format(n_genes=len(self.genes)))
+        return self.cells.withColumn("gene_nos", self._gene_nos()).withColumn("reason", reason)
 
     def _gene_nos(self) -> Column:
         """The indices as places on the axis; an unknown one falls outside of it."""
@@ -72,12 +105,3 @@ class StoredMatrix:
             return F.col("indices")
         keys = literal_array(self.genes.keys, "bigint")
         return F.transform("indices", lambda key: (F.array_position(keys, key.cast("bigint")) - 1).cast("int"))
-
-    def _defect(self) -> Column:
-        last = len(self.genes) - 1
-        return (
-            F.when(F.col("indices").isNull() | F.col("data").isNull(), "missing_list")
-            .when(F.size("indices") != F.size("data"), "unequal_lengths")
-            .when(F.exists(self._gene_nos(), lambda gene_no: fails(gene_no.between(0, last))), "unknown_gene")
-            .when(F.exists("data", lambda value: fails(is_non_negative(value))), "bad_value")
-        )

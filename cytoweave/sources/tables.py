@@ -59,6 +59,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     stored = spark.read.parquet(table_path(folder, table))
     require_columns(stored, [name for name in schema.names if name not in OPTIONAL.get(table, ())], table)
     found = dict(stored.dtypes)
+    if "array<float>" in found.values():
+        # The reader widens for free, whereas a cast would copy a list every time it is mentioned.
+        fields = [f"`{name}` {kind.replace('array<float>', 'array<double>')}" for name, kind in found.items()]
+        stored = spark.read.schema(", ".join(fields)).parquet(table_path(folder, table))
 
     def source(name: str) -> str:
         if found.get(name) == "timestamp":

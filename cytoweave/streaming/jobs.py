@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cytoweave.operators.block_sums import add_partials
 from cytoweave.operators.centres import with_nearest_centre
-from cytoweave.operators.dispersion import rank_sums
-from cytoweave.operators.gene_stats import add_sums, gene_sums
-from cytoweave.operators.normalize import undo_log
+from cytoweave.operators.dispersion import rank_sums, unlogged_sums
+from cytoweave.operators.gene_stats import add_sums
 from cytoweave.operators.pca import partial_moments
 from cytoweave.operators.phase_times import PHASE_KEY, pair_phases
 from cytoweave.operators.validation import with_errors
@@ -62,7 +61,7 @@ def track_gene_selection(arriving: StoredMatrix, number_selected: int, path: str
         stored = replace(arriving, cells=batch)
 
         def rank() -> None:
-            draft.write("sums", add_sums(_with_stored(gene_sums(undo_log(stored.sound())), draft, "sums")))
+            draft.write("sums", add_sums(_with_stored(unlogged_sums(stored.sound()), draft, "sums")))
             ranking = rank_sums(draft.read("sums"), stored.genes)
             draft.write("ranking", ranking.withColumn("selected", F.col("rank") <= number_selected))
 
@@ -79,7 +78,11 @@ def track_pca_moments(arriving: StoredMatrix, path: str) -> DataStreamWriter:
     def update(batch: DataFrame, draft: Draft) -> None:
         stored = replace(arriving, cells=batch)
         moments = add_partials(_with_stored(partial_moments(stored.sound()), draft, "moments"))
-        concurrently(draft.spark, lambda: draft.write("moments", moments), lambda: draft.append("set_aside", stored.unsound()))
+        concurrently(
+            draft.spark,
+            lambda: draft.write("moments", moments),
+            lambda: draft.append("set_aside", stored.unsound()),
+        )
 
     return maintain(arriving.cells, path, update)
 
@@ -91,9 +94,9 @@ def assign_arrivals(arriving: EmbeddingText, centres: DataFrame, path: str) -> D
         text = replace(arriving, lines=batch)
         points = text.points()
         if "assignments" in draft.tables:
-            standing = draft.read("assignments").selectExpr("cell_id", "cell_pos AS standing")
+            standing = draft.read("assignments", points.select("cell_id")).selectExpr("cell_id", "cell_pos AS standing")
             points = points.join(standing, "cell_id", "left").where("standing IS NULL OR cell_pos < standing")
-        assigned = with_nearest_centre(points, centres, text.dimensions).select("cell_id", "cell_pos", "match", "distance")
+        assigned = with_nearest_centre(points.drop("standing"), centres, text.dimensions).drop("vec")
         concurrently(
             draft.spark,
             lambda: draft.upsert("assignments", assigned, key=["cell_id"]),
@@ -119,7 +122,11 @@ def route_pca_results(arriving: DataFrame, path: str) -> DataStreamWriter:
         tally = (
             _with_stored(per_file, draft, "tally")
             .groupBy("tool", "rule")
-            .agg(*[F.sum(name).alias(name) for name in ("n_files", "n_errors")], F.min("first_run_id").alias("first_run_id"))
+            .agg(
+                F.sum("n_files").alias("n_files"),
+                F.sum("n_errors").alias("n_errors"),
+                F.min("first_run_id").alias("first_run_id"),
+            )
         )
         concurrently(
             draft.spark,
@@ -140,9 +147,14 @@ def track_phases(arriving: DataFrame, path: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         events = batch.where(F.col("mark").isin("start", "end")).select(*PHASE_KEY, "mark", "ts").distinct()
-        touched = _with_stored(events, draft, "events").join(events.select(*PHASE_KEY).distinct(), PHASE_KEY, "left_semi")
-        phases = pair_phases(touched.withColumn("attrs", F.lit(None).cast("string"))).drop("attrs")
-        concurrently(draft.spark, lambda: draft.append("events", events), lambda: draft.upsert("phases", phases, key=PHASE_KEY))
+        touched = events.select(*PHASE_KEY).distinct()
+        history = _with_stored(events, draft, "events").join(touched, PHASE_KEY, "left_semi")
+        phases = pair_phases(history.withColumn("attrs", F.lit(None).cast("string"))).drop("attrs")
+        concurrently(
+            draft.spark,
+            lambda: draft.append("events", events),
+            lambda: draft.upsert("phases", phases, key=PHASE_KEY),
+        )
 
     return maintain(arriving, path, update)
 

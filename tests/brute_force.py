@@ -60,7 +60,8 @@ def gaussian_weights(listings):
     for src, dst, distance, *_ in sorted(listings, key=lambda listing: -listing[2]):
         first, second = widths[src], widths.get(dst, 0)
         both = first + second
-        weight = math.sqrt(2 * math.sqrt(first * second) / both) * math.exp(-(distance**2) / both) if both else distance == 0
+        height = math.sqrt(2 * math.sqrt(first * second) / both) if both else None
+        weight = height * math.exp(-(distance**2) / both) if both else distance == 0
         weights[min(src, dst), max(src, dst)] = float(weight)
     return weights
 

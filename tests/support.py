@@ -38,16 +38,16 @@ class Tables:
         return ids, np.array(vectors)
 
     def named_edges(self):
-        names = "SELECT x.barcode AS a, y.barcode AS b, w FROM edges JOIN cells x ON a = x.cell_idx JOIN cells y ON b = y.cell_idx"
-        return sorted(zip(*self.columns(names)))
+        ends = "JOIN cells x ON a = x.cell_idx JOIN cells y ON b = y.cell_idx"
+        return sorted(zip(*self.columns(f"SELECT x.barcode AS a, y.barcode AS b, w FROM edges {ends}")))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table):
     """Equal names, types and rows in any order; floats agree to about nine digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
-    order = [(name, "ascending") for name in exact]
+    scalars = [field for field in actual.schema if not field.type.num_fields]
+    order = [(field.name, "ascending") for field in scalars if not pa.types.is_floating(field.type)]
     for name, mine, theirs in zip(actual.column_names, actual.sort_by(order).columns, expected.sort_by(order).columns):
         if mine.type.num_fields:
             assert pc.list_value_length(mine).to_pylist() == pc.list_value_length(theirs).to_pylist(), name
@@ -71,7 +71,10 @@ def gene_axis(n_genes):
 
 
 def cell_matrix(spark, dense, partitions=3):
-    rows = [(pos, f"c{pos}", np.flatnonzero(row).tolist(), row[row != 0].astype(float).tolist()) for pos, row in enumerate(dense)]
+    rows = [
+        (pos, f"c{pos}", np.flatnonzero(row).tolist(), row[row != 0].astype(float).tolist())
+        for pos, row in enumerate(dense)
+    ]
     frame = spark.createDataFrame(rows, "cell_pos bigint, cell_id string, indices array<int>, data array<double>")
     return CellMatrix(frame.repartition(partitions), gene_axis(dense.shape[1])).materialized()
 
@@ -92,7 +95,8 @@ def edges_frame(spark, edges, value="weight"):
 
 
 def lines_frame(spark, lines):
-    return spark.createDataFrame(pa.table({"line_no": np.arange(1, len(lines) + 1), "line": pa.array(lines, pa.string())}))
+    columns = {"line_no": np.arange(1, len(lines) + 1), "line": pa.array(lines, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @contextmanager

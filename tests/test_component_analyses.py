@@ -37,7 +37,8 @@ def checked_approximation(result, stored):
 def test_exact_scores(spark, tables, stored):
     rows = components.pca_exact_job(spark, tables.folder).toPandas()
     assert_allclose(wide(rows, "cell_pos", "score"), principal_components(stored, 20)[2], atol=1e-8)
-    assert wide(rows, "cell_pos", "cell_id")[:, 0].tolist() == tables.columns("SELECT cell_id FROM sound ORDER BY cell_pos")[0]
+    (ids,) = tables.columns("SELECT cell_id FROM sound ORDER BY cell_pos")
+    assert wide(rows, "cell_pos", "cell_id")[:, 0].tolist() == ids
 
 
 def test_loadings(spark, tables, stored):
@@ -76,7 +77,8 @@ def test_sampled_fit_keeps_most_variance(spark, tables, stored):
 def test_new_cells_are_placed_by_the_old_cells_model(spark, tables, stored):
     is_old = np.array(tables.columns("SELECT (assayed_at < '2024-03-01') IS TRUE FROM sound ORDER BY cell_pos")[0])
     expected = (stored[~is_old] - stored[is_old].mean(axis=0)) @ principal_components(stored[is_old], 20)[1]
-    assert_allclose(wide(components.project_new_cells(spark, tables.folder).toPandas(), "cell_pos", "score"), expected, atol=1e-8)
+    rows = components.project_new_cells(spark, tables.folder).toPandas()
+    assert_allclose(wide(rows, "cell_pos", "score"), expected, atol=1e-8)
 
 
 def test_streamed_model_equals_the_batch_model(spark, tables, stored):
@@ -109,14 +111,21 @@ def test_each_sample_gets_its_own_spectrum(spark, tables):
         if len(own) > 1:
             total = own.var(axis=0, ddof=1).sum()
             for pc, variance in enumerate(principal_components(own, min(5, len(own) - 1))[0], 1):
-                expected[sample, pc] = pytest.approx((len(own), variance, variance / total if total else None), abs=1e-9)
+                ratio = variance / total if total else None
+                expected[sample, pc] = pytest.approx((len(own), variance, ratio), abs=1e-9)
     assert {row[:2]: row[2:] for row in tuples(components.pca_per_sample(spark, tables.folder))} == expected
 
 
 def test_phase_log_closes_a_failed_phase(spark, tables, stored):
     nothing = (None, None, None, None)
-    loaded = [(1, "load", "start", *nothing), (2, "load", "end", *stored.shape, None, None), (3, "pca", "start", *nothing)]
-    good = [*loaded, (4, "pca", "end", None, None, "randomized", 20), (5, "write", "start", *nothing), (6, "write", "end", *nothing)]
-    bad = [*loaded, (4, "pca", "end", *nothing)]
+    good = [
+        (1, "load", "start", *nothing),
+        (2, "load", "end", *stored.shape, None, None),
+        (3, "pca", "start", *nothing),
+        (4, "pca", "end", None, None, "randomized", 20),
+        (5, "write", "start", *nothing),
+        (6, "write", "end", *nothing),
+    ]
+    bad = [*good[:3], (4, "pca", "end", *nothing)]
     expected = [("bad", *event) for event in bad] + [("good", *event) for event in good]
     assert tuples(monitoring.pca_phase_log(spark, tables.folder)) == expected

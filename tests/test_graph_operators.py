@@ -19,7 +19,8 @@ from tests.support import edges_frame, settings, tuples
 
 def neighbor_graph(n_points, seed=0):
     vectors = np.random.default_rng(seed).normal(size=(n_points, 3))
-    return [(*pair, float(weight)) for pair, weight in brute_force.fuzzy_weights(brute_force.neighbor_lists(vectors, 8)).items()]
+    weights = brute_force.fuzzy_weights(brute_force.neighbor_lists(vectors, 8))
+    return [(*pair, float(weight)) for pair, weight in weights.items()]
 
 
 def groups_of(labels):
@@ -85,7 +86,8 @@ def test_a_graph_without_edges(spark):
     cells, edges = cells_frame(spark, {1: "a", 2: "a", 3: None}), edges_frame(spark, [])
     labelled = cluster_cells(cells, edges, objective="CPM", resolution=1.0, seed=0)
     assert tuples(labelled, "cell_pos", "cluster") == [(1, "0"), (2, "1"), (3, "2")]
-    assert tuples(partition_sums(cells, edges, ["kind"]), "n_groups", modularity(), potts_quality(0.5)) == [(2, None, -0.5)]
+    sums = partition_sums(cells, edges, ["kind"])
+    assert tuples(sums, "n_groups", modularity(), potts_quality(0.5)) == [(2, None, -0.5)]
     assert tuples(spread_labels(cells, edges, "kind")) == [(1, "a", 0), (2, "a", 0), (3, None, None)]
     assert tuples(density_by_list_size(cells, edges_frame(spark, [], "distance"), [3])) == [(3, 0, 0, None, 0, 3, 1)]
     assert tuples(collapse_to_labels(cells, edges, "kind")) == tuples(best_moves(cells, edges, "kind")) == []
@@ -102,4 +104,6 @@ def test_agreement_of_degenerate_labellings(spark):
     }
     rows = [(name, *pair) for name, (first, second, _) in cases.items() for pair in [*zip(first, second), ("a", None)]]
     scores = agreement(spark.createDataFrame(rows, "name string, a string, b string"), "a", "b", ["name"])
-    assert [row[1:] for row in tuples(scores)] == [pytest.approx(expected, abs=1e-12) for *_, expected in cases.values()]
+    for name, *found in tuples(scores):
+        assert found == pytest.approx(cases.pop(name)[2], abs=1e-12)
+    assert not cases

@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from cytoweave.operators import covariance, pca
-from cytoweave.operators.dispersion import rank_by_dispersion
+from cytoweave.operators.dispersion import rank_counts, rank_log_values
 from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.reshape import entries_by_gene, from_dense_rows, gene_offsets, take_genes, to_dense_rows
 from cytoweave.operators.residuals import rank_by_residuals
@@ -56,7 +56,7 @@ def test_dispersion_of_constant_lone_and_twin_genes(spark):
         "other twin": ([60, 0, 60, 0], None, 7),
         "alone in its bin": ([900, 1100, 900, 1100], 1.0, 1),
     }
-    ranked = rank_by_dispersion(cell_matrix(spark, np.array([values for values, *_ in columns.values()]).T))
+    ranked = rank_log_values(cell_matrix(spark, np.log1p([values for values, *_ in columns.values()]).T))
     found = [row[1:] for row in tuples(ranked, "gene_no", "score", "rank")]
     assert found == [pytest.approx((score, rank)) for _, score, rank in columns.values()]
 
@@ -64,7 +64,7 @@ def test_dispersion_of_constant_lone_and_twin_genes(spark):
 @pytest.mark.parametrize("n_cells", [0, 1, 3])
 def test_matrices_without_information_rank_in_gene_order(spark, n_cells):
     matrix = cell_matrix(spark, np.zeros((n_cells, 3)))
-    for ranked in (rank_by_dispersion(matrix), rank_by_residuals(matrix)):
+    for ranked in (rank_counts(matrix), rank_by_residuals(matrix)):
         assert tuples(ranked, "gene_no", "rank") == [(0, 1), (1, 2), (2, 3)]
 
 
@@ -84,14 +84,16 @@ def test_exact_components_whether_or_not_the_genes_fit_a_task(spark, counts, mon
     values = np.log1p(counts)
     matrix, deviations = cell_matrix(spark, values), values.std(axis=0, ddof=1)
     model = pca.fit_pca(matrix, 4, unit_variance=unit_variance)
-    variances, loadings, scores = principal_components(values / np.where(unit_variance & (deviations > 0), deviations, 1), 4)
+    divisors = np.where(unit_variance & (deviations > 0), deviations, 1)
+    variances, loadings, scores = principal_components(values / divisors, 4)
     assert_allclose(model.variances, variances)
     assert_allclose(model.loadings, loadings, atol=1e-7)
     assert_allclose([vec for *_, vec in tuples(pca.project(matrix, model))], scores, atol=1e-6)
 
 
 def test_randomized_solver_repeats_under_a_seed_however_cells_are_split(spark, counts):
-    first, second = (pca.fit_pca(cell_matrix(spark, np.log1p(counts), n), 3, solver="randomized", seed=5) for n in (1, 6))
+    splits = [cell_matrix(spark, np.log1p(counts), partitions) for partitions in (1, 6)]
+    first, second = (pca.fit_pca(matrix, 3, solver="randomized", seed=5) for matrix in splits)
     assert_allclose(first.loadings, second.loadings, atol=1e-9)
 
 
@@ -110,7 +112,8 @@ def test_a_saved_model_projects_only_its_own_genes(spark, run, counts):
     model = pca.fit_pca(matrix, 2, unit_variance=True)
     write_model(draft, model)
     saved = read_model(draft.publish())
-    assert_allclose(*([vec for *_, vec in tuples(pca.project(matrix, either))] for either in (saved, model)), atol=1e-12)
+    scores = [[vec for *_, vec in tuples(pca.project(matrix, either))] for either in (saved, model)]
+    assert_allclose(*scores, atol=1e-12)
     with pytest.raises(ValueError, match="genes"):
         pca.project(take_genes(matrix, range(5)), saved)
 
@@ -139,4 +142,5 @@ def test_a_dominant_group_is_summed_in_slices(spark, counts, monkeypatch):
     grouped = matrix.rows.withColumn("lot", F.when(F.col("cell_pos") == 0, 1).when(F.col("cell_pos") < 3, 2))
     found = tuples(covariance.spectrum_by_group(matrix.with_rows(grouped), "lot", 2))
     assert [row[:3] for row in found] == [(None, 1, 87), (None, 2, 87), (2, 1, 2)]
-    assert_allclose([row[3] for row in found], [*principal_components(counts[3:], 2)[0], *principal_components(counts[1:3], 1)[0]])
+    expected = [*principal_components(counts[3:], 2)[0], *principal_components(counts[1:3], 1)[0]]
+    assert_allclose([row[3] for row in found], expected)

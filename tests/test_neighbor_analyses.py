@@ -15,7 +15,8 @@ def recall_of(listings, tables, count):
     """The share of (cell_id, neighbor_id, distance) within the true lists' reach, after basic checks."""
     ids, vectors = tables.points()
     row = {cell_id: number for number, cell_id in enumerate(ids)}
-    assert Counter(src for src, _ in {listing[:2] for listing in listings if listing[0] != listing[1]}) == dict.fromkeys(ids, count)
+    pairs = {(src, dst) for src, dst, _ in listings if src != dst}
+    assert Counter(src for src, _ in pairs) == dict.fromkeys(ids, count)
     sources, targets = (np.array([row[listing[end]] for listing in listings]) for end in (0, 1))
     distances = np.array([listing[2] for listing in listings])
     assert_allclose(distances, np.linalg.norm(vectors[sources] - vectors[targets], axis=1), rtol=1e-12)
@@ -23,7 +24,9 @@ def recall_of(listings, tables, count):
     return np.mean(distances <= reach[sources] * (1 + 1e-12))
 
 
-@pytest.mark.parametrize(("job", "flavor"), [(embeddings.neighbors_umap_job, "umap"), (embeddings.neighbors_gauss_job, "gauss")])
+@pytest.mark.parametrize(
+    ("job", "flavor"), [(embeddings.neighbors_umap_job, "umap"), (embeddings.neighbors_gauss_job, "gauss")]
+)
 def test_neighbor_stage_weights_follow_from_its_lists(spark, tables, job, flavor):
     rows = tuples(job(spark, tables.folder))
     listings = [(src, dst, distance) for src, dst, listed, distance, _ in rows if listed]
@@ -34,7 +37,8 @@ def test_neighbor_stage_weights_follow_from_its_lists(spark, tables, job, flavor
 
 
 def test_wide_search_has_high_recall(spark, tables):
-    assert recall_of(tuples(embeddings.knn_approx(spark, tables.folder), "cell_id", "neighbor_id", "distance"), tables, 29) >= 0.97
+    listings = tuples(embeddings.knn_approx(spark, tables.folder), "cell_id", "neighbor_id", "distance")
+    assert recall_of(listings, tables, 29) >= 0.97
 
 
 def test_adding_cells_gives_the_graph_of_all_cells(spark, tables):
@@ -85,7 +89,8 @@ def test_classifier_is_about_as_accurate_as_nearest_means_or_better(spark, table
     held_out = [row[1] is not None for row in rows]
     means = [values[trains & (types == label)].mean(axis=0) for label in labels]
     by_means = labels[brute_force.all_distances(means, values[~trains]).argmin(axis=0)]
-    accuracy, baseline = (np.mean((guess == types[~trains])[held_out]) for guess in ([row[2] for row in rows], by_means))
+    by_model = [row[2] for row in rows]
+    accuracy, baseline = (np.mean((guess == types[~trains])[held_out]) for guess in (by_model, by_means))
     assert sum(held_out) < 100 or accuracy >= baseline - 0.03
 
 
@@ -98,11 +103,13 @@ def test_spread_labels_equal_a_plain_breadth_first_vote(spark, tables):
 def test_sample_summary_is_within_its_rank_error(spark, tables):
     joined = "FROM cells LEFT JOIN counts USING (cell_idx)"
     depths = defaultdict(list)
-    for sample, depth in zip(*tables.columns(f"SELECT sample_id, coalesce(sum(cnt), 0) {joined} GROUP BY sample_id, cell_idx")):
+    per_cell = f"SELECT sample_id, coalesce(sum(cnt), 0) {joined} GROUP BY sample_id, cell_idx"
+    for sample, depth in zip(*tables.columns(per_cell)):
         depths[sample].append(depth)
     genes = dict(zip(*tables.columns(f"SELECT sample_id, count(DISTINCT gene_idx) {joined} GROUP BY 1")))
     rows = tuples(counts.approx_sample_summary(spark, tables.folder))
-    assert {row[0]: (row[1], row[5]) for row in rows} == {sample: (len(own), genes[sample]) for sample, own in depths.items()}
+    sizes = {sample: (len(own), genes[sample]) for sample, own in depths.items()}
+    assert {row[0]: (row[1], row[5]) for row in rows} == sizes
     for sample, _, *quantiles, _ in rows:
         own = np.array(depths[sample])
         for share, value in zip((0.05, 0.5, 0.95), quantiles):

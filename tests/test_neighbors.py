@@ -43,7 +43,8 @@ def test_reduced_effort_fills_every_list_repeatably_and_its_recall_is_measured(s
     assert len(found) == 15_000
     recall = len({row[:2] for row in found} & {row[:2] for row in brute_force.neighbor_lists(vectors, 10)}) / len(found)
     assert 0.7 < recall < 0.99
-    assert measure_recall(points, lists, 10, sample_size=400, seed=0).first()["recall"] == pytest.approx(recall, abs=0.03)
+    report = measure_recall(points, lists, 10, sample_size=400, seed=0).first()
+    assert report["recall"] == pytest.approx(recall, abs=0.03)
 
 
 @pytest.mark.parametrize("row_limit", [1000, 5], ids=["in rows", "by aggregation"])
@@ -62,7 +63,8 @@ def test_weights_of_short_long_tied_and_zero_lists(spark, flavor, row_limit):
     ]
     listings = [(src, dst + (dst >= src), float(d)) for src, own in enumerate(lists) for dst, d in enumerate(own)]
     weights = WEIGHTINGS[flavor](edges_frame(spark, listings, "distance"), row_limit=row_limit)
-    assert {row[:2]: row[2] for row in tuples(weights)} == pytest.approx(brute_force.WEIGHTINGS[flavor](listings), abs=1e-10)
+    expected = brute_force.WEIGHTINGS[flavor](listings)
+    assert {row[:2]: row[2] for row in tuples(weights)} == pytest.approx(expected, abs=1e-10)
 
 
 def labelled(spark, vectors, labels):
@@ -74,7 +76,7 @@ def test_centres_and_silhouettes_with_ties_and_lone_points(spark, monkeypatch, p
     monkeypatch.setattr(matching, "PAGE_VALUES", page_values)
     points = labelled(spark, [[-1], [1], [10], [10], [30], [5]], ["b", "b", "é", "Z", "c", None])
     nearest = with_nearest_centre(points, group_centres(points, "kind", 1), 1)
-    assert [row[1:] for row in tuples(nearest, "cell_pos", "match", "distance")] == list(zip("bbZZcZ", [1, 1, 0, 0, 0, 5]))
+    assert tuples(nearest, "cell_pos", "match", "distance") == list(zip(range(6), "bbZZcZ", [1, 1, 0, 0, 0, 5]))
     assert tuples(with_silhouette(points, "kind", 1), "cell_pos", "match", "silhouette") == [
         (0, "Z", (121 - 4) / 121),
         (1, "Z", (81 - 4) / 81),
@@ -87,12 +89,14 @@ def test_centres_and_silhouettes_with_ties_and_lone_points(spark, monkeypatch, p
 def test_nothing_matches_without_another_centre(spark):
     points = labelled(spark, [[0], [1]], ["a", "a"])
     assert tuples(with_silhouette(points, "kind", 1), "match", "silhouette") == [(None, 0)] * 2
-    assert tuples(with_nearest_centre(points, group_centres(points.limit(0), "kind", 1), 1), "match", "distance") == [(None, None)] * 2
+    no_centres = group_centres(points.limit(0), "kind", 1)
+    assert tuples(with_nearest_centre(points, no_centres, 1), "match", "distance") == [(None, None)] * 2
 
 
 def test_kmeans_repeats_on_any_split_and_copes_with_few_distinct_points(spark):
     points = points_frame(spark, np.random.default_rng(0).normal(size=(300, 3)))
     first, second = (tuples(with_kmeans_groups(points.repartition(n), 5, seed=1), "cell_pos", "group") for n in (1, 7))
     assert first == second
-    groups = [row[1] for row in tuples(with_kmeans_groups(points_frame(spark, [[0], [0], [4]]), 5, 0), "cell_pos", "group")]
+    grouped = with_kmeans_groups(points_frame(spark, [[0], [0], [4]]), 5, seed=0)
+    groups = [group for _, group in tuples(grouped, "cell_pos", "group")]
     assert groups[0] == groups[1] != groups[2]

@@ -60,7 +60,7 @@ def test_upserts_survive_compaction_also_under_a_null_key(spark, tmp_path, monke
 
 
 def test_tab_separated_text_keeps_awkward_ids_and_exact_numbers(spark, tmp_path):
-    ids = ["", " padded ", 'in"side', '"lead', "tab\there", "line\nfeed", "back\\slash", "#hash", "cell_id", "Süd", "NA"]
+    ids = ["", " pad ", 'in"side', '"lead', "tab\there", "line\nfeed", "back\\slash", "#hash", "cell_id", "Süd", "NA"]
     rows = [(cell_id, 0.1**place / 3) for place, cell_id in enumerate(ids)]
     draft = Draft(spark, str(tmp_path))
     draft.write_tsv("text", spark.createDataFrame(rows, "cell_id string, value double"))

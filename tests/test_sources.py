@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from cytoweave.matrix import GeneAxis
-from cytoweave.operators.packing import pack_entries
+from cytoweave.operators import packing
 from cytoweave.sources.embedding import EmbeddingText, write_vectors
 from cytoweave.sources.graphs import distance_lists, weighted_edges
 from cytoweave.sources.kept_cells import in_list_order, kept_cells, line_statuses
+from cytoweave.sources.matrix_market import read_matrix_market
 from cytoweave.sources.raw_counts import RawCounts
 from cytoweave.sources.stored_matrix import StoredMatrix, name_genes
 from tests.support import gene_axis, lines_frame, points_frame, settings, tuples
@@ -47,7 +48,8 @@ def test_raw_entries_are_summed_or_given_a_reason(spark):
     ]
 
 
-def test_packing_in_a_tiny_buffer_keeps_a_dominant_cell_whole(spark):
+def test_packing_in_a_tiny_buffer_keeps_a_dominant_cell_whole(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BUFFER_ENTRIES", 25)
     rng = np.random.default_rng(0)
     cells = np.where(rng.random(6000) < 0.4, 17, rng.integers(0, 150, 6000))
     genes, amounts = rng.integers(0, 40, 6000), rng.integers(1, 5, 6000).astype(float)
@@ -56,7 +58,7 @@ def test_packing_in_a_tiny_buffer_keeps_a_dominant_cell_whole(spark):
         expected[cell, gene] += amount
     entries = spark.createDataFrame(pa.table({"cell_idx": cells, "gene_idx": genes, "data": amounts}))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        runs = tuples(pack_entries(entries, gene_axis(40), ["data"], buffer_entries=25))
+        runs = tuples(packing.pack_entries(entries, spark.range(150).toDF("cell_idx"), gene_axis(40), ["data"]))
     assert [run[0] for run in runs] == sorted(set(cells))
     unpacked = [((cell, gene), amount) for cell, indices, data in runs for gene, amount in zip(indices, data)]
     assert unpacked == sorted(expected.items())
@@ -110,7 +112,8 @@ def test_gene_ids_fall_back_only_when_null(spark):
 
 
 def test_embedding_lines_become_points_or_get_a_reason(spark):
-    bad_numbers = ["NA", "NaN", "inf", "1,5", "", " 1", "1d", "0x1p3", "1e999", "9" * 400, ".", "1e", "1\r\r", "1\n", "\N{FULLWIDTH DIGIT ONE}"]
+    bad_numbers = ["NA", "NaN", "inf", "1,5", "", " 1", "1d", "0x1p3", "1e999", "9" * 400, ".", "1e", "1\r\r", "1\n"]
+    bad_numbers.append("\N{FULLWIDTH DIGIT ONE}")
     judged = [
         ("cell_id\t1\t2", "header"),
         ("a\t1\tNA", "bad_number"),
@@ -144,6 +147,20 @@ def test_written_embedding_text_reads_back_exactly_and_in_order(spark, run):
         write_vectors(draft, "other", points, **layout, file_format="xlsx")
 
 
+def test_matrix_market_keeps_an_entry_that_reads_like_its_size_line(spark, tmp_path):
+    banner = "%%MatrixMarket matrix coordinate integer general"
+    lines = [banner, "% note", "2 2 4", "1  1 5", "", "2 2 4", "x 1", "3 1 1"]
+    (tmp_path / "matrix.mtx").write_text("\r\n".join(lines))
+    (tmp_path / "features.tsv").write_text("g1\tsymbol\ng2\tsymbol\n")
+    (tmp_path / "barcodes.tsv").write_text("a\r\nb\r\n")
+    entries = read_matrix_market(spark, str(tmp_path)).matrix().named_entries("cell_id")
+    assert tuples(entries, "cell_id", "gene_id", "value") == [("a", "g1", 5), ("b", "g2", 4)]
+
+    (tmp_path / "barcodes.tsv").write_text("a\n")
+    with pytest.raises(ValueError, match="2 by 1 names"):
+        read_matrix_market(spark, str(tmp_path))
+
+
 def test_stored_edges_are_cleaned(spark):
     cells = spark.createDataFrame([(1,), (2,), (BIG,)], "cell_idx bigint")
     rows = [(1, 2, 0.5), (1, 2, 0.25), (2, 1, 0.75), (1, 1, 1.0), (1, 9, 1.0), (9, 1, 1.0), (BIG, 1, 0.0)]
