@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import top_label
 from cytoweave.operators.edges import as_graphs, both_directions, with_ends
+from cytoweave.operators.joins import lookup_side
 from cytoweave.operators.leiden import leiden
 from cytoweave.operators.ordering import number_within
-from cytoweave.sources.scratch import materialize
+from cytoweave.sources.scratch import materialize, materialize_counted
+
+# Up to this many groups are ranked by a plain window, and more by a distributed sort.
+WINDOW_GROUPS = 50_000
 
 
 def cluster_cells(
@@ -28,9 +32,14 @@ def label_by_size(members: DataFrame, group: str) -> DataFrame:
     """
     members = materialize(as_graphs(members))
     groups = members.groupBy("graph", group).agg(F.count("*").alias("size"), F.min("cell_id").alias("least_id"))
-    numbered = number_within(groups, ["graph"], [F.desc("size"), "least_id", group], "number")
+    groups, n_groups = materialize_counted(groups)
+    order = [F.desc("size"), "least_id", group]
+    if n_groups <= WINDOW_GROUPS:
+        numbered = groups.withColumn("number", F.row_number().over(Window.partitionBy("graph").orderBy(*order)) - 1)
+    else:
+        numbered = number_within(groups, ["graph"], order, "number")
     labels = numbered.select("graph", group, F.col("number").cast("string").alias("cluster"), "size")
-    return members.join(labels, ["graph", group]).drop(group)
+    return members.join(lookup_side(labels, n_groups), ["graph", group]).drop(group)
 
 
 def side_by_side(labelled: DataFrame, graphs: Sequence[int]) -> DataFrame:

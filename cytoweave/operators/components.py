@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cytoweave.functions.arrow import schema_with
 from cytoweave.functions.scalars import hash_bucket
-from cytoweave.operators.edges import as_graphs, by_block, by_pair, with_ends
-from cytoweave.sources.scratch import materialize, materialize_counted
+from cytoweave.operators.edges import as_graphs, by_block
+from cytoweave.operators.joins import lookup_side
+from cytoweave.sources.scratch import materialize_counted
 
 BLOCK_EDGES = 2_000_000
 FIRST_STEP_BLOCKS = 8
@@ -28,22 +29,19 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     merges = []
     while n_edges or not merges:
         n_blocks = max(math.ceil(n_edges / block_edges), 1 if merges else FIRST_STEP_BLOCKS)
-        stars = materialize(_collapse_blocks(edges, n_blocks, step=len(merges)))
+        stars, n_stars = materialize_counted(_collapse_blocks(edges, n_blocks, step=len(merges)))
         if n_blocks == 1:
-            merges.append(stars.selectExpr("graph", "src AS node", "dst AS component"))
+            merges.append((stars.selectExpr("graph", "src AS node", "dst AS component"), n_stars))
             break
         merged = stars.groupBy("graph", F.col("src").alias("node")).agg(F.min_by("dst", "rank").alias("component"))
-        merges.append(merged)
-        between = with_ends(stars, merged, "node", "component").where("src_component != dst_component")
-        between = between.selectExpr("graph", "src_component AS src", "dst_component AS dst")
-        edges, n_edges = materialize_counted(by_pair(between, "graph").count().drop("count"))
-
-    components = merges.pop()
-    for finer in reversed(merges):
-        coarser = components.toDF("graph", "component", "merged")
-        components = finer.join(coarser, ["graph", "component"], "left").select(
-            "graph", "node", F.coalesce("merged", "component").alias("component")
-        )
+        merges.append(materialize_counted(merged))
+        edges, n_edges = materialize_counted(_between_pieces(stars, lookup_side(*merges[-1])))
+
+    components, n_nodes = merges.pop()
+    for finer, n_finer in reversed(merges):
+        coarser = lookup_side(components.toDF("graph", "component", "merged"), n_nodes)
+        joined = finer.join(coarser, ["graph", "component"], "left")
+        components, n_nodes = joined.selectExpr("graph", "node", "coalesce(merged, component) AS component"), n_finer
     return components
 
 
@@ -54,6 +52,14 @@ def with_components(cells: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "cell_pos"))
 
 
+def _between_pieces(stars: DataFrame, merged: DataFrame) -> DataFrame:
+    """The star edges after both ends have merged. A star's many edges collapse before its centre is looked up."""
+    for end in ("src", "dst"):
+        renamed = stars.join(merged.withColumnRenamed("node", end), ["graph", end]).withColumn(end, F.col("component"))
+        stars = renamed.select("graph", "src", "dst").distinct()
+    return stars.where("src != dst")
+
+
 def _collapse_blocks(edges: DataFrame, n_blocks: int, step: int) -> DataFrame:
     """Rows (graph, src, dst, rank) that tie each node to the first-ranked node of its piece in a block."""
     ranked = edges.withColumns(

@@ -13,6 +13,7 @@ from cytoweave.functions.arrow import in_blocks, schema_with, to_dense
 from cytoweave.functions.scalars import NOISE, denoise, hash_bucket
 from cytoweave.matrix import CellMatrix
 from cytoweave.operators.block_sums import add_partials, partial_sums
+from cytoweave.operators.joins import as_lookup
 from cytoweave.operators.pca import (
     CONSTANT_VARIANCE,
     block_moments,
@@ -105,7 +106,7 @@ def spectrum_by_group(matrix: CellMatrix, group: str, n_components: int) -> Data
 
     rows = matrix.rows.select(group, "cell_pos", "indices", "data")
     sizes = rows.groupBy(F.col(group).alias("sized")).agg(F.ceil(F.count("*") / SLICE_CELLS).alias("n_slices"))
-    large = sizes.where("n_slices > 1")
+    large = as_lookup(sizes.where("n_slices > 1"))
     sliced = rows.join(large, F.col(group).eqNullSafe(F.col("sized")), "left").select(
         group, hash_bucket(F.coalesce("n_slices", F.lit(1)), "cell_pos").alias("slice"), "indices", "data"
     )

@@ -1,13 +1,16 @@
 """Joins for which Spark's size estimates are not good enough.
 
-Edges and packed rows compress so well that Spark may take the large side for the small one. These
-helpers go by row counts instead.
+Edges and packed rows compress so well that Spark may take the large side for the small one. And it
+takes a summary per group to be as large as its input, so it shuffles all rows by their group, which
+sends a dominant group to one task. These helpers go by row counts instead. Where both sides are
+large, adaptive execution splits the hot keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import hash_bucket
+from cytoweave.sources.scratch import materialize_counted
 
 # The most narrow rows that are ever broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -21,13 +24,18 @@ def lookup_side(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow.hint("shuffle_hash")
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Compute a narrow summary once, count it, and mark it as the side that rows look up."""
+    return lookup_side(*materialize_counted(summary))
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, row_key: str) -> DataFrame:
     """An inner join on `key` that spreads a key's many rows over tasks and copies its one row to each.
 
     Adaptive skew handling weighs a join's input. This is for joins whose cost lies in their output.
     """
     sizes = many.groupBy(key).agg(F.ceil(F.count("*") / SALTED_ROWS).cast("int").alias("n_salts"))
-    hot, n_salts = sizes.where("n_salts > 1"), F.coalesce("n_salts", F.lit(1))
+    hot, n_salts = as_lookup(sizes.where("n_salts > 1")), F.coalesce("n_salts", F.lit(1))
     spread = many.join(hot, key, "left").withColumn("salt", hash_bucket(n_salts, row_key))
     copied = one.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [key, "salt"]).drop("salt")

@@ -26,7 +26,7 @@ from cytoweave.functions.arrow import schema_with
 from cytoweave.functions.scalars import hash_bucket, seeded_fraction
 from cytoweave.operators.components import connected_components
 from cytoweave.operators.edges import as_graphs, both_directions, by_block, by_pair, with_ends
-from cytoweave.operators.joins import lookup_side
+from cytoweave.operators.joins import as_lookup, lookup_side
 from cytoweave.operators.leiden_block import PARTS, improve_block
 from cytoweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -43,7 +43,7 @@ PASSES, DEEP_LEVELS = 2, 4
 FOUNDER_SHARE = 0.25
 
 # A level has stalled if more than this share of its nodes remains.
-STALLED_SHARE = 0.95
+STALLED_SHARE = 0.9
 
 # No two final communities would gain more than this share of the total edge weight by merging.
 MERGE_TOLERANCE = 1e-4
@@ -89,7 +89,7 @@ def leiden(
     if not n_edges:
         return edges.selectExpr("graph", "src AS node", "src AS community")
     block_links = block_links or min(max(n_edges // 2, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
-    graphs = edges.groupBy("graph").agg(F.sum("weight").alias("total_weight"), F.max("unit").alias("unit"))
+    graphs = as_lookup(edges.groupBy("graph", "unit").agg(F.sum("weight").alias("total_weight")))
     links = both_directions(edges.drop("unit"))
     cells, n_cells = materialize_counted(_first_nodes(links, graphs, objective, F.lit(resolution), seed))
 
@@ -218,14 +218,14 @@ def _contract(level: _Level, parts: DataFrame, n_parts: int) -> _Level:
 
 def _connected_pieces(level: _Level) -> DataFrame:
     """Join up communities that blocks cannot, such as the cells that hang on one hub."""
-    inner = with_ends(level.links.where("src < dst"), level.nodes, "node", "label").where("src_label = dst_label")
-    return connected_components(inner).withColumnRenamed("component", "part")
+    labelled = with_ends(level.links.where("src < dst"), level.lookup(level.nodes), "node", "label")
+    return connected_components(labelled.where("src_label = dst_label")).withColumnRenamed("component", "part")
 
 
 def _best_pairs(level: _Level, graphs: DataFrame) -> DataFrame:
     """Pair up nodes that are each other's best merge, where the gain is above the tolerance."""
     gain = F.col("weight") - F.col("src_scale") * (F.col("src_mass").cast("double") * F.col("dst_mass"))
-    offers = with_ends(level.links, level.nodes, "node", "mass", "scale").join(graphs, "graph")
+    offers = with_ends(level.links, level.lookup(level.nodes), "node", "mass", "scale").join(graphs, "graph")
     offers = offers.where(gain > MERGE_TOLERANCE * F.col("total_weight"))
     choices = offers.groupBy("graph", "src").agg(F.max(F.struct(gain, "dst"))["dst"].alias("dst"))
     return by_pair(choices, "graph").count().where("count = 2").selectExpr("graph", "dst AS node", "src AS part")
@@ -236,7 +236,8 @@ def _as_parts(level: _Level, assigned: DataFrame) -> DataFrame:
     members = _with_degrees(level).join(assigned, _NODE, "left").withColumn("part", F.coalesce("part", "node"))
     members = materialize(members)
     sums = members.groupBy("graph", "part").agg(F.sum("mass").alias("mass"), F.sum("volume").alias("volume"))
-    return members.select(*_NODE, "part", F.col("part").alias("label"), "scale").join(sums, ["graph", "part"])
+    labelled = members.select(*_NODE, "part", F.col("part").alias("label"), "scale")
+    return labelled.join(as_lookup(sums), ["graph", "part"])
 
 
 def _descend(merges: list[DataFrame], block_links: int) -> DataFrame:

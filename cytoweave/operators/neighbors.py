@@ -11,45 +11,27 @@ members as could ever stand in a list.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import literal_array, zip_named
-from cytoweave.functions.arrow import in_blocks, schema_with, to_lists, to_matrix
+from cytoweave.functions.arrow import schema_with, to_lists, to_matrix
 from cytoweave.functions.scalars import hash_bucket, seeded_fraction
+from cytoweave.operators.neighbor_geometry import Buckets, learn_pivots, nearest_pivots, search_group, within_reach
 from cytoweave.sources.scratch import materialize
 
 LISTS = "src bigint, dst bigint, distance double"
 
 MAX_PIVOTS = 16_384
 SAMPLE_PER_PIVOT = 32
-PIVOT_ITERATIONS = 6
 
 # A task meets about this many members with about eight times as many visitors.
 SLICE_ROWS = 8192
 VISITORS_PER_MEMBER = 8
 
-# Pairs screened by one matrix product; small enough to stay in the processor's cache.
-_SCREENED_PAIRS = 2**18
-
-# Relative margin for the error of distances that come from matrix products.
-_MARGIN = 1e-12
-
-
-@dataclass(frozen=True, eq=False)
-class _Buckets:
-    """Per bucket: its pivot, its farthest member's distance from it, its slices and its own queries."""
-
-    pivots: np.ndarray
-    extents: np.ndarray
-    slices: np.ndarray
-    residents: np.ndarray
-
 
 def nearest_neighbors(
     queries: DataFrame,
@@ -78,18 +60,18 @@ def nearest_neighbors(
     members, shard_rows = placed.where("is_member"), slice_rows * VISITORS_PER_MEMBER
 
     def search_home(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = _search(group, count)
+        visitors, rows, found, distances = search_group(group, count)
         lengths = np.bincount(rows, minlength=len(visitors))
-        radii = visitors["radius"].to_numpy().copy()
+        vectors, radii = to_matrix(visitors["vec"]), visitors["radius"].to_numpy().copy()
         radii[lengths == count] = distances[np.cumsum(lengths)[lengths == count] - 1]
         return pa.table(
             {name: visitors[name] for name in ("cell_pos", "vec", "bucket", "slice")}
             | {"radius": radii, "found": to_lists(lengths, found), "distances": to_lists(lengths, distances)}
-            | {"to_visit": _within_reach(visitors, radii, group["bucket"][0].as_py(), buckets, effort)}
+            | {"to_visit": within_reach(vectors, radii, group["bucket"][0].as_py(), buckets, effort)}
         )
 
     def search_away(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = _search(group, count)
+        visitors, rows, found, distances = search_group(group, count)
         return pa.table({"src": visitors["cell_pos"].take(rows), "dst": found, "distance": distances})
 
     home_schema = """cell_pos bigint, vec array<double>, bucket int, slice int, radius double,
@@ -138,7 +120,7 @@ def measure_recall(points: DataFrame, lists: DataFrame, count: int, *, sample_si
 
 
 def _choose_pivots(points: DataFrame, seed: int) -> np.ndarray:
-    """A few k-means steps on a sample of at most about half a million points.
+    """Pivots from a seeded sample of at most about half a million points.
 
     The pivot count follows the root of the point count, which balances routing against searching.
     """
@@ -148,16 +130,7 @@ def _choose_pivots(points: DataFrame, seed: int) -> np.ndarray:
     n_pivots = min(MAX_PIVOTS, math.ceil(math.sqrt(n_points) / 4))
     drawn = points.select(seeded_fraction(seed, "cell_pos").alias("draw"), "vec")
     sample = drawn.where(F.col("draw") < n_pivots * SAMPLE_PER_PIVOT / n_points).toArrow().sort_by("draw")
-    vectors = to_matrix(sample["vec"])
-    distinct = np.sort(np.unique(vectors, axis=0, return_index=True)[1])
-    pivots = vectors[distinct[:n_pivots]]
-    for _ in range(PIVOT_ITERATIONS):
-        pieces = np.array_split(vectors, math.ceil(len(vectors) * len(pivots) / _SCREENED_PAIRS))
-        nearest = np.concatenate([_to_pivots(piece, pivots).argmin(axis=1) for piece in pieces])
-        sums, sizes = np.zeros_like(pivots), np.bincount(nearest, minlength=len(pivots))
-        np.add.at(sums, nearest, vectors)
-        pivots = sums[sizes > 0] / sizes[sizes > 0, None]
-    return pivots
+    return learn_pivots(to_matrix(sample["vec"]), n_pivots)
 
 
 def _without_surplus_copies(points: DataFrame, count: int) -> DataFrame:
@@ -174,16 +147,16 @@ def _place(queries: DataFrame, members: DataFrame, pivots: np.ndarray) -> DataFr
     )
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, len(pivots)):
+        for batch in batches:
             vectors = to_matrix(batch["vec"])
-            nearest = _to_pivots(vectors, pivots).argmin(axis=1).astype(np.int32)
+            nearest = nearest_pivots(vectors, pivots)
             to_pivot = np.linalg.norm(vectors - pivots[nearest], axis=1)
             yield batch.append_column("bucket", pa.array(nearest)).append_column("to_pivot", pa.array(to_pivot))
 
     return points.mapInArrow(assign, schema_with(points, points.columns, "bucket int, to_pivot double"))
 
 
-def _measure(placed: DataFrame, pivots: np.ndarray, slice_rows: int) -> _Buckets:
+def _measure(placed: DataFrame, pivots: np.ndarray, slice_rows: int) -> Buckets:
     is_member = F.col("is_member")
     measured = placed.groupBy("bucket").agg(
         F.max(F.when(is_member, F.col("to_pivot")).otherwise(-math.inf)).alias("extents"),
@@ -191,7 +164,7 @@ def _measure(placed: DataFrame, pivots: np.ndarray, slice_rows: int) -> _Buckets
         F.count_if(~is_member).alias("residents"),
     )
     table = measured.toArrow()
-    buckets = _Buckets(pivots, np.full(len(pivots), -math.inf), np.ones(len(pivots), int), np.zeros(len(pivots)))
+    buckets = Buckets(pivots, np.full(len(pivots), -math.inf), np.ones(len(pivots), int), np.zeros(len(pivots)))
     for name in ("extents", "slices", "residents"):
         getattr(buckets, name)[np.asarray(table["bucket"])] = table[name]
     return buckets
@@ -209,78 +182,3 @@ def _meet(
     copied = members.withColumn("shard", _each_below(n_shards))
     spread = visitors.withColumn("shard", hash_bucket(n_shards, F.lit("shard"), "cell_pos"))
     return copied.unionByName(spread).groupBy("bucket", "slice", "shard").applyInArrow(search, schema)
-
-
-def _squared_norms(vectors: np.ndarray) -> np.ndarray:
-    return (vectors * vectors).sum(axis=1)
-
-
-def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Squared distances, taken about the pivots' median so that a common offset costs no precision."""
-    origin = np.median(pivots, axis=0)
-    vectors, pivots = vectors - origin, pivots - origin
-    return _squared_norms(vectors)[:, None] + (_squared_norms(pivots) - 2 * vectors @ pivots.T)
-
-
-def _within_reach(visitors: pa.Table, radii: np.ndarray, home: int, buckets: _Buckets, effort: float) -> pa.Array:
-    """For each visitor, the buckets that may hold something within its radius.
-
-    A bucket's members lie beyond the plane midway between its pivot and the home pivot, and inside
-    the ball of its extent. Being too far from either rules it out.
-    """
-    pivots, routes, start = buckets.pivots, [pa.array([], pa.list_(pa.int32()))], 0
-    gaps = np.linalg.norm(pivots - pivots[home], axis=1) + np.finfo(float).tiny
-    for batch in in_blocks(visitors.to_batches(), len(pivots)):
-        vectors, radius = to_matrix(batch["vec"]), radii[start : start + len(batch), None]
-        squared = _to_pivots(vectors, pivots)
-        margin = _MARGIN * (np.abs(squared) + _squared_norms(vectors - np.median(pivots, axis=0))[:, None])
-        near_border = squared - squared[:, [home]] - margin <= 2 * gaps * effort * radius
-        with np.errstate(invalid="ignore"):
-            near_ball = np.sqrt(np.maximum(squared - margin, 0)) <= buckets.extents + radius
-        visit = near_border & near_ball
-        visit[:, home] = buckets.slices[home] > 1
-        routes.append(to_lists(visit.sum(axis=1), np.nonzero(visit)[1].astype(np.int32)))
-        start += len(batch)
-    return pa.concat_arrays(routes)
-
-
-def _search(group: pa.Table, count: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
-    """The group's visitors, and their nearest members as sorted arrays (visitor row, cell_pos, distance)."""
-    members, visitors = group.filter(group["is_member"]), group.filter(pc.invert(group["is_member"]))
-    member_ids, visitor_ids = np.asarray(members["cell_pos"]), np.asarray(visitors["cell_pos"])
-    targets, sources, radii = to_matrix(members["vec"]), to_matrix(visitors["vec"]), np.asarray(visitors["radius"])
-    results = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))]
-    for rows, columns in _screen(sources, targets, radii, count):
-        distances = np.sqrt(_squared_norms(sources[rows] - targets[columns]))
-        valid = (visitor_ids[rows] != member_ids[columns]) & (distances <= radii[rows])
-        rows, found, distances = rows[valid], member_ids[columns[valid]], distances[valid]
-        nearest = np.lexsort((found, distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-        results.append((rows[nearest], found[nearest], distances[nearest]))
-    return visitors, *(np.concatenate(parts) for parts in zip(*results))
-
-
-def _screen(
-    sources: np.ndarray, targets: np.ndarray, radii: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (source row, target row), ordered by source, that include every true neighbour.
-
-    One matrix product gives a slight underestimate of each squared distance. Only the few pairs that
-    it leaves in doubt need their distance worked out exactly.
-    """
-    if not len(sources) or not len(targets):
-        return
-    origin = np.median(targets, axis=0)
-    sources, targets = sources - origin, targets - origin
-    source_norms, target_norms = (1 - _MARGIN) * _squared_norms(sources), (1 - _MARGIN) * _squared_norms(targets)
-    left = np.column_stack([sources, source_norms, np.ones(len(sources))])
-    right = np.vstack([-2 * targets.T, np.ones(len(targets)), target_norms])
-    step = max(16, _SCREENED_PAIRS // len(targets))
-    for start in range(0, len(sources), step):
-        piece = slice(start, start + step)
-        squared, limits = left[piece] @ right, (1 + _MARGIN) * radii[piece] ** 2
-        in_doubt = squared <= limits[:, None]
-        if np.count_nonzero(in_doubt) > 2 * (count + 1) * len(squared):
-            last = np.partition(squared, count, axis=1)[:, count]
-            in_doubt &= squared <= (last + 8 * _MARGIN * (source_norms[piece] + np.abs(last)))[:, None]
-        rows, columns = np.divmod(np.flatnonzero(in_doubt), len(targets))
-        yield rows + start, columns

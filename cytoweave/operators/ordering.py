@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import literal_array
+from cytoweave.operators.joins import as_lookup
 from cytoweave.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
@@ -49,7 +50,7 @@ def number_within(
     """Add `name`, the 0-based place within each group, and `group_size`. Null is a group too."""
     numbered = number_rows(frame, [*groups, *order], name).withColumn("_group", F.struct(*groups))
     spans = numbered.groupBy("_group").agg(F.min(name).alias("_first"), F.count("*").alias("group_size"))
-    placed = numbered.join(spans, "_group").withColumn(name, F.col(name) - F.col("_first"))
+    placed = numbered.join(as_lookup(spans), "_group").withColumn(name, F.col(name) - F.col("_first"))
     return placed.drop("_group", "_first")
 
 

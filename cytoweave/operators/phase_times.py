@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytoweave.operators.joins import lookup_side
 from cytoweave.operators.ordering import order_statistics
+from cytoweave.sources.scratch import materialize_counted
 
 PHASE_KEY = ["run_id", "phase"]
 
@@ -16,15 +18,13 @@ def pair_phases(events: DataFrame) -> DataFrame:
     """
     elapsed = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', ts)")
     marked = events.where(F.col("mark").isin("start", "end")).withColumn("time", elapsed)
-    starts = (
-        marked.select(*PHASE_KEY, F.when(F.col("mark") == "start", F.col("time")).alias("start"))
-        .distinct()
-        .groupBy(*PHASE_KEY)
-        .agg(F.count("start").alias("n_starts"), F.max("start").alias("start"))
+    start_times = marked.select(*PHASE_KEY, F.when(F.col("mark") == "start", F.col("time")).alias("start")).distinct()
+    starts, n_phases = materialize_counted(
+        start_times.groupBy(*PHASE_KEY).agg(F.count("start").alias("n_starts"), F.max("start").alias("start"))
     )
-    ends = marked.where("mark = 'end'").select(*PHASE_KEY, "time", "attrs")
-    closing = F.when(F.col("time") >= F.col("start"), F.struct("time", F.col("attrs").isNull().alias("bare"), "attrs"))
-    paired = starts.join(ends, PHASE_KEY, "left").groupBy(*starts.columns).agg(F.min(closing).alias("end"))
+    closing = marked.where("mark = 'end'").join(lookup_side(starts, n_phases), PHASE_KEY).where("time >= start")
+    earliest = F.min(F.struct("time", F.col("attrs").isNull().alias("bare"), "attrs"))
+    paired = starts.join(closing.groupBy(*PHASE_KEY).agg(earliest.alias("end")), PHASE_KEY, "left")
     status = F.when(F.col("n_starts") == 0, "no_start").when(F.col("end").isNull(), "open").otherwise("done")
     micros = F.col("end.time") - F.col("start")
     return paired.select(*PHASE_KEY, "n_starts", status.alias("status"), micros.alias("micros"), "end.attrs")

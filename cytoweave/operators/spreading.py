@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.scalars import top_label
 from cytoweave.operators.components import connected_components
 from cytoweave.operators.edges import both_directions
+from cytoweave.operators.joins import as_lookup
 from cytoweave.sources.scratch import materialize, materialize_counted
 
 # Summed weights are compared at this many decimals, so that summation order cannot pick the label.
@@ -80,7 +81,7 @@ def _finish_small_pieces(
     pieces = connected_components(offered.where("label IS NULL AND src < dst")).selectExpr("node AS dst", "component")
     placed = materialize(offered.join(pieces, "dst", "left").withColumn("component", F.coalesce("component", "dst")))
     sizes = placed.groupBy("component").agg(F.count("*").alias("n_links"), F.count("label").alias("n_offers"))
-    reachable = placed.join(sizes.where("n_offers > 0"), "component")
+    reachable = placed.join(as_lookup(sizes.where("n_offers > 0")), "component")
     is_small = F.col("n_links") <= piece_links
 
     def finish(piece: pa.Table) -> pa.Table:

@@ -13,8 +13,9 @@ from cytoweave.functions.arrays import zip_named
 from cytoweave.functions.arrow import list_lengths, list_values, to_lists
 from cytoweave.functions.scalars import or_zero
 from cytoweave.operators.edges import by_pair, with_ends
+from cytoweave.operators.joins import as_lookup, lookup_side
 from cytoweave.operators.ordering import order_statistics
-from cytoweave.sources.scratch import materialize, materialize_measured
+from cytoweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # The longest list that is gathered into one row.
 ROW_LIMIT = 10_000
@@ -72,9 +73,10 @@ def _split_by_length(lists: DataFrame, longest: int | None, row_limit: int) -> t
     if longest is not None and longest <= row_limit:
         return lists, None
     lists = materialize(lists)
-    owners = lists.groupBy("src").count().where(F.col("count") > row_limit)
-    if owners.isEmpty():
+    owners, n_owners = materialize_counted(lists.groupBy("src").count().where(F.col("count") > row_limit))
+    if not n_owners:
         return lists, None
+    owners = lookup_side(owners, n_owners)
     return lists.join(owners, "src", "left_anti"), materialize(lists.join(owners, "src", "left_semi"))
 
 
@@ -117,7 +119,7 @@ def _memberships_by_aggregation(lists: DataFrame) -> DataFrame:
     distance, gap, rate, is_open = F.col("distance"), F.col("gap"), F.col("rate"), F.col("is_open")
     nearest = lists.groupBy("src").agg(or_zero(F.min(F.when(distance > 0, distance))).alias("nearest"))
     beyond_nearest = F.greatest(distance - F.col("nearest"), F.lit(0.0))
-    gaps = materialize(lists.join(nearest, "src").withColumn("gap", beyond_nearest))
+    gaps = materialize(lists.join(as_lookup(nearest), "src").withColumn("gap", beyond_nearest))
     rates = gaps.groupBy("src").agg(
         (F.log2(F.count("*") + 1) - F.count_if(gap == 0)).alias("target"),
         or_zero(F.try_divide(F.count("*") + 1, LEAST_WIDTH * F.sum(distance))).alias("top_rate"),

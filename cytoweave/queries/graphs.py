@@ -7,6 +7,7 @@ from cytoweave.functions.scalars import denoise, is_non_negative, is_positive
 from cytoweave.operators.components import with_components
 from cytoweave.operators.edges import both_directions
 from cytoweave.operators.graph_reports import audit_edges, cell_degrees, density_by_list_size, list_mixing, pack_graphs
+from cytoweave.operators.joins import as_lookup
 from cytoweave.operators.quality import best_moves, collapse_to_labels, modularity, partition_sums, potts_quality
 from cytoweave.operators.weights import fuzzy_weights, gaussian_weights
 from cytoweave.queries.inputs import new_run, stored_graph, stored_lists
@@ -79,7 +80,8 @@ def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     cells, edges = stored_graph(spark, folder)
     members = materialize(with_components(cells.select("cell_pos"), edges))
     pieces = members.groupBy("component").agg(F.min("cell_pos").alias("least"), F.count("*").alias("size"))
-    return members.join(pieces, "component").selectExpr("cell_pos AS cell_idx", "least AS component", "size")
+    named = members.join(as_lookup(pieces), "component")
+    return named.selectExpr("cell_pos AS cell_idx", "least AS component", "size")
 
 
 def partition_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cytoweave.operators import dispersion
 from cytoweave.operators.alignment import both_layers, unmatched
 from cytoweave.operators.gene_stats import top_genes
+from cytoweave.operators.joins import as_lookup
 from cytoweave.operators.reshape import entries_by_gene, gene_offsets, take_genes, to_dense_rows
 from cytoweave.queries.inputs import N_SELECTED_IN_PANEL, new_run
 from cytoweave.session import concurrently
@@ -20,7 +21,7 @@ def resolve_axis_ids(spark: SparkSession, folder: str) -> DataFrame:
     genes = name_genes(read_table(spark, folder, "matrix_genes")).withColumn("axis", F.lit("gene"))
     cells = name_cells(read_table(spark, folder, "matrix_cells")).withColumn("axis", F.lit("cell"))
     named = genes.withColumns(gene_annotation("id")).unionByName(cells, allowMissingColumns=True)
-    repeated = named.groupBy("axis", "id").count().where("count > 1")
+    repeated = as_lookup(named.groupBy("axis", "id").count().where("count > 1"))
     return named.join(repeated, ["axis", "id"], "left").select(
         "axis", "pos", "id", "origin", F.col("count").isNotNull().alias("is_repeated"), "name", "feature_type", "genome"
     )
