@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.functions.scalars import top_label
+from cytoweave.functions.scalars import or_zero, top_label
 from cytoweave.operators.edges import as_graphs, both_directions, with_ends
 from cytoweave.operators.joins import lookup_side
 from cytoweave.operators.leiden import leiden
@@ -92,7 +92,7 @@ def agreement(cells: DataFrame, first: str, second: str, groups: Sequence[str])
         ]
     )
 
-    n = F.col("joint_cells")
+    n = or_zero("joint_cells")
     both_uniform = (F.col("a_labels") == 1) & (F.col("b_labels") == 1)
     both_distinct = (F.col("a_labels") == n) & (F.col("b_labels") == n)
     by_chance = F.try_divide(F.col("a_pairs") * F.col("b_pairs"), n * ((n - 1) / 2))

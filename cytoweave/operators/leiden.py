@@ -36,7 +36,8 @@ OBJECTIVES = ("RBConfiguration", "CPM", "Modularity")
 MIN_BLOCK_LINKS, MAX_BLOCK_LINKS = 20_000, 300_000
 MIN_BLOCKS = 8
 
-# Two passes suffice unless the first needed more than this many levels; then a third follows.
+# Two passes suffice, except for the many small communities of the Potts objective: if their first pass
+# needed more than this many levels, a third follows.
 PASSES, DEEP_LEVELS = 2, 4
 
 # The share of the nodes that found the first communities.
@@ -98,7 +99,8 @@ def leiden(
         return _climb(_Level(links, nodes, 2 * n_edges, n_cells), graphs, pass_seed, block_links)
 
     merges = run_pass(cells, 0)
-    for pass_no in range(1, PASSES + (len(merges) > DEEP_LEVELS)):
+    passes = PASSES + 1 if objective == "CPM" and len(merges) > DEEP_LEVELS else PASSES
+    for pass_no in range(1, passes):
         relabelled = cells.drop("label", "home").join(_descend(merges, block_links), _NODE)
         merges = run_pass(materialize(relabelled), pass_no)
     return _descend(merges, block_links).select(*_NODE, F.col("label").alias("community"))

@@ -4,6 +4,9 @@ A stage publishes its output only when all of it is written. Input that it had t
 the same output, in the table `set_aside`, with the reason for each row.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,13 +32,25 @@ from cytoweave.sources.matrix_output import write_matrix
 from cytoweave.sources.outputs import Draft, Output
 from cytoweave.sources.pca_output import COMPONENT_PREFIX, describe_result, descriptions_frame, write_model
 from cytoweave.sources.raw_counts import RawCounts
-from cytoweave.sources.scratch import materialize
+from cytoweave.sources.scratch import materialize, scratch_scope
 from cytoweave.sources.stored_matrix import StoredMatrix
 
 TOOL = "cytoweave"
 OWN_TOOL = {TOOL: SOLVERS}
 
 
+def _stage(job: Callable[..., Output]) -> Callable[..., Output]:
+    """A stage leaves nothing behind but its output: its intermediate tables go when it ends."""
+
+    @wraps(job)
+    def scoped(run: Run, *args, **kwargs) -> Output:
+        with scratch_scope(run.spark):
+            return job(run, *args, **kwargs)
+
+    return scoped
+
+
+@_stage
 def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters: Normalize) -> Output:
     """Publish `<name>_normalized`: the log matrix of the listed cells, in the order of the list.
 
@@ -57,6 +72,7 @@ def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters:
     return draft.publish(**run.recipe(parameters))
 
 
+@_stage
 def select_stage(
     run: Run, source: CellMatrix | StoredMatrix, parameters: Select, raw: RawCounts | None = None
 ) -> Output:
@@ -92,6 +108,7 @@ def select_stage(
     return draft.publish(**run.recipe(parameters))
 
 
+@_stage
 def pca_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Pca) -> Output:
     """Publish `<name>_loadings` and `<name>_pcas`, and log the phases in `<name>_phases`.
 
@@ -159,6 +176,7 @@ def validation_stage(run: Run, results: DataFrame, tools: validation.Tools = val
     return draft.publish(status_code=worst["status_code"] or validation.VALID)
 
 
+@_stage
 def neighbors_stage(run: Run, source: DataFrame | EmbeddingText, parameters: Neighbors) -> Output:
     """Publish `<name>_neighbors` from embedding text or from stored points (cell_pos, cell_id, vec).
 
@@ -182,6 +200,7 @@ def neighbors_stage(run: Run, source: DataFrame | EmbeddingText, parameters: Nei
     return draft.publish(**run.recipe(parameters))
 
 
+@_stage
 def reweight_stage(run: Run, graph: Output, parameters: Neighbors) -> Output:
     """Publish `<name>_neighbors` with another flavor of weights, reusing a finished search."""
     draft = run.draft("neighbors")
@@ -195,6 +214,7 @@ def read_graph(graph: Output) -> tuple[DataFrame, DataFrame]:
     return graph.read("cells"), graph.read("weights").where("src < dst")
 
 
+@_stage
 def cluster_stage(run: Run, cells: DataFrame, edges: DataFrame, parameters: Cluster) -> Output:
     """Publish `<name>_clusters`: the tab-separated `text` of every cell's label, in cell order."""
     labelled = cluster_cells(

@@ -1,5 +1,7 @@
 """Cell type labels: comparing them, and filling in the missing ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ N_VOTERS = 15
 
 def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well the curated types and the sorter's gates agree, overall and within each sample."""
-    cells = read_cells(spark, folder).withColumn("scope", F.explode(F.lit(["all", "sample"])))
-    scoped = cells.withColumn("sample_id", F.when(F.col("scope") == "sample", F.col("sample_id")))
-    scores = agreement(scoped, "cell_type", "sort_gate", ["scope", "sample_id"])
+    compare = partial(agreement, read_cells(spark, folder), "cell_type", "sort_gate")
+    overall = compare([]).selectExpr("'all' AS scope", "bigint(NULL) AS sample_id", "*")
+    scores = overall.union(compare(["sample_id"]).selectExpr("'sample'", "*"))
     return scores.withColumns({name: denoise(name) for name in ("ari", "nmi")})
 
 

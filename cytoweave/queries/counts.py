@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoweave.operators.count_audit import audit_entries, unusable_entries
 from cytoweave.operators.normalize import with_depths
 from cytoweave.operators.profiles import depth_summary
 from cytoweave.operators.reshape import with_offsets
@@ -26,14 +27,14 @@ def load_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     raw.require_counts_layer()
     counts = raw.matrix(raw.cells.select("cell_idx", "cell_pos", "cell_id"), n_rows=F.lit(1))
     draft = new_run(spark).draft("counts")
-    concurrently(spark, lambda: write_matrix(draft, counts), lambda: draft.set_aside(raw.unusable()))
+    concurrently(spark, lambda: write_matrix(draft, counts), lambda: draft.set_aside(unusable_entries(raw)))
     entries = read_matrix(draft.publish()).named_entries("cell_id", n_rows="n_rows")
     return entries.select("cell_id", "gene_id", F.col("value").alias("cnt"), F.col("n_rows").cast("bigint"))
 
 
 def audit_raw_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered sample, how many raw entries are usable and why the others are not."""
-    return RawCounts.read(spark, folder).audit("sample_id")
+    return audit_entries(RawCounts.read(spark, folder), "sample_id")
 
 
 def read_kept_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.functions.scalars import fails, is_non_negative, is_positive
+from cytoweave.functions.scalars import is_positive
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.operators.packing import pack_entries
 from cytoweave.sources.tables import read_table
@@ -38,47 +38,6 @@ class RawCounts:
         if self.entries.where(F.col("layer") == COUNTS_LAYER).isEmpty():
             raise ValueError(f"the raw matrix has no layer {COUNTS_LAYER!r}")
 
-    def with_status(self) -> DataFrame:
-        """The entries with a `status`: 'usable', or the first reason why they are not."""
-        genes = self.genes.frame(self.entries.sparkSession).selectExpr("gene_key AS gene_idx", "gene_no")
-        cells = self.cells.select("cell_idx", F.lit(True).alias("cell_known"))
-        status = (
-            F.when(fails(F.col("layer") == COUNTS_LAYER), "other_layer")
-            .when(F.col("cell_known").isNull(), "unknown_cell")
-            .when(F.col("gene_no").isNull(), "unknown_gene")
-            .when(fails(is_non_negative("cnt")), "bad_value")
-            .when(F.col("cnt") == 0, "zero")
-            .otherwise("usable")
-        )
-        matched = self.entries.join(F.broadcast(genes), "gene_idx", "left").join(cells, "cell_idx", "left")
-        return matched.select(*self.entries.columns, status.alias("status"))
-
-    def unusable(self) -> DataFrame:
-        """The entries of the counts layer that add nothing to the matrix, each with its `reason`."""
-        in_layer = self.where(F.col("layer") == COUNTS_LAYER).with_status()
-        return in_layer.where("status != 'usable'").withColumnRenamed("status", "reason")
-
-    def audit(self, group: str) -> DataFrame:
-        """Per group and status: `n_rows`, distinct `n_cells`, and `n_repeats` of a cell and gene.
-
-        Almost every entry is a distinct pair, so counting pairs directly would shuffle the whole
-        table. Instead each cell's genes are ticked off in bit masks, 512 neighbouring genes to a row.
-        """
-        gene = F.col("gene_idx")
-        word, bit = F.shiftright(gene, 6).bitwiseAND(7), F.expr("shiftleft(1L, int(gene_idx & 63))")
-        n_genes = sum(F.bit_count(F.bit_or(F.when(word == place, bit).otherwise(0))) for place in range(8))
-        return (
-            self.with_status()
-            .groupBy(group, "status", "cell_idx", F.shiftright(gene, 9))
-            .agg(F.count("*").alias("n_rows"), F.greatest(n_genes, F.lit(1)).alias("n_pairs"))
-            .groupBy(group, "status")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.count_distinct("cell_idx").alias("n_cells"),
-                F.sum(F.col("n_rows") - F.col("n_pairs")).alias("n_repeats"),
-            )
-        )
-
     def matrix(self, cells: DataFrame | None = None, *, keep_empty: bool = True, **amounts: Column) -> CellMatrix:
         """The count matrix of `cells`, by default the whole axis, with their columns as annotations.
 

@@ -5,6 +5,9 @@ optimiser a true size to plan the next joins with.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cytoweave.sources import files
 
-_transient_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +40,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{files.unique_token()}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of all tables materialised inside. Results must be published before leaving."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(entered)
+
+
 def transient_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that is removed when the application ends."""
+    """An unused path in the shared folder that lasts until its scope ends, or else the application."""
+    return files.join(_scope_folder.get() or _application_folder(spark), files.unique_token())
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
-    if owner not in _transient_folders:
-        _transient_folders[owner] = files.make_transient_folder(spark, parent)
-    return files.join(_transient_folders[owner], files.unique_token())
+    if owner not in _application_folders:
+        _application_folders[owner] = files.make_transient_folder(spark, parent)
+    return _application_folders[owner]
 
 
 def write_measured(frame: DataFrame, path: str, measures: dict[str, Column]) -> dict[str, Any]:

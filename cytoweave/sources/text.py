@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cytoweave.operators.joins import as_lookup
 from cytoweave.sources.scratch import materialize
 
 # A field is quoted only if it could not be read back otherwise; padding is part of the value.
@@ -33,7 +34,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
     last_line_no = F.sum("n_lines").over(Window.orderBy(*split))
-    shifts = splits.select(*split, (last_line_no - F.col("last_place")).alias("shift"))
+    shifts = as_lookup(splits.select(*split, (last_line_no - F.col("last_place")).alias("shift")))
     return lines.join(shifts, split).select((F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cytoweave.operators.block_sums import add_partials
 from cytoweave.operators.centres import with_nearest_centre
+from cytoweave.operators.count_audit import daily_totals
 from cytoweave.operators.dispersion import rank_sums, unlogged_sums
 from cytoweave.operators.gene_stats import add_sums
 from cytoweave.operators.pca import partial_moments
@@ -20,7 +21,7 @@ from cytoweave.plans.incremental import add_counts
 from cytoweave.session import concurrently
 from cytoweave.sources.embedding import EmbeddingText
 from cytoweave.sources.outputs import Draft
-from cytoweave.sources.raw_counts import COUNTS_LAYER, RawCounts
+from cytoweave.sources.raw_counts import RawCounts
 from cytoweave.sources.stored_matrix import StoredMatrix
 from cytoweave.streaming.sink import maintain
 
@@ -37,21 +38,15 @@ def normalize_arrivals(arriving: RawCounts, kept: DataFrame, path: str) -> DataS
 def tally_days(arriving: RawCounts, path: str) -> DataStreamWriter:
     """Keep `totals` of the counts layer per day and delivered sample: rows, unusable rows, molecules.
 
-    There is no watermark, since a row counts for its own day however late it is. The state is one
-    small row per day and sample.
+    There is no watermark, since a row counts for its own day however late it is.
     """
-    usable = F.col("status") == "usable"
-    totals = (
-        arriving.where(F.col("layer") == COUNTS_LAYER)
-        .with_status()
-        .groupBy(F.col("counted_at").cast("date").alias("day"), "sample_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~usable).alias("n_unusable"),
-            F.sum(F.when(usable, F.col("cnt")).otherwise(0.0)).alias("molecules"),
-        )
-    )
-    return maintain(totals, path, lambda changed, draft: draft.upsert("totals", changed, key=["day", "sample_id"]))
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_unusable", "molecules")]
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        totals = _with_stored(daily_totals(replace(arriving, entries=batch)), draft, "totals")
+        draft.write("totals", totals.groupBy("day", "sample_id").agg(*sums))
+
+    return maintain(arriving.entries, path, update)
 
 
 def track_gene_selection(arriving: StoredMatrix, number_selected: int, path: str) -> DataStreamWriter:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cytoweave.sources import files
 from cytoweave.sources.outputs import Draft
+from cytoweave.sources.scratch import scratch_scope
 
 
 def maintain(stream: DataFrame, path: str, update: Callable[[DataFrame, Draft], None]) -> DataStreamWriter:
@@ -20,11 +21,8 @@ def maintain(stream: DataFrame, path: str, update: Callable[[DataFrame, Draft],
     def apply(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(stream.sparkSession, path, extend=True)
         if batch_id > draft.facts.get("batch_id", -1):
-            update(batch, draft)
+            with scratch_scope(draft.spark):
+                update(batch, draft)
             draft.publish(batch_id=batch_id)
-        else:
-            # Stateful operators upstream save their state only if the batch is run.
-            batch.write.format("noop").mode("append").save()
 
-    checkpoint = files.join(path, "_stream")
-    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return stream.writeStream.option("checkpointLocation", files.join(path, "_stream")).foreachBatch(apply)

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytoweave.operators.ordering import number_rows, order_statistics
-from cytoweave.sources import outputs
+from cytoweave.session import concurrently
+from cytoweave.sources import files, outputs
 from cytoweave.sources.outputs import Draft, find_output, open_output
-from cytoweave.sources.scratch import materialize_counted, shared_folder
+from cytoweave.sources.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from cytoweave.sources.tables import read_table
 from cytoweave.sources.text import read_lines
 from tests.support import settings, tuples
@@ -94,6 +95,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert materialize_counted(spark.range(5).where("false"))[1] == 0
 
 
+def test_a_scope_gives_back_only_its_own_tables_also_those_of_its_threads(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inner_files,) = concurrently(spark, lambda: materialize(outer).inputFiles())
+        assert files.exists(spark, inner_files[0])
+    assert not files.exists(spark, inner_files[0])
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

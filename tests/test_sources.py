@@ -9,6 +9,7 @@ import pytest
 
 from cytoweave.matrix import GeneAxis
 from cytoweave.operators import packing
+from cytoweave.operators.count_audit import audit_entries, unusable_entries
 from cytoweave.sources.embedding import EmbeddingText, write_vectors
 from cytoweave.sources.graphs import distance_lists, weighted_edges
 from cytoweave.sources.kept_cells import in_list_order, kept_cells, line_statuses
@@ -29,6 +30,8 @@ def test_raw_entries_are_summed_or_given_a_reason(spark):
         ((BIG, BIG, "Counts", 1.0), "other_layer"),
         ((9, None, None, 1.0), "other_layer"),
         ((9, None, "counts", 1.0), "unknown_cell"),
+        ((9, -3, "counts", 1.0), "unknown_cell"),
+        ((9, -3, "counts", 0.0), "unknown_cell"),
         *(((2, gene, "counts", 1.0), "unknown_gene") for gene in (None, None, 0, 63, 64, 511, BIG + 1)),
         *(((2, -3, "counts", cnt), "bad_value") for cnt in (None, math.nan, math.inf, -1.0)),
         ((2, -3, "counts", -0.0), "zero"),
@@ -36,12 +39,13 @@ def test_raw_entries_are_summed_or_given_a_reason(spark):
     schema = "cell_idx bigint, gene_idx bigint, layer string, cnt double, expected string"
     entries = spark.createDataFrame([(*row, status) for row, status in judged], schema)
     raw = RawCounts(entries, cells, GeneAxis(np.array([-3, BIG]), ["first", "second"]))
-    assert all(expected == status for expected, status in tuples(raw.with_status(), "expected", "status"))
+    rejected = [(status, status) for _, status in judged if status not in ("usable", "other_layer")]
+    assert tuples(unusable_entries(raw), "expected", "reason") == sorted(rejected)
     assert tuples(raw.matrix().rows, "cell_id", "indices", "data") == [("a", [0, 1], [0.5, 4.0]), ("empty", [], [])]
-    assert tuples(raw.audit("expected"), "status", "n_rows", "n_cells", "n_repeats") == [
+    assert tuples(audit_entries(raw, "expected"), "status", "n_rows", "n_cells", "n_repeats") == [
         ("bad_value", 4, 1, 3),
         ("other_layer", 2, 2, 0),
-        ("unknown_cell", 1, 1, 0),
+        ("unknown_cell", 3, 1, 1),
         ("unknown_gene", 7, 1, 1),
         ("usable", 3, 1, 1),
         ("zero", 1, 1, 0),
