@@ -73,8 +73,10 @@ def with_stability(cells: DataFrame, edges: DataFrame, labellings: Sequence[str]
 
 
 def agreement(cells: DataFrame, first: str, second: str, groups: Sequence[str]) -> DataFrame:
-    """Per group: `n_cells` with both labels, the adjusted Rand index `ari` and the mutual information
-    over the mean entropy, `nmi`. Both follow from label counts, so no pair of cells is ever formed.
+    """How well two labellings agree within each group, over the `n_cells` that have both labels.
+
+    `ari` is the adjusted Rand index and `nmi` the mutual information over the mean entropy. Both follow
+    from label counts, so no pair of cells is ever formed.
     """
     labelled = cells.dropna(subset=[first, second])
     margins = [[*groups, first, second], [*groups, first], [*groups, second]]

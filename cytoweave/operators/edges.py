@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cytoweave.functions.scalars import hash_bucket
 from cytoweave.session import task_count
 
 
@@ -52,9 +53,10 @@ def copies(rows: DataFrame, graphs: Sequence) -> DataFrame:
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """Group rows by `block` and `graph`, dealing the blocks out evenly over the tasks.
+    """Group rows by `block` and `graph`, dealing the `n_blocks` of all graphs out evenly over the tasks.
 
     Blocks are few and heavy on computation, so neither hash collisions nor coalescing by size should
     put two of them into one task while another core is idle.
     """
-    return rows.repartitionById(task_count(rows.sparkSession, n_blocks), "block").groupBy("block", "graph")
+    staggered = rows.withColumn("block", F.col("block") + hash_bucket(2**20, "graph"))
+    return staggered.repartitionById(task_count(rows.sparkSession, n_blocks), "block").groupBy("block", "graph")

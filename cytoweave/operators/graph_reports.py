@@ -1,6 +1,7 @@
 """Descriptions of neighbour graphs: damage, degrees, mixing, density and the packed exchange form."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,41 +21,33 @@ def audit_edges(stored: DataFrame, cells: DataFrame, value: Column, is_valid: Co
     A row is unknown, a loop, bad or good, in that order of precedence. Good rows form ordered pairs,
     each with the greatest of its `value`s, and a pair may lack its mirror or disagree with it.
     """
-    pairs = stored.groupBy(F.col("cell_idx").alias("src"), F.col("neighbor_idx").alias("dst")).agg(
+    grouped = stored.groupBy(F.col("cell_idx").alias("src"), F.col("neighbor_idx").alias("dst")).agg(
         F.count("*").alias("rows"), F.count_if(is_valid).alias("valid"), F.max(F.when(is_valid, value)).alias("value")
     )
-    pairs = with_ends(pairs, cells.withColumn("known", F.lit(True)), "cell_pos", "known", how="left")
-    unknown = fails(F.col("src_known") & F.col("dst_known"))
-    kind = F.when(unknown, "unknown").when(F.col("src") == F.col("dst"), "loop").otherwise("proper")
-    is_good = (F.col("kind") == "proper") & (F.col("valid") > 0)
-    mirrored = by_pair(pairs.withColumn("kind", kind), "kind").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("valid").alias("valid"),
-        F.count_if(is_good).alias("directions"),
-        (F.min("value") != F.max("value")).alias("differ"),
-        F.min(F.when(is_good, F.col("src"))).alias("first_start"),
-        F.max(F.when(is_good, F.col("src"))).alias("last_start"),
-    )
-
-    def total(amount: str, condition: str) -> Column:
-        return or_zero(F.sum(F.when(F.expr(f"place = 0 AND {condition}"), F.expr(amount))))
-
+    checked = with_ends(grouped, cells.withColumn("known", F.lit(True)), "cell_pos", "known", how="left")
+    is_unknown, is_loop = fails(F.col("src_known") & F.col("dst_known")), F.col("src") == F.col("dst")
+    is_proper = ~is_unknown & ~is_loop
+    rows, valid = F.col("rows"), F.col("valid")
     tallies = {
-        "n_rows": total("rows", "true"),
-        "n_unknown": total("rows", "kind = 'unknown'"),
-        "n_loops": total("rows", "kind = 'loop'"),
-        "n_bad": total("rows - valid", "kind = 'proper'"),
-        "n_pairs": total("directions", "kind = 'proper'"),
-        "n_repeats": total("valid - directions", "kind = 'proper'"),
-        "n_one_way": total("directions", "directions = 1"),
-        "n_unequal": total("directions", "directions = 2 AND differ"),
+        "n_rows": rows,
+        "n_unknown": F.when(is_unknown, rows),
+        "n_loops": F.when(~is_unknown & is_loop, rows),
+        "n_bad": F.when(is_proper, rows - valid),
+        "n_pairs": F.when(is_proper & (valid > 0), 1),
+        "n_repeats": F.when(is_proper & (valid > 0), valid - 1),
     }
-    starts = mirrored.select("*", F.posexplode(F.array("first_start", "last_start")).alias("place", "cell_pos"))
-    per_cell = starts.groupBy("cell_pos").agg(*[tally.alias(name) for name, tally in tallies.items()])
-    per_cell = cells.select("cell_pos").join(per_cell, "cell_pos", "full")
-    return per_cell.agg(
-        *[or_zero(F.sum(name)).alias(name) for name in tallies], F.count_if(F.col("n_rows").isNull()).alias("n_empty")
-    )
+    checked = materialize(checked)
+    pairs = checked.where(is_proper & (valid > 0))
+    findings = [
+        checked.select(*[tally.alias(name) for name, tally in tallies.items()]),
+        by_pair(pairs).agg(
+            F.when(F.count("*") == 1, 1).alias("n_one_way"),
+            F.when(F.min("value") != F.max("value"), 2).alias("n_unequal"),
+        ),
+        cells.selectExpr("cell_pos AS src", "1 AS n_empty").join(pairs.select("src").distinct(), "src", "left_anti"),
+    ]
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings).drop("src", "dst")
+    return combined.agg(*[or_zero(F.sum(name)).alias(name) for name in combined.columns])
 
 
 def cell_degrees(cells: DataFrame, lists: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,8 +62,10 @@ def cell_degrees(cells: DataFrame, lists: DataFrame, edges: DataFrame) -> DataFr
 
 
 def list_mixing(cells: DataFrame, lists: DataFrame, label: str, batch: str) -> DataFrame:
-    """Per cell_pos with a list: `n_neighbors`, the share `purity` of its labelled neighbours that have
-    its own label, and `diversity`, the inverse Simpson index of their batches.
+    """Rows (cell_pos, n_neighbors, purity, diversity) for the cells that have a list.
+
+    `purity` is the share of a cell's labelled neighbours that have its own label, and `diversity` the
+    inverse Simpson index of its neighbours' batches.
     """
     described = with_ends(lists, cells, "cell_pos", label, batch)
     per_batch = described.groupBy("src", f"dst_{batch}").agg(

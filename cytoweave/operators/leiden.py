@@ -32,7 +32,7 @@ from cytoweave.sources.scratch import materialize, materialize_counted, material
 
 OBJECTIVES = ("RBConfiguration", "CPM", "Modularity")
 
-# A block holds about a quarter of all links (an edge has one at each end), within these bounds.
+# A block holds at most about a quarter of a graph's links (an edge has one at each end), within these bounds.
 MIN_BLOCK_LINKS, MAX_BLOCK_LINKS = 20_000, 300_000
 MIN_BLOCKS = 8
 
@@ -59,12 +59,14 @@ class _Level:
 
     `volume` counts the links of the cells within a node. Nodes that share a `home` stay together when
     their community is too large for one block. On the finest level nodes also know their `degree`.
+    `n_links` is that of the largest graph, and `n_nodes` that of all graphs together.
     """
 
     links: DataFrame
     nodes: DataFrame
     n_links: int
     n_nodes: int
+    n_graphs: int
 
     def lookup(self, per_node: DataFrame) -> DataFrame:
         """Mark a table with at most one row per node as the side that the links look up."""
@@ -89,14 +91,15 @@ def leiden(
     edges, n_edges = _with_whole_weights(edges)
     if not n_edges:
         return edges.selectExpr("graph", "src AS node", "src AS community")
-    block_links = block_links or min(max(n_edges // 2, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
-    graphs = as_lookup(edges.groupBy("graph", "unit").agg(F.sum("weight").alias("total_weight")))
-    links = both_directions(edges.drop("unit"))
+    graphs = edges.groupBy("graph", "unit").agg(F.sum("weight").alias("total_weight"), F.count("*").alias("n_edges"))
+    graphs, size = materialize_measured(graphs, graphs=F.count("*"), links=2 * F.max("n_edges"))
+    graphs, links = lookup_side(graphs, size["graphs"]), both_directions(edges.drop("unit"))
+    block_links = block_links or min(max(size["links"] // 4, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
     cells, n_cells = materialize_counted(_first_nodes(links, graphs, objective, F.lit(resolution), seed))
 
     def run_pass(nodes: DataFrame, pass_no: int) -> list[DataFrame]:
         pass_seed = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(pass_no))
-        return _climb(_Level(links, nodes, 2 * n_edges, n_cells), graphs, pass_seed, block_links)
+        return _climb(_Level(links, nodes, size["links"], n_cells, size["graphs"]), graphs, pass_seed, block_links)
 
     merges = run_pass(cells, 0)
     passes = PASSES + 1 if objective == "CPM" and len(merges) > DEEP_LEVELS else PASSES
@@ -151,7 +154,11 @@ def _first_nodes(
 
 
 def _climb(level: _Level, graphs: DataFrame, seed: Column, block_links: int) -> list[DataFrame]:
-    """One pass from cells to communities, as the table of parts made on each level."""
+    """One pass from cells to communities, as the table of parts made on each level.
+
+    When blocks stop shrinking a graph that is still too large for one of them, communities that span
+    blocks are joined up. If that stalls too, pairs are merged until no merge is worthwhile.
+    """
     merges, stalls = [], 0
     while level.n_links:
         level_seed = F.xxhash64(seed, F.lit(len(merges)))
@@ -194,7 +201,7 @@ def _improve(level: _Level, seed: Column, block_links: int) -> DataFrame:
     near = placed.where(fits).withColumnRenamed("node", "src").drop("home", "degree", "load")
     far = placed.selectExpr("graph", "node AS dst", "label AS dst_label", "label_mass AS dst_label_mass")
     links = level.links.join(level.lookup(near), ["graph", "src"]).join(level.lookup(far), ["graph", "dst"])
-    improved = _run_blocks(links, n_blocks, seed)
+    improved = _run_blocks(links, n_blocks * level.n_graphs, seed)
     if level.n_nodes <= block_links:
         return improved
     return improved.union(nodes.where(~fits).withColumn("part", F.col("node")).select(*improved.columns))
@@ -202,8 +209,8 @@ def _improve(level: _Level, seed: Column, block_links: int) -> DataFrame:
 
 def _improve_summary(level: _Level, seed: Column) -> DataFrame:
     """The last level: what remains of each graph is no larger than a block, and is treated as one."""
-    links = level.links.join(level.nodes.drop("home").withColumnRenamed("node", "src"), ["graph", "src"])
-    return _run_blocks(links.withColumn("block", hash_bucket(MIN_BLOCKS, "graph")), MIN_BLOCKS, seed)
+    links = level.links.join(level.lookup(level.nodes.drop("home").withColumnRenamed("node", "src")), ["graph", "src"])
+    return _run_blocks(links.withColumn("block", F.lit(0)), level.n_graphs, seed)
 
 
 def _run_blocks(links: DataFrame, n_blocks: int, seed: Column) -> DataFrame:
@@ -215,7 +222,10 @@ def _contract(level: _Level, parts: DataFrame, n_parts: int) -> _Level:
     between = with_ends(level.links, level.lookup(parts), "node", "part").where("src_part != dst_part")
     merged = between.groupBy("graph", F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
     links, n_links = materialize_counted(merged.agg(F.sum("weight").alias("weight")))
-    return _Level(links, parts.where("node = part").withColumnRenamed("part", "home"), n_links, n_parts)
+    if n_links and level.n_graphs > 1:
+        (n_links,) = links.groupBy("graph").count().agg(F.max("count")).first()
+    nodes = parts.where("node = part").withColumnRenamed("part", "home")
+    return _Level(links, nodes, n_links, n_parts, level.n_graphs)
 
 
 def _connected_pieces(level: _Level) -> DataFrame:

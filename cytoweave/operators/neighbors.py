@@ -10,11 +10,11 @@ members as could ever stand in a list.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import literal_array, zip_named
@@ -28,7 +28,8 @@ LISTS = "src bigint, dst bigint, distance double"
 MAX_PIVOTS = 16_384
 SAMPLE_PER_PIVOT = 32
 
-# A task meets about this many members with about eight times as many visitors.
+# A task meets about this many members with as many of their own queries. Visitors from other buckets
+# already have a radius and cost far less, so it takes several times as many of those.
 SLICE_ROWS = 8192
 VISITORS_PER_MEMBER = 8
 
@@ -55,45 +56,12 @@ def nearest_neighbors(
         return queries.sparkSession.createDataFrame([], f"{LISTS}, rank int")
     placed = materialize(_place(queries, _without_surplus_copies(candidates, count), pivots))
     buckets = _measure(placed, pivots, slice_rows)
-    n_slices = literal_array(buckets.slices, "int")[F.col("bucket")]
-    placed = placed.withColumn("slice", hash_bucket(n_slices, "cell_pos")).drop("to_pivot")
-    members, shard_rows = placed.where("is_member"), slice_rows * VISITORS_PER_MEMBER
+    placed = placed.withColumn("slice", hash_bucket(_per_bucket(buckets.slices), "cell_pos")).drop("to_pivot")
+    members, residents = placed.where("is_member"), placed.where("NOT is_member")
 
-    def search_home(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = search_group(group, count)
-        lengths = np.bincount(rows, minlength=len(visitors))
-        vectors, radii = to_matrix(visitors["vec"]), visitors["radius"].to_numpy().copy()
-        radii[lengths == count] = distances[np.cumsum(lengths)[lengths == count] - 1]
-        return pa.table(
-            {name: visitors[name] for name in ("cell_pos", "vec", "bucket", "slice")}
-            | {"radius": radii, "found": to_lists(lengths, found), "distances": to_lists(lengths, distances)}
-            | {"to_visit": within_reach(vectors, radii, group["bucket"][0].as_py(), buckets, effort)}
-        )
-
-    def search_away(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = search_group(group, count)
-        return pa.table({"src": visitors["cell_pos"].take(rows), "dst": found, "distance": distances})
-
-    home_schema = """cell_pos bigint, vec array<double>, bucket int, slice int, radius double,
-        found array<bigint>, distances array<double>, to_visit array<int>"""
-    residents = placed.where("NOT is_member")
-    home_shards = buckets.residents / buckets.slices / shard_rows
-    at_home = materialize(_meet(members, residents, home_shards, search_home, home_schema))
-
-    visits = at_home.withColumnsRenamed({"bucket": "home", "slice": "home_slice"})
-    visits = visits.withColumn("bucket", F.explode("to_visit"))
-    demand = np.zeros(len(pivots))
-    if buckets.residents.sum() > shard_rows:
-        counted = visits.groupBy("bucket").count().toArrow()
-        demand[np.asarray(counted["bucket"])] = counted["count"]
-    visits = (
-        visits.withColumn("slice", _each_below(n_slices))
-        .where("bucket != home OR slice != home_slice")
-        .withColumn("is_member", F.lit(False))
-        .select(*members.columns)
-    )
-    away = _meet(members, visits, demand / shard_rows, search_away, LISTS)
+    at_home = materialize(_search_at_home(members, residents, buckets, count, effort, slice_rows))
     near = at_home.select(F.col("cell_pos").alias("src"), F.inline(zip_named(dst="found", distance="distances")))
+    away = _search_away(members, at_home, buckets, count, slice_rows * VISITORS_PER_MEMBER)
     return keep_nearest(near.unionByName(away), count)
 
 
@@ -170,15 +138,63 @@ def _measure(placed: DataFrame, pivots: np.ndarray, slice_rows: int) -> Buckets:
     return buckets
 
 
-def _each_below(stop: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), stop - 1))
+def _search_at_home(
+    members: DataFrame, residents: DataFrame, buckets: Buckets, count: int, effort: float, shard_rows: int
+) -> DataFrame:
+    """Each query with what it `found` in its own slice, its new `radius`, and the buckets `to_visit`."""
+
+    def search(group: pa.Table) -> pa.Table:
+        visitors, rows, found, distances = search_group(group, count)
+        lengths = np.bincount(rows, minlength=len(visitors))
+        is_full, radii = lengths == count, visitors["radius"].to_numpy().copy()
+        radii[is_full] = distances[np.cumsum(lengths)[is_full] - 1]
+        added = {
+            "radius": radii,
+            "found": to_lists(lengths, found),
+            "distances": to_lists(lengths, distances),
+            "to_visit": within_reach(to_matrix(visitors["vec"]), radii, group["bucket"][0].as_py(), buckets, effort),
+        }
+        return pa.table({name: visitors[name] for name in carried} | added)
+
+    carried = ["cell_pos", "vec", "bucket", "slice"]
+    results = "radius double, found array<bigint>, distances array<double>, to_visit array<int>"
+    groups = _meet(members, residents, buckets.residents / buckets.slices / shard_rows)
+    return groups.applyInArrow(search, schema_with(residents, carried, results))
+
+
+def _search_away(members: DataFrame, routed: DataFrame, buckets: Buckets, count: int, shard_rows: int) -> DataFrame:
+    """Rows (src, dst, distance) from every other slice of the buckets that each query has to visit."""
+
+    def search(group: pa.Table) -> pa.Table:
+        visitors, rows, found, distances = search_group(group, count)
+        return pa.table({"src": visitors["cell_pos"].take(rows), "dst": found, "distance": distances})
 
+    visits = routed.withColumnsRenamed({"bucket": "home", "slice": "home_slice"})
+    visits = visits.withColumn("bucket", F.explode("to_visit"))
+    demand = np.zeros(len(buckets.pivots))
+    if buckets.residents.sum() > shard_rows:
+        counted = visits.groupBy("bucket").count().toArrow()
+        demand[np.asarray(counted["bucket"])] = counted["count"]
+    visitors = (
+        visits.withColumn("slice", _each_below(_per_bucket(buckets.slices)))
+        .where("bucket != home OR slice != home_slice")
+        .withColumn("is_member", F.lit(False))
+        .select(*members.columns)
+    )
+    return _meet(members, visitors, demand / shard_rows).applyInArrow(search, LISTS)
 
-def _meet(
-    members: DataFrame, visitors: DataFrame, shards: np.ndarray, search: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Run `search` on each slice's members together with one shard of its visitors."""
-    n_shards = literal_array(np.maximum(np.ceil(shards), 1).astype(int), "int")[F.col("bucket")]
+
+def _meet(members: DataFrame, visitors: DataFrame, shards: np.ndarray) -> GroupedData:
+    """Group each slice's members with one shard of its visitors, given the shards needed per bucket."""
+    n_shards = _per_bucket(np.maximum(np.ceil(shards), 1).astype(int))
     copied = members.withColumn("shard", _each_below(n_shards))
     spread = visitors.withColumn("shard", hash_bucket(n_shards, F.lit("shard"), "cell_pos"))
-    return copied.unionByName(spread).groupBy("bucket", "slice", "shard").applyInArrow(search, schema)
+    return copied.unionByName(spread).groupBy("bucket", "slice", "shard")
+
+
+def _per_bucket(values: np.ndarray) -> Column:
+    return literal_array(values, "int")[F.col("bucket")]
+
+
+def _each_below(stop: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), stop - 1))

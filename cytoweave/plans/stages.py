@@ -19,7 +19,7 @@ from cytoweave.operators.edges import both_directions
 from cytoweave.operators.gene_stats import top_genes
 from cytoweave.operators.neighbors import nearest_neighbors
 from cytoweave.operators.normalize import log_normalize
-from cytoweave.operators.pca import SOLVERS, fit_pca, project
+from cytoweave.operators.pca import SOLVERS, PcaModel, fit_pca, project
 from cytoweave.operators.reshape import take_genes
 from cytoweave.operators.residuals import rank_by_residuals
 from cytoweave.operators.weights import WEIGHTINGS
@@ -132,28 +132,31 @@ def pca_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Pca) -> O
         measured.update(solver=parameters.solver, n_components=parameters.n_components)
 
     with phases.phase("write"):
-        scores, loadings = run.draft("pcas"), run.draft("loadings")
-
-        def write_scores() -> None:
-            scores.write("scores", project(matrix, model))
-            labels = default_labels(model.n_components, COMPONENT_PREFIX)
-            write_vectors(scores, "text", scores.read("scores"), id_column="cell_id", order="cell_pos", labels=labels)
-
-        concurrently(
-            run.spark, write_scores, lambda: write_model(loadings, model), lambda: _set_aside_unsound(scores, source)
-        )
-        scores.facts["attrs"] = {
-            "format_version": validation.FORMAT_VERSION,
-            "tool": TOOL,
-            "tool_version": __version__,
-            "solver": parameters.solver,
-            "n_components": parameters.n_components,
-            "random_state": parameters.seed,
-        }
-        if errors := check_pca_result(scores, loadings):
-            raise ValueError("invalid PCA result: " + "; ".join(error["message"] for error in errors))
-        loadings.publish(**run.recipe(parameters))
-        return scores.publish(**run.recipe(parameters))
+        scores = run.draft("pcas")
+        _set_aside_unsound(scores, source)
+        return _publish_pca(run, scores, project(matrix, model), model, parameters)
+
+
+def _publish_pca(run: Run, scores: Draft, points: DataFrame, model: PcaModel, parameters: Pca) -> Output:
+    loadings, labels = run.draft("loadings"), default_labels(model.n_components, COMPONENT_PREFIX)
+
+    def write_scores() -> None:
+        scores.write("scores", points)
+        write_vectors(scores, "text", scores.read("scores"), model.n_components, labels=labels)
+
+    concurrently(run.spark, write_scores, lambda: write_model(loadings, model))
+    scores.facts["attrs"] = {
+        "format_version": validation.FORMAT_VERSION,
+        "tool": TOOL,
+        "tool_version": __version__,
+        "solver": parameters.solver,
+        "n_components": parameters.n_components,
+        "random_state": parameters.seed,
+    }
+    if errors := check_pca_result(scores, loadings):
+        raise ValueError("invalid PCA result: " + "; ".join(error["message"] for error in errors))
+    loadings.publish(**run.recipe(parameters))
+    return scores.publish(**run.recipe(parameters))
 
 
 def check_pca_result(scores: Output, loadings: Output) -> list[Row]:

@@ -39,8 +39,9 @@ def transfer_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_cell_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a type model of the established, annotated cells, and its predictions for all other kept
-    cells together with their accuracy per annotated type.
+    """Learn cell types from the established, annotated cells and predict them for all other kept cells.
+
+    The model is published, and so are the predictions with their accuracy per annotated type.
     """
     counts = kept_counts(spark, folder, "cell_type", "captured_at").materialized()
     is_training = is_established("captured_at") & F.col("cell_type").isNotNull()

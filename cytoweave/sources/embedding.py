@@ -96,16 +96,22 @@ def write_vectors(
     draft: Draft,
     table: str,
     vectors: DataFrame,
+    dimensions: int,
     *,
-    id_column: str,
-    order: str,
-    labels: Sequence[str],
+    labels: Sequence[str] | None = None,
+    id_column: str = ID_LABEL,
+    order: str = "cell_pos",
     file_format: str = "tsv",
 ) -> None:
-    """Add rows with a `vec` to a draft as a wide table: the id, then one column per label."""
+    """Add rows with a `vec` to a draft as a wide table: the id, then dim_1, dim_2, ... or `labels`."""
     require_choice("file_format", file_format, FORMATS)
-    values = [f"CAST(vec[{place}] AS double)" for place in range(len(labels))]
-    wide = vectors.orderBy(order).selectExpr(id_column, *values).toDF(id_column, *labels)
+    labels = labels or default_labels(dimensions)
+    if len(labels) != dimensions:
+        raise ValueError(f"{dimensions} dimensions need as many labels, not {len(labels)}")
+    wrong_width = F.raise_error(F.lit(f"every vector must have {dimensions} values"))
+    checked_id = F.when(F.size("vec") == dimensions, F.col(id_column)).otherwise(wrong_width)
+    values = [F.expr(f"CAST(vec[{place}] AS double)") for place in range(dimensions)]
+    wide = vectors.orderBy(order).select(checked_id, *values).toDF(id_column, *labels)
     if file_format == "tsv":
         draft.write_tsv(table, wide)
     else:

@@ -1,5 +1,6 @@
-"""How a fitted PCA is stored: table `genes` has each gene's mean, scale and loadings, and table
-`variance` what each component explains.
+"""How a fitted PCA is stored, and how a stored one is described to the validator.
+
+Table `genes` has each gene's mean, scale and loadings, and table `variance` what each component explains.
 """
 
 import json
@@ -53,7 +54,9 @@ def write_model(draft: Draft, model: PcaModel) -> None:
         draft.spark,
         lambda: draft.write("genes", loadings),
         lambda: draft.write("variance", variance_frame(draft.spark, model)),
-        lambda: write_vectors(draft, "text", loadings, id_column="gene_id", order="gene_no", labels=labels),
+        lambda: write_vectors(
+            draft, "text", loadings, model.n_components, labels=labels, id_column="gene_id", order="gene_no"
+        ),
     )
     draft.facts |= {"variances": model.variances.tolist(), "total_variance": model.total_variance}
 

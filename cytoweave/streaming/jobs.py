@@ -66,8 +66,9 @@ def track_gene_selection(arriving: StoredMatrix, number_selected: int, path: str
 
 
 def track_pca_moments(arriving: StoredMatrix, path: str) -> DataStreamWriter:
-    """Keep the genes' summed cross products, `moments`, from which `fit_moments` gives the exact PCA of
-    all sound cells so far. Their size depends on the genes alone.
+    """Keep the genes' summed cross products, `moments`, whose size depends on the genes alone.
+
+    At any time `fit_moments` turns them into the exact PCA of all sound cells so far.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:

@@ -141,14 +141,17 @@ def test_embedding_lines_become_points_or_get_a_reason(spark):
 def test_written_embedding_text_reads_back_exactly_and_in_order(spark, run):
     vectors = np.random.default_rng(0).normal(size=(40, 3)) * [1e-12, 1, 1e15]
     points, draft = points_frame(spark, vectors).repartition(5), run.draft("embedding")
-    layout = {"id_column": "cell_id", "order": "cell_pos", "labels": ["x", "y.1", "z z"]}
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_vectors(draft, "text", points, **layout)
+        write_vectors(draft, "text", points, 3, labels=["x", "y.1", "z z"])
     text = EmbeddingText.read(spark, draft.publish().folders("text"))
     assert tuples(text.lines)[0][1] == "cell_id\tx\ty.1\tz z"
     assert [row[1:] for row in tuples(text.points())] == [row[1:] for row in tuples(points)]
     with pytest.raises(ValueError, match="file_format"):
-        write_vectors(draft, "other", points, **layout, file_format="xlsx")
+        write_vectors(draft, "other", points, 3, file_format="xlsx")
+    with pytest.raises(ValueError, match="labels"):
+        write_vectors(draft, "other", points, 3, labels=["x"])
+    with pytest.raises(Exception, match="must have 2 values"):
+        write_vectors(draft, "other", points, 2)
 
 
 def test_matrix_market_keeps_an_entry_that_reads_like_its_size_line(spark, tmp_path):
