@@ -1,11 +1,12 @@
 """Mean vectors of groups of embedded cells, and what distances to them tell."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,16 @@ from cytoweave.functions.arrays import squared_distance
 from cytoweave.functions.arrow import to_matrix
 from cytoweave.functions.scalars import NOISE, denoise
 from cytoweave.operators.matching import best_match
+from cytoweave.session import concurrently
 from cytoweave.sources.scratch import materialize
 
 KMEANS_ITERATIONS = 30
-KMEANS_PARTITION_ROWS = 200_000
+KMEANS_PARTITION_ROWS = 50_000
 KMEANS_MIN_PARTITIONS = 4
 
+# With few points per group the cost depends much on the start, so the best of several is taken.
+KMEANS_FEW_PER_GROUP, KMEANS_STARTS = 20, 3
+
 
 def group_centres(points: DataFrame, label: str, dimensions: int) -> DataFrame:
     """Per non-null `label`: its `size`, mean vector `centre` and mean squared distance to it, `spread`."""
@@ -77,11 +82,16 @@ def with_kmeans_groups(points: DataFrame, n_groups: int, seed: int) -> DataFrame
     if n_points < 2 or n_groups < 2:
         return points.withColumn("group", F.lit(0))
     partitions = max(KMEANS_MIN_PARTITIONS, math.ceil(n_points / KMEANS_PARTITION_ROWS))
-    laid_out = points.repartition(partitions, "cell_pos").sortWithinPartitions("cell_pos")
-    features = array_to_vector(F.col("vec"))
-    learner = KMeans(k=n_groups, seed=seed, maxIter=KMEANS_ITERATIONS, initSteps=4, predictionCol="group")
-    model = learner.fit(laid_out.withColumn("features", features))
-    return model.transform(points.withColumn("features", features)).drop("features")
+    featured = points.withColumn("features", array_to_vector(F.col("vec")))
+    laid_out = featured.repartition(partitions, "cell_pos").sortWithinPartitions("cell_pos")
+
+    def fit(start: int) -> KMeansModel:
+        learner = KMeans(k=n_groups, seed=seed + start, maxIter=KMEANS_ITERATIONS, initSteps=4, predictionCol="group")
+        return learner.fit(laid_out)
+
+    starts = range(KMEANS_STARTS if n_points < KMEANS_FEW_PER_GROUP * n_groups else 1)
+    models = concurrently(points.sparkSession, *[partial(fit, start) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(featured).drop("features")
 
 
 def _squared_distances(batch: pa.RecordBatch, page: pa.Table) -> np.ndarray:

@@ -83,28 +83,30 @@ def _finish_small_pieces(
     sizes = placed.groupBy("component").agg(F.count("*").alias("n_links"), F.count("label").alias("n_offers"))
     reachable = placed.join(as_lookup(sizes.where("n_offers > 0")), "component")
     is_small = F.col("n_links") <= piece_links
-
-    def finish(piece: pa.Table) -> pa.Table:
-        outgoing, front, results = defaultdict(list), {}, {}
-        for src, dst, weight, label in zip(*(piece[name].to_pylist() for name in ("src", "dst", "weight", "label"))):
-            outgoing[src].append((dst, weight))
-            if label is not None:
-                front[src] = label
-        for hop in count(hops_done + 1):
-            votes = defaultdict(lambda: defaultdict(float))
-            for src, label in front.items():
-                for dst, weight in outgoing[src]:
-                    if dst not in results:
-                        votes[dst][label] += weight
-            if not votes:
-                break
-            front = {
-                cell: min((-round(weight, VOTE_DECIMALS), label) for label, weight in support.items())[1]
-                for cell, support in votes.items()
-            }
-            results |= {cell: (label, hop) for cell, label in front.items()}
-        labels, hops = zip(*results.values())
-        return pa.table({"cell_pos": list(results), "label": labels, "hops": pa.array(hops, pa.int32())})
-
-    finished = reachable.where(is_small).groupBy("component").applyInArrow(finish, _REACHED)
+    small_pieces = reachable.where(is_small).groupBy("component")
+    finished = small_pieces.applyInArrow(_spread_within, _REACHED).withColumn("hops", F.col("hops") + hops_done)
     return finished, *materialize_counted(reachable.where(~is_small).select(*links.columns))
+
+
+def _spread_within(piece: pa.Table) -> pa.Table:
+    """Label one piece from its links; those that come from the frontier carry a label."""
+    outgoing, front, results = defaultdict(list), {}, {}
+    for src, dst, weight, label in zip(*(piece[name].to_pylist() for name in ("src", "dst", "weight", "label"))):
+        outgoing[src].append((dst, weight))
+        if label is not None:
+            front[src] = label
+    for hop in count(1):
+        votes = defaultdict(lambda: defaultdict(float))
+        for src, label in front.items():
+            for dst, weight in outgoing[src]:
+                if dst not in results:
+                    votes[dst][label] += weight
+        if not votes:
+            break
+        front = {
+            cell: min((-round(weight, VOTE_DECIMALS), label) for label, weight in support.items())[1]
+            for cell, support in votes.items()
+        }
+        results |= {cell: (label, hop) for cell, label in front.items()}
+    labels, hops = zip(*results.values())
+    return pa.table({"cell_pos": list(results), "label": labels, "hops": pa.array(hops, pa.int32())})

@@ -39,7 +39,7 @@ def new_run(spark: SparkSession, name: str = "run") -> Run:
 
 
 def is_established(time: str) -> Column:
-    return F.coalesce(F.col(time) < F.lit(CUTOFF).cast("timestamp_ntz"), F.lit(False))
+    return F.col(time).isNotNull() & (F.col(time) < F.lit(CUTOFF).cast("timestamp_ntz"))
 
 
 def raw_and_kept(spark: SparkSession, folder: str) -> tuple[RawCounts, DataFrame]:

@@ -9,7 +9,7 @@ from cytoweave.operators import covariance, pca
 from cytoweave.operators.dispersion import rank_counts, rank_log_values
 from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.reshape import entries_by_gene, from_dense_rows, gene_offsets, take_genes, to_dense_rows
-from cytoweave.operators.residuals import rank_by_residuals
+from cytoweave.operators.residuals import fit_noise, rank_by_residuals, with_depth
 from cytoweave.sources.pca_output import read_model, variance_frame, write_model
 from tests.brute_force import principal_components
 from tests.support import cell_matrix, tuples
@@ -68,7 +68,7 @@ def test_matrices_without_information_rank_in_gene_order(spark, n_cells):
         assert tuples(ranked, "gene_no", "rank") == [(0, 1), (1, 2), (2, 3)]
 
 
-def test_residual_variances_equal_the_dense_formula(spark, counts):
+def test_residual_variances_and_components_equal_the_dense_formula(spark, counts):
     fractional = counts * np.random.default_rng(0).uniform(0.5, 1.5, counts.shape)
     expected = np.outer(fractional.sum(axis=1), fractional.sum(axis=0)) / fractional.sum()
     residuals = (fractional - expected) / np.sqrt(np.where(expected > 0, expected + expected**2 / 100, 1))
@@ -76,6 +76,10 @@ def test_residual_variances_equal_the_dense_formula(spark, counts):
     scores = [score for _, score in tuples(rank_by_residuals(cell_matrix(spark, fractional)), "gene_no", "score")]
     assert_allclose(scores, residuals.clip(-(90**0.5), 90**0.5).var(axis=0))
 
+    matrix, chosen = with_depth(cell_matrix(spark, fractional)), range(5, 40)
+    model = pca.fit_pca(take_genes(matrix, chosen), 3, values=fit_noise(matrix).take(chosen).dense_residuals)
+    assert_allclose(model.variances, principal_components(residuals.clip(-(90**0.5), 90**0.5)[:, chosen], 3)[0])
+
 
 @pytest.mark.parametrize("unit_variance", [False, True])
 @pytest.mark.parametrize("dense_genes", [4096, 10], ids=["one pass", "iterated"])

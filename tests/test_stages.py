@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from cytoweave.cli import main
 from cytoweave.operators.pca import TooManyComponents
 from cytoweave.plans import stages
+from cytoweave.plans.incremental import merge_delivery
 from cytoweave.plans.parameters import Cluster, Neighbors, Normalize, Pca, Select
 from cytoweave.plans.run import read_phase_log
 from cytoweave.plans.workflow import run_from_counts, run_grid
+from cytoweave.sources.kept_cells import kept_cells
 from cytoweave.sources.matrix_market import write_matrix_market
 from cytoweave.sources.matrix_output import read_matrix
 from cytoweave.sources.outputs import Draft, find_output
@@ -116,6 +118,15 @@ def test_the_normalised_output_has_full_axes_and_a_rerun_replaces_it(spark, run,
     assert tuples(read_matrix(run.open("normalized")).rows, "cell_id") == [("c0",)]
 
 
+def test_a_delivery_merges_into_the_output_of_the_normalise_stage(spark, run, folder):
+    raw, lines = RawCounts.read(spark, folder), lines_frame(spark, KEPT)
+    is_late, columns = F.expr("cell_idx < 9 AND gene_idx < 20"), ["cell_pos", "cell_id", "indices", "data"]
+    stages.normalize_stage(run, raw.where(~is_late), lines, NORMALIZE)
+    merged = merge_delivery(spark, run.path("normalized"), "late", raw.where(is_late), kept_cells(lines, raw.cells))
+    at_once = stages.normalize_stage(replace(run, name="whole"), raw, lines, NORMALIZE)
+    assert tuples(merged.read("cells"), *columns) == tuples(at_once.read("cells"), *columns)
+
+
 def test_selection_reports_unsound_rows_and_names_that_the_raw_counts_lack(spark, run, folder):
     rows = [(0, b"c1", [0, 31], [1.0, 2.0]), (1, b"c2", [1], [1.0]), (2, b"stranger", [0], [3.0]), (3, b"c3", [0], [])]
     cells = spark.createDataFrame(rows, "cell_pos bigint, barcode binary, indices array<int>, data array<double>")
