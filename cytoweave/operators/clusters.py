@@ -63,11 +63,11 @@ def majority(rows: DataFrame, group: str, label: str) -> DataFrame:
 def with_stability(cells: DataFrame, edges: DataFrame, labellings: Sequence[str]) -> DataFrame:
     """Add `stability`: the share of a cell's edge weight that all labellings cut alike, 1 without edges."""
     uncut = sum((F.col(f"src_{name}") == F.col(f"dst_{name}")).cast("int") for name in labellings)
-    judged = with_ends(edges, cells, "cell_pos", *labellings).select(
+    rated = with_ends(edges, cells, "cell_pos", *labellings).select(
         "src", "dst", "weight", uncut.isin(0, len(labellings)).alias("is_stable")
     )
     stable_weight = F.sum(F.when(F.col("is_stable"), F.col("weight")).otherwise(0.0))
-    shares = both_directions(judged).groupBy(F.col("src").alias("cell_pos"))
+    shares = both_directions(rated).groupBy(F.col("src").alias("cell_pos"))
     shares = shares.agg((stable_weight / F.sum("weight")).alias("stability"))
     return cells.join(shares, "cell_pos", "left").fillna(1.0, ["stability"])
 

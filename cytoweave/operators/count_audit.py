@@ -21,9 +21,10 @@ def unusable_entries(raw: RawCounts) -> DataFrame:
     """The entries of the counts layer that add nothing to the matrix, each with its `reason`."""
     raw = raw.where(F.col("layer") == COUNTS_LAYER)
     strangers = raw.entries.select("cell_idx").distinct().join(raw.cells, "cell_idx", "left_anti")
-    marked = _judge_entries(raw).join(as_lookup(strangers.withColumn("is_stranger", F.lit(True))), "cell_idx", "left")
+    strangers = as_lookup(strangers.withColumn("is_stranger", F.lit(True)))
+    marked = _with_entry_status(raw).join(strangers, "cell_idx", "left")
     suspects = marked.where("is_stranger OR cell_idx IS NULL OR status != 'usable'")
-    return _judge_cells(suspects, raw.cells).select(*raw.entries.columns, F.col("status").alias("reason"))
+    return _with_cell_status(suspects, raw.cells).select(*raw.entries.columns, F.col("status").alias("reason"))
 
 
 def audit_entries(raw: RawCounts, group: str) -> DataFrame:
@@ -41,10 +42,10 @@ def audit_entries(raw: RawCounts, group: str) -> DataFrame:
         unions = [F.bit_or(word).alias(word) for word in words]
         return masks.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), *unions)
 
-    entries = _judge_entries(raw).withColumns({"stretch": word_no - place, "n_rows": F.lit(1), **words})
+    entries = _with_entry_status(raw).withColumns({"stretch": word_no - place, "n_rows": F.lit(1), **words})
     n_pairs = F.greatest(sum(F.bit_count(word) for word in words), F.lit(1))
     return (
-        merged(_judge_cells(merged(entries), raw.cells))
+        merged(_with_cell_status(merged(entries), raw.cells))
         .groupBy(group, "status")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -58,12 +59,12 @@ def daily_totals(raw: RawCounts) -> DataFrame:
     """Rows (day, sample_id, n_rows, n_unusable, molecules) of the counts layer, by day of counting."""
     usable = F.col("status") == "usable"
     per_cell = (
-        _judge_entries(raw.where(F.col("layer") == COUNTS_LAYER))
+        _with_entry_status(raw.where(F.col("layer") == COUNTS_LAYER))
         .groupBy(F.col("counted_at").cast("date").alias("day"), "sample_id", "cell_idx", "status")
         .agg(F.count("*").alias("n_rows"), F.sum("cnt").alias("cnt"))
     )
     return (
-        _judge_cells(per_cell, raw.cells)
+        _with_cell_status(per_cell, raw.cells)
         .groupBy("day", "sample_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -73,7 +74,7 @@ def daily_totals(raw: RawCounts) -> DataFrame:
     )
 
 
-def _judge_entries(raw: RawCounts) -> DataFrame:
+def _with_entry_status(raw: RawCounts) -> DataFrame:
     """The entries with the `status` that they have if their cell is known."""
     genes = raw.genes.frame(raw.entries.sparkSession).selectExpr("gene_key AS gene_idx", "gene_no")
     status = (
@@ -86,7 +87,8 @@ def _judge_entries(raw: RawCounts) -> DataFrame:
     return raw.entries.join(F.broadcast(genes), "gene_idx", "left").withColumn("status", status)
 
 
-def _judge_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def _with_cell_status(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Change the `status` to 'unknown_cell' where that takes precedence."""
     matched = rows.join(cells.select("cell_idx", F.lit(True).alias("is_known")), "cell_idx", "left")
     stands = F.col("is_known") | (F.col("status") == "other_layer")
     return matched.withColumn("status", F.when(stands, F.col("status")).otherwise("unknown_cell"))

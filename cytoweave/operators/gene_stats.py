@@ -29,12 +29,8 @@ def gene_sums(
 
     The row with gene_no `CELL_TALLY` counts the group's cells. Sums of different cells simply add.
     """
-    tallied = matrix.rows.withColumns(
-        {
-            "depth": array_sum("data"),
-            "indices": F.concat("indices", F.array(F.lit(CELL_TALLY))),
-        }
-    )
+    indices = F.concat("indices", F.array(F.lit(CELL_TALLY)))
+    tallied = matrix.rows.withColumns({"depth": array_sum("data"), "indices": indices})
     terms = {"total": column(value), "squares": column(value) * column(value), **more}
     sums = [or_zero(F.sum(term)).alias(name) for name, term in terms.items()]
     entries = matrix.with_rows(tallied).entries(*groups, "depth")

@@ -150,14 +150,16 @@ def _fuse(nodes: _Nodes, order: list[int], scale: float) -> list[int]:
 
 
 def _contract(nodes: _Nodes, leaders: list[int], fused: list[int]) -> _Nodes:
-    labels = [nodes.labels[leader] for leader in leaders]
-    groups = _Nodes([{} for _ in leaders], [{} for _ in leaders], [0] * len(leaders), labels)
+    """The groups as nodes. Each takes over its leader's outside weights, so `nodes` is used up."""
+    outsides, labels = ([values[leader] for leader in leaders] for values in (nodes.outside, nodes.labels))
+    groups = _Nodes([{} for _ in leaders], outsides, [0] * len(leaders), labels)
     for node, group in enumerate(fused):
         inside, outside = groups.inside[group], groups.outside[group]
         groups.masses[group] += nodes.masses[node]
         for other, weight in nodes.inside[node].items():
-            inside[fused[other]] = inside.get(fused[other], 0) + weight
-        for label, weight in nodes.outside[node].items():
-            outside[label] = outside.get(label, 0) + weight
-        inside.pop(group, None)
+            if (other_group := fused[other]) != group:
+                inside[other_group] = inside.get(other_group, 0) + weight
+        if node != leaders[group]:
+            for label, weight in nodes.outside[node].items():
+                outside[label] = outside.get(label, 0) + weight
     return groups

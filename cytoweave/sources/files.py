@@ -30,11 +30,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    path = join(parent, f"scratch-{unique_token()}")
+    make_folder(spark, path)
+    return path
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent` that is removed again when the application ends."""
-    path = join(parent, f"scratch-{unique_token()}")
+    path = _make_scratch_folder(spark, parent)
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
@@ -42,9 +47,8 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove that folder again on leaving."""
-    path = join(parent, f"scratch-{unique_token()}")
+    path = _make_scratch_folder(spark, parent)
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     try:
         yield path
     finally:

@@ -83,7 +83,7 @@ class StoredMatrix:
 
     def sound(self) -> CellMatrix:
         """The sound rows, with repeated indices added up and stored zeros dropped."""
-        rows = self._judged().where("reason IS NULL").withColumn("tidied", F.expr(_TIDIED))
+        rows = self._with_reasons().where("reason IS NULL").withColumn("tidied", F.expr(_TIDIED))
         cleaned = {
             "cell_id": F.coalesce(*_cell_names().values()),
             "indices": F.coalesce("tidied.index", "gene_nos"),
@@ -93,9 +93,9 @@ class StoredMatrix:
 
     def unsound(self) -> DataFrame:
         """The other rows, unchanged, each with its `reason`."""
-        return self._judged().where("reason IS NOT NULL").drop("gene_nos")
+        return self._with_reasons().where("reason IS NOT NULL").drop("gene_nos")
 
-    def _judged(self) -> DataFrame:
+    def _with_reasons(self) -> DataFrame:
         reason = F.expr(_DEFECT.format(n_genes=len(self.genes)))
         return self.cells.withColumn("gene_nos", self._gene_nos()).withColumn("reason", reason)
 

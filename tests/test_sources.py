@@ -23,7 +23,7 @@ BIG = 2**40
 
 def test_raw_entries_are_summed_or_given_a_reason(spark):
     cells = spark.createDataFrame([(BIG, "a"), (2, "empty")], "cell_idx bigint, cell_id string")
-    judged = [
+    cases = [
         ((BIG, BIG, "counts", 2.0), "usable"),
         ((BIG, BIG, "counts", 2.0), "usable"),
         ((BIG, -3, "counts", 0.5), "usable"),
@@ -37,9 +37,9 @@ def test_raw_entries_are_summed_or_given_a_reason(spark):
         ((2, -3, "counts", -0.0), "zero"),
     ]
     schema = "cell_idx bigint, gene_idx bigint, layer string, cnt double, expected string"
-    entries = spark.createDataFrame([(*row, status) for row, status in judged], schema)
+    entries = spark.createDataFrame([(*row, status) for row, status in cases], schema)
     raw = RawCounts(entries, cells, GeneAxis(np.array([-3, BIG]), ["first", "second"]))
-    rejected = [(status, status) for _, status in judged if status not in ("usable", "other_layer")]
+    rejected = [(status, status) for _, status in cases if status not in ("usable", "other_layer")]
     assert tuples(unusable_entries(raw), "expected", "reason") == sorted(rejected)
     assert tuples(raw.matrix().rows, "cell_id", "indices", "data") == [("a", [0, 1], [0.5, 4.0]), ("empty", [], [])]
     assert tuples(audit_entries(raw, "expected"), "status", "n_rows", "n_cells", "n_repeats") == [
@@ -118,7 +118,7 @@ def test_gene_ids_fall_back_only_when_null(spark):
 def test_embedding_lines_become_points_or_get_a_reason(spark):
     bad_numbers = ["NA", "NaN", "inf", "1,5", "", " 1", "1d", "0x1p3", "1e999", "9" * 400, ".", "1e", "1\r\r", "1\n"]
     bad_numbers.append("\N{FULLWIDTH DIGIT ONE}")
-    judged = [
+    cases = [
         ("cell_id\t1\t2", "header"),
         ("a\t1\tNA", "bad_number"),
         ("a\t+1\t-2.5E-1\r", None),
@@ -132,9 +132,9 @@ def test_embedding_lines_become_points_or_get_a_reason(spark):
         ("\t1\t2", "empty_id"),
         *((f"d\t1\t{text}", "bad_number") for text in bad_numbers),
     ]
-    text = EmbeddingText(lines_frame(spark, [line for line, _ in judged]), 2)
+    text = EmbeddingText(lines_frame(spark, [line for line, _ in cases]), 2)
     assert tuples(text.points()) == [(3, "a", [1.0, -0.25]), (5, '"b ', [7.0, 1e100])]
-    expected = [(line_no, reason) for line_no, (_, reason) in enumerate(judged, 1) if reason]
+    expected = [(line_no, reason) for line_no, (_, reason) in enumerate(cases, 1) if reason]
     assert tuples(text.set_aside(text.points()), "line_no", "reason") == expected
 
 
