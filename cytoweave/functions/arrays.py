@@ -16,6 +16,20 @@ def literal_array(values: Sequence | np.ndarray, element_type: str) -> Column:
     return F.from_json(F.lit(text), f"array<{element_type}>")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` evaluated once per row, however often and deeply `body` mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def count_at_most(ascending: Sequence[int] | np.ndarray, value: Column) -> Column:
+    """How many of the sorted constants are at most `value`, by binary search."""
+    table = literal_array(ascending, "bigint")
+    steps = literal_array([2**bit for bit in reversed(range(len(ascending).bit_length()))], "int")
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= value, n + step).otherwise(n)
+    )
+
+
 def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 

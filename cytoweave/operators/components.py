@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.arrow import schema_with
 from cytoweave.functions.scalars import hash_bucket
 from cytoweave.operators.edges import as_graphs, by_block
-from cytoweave.operators.joins import lookup_side
+from cytoweave.operators.joins import SkewedRows, lookup_side
 from cytoweave.sources.scratch import materialize_counted
 
 BLOCK_EDGES = 2_000_000
@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     components, n_nodes = merges.pop()
     for finer, n_finer in reversed(merges):
-        coarser = lookup_side(components.toDF("graph", "component", "merged"), n_nodes)
-        joined = finer.join(coarser, ["graph", "component"], "left")
+        coarser = components.toDF("graph", "component", "merged")
+        joined = SkewedRows(finer, ["graph", "component"], "node").look_up(coarser, n_nodes, "left")
         components, n_nodes = joined.selectExpr("graph", "node", "coalesce(merged, component) AS component"), n_finer
     return components
 
@@ -52,6 +52,17 @@ def with_components(cells: DataFrame, edges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "cell_pos"))
 
 
+def merge_roots(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given each node's root, the roots after the two rows of `pairs` are linked; a root is its piece's least node."""
+    roots, pairs = roots.copy(), roots[pairs]
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        pairs = roots[pairs]
+    return roots
+
+
 def _between_pieces(stars: DataFrame, merged: DataFrame) -> DataFrame:
     """The star edges after both ends have merged. A star's many edges collapse before its centre is looked up."""
     for end in ("src", "dst"):
@@ -77,11 +88,6 @@ def _collapse(block: pa.Table) -> pa.Table:
     ends = np.concatenate([block["src_rank"], block["dst_rank"]])
     ranks, first_seen, places = np.unique(ends, return_index=True, return_inverse=True)
     nodes = np.concatenate([block["src"], block["dst"]])[first_seen]
-    roots, pairs = np.arange(len(nodes)), places.reshape(2, -1)
-    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
-        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        pairs = roots[pairs]
+    roots = merge_roots(np.arange(len(nodes)), places.reshape(2, -1))
     graph = pa.repeat(block["graph"][0], len(nodes))
     return pa.table({"graph": graph, "src": nodes, "dst": nodes[roots], "rank": ranks[roots]})

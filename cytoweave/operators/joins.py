@@ -2,40 +2,112 @@
 
 Edges and packed rows compress so well that Spark may take the large side for the small one. And it
 takes a summary per group to be as large as its input, so it shuffles all rows by their group, which
-sends a dominant group to one task. These helpers go by row counts instead. Where both sides are
-large, adaptive execution splits the hot keys.
+sends a dominant group to one task. These helpers broadcast by measured bytes, and beyond that limit
+they salt the keys that they have counted to be hot. None of this needs adaptive execution.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, NumericType, StringType, StructType
+
+from cytoweave.functions.scalars import hash_bucket, or_zero
+from cytoweave.sources.scratch import materialize_measured
+
+# The most bytes of rows that are ever broadcast.
+BROADCAST_BYTES = 32 * 2**20
+
+# A key is hot above this many rows, and is then cut into pieces of this size, up to MAX_SALTS of them.
+SALTED_ROWS = 500
+MAX_SALTS = 2**16
+
+# Only keys above this share of the rows are salted, which bounds the list of hot keys by its inverse.
+LEAST_HOT_SHARE = 1e-5
+
+_FIELD_BYTES = 8
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much memory each row of `frame` takes."""
+    return sum((_value_bytes(frame[field.name], field.dataType) for field in frame.schema), F.lit(_FIELD_BYTES))
+
 
-from cytoweave.functions.scalars import hash_bucket
-from cytoweave.sources.scratch import materialize_counted
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return own + or_zero(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        return or_zero(F.aggregate(value, own, lambda total, item: total + _value_bytes(item, kind.elementType)))
+    return own
 
-# The most narrow rows that are ever broadcast.
-BROADCAST_ROWS = 1_000_000
 
-# Rows of one key that a salted join sends to one task.
-SALTED_ROWS = 1000
+def fits_broadcast(narrow: DataFrame, n_rows: int) -> bool:
+    """Whether a row count proves a table small, which it can only for columns of fixed width."""
+    fixed = all(isinstance(field.dataType, NumericType | BooleanType) for field in narrow.schema)
+    return fixed and n_rows * _FIELD_BYTES * (len(narrow.columns) + 1) <= BROADCAST_BYTES
 
 
 def lookup_side(narrow: DataFrame, n_rows: int) -> DataFrame:
-    """Mark the side of a join that is looked up: broadcast if its counted rows allow, else partitioned."""
-    return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow.hint("shuffle_hash")
+    """Mark the side of a join that is looked up: broadcast if its counted rows allow, else sorted and merged."""
+    return F.broadcast(narrow) if fits_broadcast(narrow, n_rows) else narrow.hint("merge")
+
+
+def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `frame` once; return it with the bytes that its rows take in memory."""
+    stored, measured = materialize_measured(frame, n_bytes=F.sum(row_bytes(frame)))
+    return stored, measured["n_bytes"] or 0
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
-    """Compute a narrow summary once, count it, and mark it as the side that rows look up."""
-    return lookup_side(*materialize_counted(summary))
+    """Compute a summary once, measure it, and mark it as the side that rows look up."""
+    stored, n_bytes = materialize_sized(summary)
+    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored.hint("merge")
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, row_key: str) -> DataFrame:
-    """An inner join on `key` that spreads a key's many rows over tasks and copies its one row to each.
+class SkewedRows:
+    """Rows that look up other tables by a `key` of which one value may hold much of the table.
 
-    Adaptive skew handling weighs a join's input. This is for joins whose cost lies in their output.
+    `row_key` tells a key's rows apart. The hot keys are counted once, when a join first needs them.
     """
-    sizes = many.groupBy(key).agg(F.ceil(F.count("*") / SALTED_ROWS).cast("int").alias("n_salts"))
-    hot, n_salts = as_lookup(sizes.where("n_salts > 1")), F.coalesce("n_salts", F.lit(1))
-    spread = many.join(hot, key, "left").withColumn("salt", hash_bucket(n_salts, row_key))
-    copied = one.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [key, "salt"]).drop("salt")
+
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], row_key: str):
+        self.rows = rows
+        self._key = [key] if isinstance(key, str) else list(key)
+        self._row_key = row_key
+
+    def look_up(self, narrow: DataFrame, n_rows: int, how: str = "inner") -> DataFrame:
+        """Join with at most `n_rows` narrow rows: by broadcast if they are few, else salted."""
+        if fits_broadcast(narrow, n_rows):
+            return self.rows.join(F.broadcast(narrow), self._key, how)
+        return self.join(narrow, how)
+
+    def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join that spreads a hot key's rows over tasks and copies its match to each."""
+        if self._hot is None:
+            return self.rows.join(one.hint("merge"), self._key, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        spread = self.rows.join(self._hot, self._key, "left").withColumn("_salt", hash_bucket(n_salts, self._row_key))
+        copied = one.join(self._hot, self._key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        joined = spread.drop("_n_salts").join(copied.drop("_n_salts").hint("merge"), [*self._key, "_salt"], how)
+        return joined.drop("_salt")
+
+    @cached_property
+    def _hot(self) -> DataFrame | None:
+        sizes = self.rows.groupBy(*self._key).agg(F.count("*").alias("_size")).where(F.col("_size") > SALTED_ROWS)
+        sizes, measured = materialize_measured(sizes, n_rows=F.sum("_size"))
+        if not measured["n_rows"]:
+            return None
+        n_salts = F.least(F.ceil(F.col("_size") / SALTED_ROWS), F.lit(MAX_SALTS)).cast("int")
+        hot = sizes.where(F.col("_size") > measured["n_rows"] * LEAST_HOT_SHARE)
+        return F.broadcast(hot.select(*self._key, n_salts.alias("_n_salts")))
+
+
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str | Sequence[str], row_key: str, how: str = "inner"
+) -> DataFrame:
+    """A single `SkewedRows.join`. `many` is read twice, so it should be a stored table."""
+    return SkewedRows(many, key, row_key).join(one, how)

@@ -50,8 +50,11 @@ def test_repeated_ids_are_trimmed_before_the_shuffle(spark, tables, plan_of):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
-def test_a_lookup_is_broadcast_only_up_to_its_counted_size(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 160)
+    wide = spark.range(1).selectExpr("id", "repeat('x', 200) AS name")
+    assert "Broadcast" not in plan_of(spark.range(99).join(joins.as_lookup(wide), "id"))
+    assert "Broadcast" not in plan_of(spark.range(99).join(joins.lookup_side(wide, 1), "id"))
     assert "Broadcast" in plan_of(spark.range(99).join(joins.as_lookup(spark.range(10)), "id"))
     assert "Broadcast" not in plan_of(spark.range(99).join(joins.as_lookup(spark.range(11)), "id"))
 
@@ -60,12 +63,13 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(joins, "SALTED_ROWS", 7)
     many = spark.range(200).selectExpr("if(id < 100, 0, id) AS key", "id")
     one = spark.range(150).selectExpr("id AS key", "-id AS value")
-    assert tuples(joins.salted_join(many, one, "key", "id")) == tuples(many.join(one, "key"))
+    for how in ("inner", "left"):
+        assert tuples(joins.salted_join(many, one, "key", "id", how)) == tuples(many.join(one, "key", how))
 
 
 def test_many_clusters_are_numbered_like_few(spark, monkeypatch):
     members = spark.range(300).selectExpr("int(id % 2) AS graph", "string(id) AS cell_id", "id * id % 37 AS part")
     by_window = tuples(clusters.label_by_size(members, "part"))
     monkeypatch.setattr(clusters, "WINDOW_GROUPS", 5)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     assert tuples(clusters.label_by_size(members, "part")) == by_window
