@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cytoweave.functions.arrow import schema_with
 from cytoweave.functions.scalars import hash_bucket
 from cytoweave.operators.edges import as_graphs, by_block
-from cytoweave.operators.joins import SkewedRows, lookup_side
-from cytoweave.sources.scratch import materialize_counted
+from cytoweave.operators.joins import salted_join
+from cytoweave.sources.scratch import materialize, materialize_counted
 
 BLOCK_EDGES = 2_000_000
 FIRST_STEP_BLOCKS = 8
@@ -29,19 +29,19 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     merges = []
     while n_edges or not merges:
         n_blocks = max(math.ceil(n_edges / block_edges), 1 if merges else FIRST_STEP_BLOCKS)
-        stars, n_stars = materialize_counted(_collapse_blocks(edges, n_blocks, step=len(merges)))
+        stars = materialize(_collapse_blocks(edges, n_blocks, step=len(merges)))
         if n_blocks == 1:
-            merges.append((stars.selectExpr("graph", "src AS node", "dst AS component"), n_stars))
+            merges.append(stars.selectExpr("graph", "src AS node", "dst AS component"))
             break
         merged = stars.groupBy("graph", F.col("src").alias("node")).agg(F.min_by("dst", "rank").alias("component"))
-        merges.append(materialize_counted(merged))
-        edges, n_edges = materialize_counted(_between_pieces(stars, lookup_side(*merges[-1])))
+        merges.append(materialize(merged))
+        edges, n_edges = materialize_counted(_between_pieces(stars, merges[-1].hint("merge")))
 
-    components, n_nodes = merges.pop()
-    for finer, n_finer in reversed(merges):
+    components = merges.pop()
+    for finer in reversed(merges):
         coarser = components.toDF("graph", "component", "merged")
-        joined = SkewedRows(finer, ["graph", "component"], "node").look_up(coarser, n_nodes, "left")
-        components, n_nodes = joined.selectExpr("graph", "node", "coalesce(merged, component) AS component"), n_finer
+        joined = salted_join(finer, coarser, ["graph", "component"], "node", "left")
+        components = joined.selectExpr("graph", "node", "coalesce(merged, component) AS component")
     return components
 
 

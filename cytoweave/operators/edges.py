@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import hash_bucket
+from cytoweave.operators.joins import SkewedRows, fits_broadcast, materialize_lookup
 from cytoweave.session import task_count
+from cytoweave.sources.scratch import materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -26,13 +28,26 @@ def by_pair(edges: DataFrame, *more: str) -> GroupedData:
     return edges.groupBy(*more, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
 
 
-def with_ends(edges: DataFrame, nodes: DataFrame, node: str, *attributes: str, how: str = "inner") -> DataFrame:
-    """Add each attribute of an edge's two ends as src_<attribute> and dst_<attribute>."""
+def with_ends(
+    edges: DataFrame, nodes: DataFrame, node: str, *attributes: str, how: str = "inner", n_nodes: int | None = None
+) -> DataFrame:
+    """Add each attribute of an edge's two ends as src_<attribute> and dst_<attribute>.
+
+    The nodes are broadcast if they are few, and otherwise the edges of hubs are salted. If both tables
+    are stored already, passing `n_nodes` saves storing and measuring them.
+    """
     shared = ["graph"] if "graph" in edges.columns and "graph" in nodes.columns else []
-    for end in ("src", "dst"):
-        renamed = [f"{name} AS {end}_{name}" for name in attributes]
-        edges = edges.join(nodes.selectExpr(*shared, f"{node} AS {end}", *renamed), [*shared, end], how)
-    return edges
+    nodes = nodes.select(*shared, node, *attributes)
+    nodes, is_small = materialize_lookup(nodes) if n_nodes is None else (nodes, fits_broadcast(nodes, n_nodes))
+    joined = edges = edges if is_small or n_nodes is not None else materialize(edges)
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        key = [*shared, end]
+        described = nodes.toDF(*key, *[f"{end}_{name}" for name in attributes])
+        if is_small:
+            joined = joined.join(F.broadcast(described), key, how)
+        else:
+            joined = SkewedRows(joined, key, other_end, source=edges).join(described, how)
+    return joined
 
 
 def within_labels(edges: DataFrame, cells: DataFrame, label: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cytoweave.functions.scalars import hash_bucket, or_zero
 from cytoweave.sources.scratch import materialize_measured
 
 # The most bytes of rows that are ever broadcast.
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot above this many rows, and is then cut into pieces of this size, up to MAX_SALTS of them.
 SALTED_ROWS = 500
@@ -62,20 +62,28 @@ def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_bytes"] or 0
 
 
+def materialize_lookup(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute `frame` once; return it, and whether it has turned out small enough to broadcast."""
+    stored, n_bytes = materialize_sized(frame)
+    return stored, n_bytes <= BROADCAST_BYTES
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Compute a summary once, measure it, and mark it as the side that rows look up."""
-    stored, n_bytes = materialize_sized(summary)
-    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored.hint("merge")
+    stored, is_small = materialize_lookup(summary)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 class SkewedRows:
     """Rows that look up other tables by a `key` of which one value may hold much of the table.
 
-    `row_key` tells a key's rows apart. The hot keys are counted once, when a join first needs them.
+    `row_key` tells a key's rows apart. The hot keys are counted once, when a join first needs them,
+    in the rows or else in the cheaper table `source` that they stem from.
     """
 
-    def __init__(self, rows: DataFrame, key: str | Sequence[str], row_key: str):
+    def __init__(self, rows: DataFrame, key: str | Sequence[str], row_key: str, source: DataFrame | None = None):
         self.rows = rows
+        self._source = rows if source is None else source
         self._key = [key] if isinstance(key, str) else list(key)
         self._row_key = row_key
 
@@ -86,18 +94,19 @@ class SkewedRows:
         return self.join(narrow, how)
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join that spreads a hot key's rows over tasks and copies its match to each."""
+        """An inner join, or a left one of any kind, that spreads a hot key's rows and copies its match to each."""
         if self._hot is None:
             return self.rows.join(one.hint("merge"), self._key, how)
         n_salts = F.coalesce("_n_salts", F.lit(1))
         spread = self.rows.join(self._hot, self._key, "left").withColumn("_salt", hash_bucket(n_salts, self._row_key))
-        copied = one.join(self._hot, self._key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        copied = one.join(self._hot, self._key, "left").withColumn("_salt", each_salt)
         joined = spread.drop("_n_salts").join(copied.drop("_n_salts").hint("merge"), [*self._key, "_salt"], how)
         return joined.drop("_salt")
 
     @cached_property
     def _hot(self) -> DataFrame | None:
-        sizes = self.rows.groupBy(*self._key).agg(F.count("*").alias("_size")).where(F.col("_size") > SALTED_ROWS)
+        sizes = self._source.groupBy(*self._key).agg(F.count("*").alias("_size")).where(F.col("_size") > SALTED_ROWS)
         sizes, measured = materialize_measured(sizes, n_rows=F.sum("_size"))
         if not measured["n_rows"]:
             return None
@@ -111,3 +120,9 @@ def salted_join(
 ) -> DataFrame:
     """A single `SkewedRows.join`. `many` is read twice, so it should be a stored table."""
     return SkewedRows(many, key, row_key).join(one, how)
+
+
+def look_up(many: DataFrame, one: DataFrame, key: str | Sequence[str], row_key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a table of unknown size: by broadcast if it measures small, else with hot keys salted."""
+    one, is_small = materialize_lookup(one)
+    return many.join(F.broadcast(one), key, how) if is_small else salted_join(many, one, key, row_key, how)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.operators.joins import lookup_side
+from cytoweave.operators.joins import look_up
 from cytoweave.operators.ordering import order_statistics
-from cytoweave.sources.scratch import materialize_counted
+from cytoweave.sources.scratch import materialize
 
 PHASE_KEY = ["run_id", "phase"]
 
@@ -19,10 +19,10 @@ def pair_phases(events: DataFrame) -> DataFrame:
     elapsed = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', ts)")
     marked = events.where(F.col("mark").isin("start", "end")).withColumn("time", elapsed)
     start_times = marked.select(*PHASE_KEY, F.when(F.col("mark") == "start", F.col("time")).alias("start")).distinct()
-    starts, n_phases = materialize_counted(
+    starts = materialize(
         start_times.groupBy(*PHASE_KEY).agg(F.count("start").alias("n_starts"), F.max("start").alias("start"))
     )
-    closing = marked.where("mark = 'end'").join(lookup_side(starts, n_phases), PHASE_KEY).where("time >= start")
+    closing = look_up(marked.where("mark = 'end'"), starts, PHASE_KEY, "time").where("time >= start")
     earliest = F.min(F.struct("time", F.col("attrs").isNull().alias("bare"), "attrs"))
     paired = starts.join(closing.groupBy(*PHASE_KEY).agg(earliest.alias("end")), PHASE_KEY, "left")
     status = F.when(F.col("n_starts") == 0, "no_start").when(F.col("end").isNull(), "open").otherwise("done")

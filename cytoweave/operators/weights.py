@@ -13,7 +13,7 @@ from cytoweave.functions.arrays import zip_named
 from cytoweave.functions.arrow import list_lengths, list_values, to_lists
 from cytoweave.functions.scalars import or_zero
 from cytoweave.operators.edges import by_pair, with_ends
-from cytoweave.operators.joins import as_lookup, lookup_side
+from cytoweave.operators.joins import SkewedRows, look_up, lookup_side
 from cytoweave.operators.ordering import order_statistics
 from cytoweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -24,6 +24,7 @@ ROW_LIMIT = 10_000
 LEAST_WIDTH = 1e-3
 
 NEWTON_STEPS = 100
+_UNSETTLED = f"a kernel width has not settled after {NEWTON_STEPS} steps"
 _SETTLED = 1e-11
 
 
@@ -111,6 +112,8 @@ def _solve_lists(lists: pa.Array) -> pa.Array:
         steps = np.log(mass / targets[open_lists]) * mass / slope
         rates[open_lists] = np.minimum(before + steps, top_rates[open_lists])
         open_lists[open_lists] = rates[open_lists] - before > _SETTLED * before
+    if open_lists.any():
+        raise ArithmeticError(_UNSETTLED)
     return to_lists(lengths, np.exp(-rates.repeat(lengths) * gaps))
 
 
@@ -119,7 +122,8 @@ def _memberships_by_aggregation(lists: DataFrame) -> DataFrame:
     distance, gap, rate, is_open = F.col("distance"), F.col("gap"), F.col("rate"), F.col("is_open")
     nearest = lists.groupBy("src").agg(or_zero(F.min(F.when(distance > 0, distance))).alias("nearest"))
     beyond_nearest = F.greatest(distance - F.col("nearest"), F.lit(0.0))
-    gaps = materialize(lists.join(as_lookup(nearest), "src").withColumn("gap", beyond_nearest))
+    gaps = materialize(look_up(lists, nearest, "src", "dst").withColumn("gap", beyond_nearest))
+    by_list = SkewedRows(gaps, "src", "dst")
     rates = gaps.groupBy("src").agg(
         (F.log2(F.count("*") + 1) - F.count_if(gap == 0)).alias("target"),
         or_zero(F.try_divide(F.count("*") + 1, LEAST_WIDTH * F.sum(distance))).alias("top_rate"),
@@ -131,10 +135,11 @@ def _memberships_by_aggregation(lists: DataFrame) -> DataFrame:
     mass, slope = F.sum(F.when(gap > 0, membership)), F.sum(gap * membership)
     raised = F.when(is_open, F.least(rate + F.log(mass / F.col("target")) * mass / slope, "top_rate")).otherwise(rate)
     for _ in range(NEWTON_STEPS):
-        rates, measured = materialize_measured(rates, any_open=F.bool_or(is_open))
+        rates, measured = materialize_measured(rates, any_open=F.bool_or(is_open), n_lists=F.count("*"))
+        rated = by_list.look_up(rates, measured["n_lists"])
         if not measured["any_open"]:
-            break
-        stepped = gaps.join(rates, "src").groupBy(*rates.columns).agg(raised.alias("raised"))
+            return rated.select("src", "dst", membership.alias("membership"))
+        stepped = rated.groupBy(*rates.columns).agg(raised.alias("raised"))
         still_open = F.col("raised") - rate > _SETTLED * rate
         rates = stepped.withColumns({"is_open": still_open, "rate": F.col("raised")}).drop("raised")
-    return gaps.join(rates, "src").select("src", "dst", membership.alias("membership"))
+    raise ArithmeticError(_UNSETTLED)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import is_non_negative, is_positive
+from cytoweave.operators.edges import with_ends
 
 
 def distance_lists(stored: DataFrame, cells: DataFrame) -> DataFrame:
@@ -26,7 +27,4 @@ def weighted_edges(stored: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _between_known(edges: DataFrame, cells: DataFrame) -> DataFrame:
-    known = edges
-    for end in ("src", "dst"):
-        known = known.join(cells.select(F.col("cell_idx").alias(end)), end, "left_semi")
-    return known.select(*edges.columns)
+    return with_ends(edges, cells, "cell_idx").select(*edges.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import strip_white_space
+from cytoweave.operators.joins import look_up
 from cytoweave.operators.ordering import number_rows
 from cytoweave.sources.tables import read_table
 from cytoweave.sources.text import read_lines
@@ -36,4 +37,5 @@ def line_statuses(lines: DataFrame, kept: DataFrame) -> DataFrame:
         .when(F.col("line_no") == F.col("first_line"), "kept")
         .otherwise("repeat")
     )
-    return _listed_ids(lines).join(kept, "cell_id", "left").withColumn("status", status).drop("first_line")
+    matched = look_up(_listed_ids(lines), kept, "cell_id", "line_no", "left")
+    return matched.withColumn("status", status).drop("first_line")
