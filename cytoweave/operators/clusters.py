@@ -1,13 +1,14 @@
 """From communities to labelled cells, and what the clusters say about each other and the annotations."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import or_zero, top_label
 from cytoweave.operators.edges import as_graphs, both_directions, with_ends
-from cytoweave.operators.joins import lookup_side
+from cytoweave.operators.joins import SkewedRows
 from cytoweave.operators.leiden import leiden
 from cytoweave.operators.ordering import number_within
 from cytoweave.sources.scratch import materialize, materialize_counted
@@ -16,11 +17,12 @@ from cytoweave.sources.scratch import materialize, materialize_counted
 WINDOW_GROUPS = 50_000
 
 
-def cluster_cells(
-    cells: DataFrame, edges: DataFrame, *, objective: str, resolution: Column | float, seed: Column | int
-) -> DataFrame:
-    """The cells with their `graph`, `cluster` label and its `size`; a cell without edges is alone."""
-    communities = leiden(edges, objective=objective, resolution=resolution, seed=seed)
+def cluster_cells(cells: DataFrame, edges: DataFrame, **options: Any) -> DataFrame:
+    """The cells with their `graph`, `cluster` label and its `size`; a cell without edges is alone.
+
+    The options are those of `leiden`.
+    """
+    communities = leiden(edges, **options)
     members = as_graphs(cells).join(communities.withColumnRenamed("node", "cell_pos"), ["graph", "cell_pos"], "left")
     return label_by_size(members.withColumn("community", F.coalesce("community", "cell_pos")), "community")
 
@@ -38,8 +40,9 @@ def label_by_size(members: DataFrame, group: str) -> DataFrame:
         numbered = groups.withColumn("number", F.row_number().over(Window.partitionBy("graph").orderBy(*order)) - 1)
     else:
         numbered = number_within(groups, ["graph"], order, "number")
-    labels = numbered.select("graph", group, F.col("number").cast("string").alias("cluster"), "size")
-    return members.join(lookup_side(labels, n_groups), ["graph", group]).drop(group)
+    numbers = numbered.select("graph", group, F.col("number").alias("cluster"), "size")
+    labelled = SkewedRows(members, ["graph", group], "cell_id").look_up(numbers, n_groups)
+    return labelled.withColumn("cluster", F.col("cluster").cast("string")).drop(group)
 
 
 def side_by_side(labelled: DataFrame, graphs: Sequence[int]) -> DataFrame:

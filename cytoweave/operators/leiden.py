@@ -1,76 +1,104 @@
 """Leiden community detection (Traag, Waltman and van Eck 2019) on a distributed graph.
 
-One level of the algorithm is two Spark steps:
+Every level of the algorithm takes the same steps:
 
 1. Improve. Communities are dealt out to blocks of bounded size, and joins hand each block the edges of
    its nodes along with the label and label mass at the far end. Within a block, nodes move to better
    communities and are fused into connected parts.
-2. Contract. A join and an aggregation turn the parts into the nodes of the next level.
+2. Contract. A join and an aggregation turn the parts into the nodes of the next level. A part that no
+   merge would improve is a finished community and leaves the graph with all its edges.
+3. Reach across. What no block can hold is handled by aggregations: a hub moves to its best label, and
+   the nodes of a community larger than a block are fused along their edges.
 
-Levels repeat until the contracted graph fits in a block or stops shrinking. A further pass starts again
-from single cells with the communities found so far, which corrects their borders. Every community is a
-node of the last level, and so it is connected.
+Levels repeat until no node is left, so communities are connected and no two gain by merging. A further
+pass starts again from single cells with the communities found so far, which corrects their borders.
 
-Weights are whole numbers and every choice comes from a seeded hash, so the result does not depend on
-row order, partitioning or the size of the cluster.
+Every choice comes from a seeded hash, and sums are rounded to a fixed number of significant bits, far
+above their rounding noise. So the result does not depend on row order, partitioning or the cluster.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.arguments import require_choice
+from cytoweave.arguments import require_choice, require_integer
 from cytoweave.functions.arrow import schema_with
-from cytoweave.functions.scalars import hash_bucket, seeded_fraction
-from cytoweave.operators.components import connected_components
-from cytoweave.operators.edges import as_graphs, both_directions, by_block, by_pair, with_ends
-from cytoweave.operators.joins import as_lookup, lookup_side
-from cytoweave.operators.leiden_block import PARTS, improve_block
+from cytoweave.functions.scalars import hash_bucket, or_zero, seeded_fraction, significant
+from cytoweave.operators.block_moves import ANCHOR_SHARE, PARTS, improve_block
+from cytoweave.operators.edges import as_graphs, both_directions, by_block, with_ends
+from cytoweave.operators.joins import SkewedRows, fits_broadcast, lookup_side
 from cytoweave.sources.scratch import materialize, materialize_counted, materialize_measured
 
-OBJECTIVES = ("RBConfiguration", "CPM", "Modularity")
+log = logging.getLogger(__name__)
 
-# A block holds at most about a quarter of a graph's links (an edge has one at each end), within these bounds.
-MIN_BLOCK_LINKS, MAX_BLOCK_LINKS = 20_000, 300_000
-MIN_BLOCKS = 8
+# The objectives, and how many passes each gets by default; the Potts objective has many more borders to correct.
+OBJECTIVES = {"RBConfiguration": 2, "CPM": 3, "Modularity": 2}
 
-# Two passes suffice, except for the many small communities of the Potts objective: if their first pass
-# needed more than this many levels, a third follows.
-PASSES, DEEP_LEVELS = 2, 4
+# The links that a block holds on average, and the most that one community or node may bring to it.
+# An edge has one link at each end.
+BLOCK_LINKS = 2**17
+
+# The cells themselves are dealt out to at least this many blocks.
+CELL_BLOCKS = 8
 
 # The share of the nodes that found the first communities.
 FOUNDER_SHARE = 0.25
 
-# A level has stalled if more than this share of its nodes remains.
-STALLED_SHARE = 0.9
-
-# No two final communities would gain more than this share of the total edge weight by merging.
-MERGE_TOLERANCE = 1e-4
+# A merge must gain more than this share of the weight between the two nodes.
+_LEAST_GAIN = 1e-5
 
-_NODE = ["graph", "node"]
-_WEIGHT_BITS, _NAME_BITS = 32, 46
+_NODE, _LABEL = ["graph", "node"], ["graph", "label"]
 
 
 @dataclass(frozen=True, eq=False)
 class _Level:
-    """Links (graph, src, dst, weight) and nodes (graph, node, label, mass, volume, scale, home).
+    """Links (graph, src, dst, weight), and nodes (graph, node, label, mass, volume, scale, home, degree).
 
-    `volume` counts the links of the cells within a node. Nodes that share a `home` stay together when
-    their community is too large for one block. On the finest level nodes also know their `degree`.
-    `n_links` is that of the largest graph, and `n_nodes` that of all graphs together.
+    Nodes also know their community's `label_mass` and its links, `load`. `volume` counts the links of the
+    cells within a node. Nodes that share a `home` stay together when their community is too large for a
+    block. Links of finished nodes drop out in the joins. `n_links` is that of the largest graph.
     """
 
     links: DataFrame
     nodes: DataFrame
-    n_links: int
-    n_nodes: int
     n_graphs: int
+    n_nodes: int
+    n_links: int
+    max_degree: int
+    max_load: int
+
+    @classmethod
+    def of(cls, links: DataFrame, nodes: DataFrame, n_graphs: int, at_most: int) -> "_Level":
+        """Add the sums per label to `at_most` nodes, and store and measure them."""
+        if not fits_broadcast(nodes.select(*_LABEL, "mass", "degree"), at_most):
+            nodes, at_most = materialize_counted(nodes)
+        sums = [significant(F.sum("mass")).alias("label_mass"), F.sum("degree").alias("load")]
+        labels = nodes.groupBy(*_LABEL).agg(*sums)
+        nodes, sizes = materialize_measured(
+            SkewedRows(nodes.drop("label_mass", "load"), _LABEL, "node").look_up(labels, at_most),
+            n_nodes=F.count("*"),
+            n_links=or_zero(F.sum("degree")),
+            max_degree=or_zero(F.max("degree")),
+            max_load=or_zero(F.max("load")),
+        )
+        if n_graphs > 1 and sizes["n_nodes"]:
+            (sizes["n_links"],) = nodes.groupBy("graph").agg(F.sum("degree").alias("n")).agg(F.max("n")).first()
+        return cls(links, nodes, n_graphs, **sizes)
 
-    def lookup(self, per_node: DataFrame) -> DataFrame:
-        """Mark a table with at most one row per node as the side that the links look up."""
-        return lookup_side(per_node, self.n_nodes)
+    def described_links(self, *attributes: str) -> DataFrame:
+        return with_ends(self.links, self.nodes, "node", *attributes, n_nodes=self.n_nodes)
+
+
+@dataclass(frozen=True, eq=False)
+class _Parts:
+    """Each node of a level with its `part`, and links (graph, part, dst, weight) from the parts to nodes."""
+
+    members: DataFrame
+    links: DataFrame
+    n_members: int
 
 
 def leiden(
@@ -79,7 +107,8 @@ def leiden(
     objective: str = "RBConfiguration",
     resolution: Column | float = 1.0,
     seed: Column | int = 0,
-    block_links: int | None = None,
+    passes: int | None = None,
+    block_links: int = BLOCK_LINKS,
 ) -> DataFrame:
     """Rows (graph, node, community) for every node with an edge of positive weight.
 
@@ -88,63 +117,54 @@ def leiden(
     table, `resolution` and `seed` may be expressions of the `graph` column.
     """
     require_choice("objective", objective, OBJECTIVES)
-    edges, n_edges = _with_whole_weights(edges)
+    passes = OBJECTIVES[objective] if passes is None else passes
+    require_integer("passes", passes, 1)
+    # From here on a graph goes by a hash of its name and seed, which also seeds all choices within it.
+    numbered = {
+        "name": F.col("graph"),
+        "graph": F.xxhash64("graph", F.lit(seed).cast("bigint")),
+        "resolution": F.lit(resolution),
+        "weight": significant("weight"),
+    }
+    edges = as_graphs(edges).where("weight > 0").select("graph", "src", "dst", "weight")
+    edges, n_edges = materialize_counted(edges.withColumns(numbered))
     if not n_edges:
-        return edges.selectExpr("graph", "src AS node", "src AS community")
-    graphs = edges.groupBy("graph", "unit").agg(F.sum("weight").alias("total_weight"), F.count("*").alias("n_edges"))
-    graphs, size = materialize_measured(graphs, graphs=F.count("*"), links=2 * F.max("n_edges"))
-    graphs, links = lookup_side(graphs, size["graphs"]), both_directions(edges.drop("unit"))
-    block_links = block_links or min(max(size["links"] // 4, MIN_BLOCK_LINKS), MAX_BLOCK_LINKS)
-    cells, n_cells = materialize_counted(_first_nodes(links, graphs, objective, F.lit(resolution), seed))
-
-    def run_pass(nodes: DataFrame, pass_no: int) -> list[DataFrame]:
-        pass_seed = F.xxhash64(F.lit(seed).cast("bigint"), F.lit(pass_no))
-        return _climb(_Level(links, nodes, size["links"], n_cells, size["graphs"]), graphs, pass_seed, block_links)
-
-    merges = run_pass(cells, 0)
-    passes = PASSES + 1 if objective == "CPM" and len(merges) > DEEP_LEVELS else PASSES
+        return edges.selectExpr("name AS graph", "src AS node", "src AS community")
+    graphs = edges.groupBy("graph", "name", "resolution").agg(significant(F.sum("weight")).alias("total_weight"))
+    graphs, n_graphs = materialize_counted(graphs)
+
+    links = both_directions(edges.select("graph", "src", "dst", "weight"))
+    founded = _first_nodes(links, lookup_side(graphs.drop("name"), n_graphs), objective)
+    cells = _Level.of(links, founded, n_graphs, at_most=2 * n_edges)
+    found = _descend(_climb(cells, 0, block_links), block_links)
     for pass_no in range(1, passes):
-        relabelled = cells.drop("label", "home").join(_descend(merges, block_links), _NODE)
-        merges = run_pass(materialize(relabelled), pass_no)
-    return _descend(merges, block_links).select(*_NODE, F.col("label").alias("community"))
-
+        relabelled = cells.nodes.drop("label", "home").join(lookup_side(found, cells.n_nodes), _NODE)
+        level = _Level.of(links, relabelled, n_graphs, cells.n_nodes)
+        found = _descend(_climb(level, pass_no, block_links), block_links)
+    return found.join(graphs, "graph").selectExpr("name AS graph", "node", "label AS community")
 
-def _with_whole_weights(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Weights in multiples of a `unit` that is as fine as a 64-bit total allows."""
-    positive = as_graphs(edges).where("weight > 0").select("graph", "src", "dst", "weight")
-    stored, measured = materialize_measured(positive, n_edges=F.count("*"), heaviest=F.max("weight"))
-    bits = min(_WEIGHT_BITS, 60 - measured["n_edges"].bit_length())
-    unit = math.ldexp(1.0, math.frexp(measured["heaviest"] or 1.0)[1] - bits)
-    whole = F.greatest(F.ceil(F.col("weight") / unit), F.lit(1))
-    return stored.withColumns({"weight": whole, "unit": F.lit(unit)}), measured["n_edges"]
 
-
-def _first_nodes(
-    links: DataFrame, graphs: DataFrame, objective: str, resolution: Column, seed: Column | int
-) -> DataFrame:
+def _first_nodes(links: DataFrame, graphs: DataFrame, objective: str) -> DataFrame:
     """Every cell labelled after its closest founder, so that the first blocks already hold neighbours."""
 
-    def name(node: str) -> Column:
-        return F.floor(seeded_fraction(seed, node) * 2**_NAME_BITS)
+    def lot(node: str) -> Column:
+        return seeded_fraction(F.col("graph"), node)
 
-    def founds(node: str) -> Column:
-        return name(node) < FOUNDER_SHARE * 2**_NAME_BITS
-
-    # The weight in the high bits and the founder's name in the low ones: a plain maximum picks both.
-    offer = F.shiftleft(F.shiftright("weight", _WEIGHT_BITS + _NAME_BITS - 62), _NAME_BITS) + name("dst")
+    # The lot lies below the weights' significant bits, and so only breaks their ties.
+    appeal = F.when(lot("dst") < FOUNDER_SHARE, F.col("weight") * (1 + lot("dst") * 2**-24))
     nodes = links.groupBy("graph", F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"),
+        significant(F.sum("weight")).alias("strength"),
         F.count("*").alias("degree"),
-        F.max(F.when(founds("dst"), offer)).bitwiseAND(2**_NAME_BITS - 1).alias("founder"),
+        F.max_by("dst", appeal).alias("founder"),
     )
     mass, scale = {
-        "RBConfiguration": (F.col("strength"), resolution / (2 * F.col("total_weight"))),
+        "RBConfiguration": (F.col("strength"), F.col("resolution") / (2 * F.col("total_weight"))),
         "Modularity": (F.col("strength"), 1.0 / (2 * F.col("total_weight"))),
-        "CPM": (F.lit(1).cast("bigint"), resolution / F.col("unit")),
+        "CPM": (F.lit(1.0), F.col("resolution").cast("double")),
     }[objective]
     return nodes.join(graphs, "graph").select(
         *_NODE,
-        F.coalesce(F.when(~founds("node"), F.col("founder")), name("node")).alias("label"),
+        F.coalesce(F.when(lot("node") >= FOUNDER_SHARE, F.col("founder")), "node").alias("label"),
         mass.alias("mass"),
         F.col("degree").alias("volume"),
         scale.alias("scale"),
@@ -153,113 +173,131 @@ def _first_nodes(
     )
 
 
-def _climb(level: _Level, graphs: DataFrame, seed: Column, block_links: int) -> list[DataFrame]:
-    """One pass from cells to communities, as the table of parts made on each level.
+def _climb(level: _Level, pass_no: int, block_links: int) -> list[_Parts]:
+    """One pass from cells to communities, as the parts made on each level."""
+    merges = []
 
-    When blocks stop shrinking a graph that is still too large for one of them, communities that span
-    blocks are joined up. If that stalls too, pairs are merged until no merge is worthwhile.
-    """
-    merges, stalls = [], 0
-    while level.n_links:
-        level_seed = F.xxhash64(seed, F.lit(len(merges)))
-        if merges and level.n_links <= block_links:
-            return [*merges, materialize(_improve_summary(level, level_seed))]
-        if stalls == 0:
-            parts = _improve(level, level_seed, block_links)
-        elif stalls == 1:
-            parts = _as_parts(level, _connected_pieces(level))
-        else:
-            parts = _as_parts(level, _best_pairs(level, graphs))
-        is_leader = F.col("node") == F.col("part")
-        parts, size = materialize_measured(parts, nodes=F.count("*"), parts=F.count_if(is_leader))
-        if stalls > 1 and size["parts"] == size["nodes"]:
+    def seed() -> Column:
+        return F.xxhash64("graph", F.lit(pass_no), F.lit(len(merges)))
+
+    while level.n_nodes:
+        n_blocks = max(math.ceil(level.n_links / block_links), 1 if merges else CELL_BLOCKS)
+        log.info("pass %d: %d nodes with %d links in %d blocks", pass_no + 1, level.n_nodes, level.n_links, n_blocks)
+        merges.append(_improve(level, seed(), n_blocks, block_links))
+        if n_blocks == 1:
             break
-        stalls = stalls + 1 if size["parts"] > STALLED_SHARE * size["nodes"] else 0
-        merges.append(parts)
-        level = _contract(level, parts, size["parts"])
+        level = _contract(level, merges[-1])
+        if level.max_degree > block_links:
+            level = _move_hubs(level, seed(), block_links)
+        if level.max_load > block_links:
+            merges.append(_fuse_across_blocks(level, seed(), block_links))
+            level = _contract(level, merges[-1])
     return merges
 
 
-def _with_degrees(level: _Level) -> DataFrame:
-    """The nodes that still have links. The others are finished communities."""
-    if "degree" in level.nodes.columns:
-        return level.nodes
-    degrees = level.links.groupBy("graph", F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    return level.nodes.join(degrees, _NODE)
-
-
-def _improve(level: _Level, seed: Column, block_links: int) -> DataFrame:
-    """Improve all blocks at once. A hub too large for any block stands still, and others may join it."""
-    n_blocks = max(MIN_BLOCKS, math.ceil(2 * level.n_links / block_links))
-    nodes = _with_degrees(level)
-    labels = nodes.groupBy("graph", "label").agg(F.sum("mass").alias("label_mass"), F.sum("degree").alias("load"))
-    together = F.when(F.col("load") <= block_links // 2, F.col("label")).otherwise(F.col("home"))
-    placed = nodes.join(level.lookup(labels), ["graph", "label"])
-    placed = placed.withColumn("block", hash_bucket(n_blocks, seed, together))
-    fits = F.col("degree") <= block_links
-
-    near = placed.where(fits).withColumnRenamed("node", "src").drop("home", "degree", "load")
-    far = placed.selectExpr("graph", "node AS dst", "label AS dst_label", "label_mass AS dst_label_mass")
-    links = level.links.join(level.lookup(near), ["graph", "src"]).join(level.lookup(far), ["graph", "dst"])
-    improved = _run_blocks(links, n_blocks * level.n_graphs, seed)
-    if level.n_nodes <= block_links:
-        return improved
-    return improved.union(nodes.where(~fits).withColumn("part", F.col("node")).select(*improved.columns))
-
-
-def _improve_summary(level: _Level, seed: Column) -> DataFrame:
-    """The last level: what remains of each graph is no larger than a block, and is treated as one."""
-    links = level.links.join(level.lookup(level.nodes.drop("home").withColumnRenamed("node", "src")), ["graph", "src"])
-    return _run_blocks(links.withColumn("block", F.lit(0)), level.n_graphs, seed)
-
-
-def _run_blocks(links: DataFrame, n_blocks: int, seed: Column) -> DataFrame:
-    blocks = by_block(links.withColumn("seed", seed), n_blocks)
-    return blocks.applyInArrow(improve_block, schema_with(links, ["graph"], PARTS))
-
-
-def _contract(level: _Level, parts: DataFrame, n_parts: int) -> _Level:
-    between = with_ends(level.links, level.lookup(parts), "node", "part").where("src_part != dst_part")
-    merged = between.groupBy("graph", F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
-    links, n_links = materialize_counted(merged.agg(F.sum("weight").alias("weight")))
-    if n_links and level.n_graphs > 1:
-        (n_links,) = links.groupBy("graph").count().agg(F.max("count")).first()
-    nodes = parts.where("node = part").withColumnRenamed("part", "home")
-    return _Level(links, nodes, n_links, n_parts, level.n_graphs)
-
-
-def _connected_pieces(level: _Level) -> DataFrame:
-    """Join up communities that blocks cannot, such as the cells that hang on one hub."""
-    labelled = with_ends(level.links.where("src < dst"), level.lookup(level.nodes), "node", "label")
-    return connected_components(labelled.where("src_label = dst_label")).withColumnRenamed("component", "part")
+def _improve(level: _Level, seed: Column, n_blocks: int, block_links: int) -> _Parts:
+    """Improve all blocks at once. A hub is in none of them and stays a part of its own."""
+    links = level.described_links("label", "label_mass", "load", "home", "degree", "mass", "volume", "scale")
+    links = links.toDF(*[name.removeprefix("src_") for name in links.columns])
+    together = F.when(F.col("load") <= block_links, F.col("label")).otherwise(F.col("home"))
+    placed = links.where(F.col("degree") <= block_links).select(
+        *["graph", "src", "dst", "weight", "mass", "volume", "scale"],
+        *["label", "label_mass", "dst_label", "dst_label_mass"],
+        hash_bucket(n_blocks, seed, together).alias("block"),
+        (seeded_fraction(seed, F.lit("anchor"), "label") < ANCHOR_SHARE).alias("is_anchor"),
+        (seeded_fraction(seed, F.lit("anchor"), "dst_label") < ANCHOR_SHARE).alias("dst_is_anchor"),
+        seed.alias("seed"),
+    )
+    blocks = by_block(placed, n_blocks * level.n_graphs)
+    rows = materialize(blocks.applyInArrow(improve_block, schema_with(placed, ["graph"], PARTS)))
+    members = rows.where("node IS NOT NULL").drop("dst", "weight")
+    leaving = rows.where("node IS NULL").select("graph", "part", "dst", "weight")
+    if level.max_degree > block_links:
+        is_hub = F.col("degree") > block_links
+        members = members.union(level.nodes.where(is_hub).withColumn("part", F.col("node")).select(*members.columns))
+        leaving = leaving.union(links.where(is_hub).select("graph", "src", "dst", "weight"))
+    return _Parts(members, leaving, level.n_nodes)
+
+
+def _contract(level: _Level, parts: _Parts) -> _Level:
+    """The next level, whose nodes are the parts that could still gain by a merge."""
+    far = parts.members.selectExpr("graph", "node AS dst", "part AS dst_part", "mass AS dst_mass")
+    between = SkewedRows(parts.links, ["graph", "dst"], "part").look_up(far, parts.n_members).where("part != dst_part")
+    pairs = between.groupBy("graph", F.col("part").alias("src"), F.col("dst_part").alias("dst"))
+    links = materialize(pairs.agg(significant(F.sum("weight")).alias("weight"), F.max("dst_mass").alias("dst_mass")))
+
+    degrees = links.groupBy("graph", F.col("src").alias("node"))
+    degrees = degrees.agg(F.count("*").alias("degree"), F.max(F.col("weight") / F.col("dst_mass")).alias("density"))
+    leaders = parts.members.where("node = part").withColumnRenamed("part", "home")
+    leaders = leaders.withColumn("mass", significant("mass"))
+    can_gain = (1 - _LEAST_GAIN) * F.col("density") > F.col("scale") * F.col("mass")
+    nodes = degrees.join(lookup_side(leaders, parts.n_members), _NODE).where(can_gain).drop("density")
+    return _Level.of(links.drop("dst_mass"), nodes, level.n_graphs, parts.n_members)
+
+
+def _move_hubs(level: _Level, seed: Column, block_links: int) -> _Level:
+    """Give each hub the label that fits it best. Between two adjacent hubs, a lot says who may follow whom."""
+    links = level.described_links("label", "label_mass", "degree").where(F.col("src_degree") > block_links)
+    pulls = links.groupBy("graph", F.col("src").alias("node"), "dst_label", "dst_label_mass").agg(
+        significant(F.sum("weight")).alias("pull"), (F.max("dst_degree") > block_links).alias("has_hub")
+    )
+    cost, is_own = F.col("scale") * F.col("mass"), F.col("dst_label") == F.col("label")
+    may_go = ~is_own & (~F.col("has_hub") | (F.xxhash64(seed, "dst_label") > F.xxhash64(seed, "label")))
+    offer = F.struct((F.col("pull") - cost * F.col("dst_label_mass")).alias("fit"), "dst_label")
+    hubs = level.nodes.where(F.col("degree") > block_links)
+    n_hubs = level.n_graphs * level.n_links // block_links
+    weighed = SkewedRows(pulls, _NODE, "dst_label").look_up(hubs, n_hubs).groupBy(*hubs.columns)
+    held = F.sum(F.when(is_own, F.col("pull")))
+    weighed = weighed.agg(F.max(F.when(may_go, offer)).alias("best"), held.alias("held"))
+
+    staying = or_zero("held") - cost * (F.col("label_mass") - F.col("mass"))
+    moved = F.when(F.col("best.fit") > F.greatest(staying, F.lit(0.0)), F.col("best.dst_label"))
+    moves = weighed.select(*_NODE, moved.when(staying < 0, F.xxhash64(seed, "node")).alias("moved"))
+    nodes = level.nodes.join(lookup_side(materialize(moves), n_hubs), _NODE, "left")
+    nodes = nodes.withColumn("label", F.coalesce("moved", "label")).drop("moved")
+    return _Level.of(level.links, nodes, level.n_graphs, level.n_nodes)
+
+
+def _fuse_across_blocks(level: _Level, seed: Column, block_links: int) -> _Parts:
+    """In communities larger than a block, nodes drawn by lot become centres and their neighbours join them.
+
+    Those who join one centre also crowd each other, so it admits the share of them that gains most.
+    """
 
+    def is_centre(end: str) -> Column:
+        degree = F.col(f"{end}_degree")
+        return seeded_fraction(seed, F.lit("centre"), end) < 0.75 * degree / (degree + 16)
 
-def _best_pairs(level: _Level, graphs: DataFrame) -> DataFrame:
-    """Pair up nodes that are each other's best merge, where the gain is above the tolerance."""
-    gain = F.col("weight") - F.col("src_scale") * (F.col("src_mass").cast("double") * F.col("dst_mass"))
-    offers = with_ends(level.links, level.lookup(level.nodes), "node", "mass", "scale").join(graphs, "graph")
-    offers = offers.where(gain > MERGE_TOLERANCE * F.col("total_weight"))
-    choices = offers.groupBy("graph", "src").agg(F.max(F.struct(gain, "dst"))["dst"].alias("dst"))
-    return by_pair(choices, "graph").count().where("count = 2").selectExpr("graph", "dst AS node", "src AS part")
+    gain = F.col("weight") - F.col("src_scale") * F.col("src_mass") * F.col("dst_mass")
+    inner = level.described_links("label", "load", "degree", "mass", "scale").where(
+        (F.col("src_label") == F.col("dst_label")) & (F.col("src_load") > block_links) & (gain > 0)
+    )
+    wishes = inner.where(is_centre("dst") & ~is_centre("src")).groupBy("graph", "src", "src_mass", "src_scale")
+    wishes = wishes.agg(F.max(F.struct(gain.alias("gain"), F.col("dst").alias("part"))).alias("best"))
+    wishes = materialize(wishes.selectExpr("graph", "src AS node", "src_mass AS mass", "src_scale AS scale", "best.*"))
 
+    crowding = F.max("scale") * (significant(F.sum("mass")) ** 2 - significant(F.sum(F.col("mass") ** 2)))
+    gains = significant(F.sum("gain"))
+    shares = wishes.groupBy("graph", "part").agg((gains / F.greatest(gains, crowding)).alias("share"))
+    admitted = SkewedRows(wishes, ["graph", "part"], "node").look_up(shares, level.n_nodes)
+    admitted = admitted.where(seeded_fraction(seed, F.lit("admission"), "node") < F.col("share")).select(*_NODE, "part")
 
-def _as_parts(level: _Level, assigned: DataFrame) -> DataFrame:
-    """A full table of parts, each its own community, from rows (graph, node, part) for some nodes."""
-    members = _with_degrees(level).join(assigned, _NODE, "left").withColumn("part", F.coalesce("part", "node"))
-    members = materialize(members)
+    members = materialize(level.nodes.join(admitted, _NODE, "left").withColumn("part", F.coalesce("part", "node")))
     sums = members.groupBy("graph", "part").agg(F.sum("mass").alias("mass"), F.sum("volume").alias("volume"))
-    labelled = members.select(*_NODE, "part", F.col("part").alias("label"), "scale")
-    return labelled.join(as_lookup(sums), ["graph", "part"])
+    members = SkewedRows(members.select(*_NODE, "part", "label", "scale"), ["graph", "part"], "node")
+    members = materialize(members.look_up(sums.withColumn("mass", significant("mass")), level.n_nodes))
+    links = SkewedRows(level.links, ["graph", "src"], "dst")
+    leaving = links.look_up(members.selectExpr("graph", "node AS src", "part"), level.n_nodes)
+    return _Parts(members, leaving, level.n_nodes)
 
 
-def _descend(merges: list[DataFrame], block_links: int) -> DataFrame:
+def _descend(merges: list[_Parts], block_links: int) -> DataFrame:
     """Each cell's final part as its `label`, and as its `home` the largest part around it that fits a block."""
-    own_home = F.when(F.col("volume") <= block_links // 2, F.col("part"))
-    found = merges[-1].select(*_NODE, F.col("part").alias("label"), own_home.alias("home"))
-    for parts in reversed(merges[:-1]):
-        found = (
-            parts.drop("label")
-            .join(found.withColumnRenamed("node", "part"), ["graph", "part"], "left")
-            .select(*_NODE, F.coalesce("label", "part").alias("label"), F.coalesce("home", own_home).alias("home"))
-        )
+    own_home = F.when(F.col("volume") <= block_links, F.col("part"))
+    found = merges[-1].members.select(*_NODE, F.col("part").alias("label"), own_home.alias("home"))
+    for finer, coarser in zip(merges[-2::-1], merges[::-1]):
+        members = SkewedRows(finer.members.drop("label"), ["graph", "part"], "node")
+        joined = members.look_up(found.withColumnRenamed("node", "part"), coarser.n_members, "left")
+        inherited = {"label": F.coalesce("label", "part"), "home": F.coalesce("home", own_home)}
+        found = joined.withColumns(inherited).select(*_NODE, *inherited)
     return found.withColumn("home", F.coalesce("home", "node"))

@@ -2,22 +2,25 @@
 
 A hop is a join of the newly labelled cells with the edges that lead to unlabelled ones. That suits the
 wide first hops, but a long unlabelled chain would cost a Spark job per cell. So every few hops the
-rest is split into its connected pieces, which cannot influence each other, and each piece that fits
-in a task is finished there.
+rest is split into its connected pieces, which cannot influence each other. Those that fit in a task are
+dealt out to blocks, where a hop is a few array operations on the frontier's compressed rows.
 """
 
-from collections import defaultdict
+import math
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.scalars import top_label
+from cytoweave.functions.scalars import hash_bucket, top_label
+from cytoweave.functions.segments import first_maxima, ranges, sum_pairs
 from cytoweave.operators.components import connected_components
 from cytoweave.operators.edges import both_directions
-from cytoweave.operators.joins import as_lookup
+from cytoweave.operators.joins import SkewedRows, look_up
 from cytoweave.sources.scratch import materialize, materialize_counted
 
 # Summed weights are compared at this many decimals, so that summation order cannot pick the label.
@@ -43,15 +46,17 @@ def spread_labels(
     """
     known = cells.select("cell_pos", F.col(label).cast("string").alias("label"), F.lit(0).alias("hops"))
     unlabelled, frontier = known.where("label IS NULL").select("cell_pos"), known.where("label IS NOT NULL")
-    links, n_links = materialize_counted(both_directions(edges).join(_as("dst", unlabelled), "dst", "left_semi"))
-    reached, recent = [], []
+    links, n_links = materialize_counted(look_up(both_directions(edges), _as("dst", unlabelled), "dst", "src"))
+    by_source, reached, recent = SkewedRows(links, "src", "dst"), [], []
     for hop in count(1):
-        frontier, n_reached = materialize_counted(_next_hop(links, frontier, recent, hop))
+        frontier, n_reached = materialize_counted(_next_hop(by_source, frontier, recent, hop))
         reached.append(frontier)
         recent = [*recent[-1:], frontier]
         if n_reached and hop % hops_between_splits == 0:
-            links = materialize(links.join(_as("dst", reduce(DataFrame.union, reached)), "dst", "left_anti"))
+            done = _as("dst", reduce(DataFrame.union, reached))
+            links = materialize(look_up(links, done, "dst", "src", "left_anti"))
             finished, links, n_links = _finish_small_pieces(links, frontier, hop, piece_links)
+            by_source = SkewedRows(links, "src", "dst")
             reached = [materialize(reduce(DataFrame.union, [*reached, finished]))]
         if not n_reached or not n_links:
             break
@@ -63,9 +68,9 @@ def _as(end: str, cells: DataFrame, *more: str) -> DataFrame:
     return cells.select(F.col("cell_pos").alias(end), *more)
 
 
-def _next_hop(links: DataFrame, frontier: DataFrame, recent: list[DataFrame], hop: int) -> DataFrame:
+def _next_hop(links: SkewedRows, frontier: DataFrame, recent: list[DataFrame], hop: int) -> DataFrame:
     """The frontier's unlabelled neighbours. Its labelled ones can only stem from the last two hops."""
-    votes = links.join(_as("src", frontier, "label"), "src").groupBy("dst", "label")
+    votes = links.join(_as("src", frontier, "label")).groupBy("dst", "label")
     votes = votes.agg(F.round(F.sum("weight"), VOTE_DECIMALS).alias("support"))
     if recent:
         votes = votes.join(_as("dst", reduce(DataFrame.union, recent)), "dst", "left_anti")
@@ -77,36 +82,36 @@ def _finish_small_pieces(
     links: DataFrame, frontier: DataFrame, hops_done: int, piece_links: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """The cells labelled in small pieces, and the links into the other pieces with their number."""
-    offered = links.join(_as("src", frontier, "label"), "src", "left")
+    offered = materialize(look_up(links, _as("src", frontier, "label"), "src", "dst", "left"))
     pieces = connected_components(offered.where("label IS NULL AND src < dst")).selectExpr("node AS dst", "component")
-    placed = materialize(offered.join(pieces, "dst", "left").withColumn("component", F.coalesce("component", "dst")))
+    placed = look_up(offered, pieces, "dst", "src", "left").withColumn("component", F.coalesce("component", "dst"))
+    placed, n_links = materialize_counted(placed.withColumn("link", F.xxhash64("src", "dst")))
     sizes = placed.groupBy("component").agg(F.count("*").alias("n_links"), F.count("label").alias("n_offers"))
-    reachable = placed.join(as_lookup(sizes.where("n_offers > 0")), "component")
+    reachable = look_up(placed, sizes.where("n_offers > 0"), "component", "link")
     is_small = F.col("n_links") <= piece_links
-    small_pieces = reachable.where(is_small).groupBy("component")
-    finished = small_pieces.applyInArrow(_spread_within, _REACHED).withColumn("hops", F.col("hops") + hops_done)
+    n_blocks = max(math.ceil(n_links / piece_links), links.sparkSession.sparkContext.defaultParallelism)
+    blocks = reachable.where(is_small).groupBy(hash_bucket(n_blocks, "component"))
+    finished = blocks.applyInArrow(_spread_within, _REACHED).withColumn("hops", F.col("hops") + hops_done)
     return finished, *materialize_counted(reachable.where(~is_small).select(*links.columns))
 
 
-def _spread_within(piece: pa.Table) -> pa.Table:
-    """Label one piece from its links; those that come from the frontier carry a label."""
-    outgoing, front, results = defaultdict(list), {}, {}
-    for src, dst, weight, label in zip(*(piece[name].to_pylist() for name in ("src", "dst", "weight", "label"))):
-        outgoing[src].append((dst, weight))
-        if label is not None:
-            front[src] = label
-    for hop in count(1):
-        votes = defaultdict(lambda: defaultdict(float))
-        for src, label in front.items():
-            for dst, weight in outgoing[src]:
-                if dst not in results:
-                    votes[dst][label] += weight
-        if not votes:
-            break
-        front = {
-            cell: min((-round(weight, VOTE_DECIMALS), label) for label, weight in support.items())[1]
-            for cell, support in votes.items()
-        }
-        results |= {cell: (label, hop) for cell, label in front.items()}
-    labels, hops = zip(*results.values())
-    return pa.table({"cell_pos": list(results), "label": labels, "hops": pa.array(hops, pa.int32())})
+def _spread_within(links: pa.Table) -> pa.Table:
+    """Label whole pieces from their links; those that come from the frontier carry a label."""
+    links = links.sort_by([("src", "ascending"), ("dst", "ascending")])
+    cells, ends = np.unique([np.asarray(links["src"]), np.asarray(links["dst"])], return_inverse=True)
+    (src, dst), weights = ends.reshape(2, -1), np.asarray(links["weight"])
+    degrees, names = np.bincount(src, minlength=len(cells)), pc.unique(links["label"]).drop_null().sort()
+    starts, labels, hops = np.cumsum(degrees) - degrees, np.full(len(cells), -1), np.zeros(len(cells), np.int32)
+    labels[src] = pc.index_in(links["label"], names).fill_null(-1)
+
+    frontier, hop = np.flatnonzero(labels >= 0), 0
+    while len(leading := _to_unlabelled(ranges(starts[frontier], degrees[frontier])[1], dst, labels)):
+        voters, offered, support = sum_pairs(dst[leading], labels[src[leading]], weights[leading])
+        winners = first_maxima(voters, support.round(VOTE_DECIMALS))
+        frontier, hop = voters[winners], hop + 1
+        labels[frontier], hops[frontier] = offered[winners], hop
+    return pa.table({"cell_pos": cells[hops > 0], "label": names.take(labels[hops > 0]), "hops": hops[hops > 0]})
+
+
+def _to_unlabelled(links: np.ndarray, dst: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return links[labels[dst[links]] < 0]

@@ -107,3 +107,33 @@ def test_agreement_of_degenerate_labellings(spark):
     for name, *found in tuples(scores):
         assert found == pytest.approx(cases.pop(name)[2], abs=1e-12)
     assert not cases
+
+
+def four_cliques():
+    cliques = [range(10 * number, 10 * number + 10) for number in range(4)]
+    edges = [(*pair, 1.0) for clique in cliques for pair in combinations(clique, 2)]
+    bridges = [(a, b, 0.001) for a, b in combinations(range(0, 40, 3), 2) if b - a > 9]
+    return set(map(frozenset, cliques)), edges + bridges
+
+
+@pytest.mark.parametrize("island", [1e8, 1e38])
+def test_a_heavy_edge_elsewhere_leaves_potts_communities_alone(spark, island):
+    cliques, edges = four_cliques()
+    found = leiden(edges_frame(spark, [*edges, (50, 51, island)]), objective="CPM", resolution=0.01, passes=1)
+    assert groups_of(dict(tuples(found, "node", "community"))) == cliques | {frozenset((50, 51))}
+
+
+def test_graphs_of_any_scale_in_one_table_do_not_affect_each_other(spark):
+    cliques, edges = four_cliques()
+    scaled = edges_frame(spark, edges).selectExpr("stack(2, 'light', 1e-30, 'heavy', 1e30) AS (graph, unit)", "*")
+    found = tuples(leiden(scaled.withColumn("weight", F.col("weight") * F.col("unit")), passes=1))
+    for graph in ("light", "heavy"):
+        assert groups_of({node: community for name, node, community in found if name == graph}) == cliques
+
+
+def test_a_hub_too_large_for_any_block_takes_only_as_many_leaves_as_pay(spark):
+    edges = [(-1, leaf, 1.0) for leaf in range(900)]
+    found = leiden(edges_frame(spark, edges), objective="CPM", resolution=0.01, passes=1, block_links=300)
+    labels, objective = dict(tuples(found, "node", "community")), Objective(edges, 0.01, potts=True)
+    assert objective.is_connected(labels) and objective.best_merge(labels) <= 1e-9
+    assert objective.quality(labels) >= 0.95 * (100 - 0.01 * 101 * 100 / 2)
