@@ -54,9 +54,14 @@ def comparable(score: Column | str) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
-def sample_variance(total: Column, squares: Column, n: Column) -> Column:
-    """Variance with divisor n - 1 from a sum and a sum of squares; null below two observations."""
-    return F.when(n > 1, F.greatest(squares - total * total / n, F.lit(0.0)) / (n - 1))
+def significant(value: Column | str, bits: int = 24) -> Column:
+    """A double rounded to its leading `bits` bits (Veltkamp's split), whatever its magnitude.
+
+    Sums of such numbers are exact unless they span a vast range, and rounding a sum again removes what
+    the order of adding could still have changed.
+    """
+    scaled = column(value) * float(2 ** (53 - bits) + 1)
+    return scaled - (scaled - column(value))
 
 
 def top_label(label: Column | str, score: Column | str) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cytoweave.functions.arrays import zip_named
 from cytoweave.sources.scratch import materialize_counted
 
-MAX_GENES = 500_000
+# The gene axis is held by the application and broadcast. This session setting bounds its length.
+MAX_GENES_SETTING, DEFAULT_MAX_GENES = "spark.cytoweave.maxGenes", 500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,9 +34,10 @@ class GeneAxis:
 
     @classmethod
     def load(cls, genes: DataFrame, key: str, gene_id: str = "gene_id") -> "GeneAxis":
-        table = genes.select(key, gene_id).limit(MAX_GENES + 1).toArrow()
-        if table.num_rows > MAX_GENES:
-            raise ValueError(f"a matrix may have at most {MAX_GENES} genes")
+        most = int(genes.sparkSession.conf.get(MAX_GENES_SETTING, str(DEFAULT_MAX_GENES)))
+        table = genes.select(key, gene_id).limit(most + 1).toArrow()
+        if table.num_rows > most:
+            raise ValueError(f"the matrix has more than {most} genes; raise {MAX_GENES_SETTING} to allow that")
         table = table.sort_by(key)
         return cls(np.asarray(table[key], dtype=np.int64), table[gene_id].to_pylist())
 
@@ -99,6 +101,10 @@ class CellMatrix:
     def with_data(self, data: Column) -> "CellMatrix":
         return self.with_rows(self.rows.withColumn("data", data))
 
+    def numeric_rows(self, *carried: str) -> DataFrame:
+        """Only the columns that values are made from, since Python tasks cannot prune for themselves."""
+        return self.rows.select(*carried, *[name for name in ("indices", "data", "depth") if name in self.rows.columns])
+
     def entries(self, *carried: str, **layers: str) -> DataFrame:
         """One row (*carried, gene_no, value) per nonzero entry; `layers` names more lists to unpack."""
         return self.rows.select(*carried, F.inline(zip_named(gene_no="indices", value="data", **layers)))

@@ -34,7 +34,7 @@ def partial_sums(
             total = total.astype(float, copy=False)
             for part in parts:
                 total += part
-            yield _to_rows(np.arange(len(total)), total)
+            yield to_rows(np.arange(len(total)), total)
 
     return rows.mapInArrow(add_blocks, MATRIX_ROWS)
 
@@ -47,7 +47,7 @@ def add_partials(partials: DataFrame) -> DataFrame:
         for batch in batches:
             for row, values in zip(batch["row"].to_pylist(), to_matrix(batch["values"])):
                 totals[row] = totals.get(row, 0.0) + values
-        yield _to_rows(np.array(list(totals)), np.array(list(totals.values())))
+        yield to_rows(np.array(list(totals)), np.array(list(totals.values())))
 
     return partials.groupBy(F.floor(F.col("row") / BAND)).applyInArrow(add_band, MATRIX_ROWS)
 
@@ -61,5 +61,5 @@ def collect_matrix(sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return matrix
 
 
-def _to_rows(numbers: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+def to_rows(numbers: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"row": numbers.astype(np.int32), "values": to_vectors(matrix)})

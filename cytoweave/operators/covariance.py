@@ -8,86 +8,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import zip_named
-from cytoweave.functions.arrow import in_blocks, schema_with, to_dense
-from cytoweave.functions.scalars import NOISE, denoise, hash_bucket
+from cytoweave.functions.arrow import schema_with
+from cytoweave.functions.scalars import NOISE, denoise, hash_bucket, or_zero
+from cytoweave.functions.sparse import add_cross_products, as_matrices
 from cytoweave.matrix import CellMatrix
-from cytoweave.operators.block_sums import add_partials, partial_sums
+from cytoweave.operators.block_sums import add_partials
 from cytoweave.operators.joins import as_lookup
-from cytoweave.operators.pca import (
-    CONSTANT_VARIANCE,
-    block_moments,
-    gene_moments,
-    max_components,
-    require_dense_genes,
-    split_moments,
-)
-
-# Gene pairs that a task sums in one pass; a wider matrix is covered in several panels of genes.
-PANEL_PAIRS = 2**23
+from cytoweave.operators.moments import Tiling, partial_moments, split_moments, stable_shift
+from cytoweave.operators.pca import CONSTANT_VARIANCE, fit_pca, fits_one_matrix, gene_moments, max_components
 
 # Cells of one group that a single task sums.
 SLICE_CELLS = 50_000
 
+_SPECTRUM = "pc int, n_cells bigint, variance double, total double"
+
 
 def pairwise_covariance(matrix: CellMatrix) -> DataFrame:
     """Rows (gene_a, gene_b, covariance, correlation, n_both) for gene keys a <= b, zeros included.
 
-    `n_both` counts the cells where both genes are nonzero. Products are summed by matrix
-    multiplication inside the tasks, so gene pairs become rows only once, in the result.
+    `n_both` counts the cells where both genes are nonzero. The input is computed once. Products are
+    summed inside the tasks, so gene pairs become rows only in the result.
     """
-    width = len(matrix.genes)
+    matrix, tiling = matrix.with_rows(matrix.numeric_rows()).materialized(), Tiling(len(matrix.genes))
     n_cells, means, variances = gene_moments(matrix)
-    step = max(1, PANEL_PAIRS // max(1, width))
-    panels = [_panel_sums(matrix, first, first + step) for first in range(0, max(1, width), step)]
-    pairs = reduce(DataFrame.union, panels)
+    shift = stable_shift(means, variances)
+    products = add_partials(partial_moments(matrix, shift=shift)).toDF("row", "products")
+    together = add_partials(partial_moments(matrix.with_data(F.array_repeat(F.lit(1.0), F.size("data")))))
+    tiles = matrix.spark.range(tiling.n_genes * tiling.n_tiles).selectExpr("int(id) AS row")
+    tiles = tiles.join(products.hint("merge"), "row", "left").join(together.hint("merge"), "row", "left")
+    pairs = tiles.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(tiling.width - 1)))).select(
+        tiling.gene.alias("a"),
+        (tiling.first_partner + F.col("place")).alias("b"),
+        F.expr("products[place]").alias("product"),
+        or_zero(F.expr("values[place]")).cast("bigint").alias("n_both"),
+    )
 
-    genes = matrix.genes.frame(matrix.spark, mean=means, variance=variances).drop("gene_id")
+    genes = matrix.genes.frame(matrix.spark, mean=means - shift, variance=variances).drop("gene_id")
     for side in "ab":
-        described = genes.toDF(side, f"gene_{side}", f"mean_{side}", f"variance_{side}")
-        pairs = pairs.join(F.broadcast(described), side)
+        pairs = pairs.join(F.broadcast(genes.toDF(side, f"gene_{side}", f"mean_{side}", f"variance_{side}")), side)
     centred = F.col("product") - n_cells * F.col("mean_a") * F.col("mean_b")
     covariance = F.try_divide(centred, F.lit(max(0, n_cells - 1)))
     both_vary = F.least("variance_a", "variance_b") >= CONSTANT_VARIANCE
     correlation = F.when(both_vary, covariance / (F.sqrt("variance_a") * F.sqrt("variance_b")))
-    return pairs.select(
-        "gene_a",
-        "gene_b",
-        denoise(covariance).alias("covariance"),
-        denoise(correlation).alias("correlation"),
-        F.col("n_both").cast("bigint"),
-    )
-
-
-def _panel_sums(matrix: CellMatrix, first: int, stop: int) -> DataFrame:
-    """Rows (a, b, product, n_both) for the gene numbers first <= a < stop and b >= a."""
-    width = len(matrix.genes)
-    partners = width - first
-
-    def products(rows: pa.RecordBatch) -> np.ndarray:
-        block = to_dense(rows, width)[:, first:]
-        present = (block != 0).astype(np.float32)
-        return np.hstack([layer[:, : stop - first].T @ layer for layer in (block, present)])
-
-    sums = add_partials(partial_sums(matrix.rows.select("indices", "data"), products, width))
-    halves = zip_named(product=F.slice("values", 1, partners), n_both=F.slice("values", partners + 1, partners))
-    return (
-        sums.select("row", F.posexplode(halves).alias("place", "pair"))
-        .where("place >= row")
-        .select((F.col("row") + first).alias("a"), (F.col("place") + first).alias("b"), "pair.*")
+    return pairs.where("a <= b").select(
+        "gene_a", "gene_b", denoise(covariance).alias("covariance"), denoise(correlation).alias("correlation"), "n_both"
     )
 
 
 def spectrum_by_group(matrix: CellMatrix, group: str, n_components: int) -> DataFrame:
     """Rows (group, pc, n_cells, variance, variance_ratio) of a separate PCA in every group of cells.
 
-    A large group is summed in slices, and only the slices' cross products meet in one task.
+    If a task can hold the genes' covariance, all groups are decomposed side by side. Otherwise each
+    takes a distributed fit of its own, which gives the same values; selecting genes first is much faster.
     """
-    require_dense_genes(matrix.genes)
+    find_spectra = _side_by_side if fits_one_matrix(matrix.genes) else _one_by_one
+    ratio = F.when(F.col("total") >= NOISE, denoise("variance") / F.col("total"))
+    spectra = find_spectra(matrix, group, n_components)
+    return spectra.select(group, "pc", "n_cells", denoise("variance").alias("variance"), ratio.alias("variance_ratio"))
+
+
+def _side_by_side(matrix: CellMatrix, group: str, n_components: int) -> DataFrame:
+    """A large group is summed in slices, and only the slices' cross products meet in one task."""
     width = len(matrix.genes)
 
     def sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = sum(block_moments(to_dense(rows, width)) for rows in in_blocks(batches, width))
+        moments, ones_last = np.zeros((width + 1, width + 1)), np.append(np.zeros(width), 1.0)
+        for batch in batches:
+            for block in as_matrices(batch, width):
+                add_cross_products(moments, block, ones_last, first=0)
         yield pa.record_batch({group: pa.repeat(key[0], 1), "moments": [moments.tobytes()]})
 
     def decompose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +99,15 @@ def spectrum_by_group(matrix: CellMatrix, group: str, n_components: int) -> Data
         group, hash_bucket(F.coalesce("n_slices", F.lit(1)), "cell_pos").alias("slice"), "indices", "data"
     )
     slices = sliced.groupBy(group, "slice").applyInArrow(sum_slice, schema_with(rows, [group], "moments binary"))
-    spectra = slices.groupBy(group).applyInArrow(
-        decompose, schema_with(rows, [group], "pc int, n_cells bigint, variance double, total double")
-    )
-    ratio = F.when(F.col("total") >= NOISE, denoise("variance") / F.col("total"))
-    return spectra.select(group, "pc", "n_cells", denoise("variance").alias("variance"), ratio.alias("variance_ratio"))
+    return slices.groupBy(group).applyInArrow(decompose, schema_with(rows, [group], _SPECTRUM))
+
+
+def _one_by_one(matrix: CellMatrix, group: str, n_components: int) -> DataFrame:
+    matrix, schema = matrix.materialized(), schema_with(matrix.rows, [group], _SPECTRUM)
+    spectra = [matrix.spark.createDataFrame([], schema)]
+    for name, n_cells in matrix.rows.groupBy(group).count().where("count > 1").toLocalIterator():
+        model = fit_pca(matrix.where(F.col(group).eqNullSafe(name)), min(n_components, n_cells - 1))
+        variances = enumerate(model.variances.tolist(), 1)
+        rows = [(name, pc, n_cells, variance, model.total_variance) for pc, variance in variances]
+        spectra.append(matrix.spark.createDataFrame(rows, schema))
+    return reduce(DataFrame.union, spectra)

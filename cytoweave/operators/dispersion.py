@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.functions.scalars import NOISE, denoise, is_finite, or_zero, sample_variance
+from cytoweave.functions.scalars import NOISE, denoise, is_finite, or_zero
 from cytoweave.matrix import CellMatrix, GeneAxis
-from cytoweave.operators.gene_stats import gene_sums, over_whole_axis, with_cell_counts, with_rank
+from cytoweave.operators.gene_stats import gene_sums, over_whole_axis, with_moments, with_rank
 from cytoweave.operators.normalize import scaled_value
 
 MEAN_BINS = 20
@@ -54,11 +54,7 @@ def rank_across_groups(counts: CellMatrix, group: str, number: int) -> DataFrame
 
 def _score(sums: DataFrame, n_genes: int, groups: Sequence[str]) -> DataFrame:
     """Score each group's genes. Genes missing from a group have mean 0: they only widen the range."""
-    n_cells, total, log_dispersion = F.col("n_cells"), F.col("total"), F.col("log_dispersion")
-    moments = with_cell_counts(sums, groups).withColumns(
-        {"mean": F.try_divide(total, n_cells), "variance": sample_variance(total, F.col("squares"), n_cells)}
-    )
-
+    moments, log_dispersion = with_moments(sums, groups), F.col("log_dispersion")
     in_group = Window.partitionBy(*groups)
     level = F.log1p("mean")
     lowest = F.when(F.count("*").over(in_group) < n_genes, 0.0).otherwise(F.min(level).over(in_group))

@@ -13,7 +13,7 @@ from cytoweave.functions.arrays import array_sum
 from cytoweave.functions.scalars import column, comparable, or_zero
 from cytoweave.matrix import CellMatrix, GeneAxis
 
-SUMS = ("n_nonzero", "total", "squares")
+SUMS = ("n_nonzero", "total", "scatter")
 
 # An extra entry without a value in every cell, so that the pass that sums the genes also counts the cells.
 CELL_TALLY = -1
@@ -22,24 +22,30 @@ CELL_TALLY = -1
 def gene_sums(
     matrix: CellMatrix, groups: Sequence[str] = (), value: Column | str = "value", **more: Column
 ) -> DataFrame:
-    """Rows (*groups, gene_no, n_nonzero, total, squares) for the genes seen in each group.
+    """Rows (*groups, gene_no, n_nonzero, total, scatter) for the genes seen in each group.
+
+    `scatter` sums the squared deviations of the nonzero values from their own mean. Unlike a sum of
+    squares, it is exactly 0 for a constant gene, however large its value and however many its cells.
 
     What is summed is an expression of an entry's `value` and its cell's `depth`, and each keyword sums
     another one. Applied here it runs as generated code, several times faster than inside a list.
 
-    The row with gene_no `CELL_TALLY` counts the group's cells. Sums of different cells simply add.
+    The row with gene_no `CELL_TALLY` counts the group's cells.
     """
     indices = F.concat("indices", F.array(F.lit(CELL_TALLY)))
     tallied = matrix.rows.withColumns({"depth": array_sum("data"), "indices": indices})
-    terms = {"total": column(value), "squares": column(value) * column(value), **more}
-    sums = [or_zero(F.sum(term)).alias(name) for name, term in terms.items()]
-    entries = matrix.with_rows(tallied).entries(*groups, "depth")
-    return entries.groupBy(*groups, "gene_no").agg(F.count("*").alias("n_nonzero"), *sums)
+    sums = [or_zero(F.sum(term)).alias(name) for name, term in {"total": "measured", **more}.items()]
+    scatter = or_zero(F.var_pop("measured") * F.count("*")).alias("scatter")
+    entries = matrix.with_rows(tallied).entries(*groups, "depth").withColumn("measured", column(value))
+    return entries.groupBy(*groups, "gene_no").agg(F.count("*").alias("n_nonzero"), *sums, scatter)
 
 
 def add_sums(sums: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Combine `gene_sums` rows of different cells."""
-    return sums.groupBy(*groups, "gene_no").agg(*[F.sum(name).alias(name) for name in SUMS])
+    """Combine `gene_sums` rows of different cells; the scatter gains that between their means."""
+    gene = Window.partitionBy(*groups, "gene_no")
+    offset = F.col("total") / F.col("n_nonzero") - F.sum("total").over(gene) / F.sum("n_nonzero").over(gene)
+    pooled = sums.withColumn("scatter", F.col("scatter") + F.col("n_nonzero") * offset**2)
+    return pooled.groupBy(*groups, "gene_no").agg(*[F.sum(name).alias(name) for name in SUMS])
 
 
 def with_cell_counts(sums: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +55,14 @@ def with_cell_counts(sums: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return sums.withColumn("n_cells", or_zero(n_cells)).where(~is_tally)
 
 
+def with_moments(sums: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Add `n_cells`, and over all cells, zeros included, the `mean` and the sample `variance` (null below two)."""
+    n_cells, n_nonzero, mean = F.col("n_cells"), F.col("n_nonzero"), F.try_divide("total", "n_cells")
+    from_zeros = or_zero(F.try_divide("total", n_nonzero)) * mean * (n_cells - n_nonzero)
+    variance = F.when(n_cells > 1, (F.col("scatter") + from_zeros) / (n_cells - 1))
+    return with_cell_counts(sums, groups).withColumns({"mean": mean, "variance": variance})
+
+
 def over_whole_axis(sums: DataFrame, genes: GeneAxis) -> DataFrame:
     """Ungrouped `gene_sums` with a row of zeros for each gene that was never seen."""
     axis = genes.frame(sums.sparkSession)

@@ -1,8 +1,8 @@
 """Principal components of a cells-by-genes matrix.
 
 Cells are only ever streamed: each pass sums a gene-sized matrix over the partitions, and centring is
-applied to that sum, so the stored matrix stays sparse and is never shuffled. Only gene-sized arrays
-are decomposed in the application.
+applied to that sum. The matrix is never shuffled, and a pass costs in proportion to its nonzero entries.
+Only gene-sized arrays are decomposed in the application.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,28 +13,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cytoweave.arguments import require_choice
-from cytoweave.functions.arrow import in_blocks, schema_with, to_dense, to_vectors
-from cytoweave.functions.scalars import NOISE, seeded_fraction
+from cytoweave.functions.arrow import schema_with, to_vectors
+from cytoweave.functions.scalars import NOISE, or_zero, seeded_fraction
+from cytoweave.functions.sparse import Values, as_matrices
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.operators.block_sums import add_partials, collect_matrix, partial_sums
+from cytoweave.operators.gene_stats import gene_sums, over_whole_axis, with_moments
+from cytoweave.operators.moments import Tiling, partial_moments, split_moments, stable_shift
 from cytoweave.session import concurrently
 
 # 'arpack' is the customary name for asking for exact components, and is accepted as such.
 SOLVERS = ("exact", "arpack", "randomized")
 
-# Up to this many genes a task can hold all their cross products (128 MB).
+# Up to this many genes, their covariance is decomposed as one matrix (128 MB).
 MAX_DENSE_GENES = 4096
 
 # Iteration stops when every component's residual is below this share of its variance.
 EXACT_TOLERANCE = 1e-10
 RANDOMIZED_TOLERANCE = 0.04
-MAX_PASSES = 200
 
 # A gene whose variance is below this counts as constant.
 CONSTANT_VARIANCE = 1e-12
 
-# Turns a block of sparse rows and the gene count into the dense values to decompose.
-Values = Callable[[pa.RecordBatch, int], np.ndarray]
+# Rounding leaves residuals of up to this share of the genes' summed mean squares.
+_ROUNDING = 1e-13
 
 
 class TooManyComponents(ValueError):
@@ -74,20 +76,28 @@ def fit_pca(
     solver: str = "exact",
     seed: int = 0,
     unit_variance: bool = False,
-    values: Values = to_dense,
+    values: Values | None = None,
 ) -> PcaModel:
     """Fit the leading components of the centred genes, scaled too if `unit_variance` is set.
 
-    The exact solver needs one pass when all cross products of the genes fit in a task. Beyond that,
-    and for the randomized solver, a block of vectors is improved pass by pass.
+    The exact solver gives the covariance's eigenvectors for any number of genes, whatever the seed. It
+    takes one pass if the covariance fits in memory, and otherwise multiplies by it pass by pass until
+    nothing changes. The randomized solver does the latter from a seeded start and stops much earlier.
     """
     require_choice("solver", solver, SOLVERS)
     if matrix.n_cells is not None:
         require_components(n_components, matrix.n_cells, len(matrix.genes))
-    if solver != "randomized" and len(matrix.genes) <= MAX_DENSE_GENES:
-        return fit_moments(add_partials(partial_moments(matrix, values)), matrix.genes, n_components, unit_variance)
-    tolerance = RANDOMIZED_TOLERANCE if solver == "randomized" else EXACT_TOLERANCE
-    return _fit_iteratively(matrix, n_components, seed, tolerance, unit_variance, values)
+    if solver == "randomized":
+        return _fit_to_cells(matrix, n_components, unit_variance, values, seed, RANDOMIZED_TOLERANCE)
+    if not fits_one_matrix(matrix.genes):
+        return _fit_to_cells(matrix, n_components, unit_variance, values, 0, EXACT_TOLERANCE)
+    shift = stable_shift(*gene_moments(matrix, values)[1:]) if unit_variance else 0.0
+    model = fit_moments(add_partials(partial_moments(matrix, values, shift)), matrix.genes, n_components, unit_variance)
+    return replace(model, means=model.means + shift)
+
+
+def fits_one_matrix(genes: GeneAxis) -> bool:
+    return len(genes) <= MAX_DENSE_GENES
 
 
 def fit_on_sample(matrix: CellMatrix, n_components: int, share: float, seed: int) -> tuple[PcaModel, CellMatrix]:
@@ -99,7 +109,7 @@ def fit_on_sample(matrix: CellMatrix, n_components: int, share: float, seed: int
     return replace(model, means=means), sample
 
 
-def project(matrix: CellMatrix, model: PcaModel, values: Values = to_dense) -> DataFrame:
+def project(matrix: CellMatrix, model: PcaModel, values: Values | None = None) -> DataFrame:
     """Rows (cell_pos, cell_id, vec) with every cell's scores."""
     if matrix.genes.ids != model.genes.ids:
         raise ValueError("the matrix does not have the genes that the model was fitted on")
@@ -108,106 +118,105 @@ def project(matrix: CellMatrix, model: PcaModel, values: Values = to_dense) -> D
     centre = model.means @ weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_blocks(batches, width):
-            yield rows.select(carried).append_column("vec", to_vectors(values(rows, width) @ weights - centre))
+        for rows in batches:
+            scores = np.vstack([block @ weights - centre for block in as_matrices(rows, width, values)])
+            yield rows.select(carried).append_column("vec", to_vectors(scores))
 
-    rows = _numeric_rows(matrix, *carried)
+    rows = matrix.numeric_rows(*carried)
     return rows.mapInArrow(score, schema_with(rows, carried, "vec array<double>"))
 
 
-def block_moments(block: np.ndarray) -> np.ndarray:
-    """Cross products of the genes and a column of ones, which also yields the sums and the count."""
-    extended = np.column_stack([block, np.ones(len(block))])
-    return extended.T @ extended
-
-
-def split_moments(moments: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The cell count, the gene means and the sample covariance behind summed `block_moments`."""
-    n_cells = int(moments[-1, -1])
-    means = moments[-1, :-1] / max(1, n_cells)
-    return n_cells, means, (moments[:-1, :-1] - n_cells * np.outer(means, means)) / max(1, n_cells - 1)
-
-
-def require_dense_genes(genes: GeneAxis) -> None:
-    if len(genes) > MAX_DENSE_GENES:
-        raise ValueError(f"select at most {MAX_DENSE_GENES} genes first; the matrix has {len(genes)}")
+def fit_moments(moments: DataFrame, genes: GeneAxis, n_components: int, unit_variance: bool = False) -> PcaModel:
+    """Exact components from added-up `partial_moments`. With many genes they are read often, so store them."""
+    tiling = Tiling(len(genes))
+    if fits_one_matrix(genes):
+        n_cells, means, covariance = split_moments(tiling.collect(moments))
+        require_components(n_components, n_cells, len(genes))
+        scales = _scales(np.diag(covariance), unit_variance)
+        covariance *= np.outer(scales, scales)
+        variances, vectors = _descending_eigenpairs(covariance, n_components)
+        return PcaModel(genes, means, scales, _signed(vectors), variances, float(np.trace(covariance)))
 
+    *sums, n_cells = tiling.multiply(moments, np.append(np.zeros(len(genes)), 1.0)[:, None])[:, 0]
+    require_components(n_components, int(n_cells), len(genes))
+    means = np.array(sums) / n_cells
+    gene_variances = np.maximum(tiling.diagonal(moments)[:-1] - n_cells * means**2, 0.0) / (n_cells - 1)
 
-def partial_moments(matrix: CellMatrix, values: Values = to_dense) -> DataFrame:
-    """Per-task `block_moments`. They add up over any split of the cells, and that sum is all PCA needs."""
-    require_dense_genes(matrix.genes)
-    width = len(matrix.genes)
-    return partial_sums(_numeric_rows(matrix), lambda rows: block_moments(values(rows, width)), width)
+    def covariance_times(weights: np.ndarray) -> np.ndarray:
+        return (tiling.multiply(moments, weights)[:-1] - n_cells * np.outer(means, means @ weights)) / (n_cells - 1)
 
+    return _iterate(covariance_times, genes, means, gene_variances, n_components, unit_variance, 0, EXACT_TOLERANCE)
 
-def fit_moments(moments: DataFrame, genes: GeneAxis, n_components: int, unit_variance: bool = False) -> PcaModel:
-    """Exact components from added-up `partial_moments`."""
-    n_cells, means, covariance = split_moments(collect_matrix(moments, (len(genes) + 1, len(genes) + 1)))
-    require_components(n_components, n_cells, len(genes))
-    scales = _scales(np.diag(covariance), unit_variance)
-    covariance *= np.outer(scales, scales)
-    variances, vectors = _descending_eigenpairs(covariance, n_components)
-    return PcaModel(genes, means, scales, _signed(vectors), variances, float(np.trace(covariance)))
 
-
-def gene_moments(matrix: CellMatrix, values: Values = to_dense) -> tuple[int, np.ndarray, np.ndarray]:
-    """The cell count and every gene's mean and sample variance."""
+def gene_moments(matrix: CellMatrix, values: Values | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """The cell count and every gene's mean and sample variance. Other `values` should lie around zero."""
     width = len(matrix.genes)
+    if values is None:
+        genes = with_moments(over_whole_axis(gene_sums(matrix), matrix.genes))
+        table = genes.select("gene_no", "n_cells", or_zero("mean"), or_zero("variance")).toArrow().sort_by("gene_no")
+        _, n_cells, means, variances = map(np.asarray, table.columns)
+        return int(n_cells.max(initial=0)), means, variances
 
     def powers(rows: pa.RecordBatch) -> np.ndarray:
         block = values(rows, width)
         return np.column_stack([np.full(width, len(block)), block.sum(0), np.einsum("ij,ij->j", block, block)])
 
-    sums = collect_matrix(add_partials(partial_sums(_numeric_rows(matrix), powers, width)), (width, 3))
+    sums = collect_matrix(add_partials(partial_sums(matrix.numeric_rows(), powers, width)), (width, 3))
     n_cells = int(sums[:, 0].max(initial=0))
     means = sums[:, 1] / max(1, n_cells)
     return n_cells, means, np.maximum(sums[:, 2] - n_cells * means**2, 0.0) / max(1, n_cells - 1)
 
 
-def _fit_iteratively(
-    matrix: CellMatrix, n_components: int, seed: int, tolerance: float, unit_variance: bool, values: Values
+def _fit_to_cells(
+    matrix: CellMatrix, n_components: int, unit_variance: bool, values: Values | None, seed: int, tolerance: float
 ) -> PcaModel:
-    """Randomized block Krylov iteration (Musco and Musco 2015), one pass over the cells per block.
-
-    Components are taken from the span of all blocks so far, which needs fewer passes than power
-    iteration does and leaves the scores exactly uncorrelated.
-    """
+    """Iterate without ever forming the covariance, at one pass over the cells per step."""
     width = len(matrix.genes)
     n_cells, means, gene_variances = gene_moments(matrix, values)
     require_components(n_components, n_cells, width)
-    scales = _scales(gene_variances, unit_variance)
-    total_variance = float(gene_variances @ scales**2)
 
-    def covariance_times(vectors: np.ndarray) -> np.ndarray:
-        weights = vectors * scales[:, None]
+    def covariance_times(weights: np.ndarray) -> np.ndarray:
         centre = means @ weights
 
         def product(rows: pa.RecordBatch) -> np.ndarray:
-            dense = values(rows, width)
-            return dense.T @ (dense @ weights - centre)
+            return sum((block @ weights - centre).T @ block for block in as_matrices(rows, width, values)).T
+
+        summed = add_partials(partial_sums(matrix.numeric_rows(), product, weights.shape[1]))
+        return collect_matrix(summed, weights.shape) / max(1, n_cells - 1)
 
-        summed = add_partials(partial_sums(_numeric_rows(matrix), product, width))
-        return collect_matrix(summed, vectors.shape) * scales[:, None] / max(1, n_cells - 1)
+    return _iterate(covariance_times, matrix.genes, means, gene_variances, n_components, unit_variance, seed, tolerance)
 
+
+def _iterate(
+    covariance_times: Callable[[np.ndarray], np.ndarray],
+    genes: GeneAxis,
+    means: np.ndarray,
+    gene_variances: np.ndarray,
+    n_components: int,
+    unit_variance: bool,
+    seed: int,
+    tolerance: float,
+) -> PcaModel:
+    """Restarted block Krylov iteration (Musco and Musco 2015), which ends on the measured residuals alone.
+
+    Components are taken from the span of all blocks so far, which needs fewer steps than power
+    iteration does and leaves the scores exactly uncorrelated.
+    """
+    width, scales = len(genes), _scales(gene_variances, unit_variance)
+    total_variance, noise = float(gene_variances @ scales**2), _ROUNDING * ((gene_variances + means**2) @ scales**2)
     block_size = min(width, 3 * n_components + 20)
     block = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, block_size))).Q
     basis = images = np.empty((width, 0))
-    for _ in range(MAX_PASSES):
-        basis, images = np.hstack([basis, block]), np.hstack([images, covariance_times(block)])
+    while True:
+        image = scales[:, None] * covariance_times(scales[:, None] * block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, np.asarray_chkfinite(image)])
         variances, rotation = _descending_eigenpairs(basis.T @ images, 4 * block_size)
         basis, images = basis @ rotation, images @ rotation
-        residuals = images - basis * variances
-        allowed = tolerance * variances + CONSTANT_VARIANCE * total_variance
-        if basis.shape[1] == width or (np.linalg.norm(residuals, axis=0) <= allowed)[:n_components].all():
+        residuals = images - basis @ (basis.T @ images)
+        if (np.linalg.norm(residuals, axis=0) <= tolerance * variances + noise)[:n_components].all():
             loadings = _signed(basis[:, :n_components])
-            return PcaModel(matrix.genes, means, scales, loadings, variances[:n_components], total_variance)
+            return PcaModel(genes, means, scales, loadings, variances[:n_components], total_variance)
         block = np.linalg.qr(np.hstack([basis, residuals[:, :block_size]])).Q[:, basis.shape[1] :]
-    raise ArithmeticError(f"the components did not settle in {MAX_PASSES} passes")
-
-
-def _numeric_rows(matrix: CellMatrix, *carried: str) -> DataFrame:
-    """Only the columns that dense values are made from, since Python tasks cannot prune for themselves."""
-    return matrix.rows.select(*carried, *[name for name in ("indices", "data", "depth") if name in matrix.rows.columns])
 
 
 def _scales(gene_variances: np.ndarray, unit_variance: bool) -> np.ndarray:

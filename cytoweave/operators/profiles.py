@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import array_sum
-from cytoweave.functions.scalars import sample_variance
 from cytoweave.matrix import CellMatrix
-from cytoweave.operators.gene_stats import CELL_TALLY, add_sums, gene_sums, with_cell_counts, with_rank
+from cytoweave.operators.gene_stats import CELL_TALLY, add_sums, gene_sums, with_cell_counts, with_moments, with_rank
 from cytoweave.operators.normalize import log_value
 from cytoweave.sources.scratch import materialize
 
@@ -25,21 +24,22 @@ _BITMAP_BITS = 32_768
 def find_markers(counts: CellMatrix, label: str, number: int) -> DataFrame:
     """Each label's `number` genes with the highest Welch t on log values against all other labelled cells.
 
-    Returns (label, rank, gene_id, t, mean_in, mean_out, share_in). The other side's sums are the
-    overall sums less the label's own, so all labels are tested from one pass over the matrix.
+    Returns (label, rank, gene_id, t, mean_in, mean_out, share_in). The other side's moments follow
+    from the overall ones and the label's own, so all labels are tested from one pass over the matrix.
     """
     sums = materialize(gene_sums(counts.where(F.col(label).isNotNull()), [label], log_value()))
-    overall = with_cell_counts(add_sums(sums)).select("gene_no", F.struct("n_cells", "total", "squares").alias("all"))
-    n_in, total_in, squares_in = F.col("n_cells"), F.col("total"), F.col("squares")
-    n_out, total_out = F.col("all.n_cells") - n_in, F.col("all.total") - total_in
-    variance_in = sample_variance(total_in, squares_in, n_in)
-    variance_out = sample_variance(total_out, F.col("all.squares") - squares_in, n_out)
-    compared = with_cell_counts(sums, [label]).join(F.broadcast(overall), "gene_no").withColumns(
+    overall = with_moments(add_sums(sums)).select("gene_no", F.struct("n_cells", "total", "variance").alias("all"))
+    n_all, n_in, variance_in = F.col("all.n_cells"), F.col("n_cells"), F.col("variance")
+    n_out = n_all - n_in
+    mean_out = F.try_divide(F.col("all.total") - F.col("total"), n_out)
+    between = (F.col("mean") - mean_out) ** 2 * n_in * n_out / n_all
+    scatter_out = F.greatest(F.col("all.variance") * (n_all - 1) - variance_in * (n_in - 1) - between, F.lit(0.0))
+    compared = with_moments(sums, [label]).join(F.broadcast(overall), "gene_no").withColumns(
         {
-            "mean_in": total_in / n_in,
-            "mean_out": F.try_divide(total_out, n_out),
+            "mean_in": F.col("mean"),
+            "mean_out": mean_out,
             "share_in": F.col("n_nonzero") / n_in,
-            "error": F.sqrt(variance_in / n_in + F.try_divide(variance_out, n_out)),
+            "error": F.sqrt(variance_in / n_in + F.when(n_out > 1, scatter_out / (n_out - 1) / n_out)),
         }
     )
     effect = F.col("mean_in") - F.col("mean_out")

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import literal_array
+from cytoweave.functions.arrow import to_lists
 from cytoweave.functions.scalars import decode_utf8
 from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.sources.tables import read_table, require_columns
@@ -103,5 +105,12 @@ class StoredMatrix:
         """The indices as places on the axis; an unknown one falls outside of it."""
         if np.array_equal(self.genes.keys, np.arange(len(self.genes))):
             return F.col("indices")
-        keys = literal_array(self.genes.keys, "bigint")
-        return F.transform("indices", lambda key: (F.array_position(keys, key.cast("bigint")) - 1).cast("int"))
+        keys = pa.array(self.genes.keys)
+
+        @F.arrow_udf("array<int>")
+        def places(indices: pa.Array) -> pa.Array:
+            found = pc.index_in(pc.list_flatten(indices).cast(pa.int64()), keys).fill_null(-1)
+            return to_lists(np.asarray(pc.list_value_length(indices).fill_null(0)), np.asarray(found))
+
+        # Exploding keeps the checks from being pushed below the lookup, which would repeat it for each.
+        return F.explode(F.array(places("indices")))

@@ -5,8 +5,10 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from cytoweave.operators import covariance, pca
-from cytoweave.operators.dispersion import rank_counts, rank_log_values
+from cytoweave.functions import sparse
+from cytoweave.operators import covariance, moments, pca
+from cytoweave.operators.dispersion import rank_counts, rank_log_values, rank_sums, unlogged_sums
+from cytoweave.operators.gene_stats import add_sums
 from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.reshape import entries_by_gene, from_dense_rows, gene_offsets, take_genes, to_dense_rows
 from cytoweave.operators.residuals import fit_noise, rank_by_residuals, with_depth
@@ -130,8 +132,11 @@ def test_a_sampled_fit_draws_the_same_cells_from_any_split(spark, counts):
     assert_allclose(fits[0][0].means, counts.mean(axis=0))
 
 
-def test_covariance_in_several_panels(spark, counts, monkeypatch):
-    monkeypatch.setattr(covariance, "PANEL_PAIRS", 120 * 50)
+@pytest.mark.parametrize("speedup", [1000, 0], ids=["dense products", "sparse products"])
+def test_covariance_in_several_panels(spark, counts, monkeypatch, speedup):
+    monkeypatch.setattr(moments, "PANEL_VALUES", 120 * 50)
+    monkeypatch.setattr(moments, "TILE_VALUES", 50)
+    monkeypatch.setattr(sparse, "DENSE_SPEEDUP", speedup)
     a, b, found, correlations, n_both = zip(*tuples(covariance.pairwise_covariance(cell_matrix(spark, counts))))
     present = (counts > 0).astype(int)
     assert np.array_equal((a, b), np.triu_indices(120))
@@ -140,7 +145,9 @@ def test_covariance_in_several_panels(spark, counts, monkeypatch):
     assert [value is None for value in correlations] == [not present[:, pair].any(axis=0).all() for pair in zip(a, b)]
 
 
-def test_a_dominant_group_is_summed_in_slices(spark, counts, monkeypatch):
+@pytest.mark.parametrize("dense_genes", [4096, 10], ids=["side by side", "one by one"])
+def test_a_dominant_group_is_summed_in_slices(spark, counts, monkeypatch, dense_genes):
+    monkeypatch.setattr(pca, "MAX_DENSE_GENES", dense_genes)
     monkeypatch.setattr(covariance, "SLICE_CELLS", 10)
     matrix = cell_matrix(spark, counts)
     grouped = matrix.rows.withColumn("lot", F.when(F.col("cell_pos") == 0, 1).when(F.col("cell_pos") < 3, 2))
@@ -148,3 +155,28 @@ def test_a_dominant_group_is_summed_in_slices(spark, counts, monkeypatch):
     assert [row[:3] for row in found] == [(None, 1, 87), (None, 2, 87), (2, 1, 2)]
     expected = [*principal_components(counts[3:], 2)[0], *principal_components(counts[1:3], 1)[0]]
     assert_allclose([row[3] for row in found], expected)
+
+
+def test_large_constant_genes_have_no_dispersion_and_no_correlation(spark):
+    varying = np.random.default_rng(0).gamma(2, 1, (7000, 3))
+    matrix = cell_matrix(spark, np.column_stack([np.full((7000, 3), [9.21034, 9.1, 8.7654321]), varying]), partitions=7)
+    batches = [unlogged_sums(matrix.where(F.expr(part))) for part in ("cell_pos < 1234", "cell_pos >= 1234")]
+    for ranked in (rank_log_values(matrix), rank_sums(add_sums(batches[0].union(batches[1])), matrix.genes)):
+        assert [score is None for _, score in tuples(ranked, "gene_no", "score")] == [True] * 3 + [False] * 3
+        assert_allclose([row[1] for row in tuples(ranked, "gene_no", "variance")][3:], np.expm1(varying).var(0, ddof=1))
+    pairs = tuples(covariance.pairwise_covariance(matrix))
+    assert {row[2:4] for row in pairs if row[0] < 3} == {(0.0, None)}
+    assert_allclose([row[3] for row in pairs if row[0] >= 3], np.corrcoef(varying.T)[np.triu_indices(3)])
+    assert pca.fit_pca(matrix, 2, unit_variance=True).scales[:3].tolist() == [0, 0, 0]
+
+
+def test_a_wide_sparse_matrix_is_never_made_dense_and_its_exact_fit_ignores_the_seed(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "to_dense", None)
+    rng = np.random.default_rng(0)
+    dense = rng.gamma(2, 1, (30, 5000)) * (rng.random((30, 5000)) < 0.02)
+    matrix = cell_matrix(spark, dense)
+    first, second = (pca.fit_pca(matrix, 3, seed=seed) for seed in (0, 1))
+    _, loadings, scores = principal_components(dense, 3)
+    assert_allclose(first.loadings, loadings, atol=1e-8)
+    assert_allclose(first.loadings, second.loadings, atol=1e-12)
+    assert_allclose([vec for *_, vec in tuples(pca.project(matrix, first))], scores, atol=1e-7)
