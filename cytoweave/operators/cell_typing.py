@@ -5,10 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrow import to_dense, to_matrix
+from cytoweave.functions.arrow import list_lengths, list_values, to_lists, to_matrix
+from cytoweave.functions.sparse import as_matrices
 from cytoweave.matrix import CellMatrix
 from cytoweave.operators.clusters import majority
 from cytoweave.operators.gene_stats import CELL_TALLY, add_sums, gene_sums
+from cytoweave.operators.joins import look_up
 from cytoweave.operators.matching import best_match
 from cytoweave.operators.neighbors import nearest_neighbors
 from cytoweave.sources.scratch import materialize
@@ -18,10 +20,12 @@ from cytoweave.sources.scratch import materialize
 PRIOR_PER_GENE = 2.0
 
 
-def vote_of_neighbors(targets: DataFrame, annotated: DataFrame, label: str, n_voters: int) -> DataFrame:
+def vote_of_neighbors(
+    targets: DataFrame, annotated: DataFrame, label: str, n_voters: int, recall: float = 1.0
+) -> DataFrame:
     """Add the `winner` among the labels of each target's nearest annotated points, and its `share`."""
-    voters = nearest_neighbors(targets, annotated, n_voters)
-    ballots = voters.join(annotated.select(F.col("cell_pos").alias("dst"), label), "dst")
+    voters = nearest_neighbors(targets, annotated, n_voters, recall=recall)
+    ballots = look_up(voters, annotated.select(F.col("cell_pos").alias("dst"), label), "dst", "src")
     return targets.join(majority(ballots, "src", label).withColumnRenamed("src", "cell_pos"), "cell_pos", "left")
 
 
@@ -53,7 +57,10 @@ def predict_types(counts: CellMatrix, model: DataFrame) -> DataFrame:
     width = len(counts.genes)
 
     def surprise(rows: pa.RecordBatch, page: pa.Table) -> np.ndarray:
-        return -(np.log1p(to_dense(rows, width)) @ to_matrix(page["log_shares"]).T + np.asarray(page["log_prior"]))
+        logs = to_lists(list_lengths(rows["data"]), np.log1p(list_values(rows["data"])))
+        blocks = as_matrices(pa.record_batch({"indices": rows["indices"], "data": logs}), width)
+        evidence = np.vstack([block @ to_matrix(page["log_shares"]).T for block in blocks])
+        return -(evidence + np.asarray(page["log_prior"]))
 
     return best_match(counts.rows, model, width, surprise).drop("indices", "data", "cost")
 

@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from cytoweave.functions.arrays import squared_distance
 from cytoweave.functions.arrow import to_matrix
-from cytoweave.functions.scalars import NOISE, denoise
+from cytoweave.functions.scalars import NOISE, denoise, or_zero
+from cytoweave.operators.joins import look_up
 from cytoweave.operators.matching import best_match
 from cytoweave.session import concurrently
-from cytoweave.sources.scratch import materialize
+from cytoweave.sources.scratch import materialize, materialize_measured
 
 KMEANS_ITERATIONS = 30
 KMEANS_PARTITION_ROWS = 50_000
 KMEANS_MIN_PARTITIONS = 4
 
-# With few points per group the cost depends much on the start, so the best of several is taken.
-KMEANS_FEW_PER_GROUP, KMEANS_STARTS = 20, 3
+# The cost depends on the start, so the best of several is taken.
+KMEANS_STARTS = 3
+
+# Groups are final once moving every point to its nearest mean would lower the cost by less than this share.
+KMEANS_TOLERANCE = 0.002
 
 
 def group_centres(points: DataFrame, label: str, dimensions: int) -> DataFrame:
@@ -66,7 +70,7 @@ def with_silhouette(points: DataFrame, label: str, dimensions: int) -> DataFrame
     is_defined = (size > 1) & between.isNotNull() & (larger >= NOISE)
     silhouette = F.when(is_defined, (between - within) / larger).otherwise(0.0)
     return (
-        matched.join(centres.withColumnRenamed("label", label), label)
+        look_up(matched, centres.withColumnRenamed("label", label), label, "vec")
         .withColumn("within", F.try_divide(size * (squared_distance("vec", "centre") + F.col("spread")), size - 1))
         .select(*points.columns, "match", silhouette.alias("silhouette"))
     )
@@ -76,7 +80,7 @@ def with_kmeans_groups(points: DataFrame, n_groups: int, seed: int) -> DataFrame
     """Add `group`, the point's k-means cluster, to stored or materialised points.
 
     MLlib seeds its centres partition by partition, so the points are first laid out in a way that
-    depends on nothing but their number.
+    depends on nothing but their number. The best start is then improved until the cost has settled.
     """
     n_points = points.count()
     if n_points < 2 or n_groups < 2:
@@ -89,9 +93,20 @@ def with_kmeans_groups(points: DataFrame, n_groups: int, seed: int) -> DataFrame
         learner = KMeans(k=n_groups, seed=seed + start, maxIter=KMEANS_ITERATIONS, initSteps=4, predictionCol="group")
         return learner.fit(laid_out)
 
-    starts = range(KMEANS_STARTS if n_points < KMEANS_FEW_PER_GROUP * n_groups else 1)
-    models = concurrently(points.sparkSession, *[partial(fit, start) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(featured).drop("features")
+    models = concurrently(points.sparkSession, *[partial(fit, start) for start in range(KMEANS_STARTS)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return _settled(best.transform(featured).drop("features"), len(best.clusterCenters()[0]))
+
+
+def _settled(grouped: DataFrame, dimensions: int) -> DataFrame:
+    while True:
+        centres = group_centres(grouped.withColumn("group", F.col("group").cast("string")), "group", dimensions)
+        centres, now = materialize_measured(centres, cost=F.sum(F.col("size") * F.col("spread")))
+        moved = with_nearest_centre(grouped, centres, dimensions).withColumn("group", F.col("match").cast("int"))
+        moved, then = materialize_measured(moved, cost=or_zero(F.sum(F.col("distance") ** 2)))
+        if now["cost"] - then["cost"] <= KMEANS_TOLERANCE * now["cost"] + NOISE:
+            return grouped
+        grouped = moved.drop("match", "distance")
 
 
 def _squared_distances(batch: pa.RecordBatch, page: pa.Table) -> np.ndarray:

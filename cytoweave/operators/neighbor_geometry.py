@@ -1,21 +1,32 @@
 """The arithmetic of the neighbour search on one bounded block of points."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from cytoweave.functions.arrow import to_lists, to_matrix
+from cytoweave.functions.segments import ranges
 
 PIVOT_ITERATIONS = 6
 
+# The mean number of members in a patch.
+PATCH_MEMBERS = 16
+
+# Visitors whose patches are chosen in one step.
+_PATCH_VISITORS = 4096
+
 # Pairs covered by one matrix product; small enough to stay in the processor's cache.
 _PRODUCT_PAIRS = 2**18
 
 # Relative margin for the error of double-precision distances that come from matrix products.
 _MARGIN = 1e-12
+_UNDERFLOW = 1e-30
+
+# Pairs (visitor row, member row), ordered by visitor, with all pairs of these visitors that are left to judge.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,14 +39,28 @@ class Buckets:
     residents: np.ndarray
 
 
+class Patches:
+    """Groups of close vectors, renumbered from 0, with their sizes and centres."""
+
+    def __init__(self, vectors: np.ndarray, names: np.ndarray):
+        _, self.numbers, self.sizes = np.unique(names, return_inverse=True, return_counts=True)
+        self.order, self.starts = np.argsort(self.numbers, kind="stable"), np.cumsum(self.sizes) - self.sizes
+        self.centres = np.add.reduceat(vectors[self.order], self.starts) / self.sizes[:, None]
+
+    @classmethod
+    def learn(cls, vectors: np.ndarray) -> "Patches":
+        shuffled = np.random.default_rng(0).permutation(vectors)
+        return cls(vectors, nearest_pivots(vectors, learn_pivots(shuffled, math.ceil(len(vectors) / PATCH_MEMBERS))))
+
+    def rows_of(self, patches: np.ndarray) -> np.ndarray:
+        return self.order[ranges(self.starts[patches], self.sizes[patches])[1]]
+
+
 def learn_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """A few k-means steps from the sample's first distinct rows."""
     pivots = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:n_pivots]]
     for _ in range(PIVOT_ITERATIONS):
-        nearest = nearest_pivots(sample, pivots)
-        sums, sizes = np.zeros_like(pivots), np.bincount(nearest, minlength=len(pivots))
-        np.add.at(sums, nearest, sample)
-        pivots = sums[sizes > 0] / sizes[sizes > 0, None]
+        pivots = Patches(sample, nearest_pivots(sample, pivots)).centres
     return pivots
 
 
@@ -59,58 +84,119 @@ def within_reach(vectors: np.ndarray, radii: np.ndarray, home: int, buckets: Buc
         near_border = least - squared[:, [home]] <= 2 * gaps * effort * radius
         near_ball = np.sqrt(np.maximum(least, 0)) - radius <= buckets.extents
         visit = near_border & near_ball & (buckets.extents >= 0)
-        visit[:, home] = buckets.slices[home] > 1
+        visit[:, home] = True
         routes.append(to_lists(visit.sum(axis=1), np.nonzero(visit)[1].astype(np.int32)))
     return pa.concat_arrays(routes)
 
 
-def search_group(group: pa.Table, count: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
-    """The group's visitors, and their nearest members as sorted arrays (visitor row, cell_pos, distance)."""
-    members, visitors = group.filter(group["is_member"]), group.filter(pc.invert(group["is_member"]))
-    member_ids, visitor_ids = np.asarray(members["cell_pos"]), np.asarray(visitors["cell_pos"])
-    targets, sources, radii = to_matrix(members["vec"]), to_matrix(visitors["vec"]), np.asarray(visitors["radius"])
-    results = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))]
-    for rows, columns in _screen(sources, targets, radii, count):
-        distances = np.sqrt(_squared_norms(sources[rows] - targets[columns]))
-        valid = (visitor_ids[rows] != member_ids[columns]) & (distances <= radii[rows])
-        rows, found, distances = rows[valid], member_ids[columns[valid]], distances[valid]
-        place_in_list = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        nearest = np.lexsort((found, distances, rows))[place_in_list < count]
-        results.append((rows[nearest], found[nearest], distances[nearest]))
-    return visitors, *(np.concatenate(parts) for parts in zip(*results))
+def border_distances(vectors: np.ndarray, homes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Row by row, how far a vector is from the plane midway between its home pivot and another one."""
+    gaps = np.linalg.norm(others - homes, axis=1) + np.finfo(float).tiny
+    return (_squared_norms(vectors - others) - _squared_norms(vectors - homes)) / (2 * gaps)
 
 
-def _screen(
-    sources: np.ndarray, targets: np.ndarray, radii: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (source row, target row), ordered by source, that include every true neighbour.
+class Meeting:
+    """Visitors (cell_pos, vec, radius) that look for their `count` nearest among members (cell_pos, vec).
 
     One single-precision matrix product gives each squared distance, lowered by the most that its error
     can be. Only the few pairs that this leaves in doubt need their distance worked out exactly.
+    `n_compared` counts the visitors' comparisons with members and with the centres of patches.
     """
-    if not len(sources) or not len(targets):
-        return
-    origin = np.median(targets, axis=0)
-    unit = max(np.abs(sources - origin).max(), np.abs(targets - origin).max()) or 1.0
-    sources, targets = (sources - origin) / unit, (targets - origin) / unit
-    margin, underflow = 2 * (sources.shape[1] + 4) * float(np.finfo(np.float32).eps), 1e-30
-    source_norms, target_norms = (1 - margin) * _squared_norms(sources), (1 - margin) * _squared_norms(targets)
-    left = np.column_stack([sources, source_norms, np.ones(len(sources))]).astype(np.float32)
-    right = np.vstack([-2 * targets.T, np.ones(len(targets)), target_norms]).astype(np.float32)
-    limits = ((1 + margin) * np.minimum(radii / unit, 1e15) ** 2 + underflow).astype(np.float32)
-
-    for piece in _pieces(len(sources), len(targets)):
-        squared = left[piece] @ right
-        in_doubt = squared <= limits[piece, None]
-        if np.count_nonzero(in_doubt) > 2 * (count + 1) * len(squared):
-            last = np.partition(squared, count, axis=1)[:, count]
-            highest = last + 8 * margin * (source_norms[piece] + np.abs(last)) + underflow
-            in_doubt &= squared <= highest.astype(np.float32)[:, None]
-        rows, columns = np.divmod(np.flatnonzero(in_doubt), len(targets))
-        yield rows + piece.start, columns
-
-
-def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+
+    def __init__(self, visitors: pa.Table, members: pa.Table, count: int):
+        self.n_compared = 0
+        self._count = count
+        self._visitor_ids, self._member_ids = np.asarray(visitors["cell_pos"]), np.asarray(members["cell_pos"])
+        self._sources, self._targets = to_matrix(visitors["vec"]), to_matrix(members["vec"])
+        self._radii = np.asarray(visitors["radius"])
+        self._is_empty = not len(visitors) or not len(members)
+        if not self._is_empty:
+            self._prepare_products()
+
+    def among_all(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The exact lists, as arrays (visitor row, member row, distance) ordered by visitor and then by rank."""
+        return self._lists(self._screen(np.arange(len(self._sources)), np.arange(len(self._targets))))
+
+    def among_nearby(self, patches: Patches, n_members: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lists from each visitor's own patch and as many of the next as it takes to see `n_members`."""
+
+        def pairs() -> Iterator[Pairs]:
+            homes = nearest_pivots(self._sources, patches.centres)
+            self.n_compared += len(homes) * len(patches.centres)
+            for home in np.unique(homes):
+                nearest_first = np.argsort(_squared_norms(patches.centres - patches.centres[home]), kind="stable")
+                enough = np.searchsorted(np.cumsum(patches.sizes[nearest_first]), n_members) + 1
+                yield from self._screen(np.flatnonzero(homes == home), patches.rows_of(nearest_first[:enough]))
+
+        return self._lists(pairs())
+
+    def among_reached(self, patches: Patches, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lists from the patches whose centre lies within `reach` times each visitor's radius."""
+
+        def pairs() -> Iterator[Pairs]:
+            for piece, squared, _ in _to_pivots(self._sources, patches.centres, _PATCH_VISITORS):
+                rows, wanted = np.arange(len(squared)) + piece.start, squared <= (reach * self._radii[piece, None]) ** 2
+                self.n_compared += squared.size
+                wants_all = wanted.all(axis=1)
+                yield from self._screen(rows[wants_all], np.arange(len(self._targets)))
+                yield self._screen_patches(rows[~wants_all], patches, np.ascontiguousarray(wanted[~wants_all].T))
+
+        return self._lists(pairs())
+
+    def _prepare_products(self) -> None:
+        origin = np.median(self._targets, axis=0)
+        unit = max(np.abs(self._sources - origin).max(), np.abs(self._targets - origin).max()) or 1.0
+        sources, targets = (self._sources - origin) / unit, (self._targets - origin) / unit
+        self._margin = 2 * (sources.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        self._norms, target_norms = ((1 - self._margin) * _squared_norms(side) for side in (sources, targets))
+        self._left = np.column_stack([sources, self._norms, np.ones(len(sources))]).astype(np.float32)
+        self._right = np.column_stack([-2 * targets, np.ones(len(targets)), target_norms]).astype(np.float32)
+        self._limits = ((1 + self._margin) * np.minimum(self._radii / unit, 1e15) ** 2 + _UNDERFLOW).astype(np.float32)
+
+    def _screen(self, rows: np.ndarray, columns: np.ndarray) -> Iterator[Pairs]:
+        """The pairs of these visitors and members that may be in a list."""
+        self.n_compared += len(rows) * len(columns)
+        right = self._right[columns].T
+        for piece in _pieces(len(rows), len(columns)):
+            own = rows[piece]
+            squared = self._left[own] @ right
+            in_doubt = squared <= self._limits[own, None]
+            if np.count_nonzero(in_doubt) > 2 * (self._count + 1) * len(own):
+                last = np.partition(squared, self._count, axis=1)[:, self._count]
+                highest = last + 8 * self._margin * (self._norms[own] + np.abs(last)) + _UNDERFLOW
+                in_doubt &= squared <= highest.astype(np.float32)[:, None]
+            down, across = np.divmod(np.flatnonzero(in_doubt), len(columns))
+            yield own[down], columns[across]
+
+    def _screen_patches(self, rows: np.ndarray, patches: Patches, wanted_by: np.ndarray) -> Pairs:
+        """The pairs within the radius, between each patch and the visitors that want it."""
+        found = []
+        for start, size, wants in zip(patches.starts, patches.sizes, wanted_by):
+            own, columns = rows[wants], patches.order[start : start + size]
+            self.n_compared += len(own) * len(columns)
+            in_doubt = self._left[own] @ self._right[columns].T <= self._limits[own, None]
+            down, across = np.divmod(np.flatnonzero(in_doubt), size)
+            found.append([own[down], columns[across]])
+        pairs = np.hstack(found)
+        return tuple(pairs[:, np.argsort(pairs[0])])
+
+    def _lists(self, screened: Iterable[Pairs]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        results = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, columns in () if self._is_empty else screened:
+            distances = np.sqrt(_squared_norms(self._sources[rows] - self._targets[columns]))
+            valid = (self._visitor_ids[rows] != self._member_ids[columns]) & (distances <= self._radii[rows])
+            rows, columns, distances = rows[valid], columns[valid], distances[valid]
+            place_in_list = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            nearest = np.lexsort((self._member_ids[columns], distances, rows))[place_in_list < self._count]
+            results.append((rows[nearest], columns[nearest], distances[nearest]))
+        rows, columns, distances = (np.concatenate(parts) for parts in zip(*results))
+        by_visitor = np.argsort(rows, kind="stable")
+        return rows[by_visitor], columns[by_visitor], distances[by_visitor]
+
+
+def _to_pivots(
+    vectors: np.ndarray, pivots: np.ndarray, least_rows: int = 16
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Piece by piece, the squared distances to the pivots and to their median.
 
     Measuring from the median means that an offset common to all points costs no precision.
@@ -118,14 +204,14 @@ def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> Iterator[tuple[slice,
     origin = np.median(pivots, axis=0)
     pivots = pivots - origin
     pivot_norms = _squared_norms(pivots)
-    for piece in _pieces(len(vectors), len(pivots)):
+    for piece in _pieces(len(vectors), len(pivots), least_rows):
         centred = vectors[piece] - origin
         norms = _squared_norms(centred)[:, None]
         yield piece, norms + (pivot_norms - 2 * centred @ pivots.T), norms
 
 
-def _pieces(n_rows: int, n_partners: int) -> Iterator[slice]:
-    step = max(16, _PRODUCT_PAIRS // n_partners)
+def _pieces(n_rows: int, n_partners: int, least_rows: int = 16) -> Iterator[slice]:
+    step = max(least_rows, _PRODUCT_PAIRS // n_partners)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 

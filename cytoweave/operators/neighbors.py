@@ -1,8 +1,12 @@
-"""Euclidean nearest neighbours without comparing all pairs.
+"""Euclidean nearest neighbours, exact or to a measured recall.
 
-Pivots learnt from a small sample cut the space into buckets. Every query first searches its own
-bucket, which bounds how far its neighbours can be. It then visits only those other buckets that
-geometry cannot rule out at that distance, so the result is exact.
+Pivots learnt from a small sample cut the space into buckets. Every query takes a first look in its own
+bucket, which bounds how far its neighbours can be. An exact search then visits every bucket that geometry
+cannot rule out at that radius. In many dimensions that is most of the query's own population.
+
+An approximate search has two levels. Tasks divide each bucket into small patches, and a query visits only
+the nearer buckets and in them only the nearer patches. How near is read off the exact lists of a sample
+of the queries (see `neighbor_recall`), so the work per query grows far more slowly than the data.
 
 Work per task is bounded on both sides: a bucket with many members is cut into slices, a bucket with
 many visitors is copied into shards, and of any number of equal vectors only as many take part as
@@ -11,91 +15,117 @@ members as could ever stand in a list.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cytoweave.arguments import require_number
 from cytoweave.functions.arrays import literal_array, zip_named
-from cytoweave.functions.arrow import schema_with, to_lists, to_matrix
+from cytoweave.functions.arrow import schema_with, to_lists, to_matrix, to_vectors
 from cytoweave.functions.scalars import hash_bucket, seeded_fraction
-from cytoweave.operators.neighbor_geometry import Buckets, learn_pivots, nearest_pivots, search_group, within_reach
+from cytoweave.functions.segments import run_starts
+from cytoweave.operators.neighbor_geometry import Buckets, Meeting, Patches, learn_pivots, nearest_pivots, within_reach
+from cytoweave.operators.neighbor_recall import EXHAUSTIVE, Effort, ExactSample
 from cytoweave.sources.scratch import materialize
 
 LISTS = "src bigint, dst bigint, distance double"
 
+# This bounds the sample that pivots are learnt from. Beyond four billion points, buckets get more patches instead.
 MAX_PIVOTS = 16_384
 SAMPLE_PER_PIVOT = 32
 
 # A task meets about this many members with as many of their own queries. Visitors from other buckets
 # already have a radius and cost far less, so it takes several times as many of those.
-SLICE_ROWS = 8192
-VISITORS_PER_MEMBER = 8
+SLICE_ROWS = 32_768
+VISITORS_PER_MEMBER = 4
+
+# The members that an approximate search sees in its first look. A slice with no more is left undivided.
+FIRST_LOOK = 512
+
+_POINT = ["cell_pos", "vec", "bucket", "slice", "is_member"]
+
+
+@dataclass(frozen=True, eq=False)
+class Search:
+    """Rows (src, dst, distance, rank), and for an approximate search what was measured of them."""
+
+    lists: DataFrame
+    recall: float | None = 1.0
+    comparisons_per_query: float | None = None
+
+
+def nearest_neighbors(queries: DataFrame, candidates: DataFrame, count: int, **options: float) -> DataFrame:
+    """The lists of `search_neighbors`."""
+    return search_neighbors(queries, candidates, count, **options).lists
 
 
-def nearest_neighbors(
+def search_neighbors(
     queries: DataFrame,
     candidates: DataFrame,
     count: int,
     *,
+    recall: float = 1.0,
     seed: int = 0,
-    effort: float = 1.0,
     slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Rows (src, dst, distance, rank): each query's `count` nearest candidates other than itself.
+) -> Search:
+    """Find each query's `count` nearest candidates other than itself.
 
     Both inputs are stored or materialised rows (cell_pos, vec); ties go to the lower cell_pos. Queries
     may bring a `radius`, beyond which nothing is listed.
 
-    With `effort` 1 the lists are exact. With less, a bucket is visited only if its border lies within
-    that share of the search radius: 0.5 finds some 98% of the true neighbours in half of the visits.
+    With `recall` 1 the lists are exact. With less, that share of the true neighbours is found. It is
+    measured on sampled queries that had no say in the effort, and the effort is raised while it is short.
     """
+    require_number("recall", recall, 0.5, 1)
     pivots = _choose_pivots(candidates, seed)
     if not len(pivots) or not count:
-        return queries.sparkSession.createDataFrame([], f"{LISTS}, rank int")
+        return Search(queries.sparkSession.createDataFrame([], f"{LISTS}, rank int"))
     placed = materialize(_place(queries, _without_surplus_copies(candidates, count), pivots))
     buckets = _measure(placed, pivots, slice_rows)
     placed = placed.withColumn("slice", hash_bucket(_per_bucket(buckets.slices), "cell_pos")).drop("to_pivot")
-    members, residents = placed.where("is_member"), placed.where("NOT is_member")
-
-    at_home = materialize(_search_at_home(members, residents, buckets, count, effort, slice_rows))
-    near = at_home.select(F.col("cell_pos").alias("src"), F.inline(zip_named(dst="found", distance="distances")))
-    away = _search_away(members, at_home, buckets, count, slice_rows * VISITORS_PER_MEMBER)
-    return keep_nearest(near.unionByName(away), count)
+    compared = queries.sparkSession.sparkContext.accumulator(0)
+    n_seen = math.inf if recall == 1 else max(FIRST_LOOK, 4 * count)
+    looked = materialize(_first_look(placed, buckets, count, n_seen, slice_rows, compared))
+
+    def lists_with(effort: Effort) -> DataFrame:
+        first = looked.select(F.col("cell_pos").alias("src"), F.inline(zip_named(dst="found", distance="distances")))
+        visited = _visit(looked, buckets, count, effort, slice_rows * VISITORS_PER_MEMBER, compared)
+        return keep_nearest(first.union(visited), count)
+
+    if recall == 1:
+        return Search(lists_with(EXHAUSTIVE))
+    sample = ExactSample(looked, buckets, count, seed)
+    effort = sample.effort_for(recall)
+    while True:
+        lists, measured = sample.measure(lists_with(effort))
+        if measured is None or measured >= recall:
+            return Search(lists, measured, compared.value / max(1, int(buckets.residents.sum())))
+        effort = effort.raised()
 
 
 def keep_nearest(lists: DataFrame, count: int) -> DataFrame:
-    """Each list's `count` nearest entries with their `rank` from 1. Spark trims before it shuffles."""
+    """Each list's `count` nearest distinct entries with their `rank` from 1. Spark trims before it shuffles."""
     nearest_first = Window.partitionBy("src").orderBy("distance", "dst")
-    return lists.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
-
-
-def measure_recall(points: DataFrame, lists: DataFrame, count: int, *, sample_size: int, seed: int) -> DataFrame:
-    """One row (n_points, n_listings, recall) from an exact search for a seeded sample of the points.
-
-    A listing counts as right if it is no farther than its point's last true neighbour.
-    """
-    share = sample_size / max(1, points.count())
-    sample = points.where(seeded_fraction(seed, F.lit("recall"), "cell_pos") < share)
-    truth = nearest_neighbors(sample, points, count, seed=seed)
-    limits = truth.groupBy("src").agg(F.max("distance").alias("limit"))
-    return lists.join(limits, "src").agg(
-        F.count_if(F.col("rank") == 1).alias("n_points"),
-        F.count("*").alias("n_listings"),
-        F.avg((F.col("distance") <= F.col("limit")).cast("double")).alias("recall"),
-    )
+    ranked = lists.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= count)
+    is_repeat = F.lag("rank", 1, 0).over(nearest_first) == F.col("rank")
+    return ranked.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
 
 
 def _choose_pivots(points: DataFrame, seed: int) -> np.ndarray:
-    """Pivots from a seeded sample of at most about half a million points.
-
-    The pivot count follows the root of the point count, which balances routing against searching.
-    """
+    """The pivot count follows the root of the point count, which balances routing against searching."""
     n_points = points.count()
+    return sample_pivots(points, n_points, min(MAX_PIVOTS, math.ceil(math.sqrt(n_points) / 4)), seed)
+
+
+def sample_pivots(points: DataFrame, n_points: int, n_pivots: int, seed: int) -> np.ndarray:
+    """Up to `n_pivots` k-means centres of a seeded sample, of a size that depends on `n_pivots` alone."""
     if not n_points:
         return np.empty((0, 0))
-    n_pivots = min(MAX_PIVOTS, math.ceil(math.sqrt(n_points) / 4))
     drawn = points.select(seeded_fraction(seed, "cell_pos").alias("draw"), "vec")
     sample = drawn.where(F.col("draw") < n_pivots * SAMPLE_PER_PIVOT / n_points).toArrow().sort_by("draw")
     return learn_pivots(to_matrix(sample["vec"]), n_pivots)
@@ -138,52 +168,93 @@ def _measure(placed: DataFrame, pivots: np.ndarray, slice_rows: int) -> Buckets:
     return buckets
 
 
-def _search_at_home(
-    members: DataFrame, residents: DataFrame, buckets: Buckets, count: int, effort: float, shard_rows: int
+def _first_look(
+    placed: DataFrame, buckets: Buckets, count: int, n_seen: float, shard_rows: int, compared: Accumulator
 ) -> DataFrame:
-    """Each query with what it `found` in its own slice, its new `radius`, and the buckets `to_visit`."""
+    """The queries with what they `found` among `n_seen` members of their own slice, and their new `radius`.
+
+    The members come back too. In a slice that `is_divided`, they have a `patch` and its `centre`.
+    """
 
     def search(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = search_group(group, count)
+        visitors, members = _by_role(group)
+        meeting, is_divided = Meeting(visitors, members, count), len(members) > n_seen
+        if is_divided:
+            patches = Patches.learn(to_matrix(members["vec"]))
+            rows, columns, distances = meeting.among_nearby(patches, n_seen)
+            numbers, centres = patches.numbers, patches.centres[patches.numbers]
+        else:
+            rows, columns, distances = meeting.among_all()
+            numbers, centres = np.zeros(len(members), int), np.empty((len(members), 0))
+        compared.add(meeting.n_compared)
+
         lengths = np.bincount(rows, minlength=len(visitors))
         is_full, radii = lengths == count, visitors["radius"].to_numpy().copy()
         radii[is_full] = distances[np.cumsum(lengths)[is_full] - 1]
-        added = {
-            "radius": radii,
-            "found": to_lists(lengths, found),
-            "distances": to_lists(lengths, distances),
-            "to_visit": within_reach(to_matrix(visitors["vec"]), radii, group["bucket"][0].as_py(), buckets, effort),
-        }
-        return pa.table({name: visitors[name] for name in carried} | added)
-
-    carried = ["cell_pos", "vec", "bucket", "slice"]
-    results = "radius double, found array<bigint>, distances array<double>, to_visit array<int>"
-    groups = _meet(members, residents, buckets.residents / buckets.slices / shard_rows)
-    return groups.applyInArrow(search, schema_with(residents, carried, results))
-
+        found = to_lists(lengths, np.asarray(members["cell_pos"])[columns])
+        asked = _extended(visitors, radius=radii, found=found, distances=to_lists(lengths, distances))
+        indexed = _extended(members, patch=numbers, centre=to_vectors(centres))
+        # Every shard has the same members and patches; only the first reports them.
+        reported = indexed if group["shard"][0].as_py() == 0 else indexed[:0]
+        both = pa.concat_tables([asked, reported], promote_options="default")
+        return both.append_column("is_divided", pa.repeat(is_divided, len(both)))
+
+    added = """radius double, found array<bigint>, distances array<double>, patch bigint, centre array<double>,
+        is_divided boolean"""
+    shards = buckets.residents / buckets.slices / shard_rows
+    groups = _meet(placed.where("is_member"), placed.where("NOT is_member"), shards)
+    return groups.applyInArrow(search, schema_with(placed, _POINT, added))
+
+
+def _visit(
+    looked: DataFrame, buckets: Buckets, count: int, effort: Effort, shard_rows: int, compared: Accumulator
+) -> DataFrame:
+    """Rows (src, dst, distance) from all slices within each query's reach that it has not yet seen whole."""
 
-def _search_away(members: DataFrame, routed: DataFrame, buckets: Buckets, count: int, shard_rows: int) -> DataFrame:
-    """Rows (src, dst, distance) from every other slice of the buckets that each query has to visit."""
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, radii, homes = to_matrix(batch["vec"]), np.asarray(batch["radius"]), np.asarray(batch["bucket"])
+            routes = [
+                within_reach(vectors[own], radii[own], homes[own[0]], buckets, effort.border)
+                for own in np.split(np.arange(len(homes)), run_starts(homes)[1:])
+            ]
+            yield batch.append_column("to_visit", pa.concat_arrays(routes))
 
     def search(group: pa.Table) -> pa.Table:
-        visitors, rows, found, distances = search_group(group, count)
-        return pa.table({"src": visitors["cell_pos"].take(rows), "dst": found, "distance": distances})
-
+        visitors, members = _by_role(group)
+        meeting, numbers = Meeting(visitors, members, count), np.asarray(members["patch"])
+        if numbers.any() and math.isfinite(effort.reach):
+            rows, columns, distances = meeting.among_reached(Patches(to_matrix(members["vec"]), numbers), effort.reach)
+        else:
+            rows, columns, distances = meeting.among_all()
+        compared.add(meeting.n_compared)
+        ends = {"src": visitors["cell_pos"].take(rows), "dst": members["cell_pos"].take(columns)}
+        return pa.table(ends | {"distance": distances})
+
+    members = looked.where("is_member").select(*_POINT, "radius", "patch")
+    queries = looked.where("NOT is_member").select(*members.columns, "is_divided")
+    routed = queries.mapInArrow(route, schema_with(queries, queries.columns, "to_visit array<int>"))
     visits = routed.withColumnsRenamed({"bucket": "home", "slice": "home_slice"})
     visits = visits.withColumn("bucket", F.explode("to_visit"))
     demand = np.zeros(len(buckets.pivots))
     if buckets.residents.sum() > shard_rows:
         counted = visits.groupBy("bucket").count().toArrow()
         demand[np.asarray(counted["bucket"])] = counted["count"]
-    visitors = (
-        visits.withColumn("slice", _each_below(_per_bucket(buckets.slices)))
-        .where("bucket != home OR slice != home_slice")
-        .withColumn("is_member", F.lit(False))
-        .select(*members.columns)
-    )
+    visitors = visits.withColumn("slice", _each_below(_per_bucket(buckets.slices)))
+    visitors = visitors.where("is_divided OR bucket != home OR slice != home_slice").select(*members.columns)
     return _meet(members, visitors, demand / shard_rows).applyInArrow(search, LISTS)
 
 
+def _by_role(group: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A group's visitors and its members, both in an order that does not depend on the shuffle."""
+    group = group.sort_by("cell_pos")
+    return group.filter(pc.invert(group["is_member"])), group.filter(group["is_member"])
+
+
+def _extended(points: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table({name: points[name] for name in _POINT} | columns)
+
+
 def _meet(members: DataFrame, visitors: DataFrame, shards: np.ndarray) -> GroupedData:
     """Group each slice's members with one shard of its visitors, given the shards needed per bucket."""
     n_shards = _per_bucket(np.maximum(np.ceil(shards), 1).astype(int))

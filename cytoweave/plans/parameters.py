@@ -56,34 +56,39 @@ class Pca:
 
 @dataclass(frozen=True, kw_only=True)
 class Neighbors:
-    """`n_neighbors` counts the cell itself. An `effort` of 1 is exact; the default finds about 99%."""
+    """`n_neighbors` counts the cell itself. `recall` is the share of true neighbours to find; 1 is exact."""
 
     n_neighbors: int
     flavor: str
     seed: int
-    effort: float = 0.6
+    recall: float = 0.98
 
     def __post_init__(self):
         require_integer("n_neighbors", self.n_neighbors, 2)
         require_choice("the weight flavor", self.flavor, WEIGHTINGS)
         require_integer("seed", self.seed, 0)
-        require_number("effort", self.effort, 0.01, 1)
+        require_number("recall", self.recall, 0.5, 1)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Cluster:
-    """The 'standard' flavor always optimises 'RBConfiguration'; 'configurable' optimises `objective`."""
+    """The 'standard' flavor always optimises 'RBConfiguration'; 'configurable' optimises `objective`.
+
+    Without `passes`, the objective's own number of passes is made.
+    """
 
     flavor: str
     resolution: float
     seed: int
     objective: str = "RBConfiguration"
+    passes: int | None = None
 
     def __post_init__(self):
         require_choice("the clustering flavor", self.flavor, CLUSTER_FLAVORS)
         require_choice("objective", self.objective, OBJECTIVES)
         require_number("resolution", self.resolution, 0)
         require_integer("seed", self.seed, 0)
+        require_integer("passes", 1 if self.passes is None else self.passes, 1)
         if self.effective_objective == "Modularity" and self.resolution != 1:
             warnings.warn(f"'Modularity' has no resolution, so {self.resolution} is ignored", stacklevel=3)
 

@@ -17,7 +17,7 @@ from cytoweave.operators.alignment import rank_on_raw_counts, unmatched
 from cytoweave.operators.clusters import cluster_cells
 from cytoweave.operators.edges import both_directions
 from cytoweave.operators.gene_stats import top_genes
-from cytoweave.operators.neighbors import nearest_neighbors
+from cytoweave.operators.neighbors import search_neighbors
 from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.pca import SOLVERS, PcaModel, fit_pca, project
 from cytoweave.operators.reshape import take_genes
@@ -39,7 +39,7 @@ TOOL = "cytoweave"
 OWN_TOOL = {TOOL: SOLVERS}
 
 
-def _stage(job: Callable[..., Output]) -> Callable[..., Output]:
+def stage(job: Callable[..., Output]) -> Callable[..., Output]:
     """A stage leaves nothing behind but its output: its intermediate tables go when it ends."""
 
     @wraps(job)
@@ -50,7 +50,7 @@ def _stage(job: Callable[..., Output]) -> Callable[..., Output]:
     return scoped
 
 
-@_stage
+@stage
 def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters: Normalize) -> Output:
     """Publish `<name>_normalized`: the log matrix of the listed cells, in the order of the list.
 
@@ -72,7 +72,7 @@ def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters:
     return draft.publish(**run.recipe(parameters))
 
 
-@_stage
+@stage
 def select_stage(
     run: Run, source: CellMatrix | StoredMatrix, parameters: Select, raw: RawCounts | None = None
 ) -> Output:
@@ -108,7 +108,7 @@ def select_stage(
     return draft.publish(**run.recipe(parameters))
 
 
-@_stage
+@stage
 def pca_stage(run: Run, source: CellMatrix | StoredMatrix, parameters: Pca) -> Output:
     """Publish `<name>_loadings` and `<name>_pcas`, and log the phases in `<name>_phases`.
 
@@ -179,19 +179,21 @@ def validation_stage(run: Run, results: DataFrame, tools: validation.Tools = val
     return draft.publish(status_code=worst["status_code"] or validation.VALID)
 
 
-@_stage
+@stage
 def neighbors_stage(run: Run, source: DataFrame | EmbeddingText, parameters: Neighbors) -> Output:
     """Publish `<name>_neighbors` from embedding text or from stored points (cell_pos, cell_id, vec).
 
     It holds the `cells`, ordered by cell_pos, the directed `distances` and the symmetric `weights`.
+    The fact `recall` is the share of true neighbours found for a sample of the cells.
     """
     draft = run.draft("neighbors")
     points = materialize(source.points()) if isinstance(source, EmbeddingText) else source
 
     def write_graphs() -> None:
         count = parameters.n_neighbors - 1
-        lists = nearest_neighbors(points, points, count, seed=parameters.seed, effort=parameters.effort)
-        draft.write("distances", lists)
+        search = search_neighbors(points, points, count, recall=parameters.recall, seed=parameters.seed)
+        draft.write("distances", search.lists)
+        draft.facts["recall"] = search.recall
         _write_weights(draft, parameters)
 
     def write_cells() -> None:
@@ -203,13 +205,13 @@ def neighbors_stage(run: Run, source: DataFrame | EmbeddingText, parameters: Nei
     return draft.publish(**run.recipe(parameters))
 
 
-@_stage
+@stage
 def reweight_stage(run: Run, graph: Output, parameters: Neighbors) -> Output:
     """Publish `<name>_neighbors` with another flavor of weights, reusing a finished search."""
     draft = run.draft("neighbors")
     draft.write_all(cells=graph.read("cells"), distances=graph.read("distances"))
     _write_weights(draft, parameters)
-    return draft.publish(**run.recipe(parameters))
+    return draft.publish(recall=graph.facts.get("recall"), **run.recipe(parameters))
 
 
 def read_graph(graph: Output) -> tuple[DataFrame, DataFrame]:
@@ -217,22 +219,24 @@ def read_graph(graph: Output) -> tuple[DataFrame, DataFrame]:
     return graph.read("cells"), graph.read("weights").where("src < dst")
 
 
-@_stage
+@stage
 def cluster_stage(run: Run, cells: DataFrame, edges: DataFrame, parameters: Cluster) -> Output:
-    """Publish `<name>_clusters`: the tab-separated `text` of every cell's label, in cell order."""
+    """Publish `<name>_clusters`: every cell's label, as the table `labels` and as tab-separated `text` in order."""
     labelled = cluster_cells(
         cells.select("cell_pos", "cell_id"),
         edges,
         objective=parameters.effective_objective,
         resolution=float(parameters.resolution),
         seed=parameters.seed,
+        passes=parameters.passes,
     )
     return publish_clusters(run, labelled, parameters)
 
 
 def publish_clusters(run: Run, labelled: DataFrame, parameters: Cluster) -> Output:
     draft = run.draft("clusters")
-    draft.write_tsv("text", labelled.orderBy("cell_pos").select("cell_id", "cluster"))
+    draft.write("labels", labelled.select("cell_pos", "cell_id", "cluster"))
+    draft.write_tsv("text", draft.read("labels").orderBy("cell_pos").select("cell_id", "cluster"))
     return draft.publish(**run.recipe(parameters))
 
 

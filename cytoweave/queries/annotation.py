@@ -16,6 +16,9 @@ from cytoweave.sources.raw_counts import read_cells
 
 N_VOTERS = 15
 
+# One wrong voter can turn a close vote, so voters are searched with more care than graph neighbours.
+VOTER_RECALL = 0.99
+
 
 def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well the curated types and the sorter's gates agree, overall and within each sample."""
@@ -30,11 +33,11 @@ def spread_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spreading.spread_labels(*stored_graph(spark, folder), "cell_type").withColumnRenamed("cell_pos", "cell_idx")
 
 
-def transfer_labels(spark: SparkSession, folder: str) -> DataFrame:
+def transfer_labels(spark: SparkSession, folder: str, recall: float = VOTER_RECALL) -> DataFrame:
     """Annotate all other embedded cells by a vote of their nearest established, annotated cells."""
     points = annotated_points(spark, folder)
     is_voter = F.col("is_established") & F.col("cell_type").isNotNull()
-    voted = vote_of_neighbors(points.where(~is_voter), points.where(is_voter), "cell_type", N_VOTERS)
+    voted = vote_of_neighbors(points.where(~is_voter), points.where(is_voter), "cell_type", N_VOTERS, recall)
     return voted.selectExpr("cell_id", "winner AS predicted_type", "share AS vote_share")
 
 

@@ -48,7 +48,9 @@ def test_adding_cells_gives_the_graph_of_all_cells(spark, tables):
         (ids[src], ids[dst], rank, distance, not {ids[src], ids[dst]} <= old)
         for src, dst, distance, rank in brute_force.neighbor_lists(vectors, 14)
     ]
-    assert tuples(embeddings.knn_add_cells(spark, tables.folder)) == sorted(expected)
+    assert tuples(embeddings.knn_add_cells(spark, tables.folder, recall=1)) == sorted(expected)
+    listings = tuples(embeddings.knn_add_cells(spark, tables.folder), "cell_id", "neighbor_id", "distance")
+    assert recall_of(listings, tables, 14) >= 0.98
 
 
 def test_transferred_labels_equal_the_exact_vote(spark, tables):
@@ -62,7 +64,9 @@ def test_transferred_labels_equal_the_exact_vote(spark, tables):
             votes = Counter(types[ids[voters[number]]] for number in nearest)
             most, winner = min((-n, label) for label, n in votes.items())
             expected.append((cell_id, winner, -most / len(nearest)))
-    assert tuples(annotation.transfer_labels(spark, tables.folder)) == sorted(expected)
+    assert tuples(annotation.transfer_labels(spark, tables.folder, recall=1)) == sorted(expected)
+    approximate = tuples(annotation.transfer_labels(spark, tables.folder))
+    assert np.mean([mine[:2] == theirs[:2] for mine, theirs in zip(approximate, sorted(expected), strict=True)]) >= 0.99
 
 
 def test_kmeans_is_converged_and_cheap(spark, tables):

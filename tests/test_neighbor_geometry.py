@@ -1,12 +1,14 @@
 """The shortcuts of the neighbour search never lose a neighbour, at any scale of coordinates."""
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cytoweave.functions.arrow import to_vectors
-from cytoweave.operators.neighbor_geometry import Buckets, learn_pivots, nearest_pivots, search_group, within_reach
+from cytoweave.operators.neighbor_geometry import Buckets, Meeting, Patches, learn_pivots, nearest_pivots, within_reach
 from tests.brute_force import neighbor_lists
 
 repeatable = settings(max_examples=200, deadline=None, derandomize=True)
@@ -30,9 +32,19 @@ def clumps(draw):
 def test_screening_in_single_precision_is_exact(vectors, knows_radius):
     expected = [row[:3] for row in neighbor_lists(vectors, 5)]
     radii = [row[2] if knows_radius else np.inf for row in expected[4::5]]
-    points = {"cell_pos": np.arange(80), "vec": to_vectors(vectors), "radius": radii}
-    group = pa.concat_tables(pa.table(points | {"is_member": [role] * 80}) for role in (True, False))
-    assert list(zip(*search_group(group, 5)[1:])) == expected
+    points = pa.table({"cell_pos": np.arange(80), "vec": to_vectors(vectors), "radius": radii})
+    meeting, patches = Meeting(points, points, 5), Patches.learn(vectors)
+    assert list(zip(*meeting.among_all())) == list(zip(*meeting.among_nearby(patches, 80))) == expected
+
+
+def test_a_visitor_finds_the_nearest_members_of_exactly_the_patches_in_its_reach():
+    vectors = np.random.default_rng(0).normal(size=(400, 3))
+    points = pa.table({"cell_pos": range(400), "vec": to_vectors(vectors), "radius": [0.8] * 400})
+    patches = Patches.learn(vectors)
+    in_reach = np.linalg.norm(vectors[:, None] - patches.centres[patches.numbers], axis=2) <= 0.9 * 0.8
+    allowed = [row[:3] for row in neighbor_lists(vectors, 399) if in_reach[row[:2]] and row[2] <= 0.8]
+    expected = [row for src, own in groupby(allowed, lambda row: row[0]) for row in list(own)[:5]]
+    assert list(zip(*Meeting(points, points, 5).among_reached(patches, 0.9))) == expected
 
 
 @repeatable

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cytoweave.operators import matching
+from cytoweave.operators import centres, matching, neighbor_recall, weights
 from cytoweave.operators.centres import group_centres, with_kmeans_groups, with_nearest_centre, with_silhouette
-from cytoweave.operators.neighbors import measure_recall, nearest_neighbors
+from cytoweave.operators.neighbors import nearest_neighbors, search_neighbors
 from cytoweave.operators.weights import WEIGHTINGS
+from cytoweave.sources.scratch import materialize
 from tests import brute_force
 from tests.support import edges_frame, points_frame, tuples
 
@@ -34,17 +35,48 @@ def test_search_is_exact_also_in_slices_and_shards(spark, name):
     assert tuples(nearest_neighbors(points, points, 6, slice_rows=20)) == sorted(brute_force.neighbor_lists(vectors, 6))
 
 
-def test_reduced_effort_fills_every_list_repeatably_and_its_recall_is_measured(spark):
+def true_recall(found, vectors, count):
+    limits = {src: distance for src, _, distance, _ in brute_force.neighbor_lists(vectors, count)}
+    return np.mean([distance <= limits[src] for src, _, distance, _ in found])
+
+
+def test_an_approximate_search_fills_every_list_repeatably_and_measures_its_recall(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 8))
     points = points_frame(spark, vectors)
-    lists = nearest_neighbors(points, points, 10, seed=3, effort=0.15)
-    found, shuffled = tuples(lists), points.repartition(5, F.rand(0))
-    assert found == tuples(nearest_neighbors(shuffled, shuffled, 10, seed=3, effort=0.15))
-    assert len(found) == 15_000
-    recall = len({row[:2] for row in found} & {row[:2] for row in brute_force.neighbor_lists(vectors, 10)}) / len(found)
-    assert 0.7 < recall < 0.99
-    report = measure_recall(points, lists, 10, sample_size=400, seed=0).first()
-    assert report["recall"] == pytest.approx(recall, abs=0.03)
+    search, shuffled = search_neighbors(points, points, 10, seed=3, recall=0.7), points.repartition(5, F.rand(0))
+    found = tuples(search.lists)
+    assert found == tuples(nearest_neighbors(shuffled, shuffled, 10, seed=3, recall=0.7))
+    assert len({row[:2] for row in found}) == len(found) == 15_000
+    assert 0.7 < true_recall(found, vectors, 10) < 0.99
+    assert search.recall == pytest.approx(true_recall(found, vectors, 10), abs=0.03)
+
+
+@pytest.mark.parametrize("name", ["a third are copies", "far outliers", "fewer than a list"])
+def test_patches_keep_the_recall_on_awkward_points(spark, monkeypatch, name):
+    monkeypatch.setattr("cytoweave.operators.neighbors.FIRST_LOOK", 1)
+    vectors = point_sets()[name]
+    points = points_frame(spark, vectors)
+    found = tuples(nearest_neighbors(points, points, 6, recall=0.95, slice_rows=80))
+    assert len({row[:2] for row in found}) == len(found) == len(vectors) * min(6, len(vectors) - 1)
+    assert true_recall(found, vectors, 6) >= 0.95
+
+
+def test_the_effort_is_raised_while_the_recall_is_short(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_recall, "_SAFETY", 8)
+    points = points_frame(spark, np.random.default_rng(1).normal(size=(800, 8)))
+    assert search_neighbors(points, points, 10, recall=0.98).recall >= 0.98
+
+
+def test_ten_times_the_points_cost_at_most_three_times_the_comparisons_per_query(spark):
+    rng = np.random.default_rng(0)
+    populations = 10 * rng.normal(size=(12, 20))
+    searches = []
+    for n_points in (10_000, 100_000):
+        vectors = populations[np.arange(n_points) % 12] + rng.normal(size=(n_points, 20))
+        points = materialize(points_frame(spark, vectors))
+        searches.append(search_neighbors(points.where("cell_pos % 25 = 0"), points, 14, recall=0.9))
+    assert min(search.recall for search in searches) >= 0.9
+    assert searches[1].comparisons_per_query <= 3 * searches[0].comparisons_per_query
 
 
 @pytest.mark.parametrize("row_limit", [1000, 5], ids=["in rows", "by aggregation"])
@@ -62,9 +94,17 @@ def test_weights_of_short_long_tied_and_zero_lists(spark, flavor, row_limit):
         [1.0, 1.000000001, 1.000000002, 50.0, 60.0, 70.0, 80.0],
     ]
     listings = [(src, dst + (dst >= src), float(d)) for src, own in enumerate(lists) for dst, d in enumerate(own)]
-    weights = WEIGHTINGS[flavor](edges_frame(spark, listings, "distance"), row_limit=row_limit)
+    found = WEIGHTINGS[flavor](edges_frame(spark, listings, "distance"), row_limit=row_limit)
     expected = brute_force.WEIGHTINGS[flavor](listings)
-    assert {row[:2]: row[2] for row in tuples(weights)} == pytest.approx(expected, abs=1e-10)
+    assert {row[:2]: row[2] for row in tuples(found)} == pytest.approx(expected, abs=1e-10)
+
+
+@pytest.mark.parametrize("row_limit", [1000, 2], ids=["in rows", "by aggregation"])
+def test_unsettled_kernel_widths_are_an_error(spark, monkeypatch, row_limit):
+    monkeypatch.setattr(weights, "NEWTON_STEPS", 1)
+    lists = edges_frame(spark, [(0, dst, float(dst**2)) for dst in range(1, 9)], "distance")
+    with pytest.raises(Exception, match="has not settled"):
+        weights.fuzzy_weights(lists, row_limit=row_limit).collect()
 
 
 def labelled(spark, vectors, labels):
@@ -100,3 +140,12 @@ def test_kmeans_repeats_on_any_split_and_copes_with_few_distinct_points(spark):
     grouped = with_kmeans_groups(points_frame(spark, [[0], [0], [4]]), 5, seed=0)
     groups = [group for _, group in tuples(grouped, "cell_pos", "group")]
     assert groups[0] == groups[1] != groups[2]
+
+
+def test_kmeans_goes_on_until_its_cost_has_settled(spark, monkeypatch):
+    monkeypatch.setattr(centres, "KMEANS_ITERATIONS", 1)
+    vectors = np.random.default_rng(0).normal(size=(120, 2))
+    grouped = with_kmeans_groups(points_frame(spark, vectors), 4, seed=0)
+    groups = np.array([group for _, group in tuples(grouped, "cell_pos", "group")])
+    squared = brute_force.all_distances([vectors[groups == group].mean(axis=0) for group in range(4)], vectors) ** 2
+    assert squared.min(axis=0).sum() >= (1 - centres.KMEANS_TOLERANCE) * squared[groups, range(120)].sum()
