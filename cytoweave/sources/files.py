@@ -25,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden and marker files; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    names = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -44,15 +57,30 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very process has made under a fresh token."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove that folder again on leaving."""
     path = _make_scratch_folder(spark, parent)
-    system, location = _locate(spark, path)
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_own(spark, path)
+
+
+def put_in_place(spark: SparkSession, staged: str, target: str) -> None:
+    """Make a staged file the new content of the file `target`, in one step where the file system can."""
+    hadoop, (system, destination) = spark._jvm.org.apache.hadoop.fs, _locate(spark, target)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(hadoop.Path(staged)), system.makeQualified(destination), options)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -9,6 +9,10 @@ them. Readers follow the highest number:
 
 A rerun therefore replaces the output without touching the earlier files, and a job that stops
 halfway leaves the earlier version readable and nothing that could be mistaken for a result.
+
+A table that grows gets one more part per version. Small parts are merged as soon as they outweigh an
+earlier one, so a table has logarithmically many parts and each row is rewritten logarithmically often.
+Parts are sorted by their key, which lets a lookup skip the row groups that hold none of its keys.
 """
 
 import json
@@ -27,8 +31,8 @@ from cytoweave.sources.scratch import write_measured
 
 log = logging.getLogger(__name__)
 
-# An upserted table is rewritten as one part once it has this many.
-MAX_PARTS = 16
+# A lookup names up to this many keys to the scan, and otherwise their range.
+LISTED_KEYS = 200
 
 _MANIFESTS = "_versions"
 _WRITTEN_IN = "_written_in"
@@ -60,7 +64,16 @@ class Output:
         Of rows upserted under the same key the latest counts. The first part holds most of an upserted
         table, so it is only filtered, and just the later parts are sorted out among themselves.
         """
-        entry, (first, *later) = self.tables[table], self.folders(table)
+        return self._read_parts(table, *self.folders(table), keys=keys)
+
+    def superseded_folders(self) -> list[str]:
+        """The tables below this output that this version does not use, unfinished drafts included."""
+        versions = [files.join(self.path, token) for token in files.list_names(self.spark, self.path)]
+        found = {files.join(folder, table) for folder in versions for table in files.list_names(self.spark, folder)}
+        return sorted(found.difference(*map(self.folders, self.tables)))
+
+    def _read_parts(self, table: str, first: str, *later: str, keys: DataFrame | None = None) -> DataFrame:
+        entry, may_match = self.tables[table], None if keys is None else _may_be_among(keys)
         schema, key = StructType.fromJson(entry["schema"]), entry["key"]
 
         def scan(*folders: str) -> DataFrame:
@@ -68,7 +81,9 @@ class Output:
                 rows = text.read_tsv(self.spark, list(folders), schema)
             else:
                 rows = self.spark.read.load(list(folders), entry["format"], schema)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*schema.names)
+            if keys is None:
+                return rows
+            return rows.where(may_match).join(keys, keys.columns, "left_semi").select(*schema.names)
 
         if not key or not later:
             return scan(first, *later).drop(_WRITTEN_IN)
@@ -124,18 +139,22 @@ class Draft(Output):
         if n_rows:
             log.warning("%s: %d input rows are listed in the table %s", self.path, n_rows, table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(self._target(table))
-        self._record(table, rows, earlier=self._parts(table))
+    def append(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows to a table. `order` names the columns by which they will be looked up."""
+        kept, merged = self._split_for_merge(table)
+        if merged:
+            rows = rows.unionByName(self._read_parts(table, *merged))
+        _laid_out(rows, order, is_merge=bool(merged)).write.parquet(self._target(table))
+        self._record(table, rows, earlier=kept)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by `key`, at the cost of writing only those rows."""
-        earlier = self._parts(table)
-        if len(earlier) >= MAX_PARTS:
-            rows, earlier = rows.unionByName(_without(self.read(table), rows, key)), []
+        """Insert or replace rows by `key`."""
+        kept, merged = self._split_for_merge(table)
+        if merged:
+            rows = rows.unionByName(_without(self._read_parts(table, *merged), rows, key))
         rows = rows.withColumn(_WRITTEN_IN, F.lit(self.number))
-        rows.write.parquet(self._target(table))
-        self._record(table, rows, earlier=earlier, key=key)
+        _laid_out(rows, key, is_merge=bool(merged)).write.parquet(self._target(table))
+        self._record(table, rows, earlier=kept, key=key)
 
     def publish(self, **facts: Any) -> Output:
         """Make this version current. Fails if another writer has published since it was begun."""
@@ -148,8 +167,13 @@ class Draft(Output):
     def _target(self, table: str) -> str:
         return files.join(self.folder, table)
 
-    def _parts(self, table: str) -> list[str]:
-        return self.tables[table]["parts"] if table in self.tables else []
+    def _split_for_merge(self, table: str) -> tuple[list[str], list[str]]:
+        """The parts that stay, and the folders of the others: from the first that later ones outweigh twice."""
+        if table not in self.tables:
+            return [], []
+        sizes = [files.size_of(self.spark, folder) for folder in self.folders(table)]
+        first = next((place for place, size in enumerate(sizes) if 2 * size <= sum(sizes[place + 1 :])), len(sizes))
+        return self.tables[table]["parts"][:first], self.folders(table)[first:]
 
     def _record(
         self,
@@ -185,6 +209,22 @@ def open_output(spark: SparkSession, path: str) -> Output:
     return output
 
 
+def _laid_out(rows: DataFrame, order: Sequence[str], is_merge: bool) -> DataFrame:
+    """New rows are only sorted where they are. A merge also deals them out to files of even size, by range."""
+    if is_merge:
+        return rows.orderBy(*order) if order else rows.hint("rebalance")
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _may_be_among(keys: DataFrame) -> Column:
+    """A condition on the first key column that all `keys` meet and that a Parquet scan can push down."""
+    name = keys.columns[0]
+    listed = [value for (value,) in keys.select(name).distinct().take(LISTED_KEYS + 1)]
+    if len(listed) <= LISTED_KEYS:
+        return F.col(name).isin(listed)
+    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+
+
 def _without(rows: DataFrame, replacements: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key, nulls included, is not among the replacements."""
     replaced = replacements.select(*[F.col(name).alias(f"_replaced_{name}") for name in key])

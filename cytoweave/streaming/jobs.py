@@ -14,14 +14,15 @@ from cytoweave.operators.centres import with_nearest_centre
 from cytoweave.operators.count_audit import daily_totals
 from cytoweave.operators.dispersion import rank_sums, unlogged_sums
 from cytoweave.operators.gene_stats import add_sums
-from cytoweave.operators.pca import partial_moments
+from cytoweave.operators.moments import partial_moments
 from cytoweave.operators.phase_times import PHASE_KEY, pair_phases
-from cytoweave.operators.validation import with_errors
+from cytoweave.operators.validation import KNOWN_TOOLS, Tools, with_errors
 from cytoweave.plans.incremental import add_counts
 from cytoweave.session import concurrently
 from cytoweave.sources.embedding import EmbeddingText
 from cytoweave.sources.outputs import Draft
 from cytoweave.sources.raw_counts import RawCounts
+from cytoweave.sources.scratch import materialize
 from cytoweave.sources.stored_matrix import StoredMatrix
 from cytoweave.streaming.sink import maintain
 
@@ -73,7 +74,7 @@ def track_pca_moments(arriving: StoredMatrix, path: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         stored = replace(arriving, cells=batch)
-        moments = add_partials(_with_stored(partial_moments(stored.sound()), draft, "moments"))
+        moments = add_partials(_with_stored(partial_moments(stored.sound().materialized()), draft, "moments"))
         concurrently(
             draft.spark,
             lambda: draft.write("moments", moments),
@@ -88,7 +89,7 @@ def assign_arrivals(arriving: EmbeddingText, centres: DataFrame, path: str) -> D
 
     def update(batch: DataFrame, draft: Draft) -> None:
         text = replace(arriving, lines=batch)
-        points = text.points()
+        points = materialize(text.points())
         if "assignments" in draft.tables:
             standing = draft.read("assignments", points.select("cell_id")).selectExpr("cell_id", "cell_pos AS standing")
             points = points.join(standing, "cell_id", "left").where("standing IS NULL OR cell_pos < standing")
@@ -102,7 +103,7 @@ def assign_arrivals(arriving: EmbeddingText, centres: DataFrame, path: str) -> D
     return maintain(arriving.lines, path, update)
 
 
-def route_pca_results(arriving: DataFrame, path: str) -> DataStreamWriter:
+def route_pca_results(arriving: DataFrame, path: str, tools: Tools = KNOWN_TOOLS) -> DataStreamWriter:
     """Sort PCA results into `accepted` and `rejected`, and keep a `tally` per tool and broken rule."""
 
     def update(checked: DataFrame, draft: Draft) -> None:
@@ -131,7 +132,7 @@ def route_pca_results(arriving: DataFrame, path: str) -> DataStreamWriter:
             lambda: draft.write("tally", tally),
         )
 
-    return maintain(with_errors(arriving), path, update)
+    return maintain(with_errors(arriving, tools), path, update)
 
 
 def track_phases(arriving: DataFrame, path: str) -> DataStreamWriter:
@@ -143,17 +144,16 @@ def track_phases(arriving: DataFrame, path: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         events = batch.where(F.col("mark").isin("start", "end")).select(*PHASE_KEY, "mark", "ts").distinct()
-        touched = events.select(*PHASE_KEY).distinct()
-        history = _with_stored(events, draft, "events").join(touched, PHASE_KEY, "left_semi")
+        history = _with_stored(events, draft, "events", keys=events.select(*PHASE_KEY).distinct())
         phases = pair_phases(history.withColumn("attrs", F.lit(None).cast("string"))).drop("attrs")
         concurrently(
             draft.spark,
-            lambda: draft.append("events", events),
+            lambda: draft.append("events", events, order=PHASE_KEY),
             lambda: draft.upsert("phases", phases, key=PHASE_KEY),
         )
 
     return maintain(arriving, path, update)
 
 
-def _with_stored(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
-    return rows.unionByName(draft.read(table)) if table in draft.tables else rows
+def _with_stored(rows: DataFrame, draft: Draft, table: str, keys: DataFrame | None = None) -> DataFrame:
+    return rows.unionByName(draft.read(table, keys)) if table in draft.tables else rows

@@ -1,5 +1,6 @@
 """Apply a stream to a published output exactly once."""
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,31 @@ from cytoweave.sources import files
 from cytoweave.sources.outputs import Draft
 from cytoweave.sources.scratch import scratch_scope
 
+# The tables of this many latest versions stay, for readers that are still at work on them.
+KEPT_VERSIONS = 8
+
+
+class Pruner:
+    """Removes the tables that this process has written once none of the latest versions uses them.
+
+    What earlier processes left behind is never touched; `Output.superseded_folders` lists that.
+    """
+
+    def __init__(self, kept_versions: int = KEPT_VERSIONS):
+        self._in_use = deque(maxlen=kept_versions)
+        self._own: dict[str, set[str]] = {}
+
+    def after_publishing(self, draft: Draft) -> None:
+        self._in_use.append({folder for table in draft.tables for folder in draft.folders(table)})
+        self._own[draft.folder] = {files.join(draft.folder, table) for table in draft.tables} & self._in_use[-1]
+        for version, tables in list(self._own.items()):
+            unused = tables.difference(*self._in_use)
+            tables -= unused
+            for folder in unused if tables else [version]:
+                files.remove_own(draft.spark, folder)
+            if not tables:
+                del self._own[version]
+
 
 def maintain(stream: DataFrame, path: str, update: Callable[[DataFrame, Draft], None]) -> DataStreamWriter:
     """A writer, ready for a trigger and `start`, that publishes one version of `path` per batch.
@@ -17,6 +43,7 @@ def maintain(stream: DataFrame, path: str, update: Callable[[DataFrame, Draft],
     Spark may offer that batch again; the number shows that it is already in. The stream's checkpoint
     lies inside the output, because batch numbers mean nothing without it.
     """
+    pruner = Pruner()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(stream.sparkSession, path, extend=True)
@@ -24,5 +51,6 @@ def maintain(stream: DataFrame, path: str, update: Callable[[DataFrame, Draft],
             with scratch_scope(draft.spark):
                 update(batch, draft)
             draft.publish(batch_id=batch_id)
+            pruner.after_publishing(draft)
 
     return stream.writeStream.option("checkpointLocation", files.join(path, "_stream")).foreachBatch(apply)
