@@ -1,6 +1,6 @@
 """From chat event logs to training text with a loss mask, by built-in functions only.
 
-An event is a row (conv_id, turn, message_id, seq, kind, role, text). `turn` is the message's place in its
+An event is a row (conv_id, turn, message_id, seq, kind, role, text). `turn` orders the messages of a
 conversation, and `seq` orders the events. The kinds are:
 
     message      starts a message with this text
@@ -9,8 +9,9 @@ conversation, and `seq` orders the events. The kinds are:
     regenerate   discards the answer so far and starts again with this text
     delete       withdraws it, until it is started or edited again
 
-The log is shuffled once, by conversation. A conversation is cut into parts of `turns_per_part` turns,
-which are folded and rendered independently, so an endless one is spread over many tasks and records.
+The log is shuffled once, by conversation, and each record holds at most `turns_per_part` turns. Conversations
+with too many events for one task give the same records by another plan: their messages are folded one
+by one, without their superseded events, and numbered in range partitions.
 
 Events that are delivered twice count once, and those of a null or unknown kind are ignored. A null `seq`
 is earliest; at equal `seq` a delta comes last, and then kind and text decide. A null text or role is
@@ -20,6 +21,7 @@ without a turn come last.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +29,17 @@ from pyspark.sql import functions as F
 from cytoweave.arguments import require_integer
 from cytoweave.functions.arrays import let
 from cytoweave.llm.documents import or_blank
+from cytoweave.operators.joins import as_lookup, look_up
+from cytoweave.operators.ordering import number_within
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
 
+# The most events of one conversation that meet in a task.
+TASK_EVENTS = 100_000
+
+_MESSAGE = ["conv_id", "turn", "message_id"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -93,38 +102,67 @@ def format_chats(
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Fold an event log and render its conversations; see `render_chats` for the result."""
-    return render_chats(fold_events(events, turns_per_part), template, loss_roles)
+    require_integer("turns_per_part", turns_per_part, 1)
+    rendered = [render_chats(messages, template, loss_roles, turns_per_part) for messages in _fold_by_size(events)]
+    return reduce(DataFrame.union, rendered)
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The messages that stand at the end of the log: (conv_id, part, turn, message_id, role, text)."""
-    require_integer("turns_per_part", turns_per_part, 1)
-    event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", or_blank("text").alias("text"), "role")
-    log = events.where(F.col("kind").isin(*KINDS)).select(
-        "conv_id", F.expr(f"turn DIV {turns_per_part}").alias("part"), "turn", "message_id", event.alias("event")
-    )
-    message = ["conv_id", "part", "turn", "message_id"]
-    histories = log.repartition("conv_id", "part").groupBy(*message)
-    histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
+def fold_events(events: DataFrame) -> DataFrame:
+    """The messages that stand at the end of the log: (conv_id, turn, message_id, role, text, place from 0)."""
+    return reduce(DataFrame.unionByName, _fold_by_size(events))
+
 
+def _fold_by_size(events: DataFrame) -> list[DataFrame]:
+    """The messages of the ordinary conversations, and those of the endless ones if there are any."""
+    event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", or_blank("text").alias("text"), "role")
+    log = events.where(F.col("kind").isin(*KINDS)).select(*_MESSAGE, event.alias("event"))
+    sizes = log.groupBy(F.col("conv_id").alias("endless_id")).count()
+    endless, is_endless = as_lookup(sizes.where(F.col("count") > TASK_EVENTS)), F.expr("conv_id <=> endless_id")
+    order = [F.col("turn").asc_nulls_last(), "role", "text", "message_id"]
+    ordinary = _fold(log.join(endless, is_endless, "left_anti").repartition("conv_id"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("bigint") - 1
+    if endless.isEmpty():
+        return [ordinary.withColumn("place", place)]
+    others = _fold(_without_superseded(log.join(endless, is_endless, "left_semi")))
+    return [ordinary.withColumn("place", place), number_within(others, ["conv_id"], order, "place").drop("group_size")]
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    """A message is its last event that is no delta, and the deltas after it, with the last role that was named."""
+    histories = log.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set("event")).alias("history"))
     restart = F.array_max(F.transform("history", lambda step, index: F.when(step.appends, 0).otherwise(index)))
     folded = histories.withColumn("standing", F.slice("history", restart + 1, F.size("history")))
     last_role = F.try_element_at(F.array_compact("history.role"), F.lit(-1))
     return folded.where(F.col("standing")[0]["kind"] != "delete").select(
-        *message, or_blank(last_role).alias("role"), F.concat_ws("", "standing.text").alias("text")
+        *_MESSAGE, or_blank(last_role).alias("role"), F.concat_ws("", "standing.text").alias("text")
+    )
+
+
+def _without_superseded(log: DataFrame) -> DataFrame:
+    """Only the events that `_fold` would use, so that a message edited without end is still a small group."""
+    keyed, event = log.withColumn("message", F.struct(*_MESSAGE)), F.col("event")
+    marks = keyed.groupBy("message").agg(
+        F.max(F.when(~event.appends, event)).alias("restart"),
+        F.max(F.when(event.role.isNotNull(), event)).alias("named"),
     )
+    marked = look_up(keyed.distinct(), marks, "message", "event")
+    return marked.where("restart IS NULL OR event >= restart OR event = named")
 
 
 def render_chats(
-    messages: DataFrame, template: Template = Template(), loss_roles: Collection[str] = ("assistant",)
+    messages: DataFrame,
+    template: Template = Template(),
+    loss_roles: Collection[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Rows (conv_id, part, n_turns, text, loss_spans); a conversation is its parts in order, the null part last.
+    """From (conv_id, place, role, text) to rows (conv_id, part, n_turns, text, loss_spans), with parts from 0.
 
     The spans (start, end) count code points from 0, end excluded, and cover the texts of `loss_roles`.
     """
-    head = F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end))
-    turns = messages.withColumns({"head": head, "body": template.escape("text")})
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text", "message_id")
+    head = F.concat(F.lit(template.turn_start), template.escape(or_blank("role")), F.lit(template.role_end))
+    part = F.expr(f"place DIV {turns_per_part}")
+    turns = messages.withColumns({"part": part, "head": head, "body": template.escape(or_blank("text"))})
+    in_order = Window.partitionBy("conv_id", "part").orderBy("place")
     length = F.length("head") + F.length("body") + len(template.turn_end)
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.turn_end)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

@@ -80,7 +80,7 @@ def predict_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     A null or empty text has no tokens and is scored as a text without markers.
     """
     worded = docs.select(document_key().alias("key"), words_of("text").alias("words"))
-    worded = worded.select("key", F.size("words").cast("bigint").alias("n_tokens"), F.array_distinct("words").alias("words"))
+    worded = worded.withColumns({"n_tokens": F.size("words").cast("bigint"), "words": F.array_distinct("words")})
     present = worded.select("key", "n_tokens", F.posexplode_outer("words").alias("place", "word"))
     opens_row = or_zero("place") == 0
     marked = present.join(F.broadcast(classifier.markers), F.xxhash64("word") == F.col("word_hash"), "left")

@@ -46,7 +46,8 @@ def link_fingerprints(
     """
     masks = group_masks(fingerprints.count(), radius, max_partners)
     tiles, n_tiles = materialize_counted(cut_tiles(fingerprints, masks, tile_size))
-    pairs = pair_tiles(tiles, radius).repartition(task_count(tiles.sparkSession, n_tiles**2), "group", "tile", "partner")
+    n_tasks = task_count(tiles.sparkSession, n_tiles**2)
+    pairs = pair_tiles(tiles, radius).repartition(n_tasks, "group", "tile", "partner")
     return pairs.select("left", "right").mapInArrow(partial(_compare_tiles, radius=radius), "src bigint, dst bigint")
 
 
@@ -76,7 +77,7 @@ def pair_tiles(tiles: DataFrame, radius: int) -> DataFrame:
     levels = tiles.groupBy("group", F.col("least").alias("level")).agg(F.max("tile").alias("last"))
     in_reach = tiles.join(levels, "group").where(F.col("level") <= F.col("most") + radius)
     reach = in_reach.groupBy("group", "tile").agg(F.max("last").alias("last"))
-    left = tiles.join(reach, ["group", "tile"]).select(
+    left = tiles.join(reach.hint("merge"), ["group", "tile"]).select(
         "group", "tile", F.col("values").alias("left"), F.explode(F.sequence("tile", "last")).alias("partner")
     )
     right = tiles.select("group", F.col("tile").alias("partner"), F.col("values").alias("right"))

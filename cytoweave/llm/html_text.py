@@ -41,7 +41,7 @@ def decode_text(payload: bytes, content_type: str) -> str:
         text = payload.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = payload.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def read_html(html: str) -> Page:
@@ -55,11 +55,10 @@ def read_html(html: str) -> Page:
             titles.append(" ".join(_resolved(markup["content"]).split()))
         return "\n" if markup["block"] else ""
 
-    visible = _MARKUP.sub(replacement, _ENDLESS_REFERENCE.sub("�", html))
-    lines = (" ".join(line.split()) for line in unescape(_ENDLESS_REFERENCE.sub("�", visible)).split("\n"))
+    lines = (" ".join(line.split()) for line in _resolved(_MARKUP.sub(replacement, html)).split("\n"))
     return Page("\n".join(filter(None, lines)), titles[0] if titles else "", tuple(links))
 
 
 def _resolved(text: str) -> str:
     """Resolve entities. Python refuses to read very long numbers, which name no character anyway."""
-    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+    return unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -3,7 +3,8 @@
 In each sweep every node asks for the shard that holds most of its neighbours. Requests are granted by
 falling gain, first into a shard's free room and then as equal exchanges between two shards. All nodes
 move at once, so two neighbours could trade places forever. Hence a node follows only lower-numbered
-neighbours in even sweeps, and only higher-numbered ones in odd sweeps.
+neighbours in even sweeps, and only higher-numbered ones in odd sweeps. Like any local search, this ends
+in a placement that no such move improves, which need not be the best one.
 
 Hubs are salted, and requests are ranked in range partitions. Only one count per shard is collected.
 """

@@ -101,7 +101,8 @@ class LanguageModel:
             evidence, readable = np.tile(self.log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
             for owners, sizes, buckets in self.features.sparse_blocks(texts):
                 starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(row[buckets].sum(axis=0), starts, dtype=float) for row in self.log_probabilities]
+                per_position = (row[buckets].sum(axis=0) for row in self.log_probabilities)
+                sums = [np.add.reduceat(terms, starts, dtype=float) for terms in per_position]
                 np.add.at(evidence, owners, np.transpose(sums))
                 readable[owners] = True
             evidence = evidence[readable]
@@ -131,9 +132,8 @@ def train_language_model(docs: DataFrame, features: Features = Features(), smoot
     counts[np.asarray(pc.index_in(totals["lang"], languages)), np.asarray(totals["bucket"])] = totals["n"]
     n_texts, counts = counts[:, _TEXTS], counts[:, :n_buckets]
     probabilities = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / n_buckets
-    return LanguageModel(
-        features, tuple(languages.to_pylist()), np.log(n_texts / n_texts.sum()), np.log(probabilities).astype(np.float32)
-    )
+    log_priors, log_probabilities = np.log(n_texts / n_texts.sum()), np.log(probabilities).astype(np.float32)
+    return LanguageModel(features, tuple(languages.to_pylist()), log_priors, log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -68,7 +68,7 @@ def plan_mixture(
     max_rate: float = MAX_RATE,
     max_examples: int = MAX_EXAMPLES,
 ) -> Mixture:
-    """Learn the domains of `weights` from up to `max_examples` (doc_id, domain) `labels`, and fit rates for all `docs`."""
+    """Learn the domains of `weights` from up to `max_examples` (doc_id, domain) `labels`; fit rates for all `docs`."""
     _check(weights, budget, max_rate)
     classifier = train_domain_classifier(docs, labels, list(weights), max_examples)
     return fit_rates(predict_domains(docs, classifier), weights, budget, max_rate)
@@ -102,7 +102,8 @@ def fit_rates(
     for step in range(1, max_steps + 1):
         if np.abs(expected - reachable).max() <= TOLERANCE * budget:
             break
-        slope = sum(F.col("posterior")[index] * float(miss) for index, miss in enumerate((expected - reachable) / scale))
+        misses = ((expected - reachable) / scale).tolist()
+        slope = sum(F.col("posterior")[index] * miss for index, miss in enumerate(misses))
         trials = [F.least(F.greatest(F.col("rate") - n * slope, F.lit(0.0)), F.lit(max_rate)) for n in _STEP_LENGTHS]
         totals = _domain_totals(rates, trials, len(weights))
         best = loss(totals).argmin()

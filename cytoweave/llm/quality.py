@@ -91,7 +91,8 @@ def ablate_rules(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(bit).alias("bit")) for name, bit in BITS.items()])
     failed, bit = F.col("failed_rules"), F.col("bit")
     decisive = failed.bitwiseAND(bit.bitwiseOR(policy.mask)) == bit
-    by_rule = patterns.select("*", F.inline(rules)).groupBy("rule", (bit.bitwiseAND(policy.mask) != 0).alias("in_policy"))
+    in_policy = bit.bitwiseAND(policy.mask) != 0
+    by_rule = patterns.select("*", F.inline(rules)).groupBy("rule", in_policy.alias("in_policy"))
     return by_rule.agg(
         F.sum(F.when(failed.bitwiseAND(bit) != 0, F.col("n_docs")).otherwise(0)).alias("n_failing"),
         F.sum(F.when(decisive, F.col("n_docs")).otherwise(0)).alias("n_decided"),

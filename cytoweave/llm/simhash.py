@@ -57,7 +57,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     """
     require_integer("radius", radius, 0)
     require_number("radius", radius, 0, MAX_RADIUS)
-    prints = materialize(docs.select(document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")))
+    prints = docs.select(document_key(), fingerprint("text", shingle_words))
+    prints = materialize(prints.toDF("key", "fingerprint"))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 

@@ -68,7 +68,8 @@ class TokenRollup:
                 return False
             batches, changes = batches.union(draft.read("batches")), changes.union(draft.read("totals"))
         totals = changes.groupBy(*GROUPS).agg(*[F.sum(name).alias(name) for name in AMOUNTS])
-        draft.write_all(totals=totals.where(" OR ".join(f"{name} != 0" for name in AMOUNTS)), batches=batches.coalesce(1))
+        is_used = " OR ".join(f"{name} != 0" for name in AMOUNTS)
+        draft.write_all(totals=totals.where(is_used), batches=batches.coalesce(1))
         draft.publish(last_batch=str(batch_id))
         return True
 
