@@ -1,4 +1,4 @@
-"""The command line: one subcommand per stage, one for all five, and ones to validate and export."""
+"""The command line: one subcommand per stage, one for all five, and ones for the jobs around them."""
 
 import argparse
 import logging
@@ -14,7 +14,7 @@ from cytoweave.operators import validation
 from cytoweave.operators.leiden import OBJECTIVES
 from cytoweave.operators.pca import SOLVERS
 from cytoweave.operators.weights import WEIGHTINGS
-from cytoweave.plans import stages
+from cytoweave.plans import handover, side_jobs, stages
 from cytoweave.plans.parameters import (
     CLUSTER_FLAVORS,
     NORMALIZE_FLAVORS,
@@ -36,7 +36,7 @@ from cytoweave.sources.graphs import weighted_edges
 from cytoweave.sources.kept_cells import read_kept_lines
 from cytoweave.sources.matrix_market import write_matrix_market
 from cytoweave.sources.matrix_output import read_matrix
-from cytoweave.sources.outputs import Output, find_output
+from cytoweave.sources.outputs import Output, find_output, open_output
 from cytoweave.sources.pca_output import describe_published, descriptions_frame
 from cytoweave.sources.raw_counts import read_cells
 from cytoweave.sources.stored_matrix import StoredMatrix
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return arguments.handler(Run(build_session(), arguments.output_dir, arguments.name), arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return USAGE_ERROR
 
@@ -77,7 +77,7 @@ def _pca(run: Run, arguments: argparse.Namespace) -> int:
 def _neighbors(run: Run, arguments: argparse.Namespace) -> int:
     parameters = _parameters(Neighbors, arguments)
     scores = find_output(run.spark, arguments.embedding)
-    source = scores.read("scores") if scores else EmbeddingText.read(run.spark, arguments.embedding)
+    source = scores.read("scores") if scores else _open_embedding(run.spark, arguments)
     return _show(stages.neighbors_stage(run, source, parameters))
 
 
@@ -85,6 +85,8 @@ def _cluster(run: Run, arguments: argparse.Namespace) -> int:
     parameters = _parameters(Cluster, arguments)
     if graph := find_output(run.spark, arguments.graph):
         cells, edges = stages.read_graph(graph)
+    elif handover.is_exported_graph(run.spark, arguments.graph):
+        cells, edges = handover.read_exported_graph(run.spark, arguments.graph)
     else:
         cells = read_cells(run.spark, arguments.graph)
         edges = weighted_edges(read_table(run.spark, arguments.graph, "stored_weights"), cells)
@@ -93,27 +95,58 @@ def _cluster(run: Run, arguments: argparse.Namespace) -> int:
 
 def _all_stages(run: Run, arguments: argparse.Namespace) -> int:
     steps = [
-        Normalize(flavor=arguments.normalization),
-        _parameters(Select, arguments, flavor=arguments.selection),
-        _parameters(Pca, arguments),
+        *_embedding_steps(arguments),
         _parameters(Neighbors, arguments, flavor=arguments.weighting),
         _parameters(Cluster, arguments, flavor="configurable"),
     ]
-    return _show(run_from_counts(run, arguments.counts, steps, arguments.kept))
+    if arguments.markers is None:
+        return _show(run_from_counts(run, arguments.counts, steps, arguments.kept))
+    markers = side_jobs.marker_job(run, arguments.counts, steps, arguments.markers, arguments.kept)
+    return _show(run.open("clusters"), markers)
+
+
+def _embedding_steps(arguments: argparse.Namespace) -> tuple[Normalize, Select, Pca]:
+    select = _parameters(Select, arguments, flavor=arguments.selection)
+    return Normalize(flavor=arguments.normalization), select, _parameters(Pca, arguments)
+
+
+def _filter(run: Run, arguments: argparse.Namespace) -> int:
+    report = side_jobs.filter_job(run, open_counts(run.spark, arguments.counts), arguments.mads)
+    print(run.path("kept.txt.gz"))
+    return _show(report)
+
+
+def _doublets(run: Run, arguments: argparse.Namespace) -> int:
+    return _show(side_jobs.doublet_job(run, arguments.counts, _embedding_steps(arguments), arguments.kept))
+
+
+def _correct(run: Run, arguments: argparse.Namespace) -> int:
+    batches = read_cells(run.spark, arguments.cells)
+    return _show(side_jobs.correction_job(run, _open_embedding(run.spark, arguments), batches, arguments.seed))
+
+
+def _layout(run: Run, arguments: argparse.Namespace) -> int:
+    return _show(side_jobs.layout_job(run, _open_embedding(run.spark, arguments), arguments.seed))
 
 
 def _validate(run: Run, arguments: argparse.Namespace) -> int:
+    tools = dict(arguments.tool) if arguments.tool else validation.KNOWN_TOOLS | stages.OWN_TOOL
     if arguments.results:
-        report = stages.validation_stage(run, read_table(run.spark, arguments.results, "pca_outputs"))
+        report = stages.validation_stage(run, read_table(run.spark, arguments.results, "pca_outputs"), tools)
     else:
         prefixes = arguments.runs or [files.join(run.output_dir, run.name)]
         described = descriptions_frame(run.spark, [describe_published(run.spark, prefix) for prefix in prefixes])
-        report = stages.validation_stage(run, described, stages.OWN_TOOL)
+        report = stages.validation_stage(run, described, tools)
         _show_verdicts(report, prefixes)
     _show(report)
     return report.facts["status_code"]
 
 
+def _tool_with_solvers(text: str) -> tuple[str, list[str]]:
+    tool, solvers = text.split("=")
+    return tool, solvers.split(",")
+
+
 def _show_verdicts(report: Output, prefixes: Sequence[str]) -> None:
     errors = report.read("errors").collect()
     for prefix, verdict in zip(prefixes, sorted(report.read("verdicts").collect())):
@@ -128,6 +161,30 @@ def _export(run: Run, arguments: argparse.Namespace) -> int:
     return _show(draft.publish())
 
 
+def _export_graph(run: Run, arguments: argparse.Namespace) -> int:
+    print(handover.export_graph(run, open_output(run.spark, arguments.graph or run.path("neighbors"))))
+    return 0
+
+
+def _publish(run: Run, arguments: argparse.Namespace) -> int:
+    print(*handover.publish_results(run), sep="\n")
+    return 0
+
+
+def _superseded(run: Run, arguments: argparse.Namespace) -> int:
+    names = [name for name in files.list_names(run.spark, run.output_dir) if name.startswith(f"{run.name}_")]
+    for output in filter(None, (find_output(run.spark, files.join(run.output_dir, name)) for name in names)):
+        for folder in output.superseded_folders():
+            print(folder)
+    return 0
+
+
+def _open_embedding(spark: SparkSession, arguments: argparse.Namespace) -> EmbeddingText:
+    if output := find_output(spark, arguments.embedding):
+        return EmbeddingText.read(spark, output.folders("text"), len(output.read("text").columns) - 1)
+    return EmbeddingText.read(spark, arguments.embedding, arguments.dimensions)
+
+
 def _parameters(stage: type, arguments: argparse.Namespace, **fixed: str) -> Parameters:
     given = vars(arguments) | fixed
     return stage(**{field.name: given[field.name] for field in fields(stage) if given[field.name] is not None})
@@ -152,7 +209,17 @@ _OPTIONS = {
     "kept": {"help": "text file of cell ids, maybe gzipped (default: the table kept_lines beside the counts)"},
     "matrix": {"required": True, "help": "a stage's matrix output, or a folder with matrix_cells and matrix_genes"},
     "embedding": {"required": True, "help": "the PCA stage's NAME_pcas, or tab-separated text"},
-    "graph": {"required": True, "help": "the neighbour stage's output, or a folder with stored_weights and cells"},
+    "dimensions": {"type": int, "help": "the numbers per line, if the embedding is tab-separated text"},
+    "graph": {"required": True, "help": "NAME_neighbors, its export, or a folder with stored_weights and cells"},
+    "cells": {"required": True, "help": "folder with the table cells, which gives each barcode's batch"},
+    "mads": {"required": True, "type": float, "help": "median absolute deviations beyond which a cell is an outlier"},
+    "markers": {"type": int, "help": "also find this many marker genes for each cluster"},
+    "tool": {
+        "action": "append",
+        "type": _tool_with_solvers,
+        "metavar": "TOOL=SOLVER,...",
+        "help": "an accepted tool with its solvers; may be repeated (default: the known tools and this one)",
+    },
     "runs": {"nargs": "+", "metavar": "DIR/NAME", "help": "runs whose PCA output to check (default: this one)"},
     "results": {"help": "instead, a folder with the table pca_outputs that describes other tools' results"},
     "flavor": {"required": True},
@@ -164,9 +231,10 @@ _OPTIONS = {
     "n-components": {"required": True, "type": int},
     "unit-variance": {"action": "store_true", "help": "scale genes as well as centring them"},
     "n-neighbors": {"required": True, "type": int, "help": "size of a neighbourhood, the cell itself included"},
-    "effort": {"type": float, "help": f"1 searches exactly, less is faster (default: {Neighbors.effort})"},
+    "recall": {"type": float, "help": f"share of true neighbours to find; 1 is exact (default: {Neighbors.recall})"},
     "objective": {"choices": OBJECTIVES, "help": f"what clusters optimise (default: {Cluster.objective})"},
     "resolution": {"required": True, "type": float, "help": "higher gives more and smaller clusters"},
+    "passes": {"type": int, "help": "Leiden passes (default: 2, or 3 for CPM)"},
     "seed": {"required": True, "type": int},
 }
 
@@ -201,14 +269,14 @@ def _parser() -> argparse.ArgumentParser:
         "neighbors",
         _neighbors,
         "link every cell to its nearest neighbours",
-        "embedding n-neighbors flavor effort seed",
+        "embedding dimensions n-neighbors flavor recall seed",
         flavor={"choices": list(WEIGHTINGS)},
     )
     add(
         "cluster",
         _cluster,
         "find communities in a neighbour graph",
-        "graph flavor objective resolution seed",
+        "graph flavor objective resolution passes seed",
         flavor={"choices": CLUSTER_FLAVORS},
     )
     add(
@@ -216,8 +284,26 @@ def _parser() -> argparse.ArgumentParser:
         _all_stages,
         "run all five stages, reusing those that are already done",
         """counts kept normalization selection number-selected solver n-components unit-variance
-        n-neighbors weighting effort objective resolution seed""",
+        n-neighbors weighting recall objective resolution passes seed markers""",
     )
-    add("validate", _validate, "check PCA results against the format", "runs results")
+    add("validate", _validate, "check PCA results against the format", "runs results tool")
     add("export", _export, "write a matrix as Matrix Market text for single-machine tools", "matrix")
+    add(
+        "export-graph",
+        _export_graph,
+        "write a neighbour graph as compressed-row arrays in NAME_csr",
+        "graph",
+        graph={"required": False, "help": "the neighbour stage's output (default: this run's)"},
+    )
+    add("publish", _publish, "write NAME_pcas.tsv, NAME_loadings.tsv and NAME_clusters.tsv of a finished run", "")
+    add("filter", _filter, "make a kept list without empty cells and outliers", "counts mads")
+    add(
+        "doublets",
+        _doublets,
+        "score how much each kept cell looks like two",
+        "counts kept normalization selection number-selected solver n-components unit-variance seed",
+    )
+    add("correct", _correct, "remove the batches' shifts from an embedding", "embedding dimensions cells seed")
+    add("layout", _layout, "put the embedded cells on a two-dimensional map", "embedding dimensions seed")
+    add("superseded", _superseded, "list the folders of this run that its current outputs no longer use", "")
     return parser

@@ -1,4 +1,4 @@
-"""Descriptions of neighbour graphs: damage, degrees, mixing, density and the packed exchange form."""
+"""Descriptions of neighbour graphs: damage, degrees, mixing and density."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -6,12 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrays import or_empty
 from cytoweave.functions.scalars import fails, or_zero
 from cytoweave.operators.components import with_components
 from cytoweave.operators.edges import both_directions, by_pair, copies, with_ends
 from cytoweave.operators.neighbors import keep_nearest
-from cytoweave.operators.ordering import number_rows
 from cytoweave.sources.scratch import materialize
 
 
@@ -102,22 +100,3 @@ def density_by_list_size(cells: DataFrame, lists: DataFrame, sizes: Sequence[int
         report = report.join(summary, "graph", "left")
     counts = [name for name in report.columns if name != "mean_distance"]
     return report.fillna(0, counts).withColumnRenamed("graph", "n_neighbors")
-
-
-def pack_graphs(cells: DataFrame, **graphs: DataFrame) -> DataFrame:
-    """Square matrices in compressed-row form on one cell axis, as single-machine tools hold them.
-
-    Each keyword gives directed rows (src, dst, value) and yields the columns <name>_start,
-    <name>_indices and <name>_data. The form puts a cell's whole row into one record; stages hand
-    graphs to each other as edge rows, which have no such limit.
-    """
-    axis = number_rows(cells.select("cell_pos", "cell_id"), ["cell_pos"], "row_no")
-    packed, indices = axis, axis.selectExpr("cell_pos AS dst", "row_no AS index")
-    for name, entries in graphs.items():
-        located = entries.toDF("cell_pos", "dst", "value").join(indices, "dst")
-        runs = located.groupBy("cell_pos").agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("run"))
-        lists = {f"{name}_indices": or_empty("run.index"), f"{name}_data": or_empty("run.value")}
-        packed = packed.join(runs, "cell_pos", "left").withColumns(lists).drop("run")
-    starts = {f"{name}_start": F.size(f"{name}_indices") for name in graphs}
-    columns = [f"{name}_{part}" for name in graphs for part in ("start", "indices", "data")]
-    return number_rows(packed, ["cell_pos"], "row_no", **starts).select("row_no", "cell_id", *columns)

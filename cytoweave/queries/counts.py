@@ -8,6 +8,7 @@ from cytoweave.operators.normalize import with_depths
 from cytoweave.operators.profiles import depth_summary
 from cytoweave.operators.reshape import with_offsets
 from cytoweave.plans.incremental import changed_entries, merge_delivery
+from cytoweave.plans.side_jobs import filter_job
 from cytoweave.plans.stages import normalize_stage
 from cytoweave.queries.inputs import NORMALIZE, is_established, new_run, raw_and_kept
 from cytoweave.session import concurrently
@@ -17,6 +18,8 @@ from cytoweave.sources.matrix_output import read_matrix, write_matrix
 from cytoweave.sources.raw_counts import RawCounts, read_cells
 from cytoweave.sources.tables import read_table
 
+OUTLIER_MADS = 5
+
 
 def load_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The clean count matrix of all cells as named entries, with how many raw rows made each.
@@ -37,6 +40,12 @@ def audit_raw_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audit_entries(RawCounts.read(spark, folder), "sample_id")
 
 
+def filter_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a kept list without the empty cells and each sample's outliers, and give every cell's status."""
+    cells = filter_job(new_run(spark), RawCounts.read(spark, folder), OUTLIER_MADS).read("cells")
+    return cells.select("cell_id", "sample_id", "depth", "n_genes", "status")
+
+
 def read_kept_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every id on the kept list, matched to the cell axis, with the kept ones numbered in list order."""
     lines = read_table(spark, folder, "kept_lines")

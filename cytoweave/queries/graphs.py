@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cytoweave.functions.scalars import denoise, is_non_negative, is_positive
 from cytoweave.operators.components import with_components
+from cytoweave.operators.compressed_rows import gather_rows, number_cells, number_entries
 from cytoweave.operators.edges import both_directions
-from cytoweave.operators.graph_reports import audit_edges, cell_degrees, density_by_list_size, list_mixing, pack_graphs
-from cytoweave.operators.joins import as_lookup
+from cytoweave.operators.graph_reports import audit_edges, cell_degrees, density_by_list_size, list_mixing
+from cytoweave.operators.joins import look_up
 from cytoweave.operators.quality import best_moves, collapse_to_labels, modularity, partition_sums, potts_quality
 from cytoweave.operators.weights import fuzzy_weights, gaussian_weights
 from cytoweave.queries.inputs import new_run, stored_graph, stored_lists
@@ -39,13 +40,15 @@ def _as_stored(edges: DataFrame) -> DataFrame:
 def pack_neighbor_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Publish distances and weights as two compressed matrices on one cell axis and read them back.
 
-    They are separate columns of one table, so either can be read without the other.
+    Each is stored as a flat table of entries, so either can be read without the other.
     """
     cells, lists = stored_lists(spark, folder)
     edges = weighted_edges(read_table(spark, folder, "stored_weights"), cells)
-    draft = new_run(spark).draft("packed_neighbors")
-    shape = draft.write("rows", pack_graphs(cells, dist=lists, conn=both_directions(edges)), n_cells=F.count("*"))
-    return draft.publish(**shape).read("rows")
+    graphs = {"dist": materialize(lists), "conn": both_directions(materialize(edges))}
+    axis, draft = number_cells(cells, **graphs), new_run(spark).draft("packed_neighbors")
+    draft.write_all(cells=axis, **{name: number_entries(axis, entries) for name, entries in graphs.items()})
+    output = draft.publish()
+    return gather_rows(output.read("cells"), **{name: output.read(name) for name in graphs})
 
 
 def audit_neighbor_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +83,7 @@ def graph_components(spark: SparkSession, folder: str) -> DataFrame:
     cells, edges = stored_graph(spark, folder)
     members = materialize(with_components(cells.select("cell_pos"), edges))
     pieces = members.groupBy("component").agg(F.min("cell_pos").alias("least"), F.count("*").alias("size"))
-    named = members.join(as_lookup(pieces), "component")
+    named = look_up(members, pieces, "component", "cell_pos")
     return named.selectExpr("cell_pos AS cell_idx", "least AS component", "size")
 
 

@@ -2,21 +2,27 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.operators.pca import TooManyComponents
 from cytoweave.operators.phase_times import timings_by_solver
 from cytoweave.operators.validation import verdicts, with_errors
 from cytoweave.plans.run import read_phase_log
-from cytoweave.plans.stages import pca_stage, validation_stage
-from cytoweave.queries.inputs import RANDOMIZED_PCA, new_run
+from cytoweave.plans.stages import TOOL, pca_stage, validation_stage
+from cytoweave.queries.inputs import EXACT_PCA, N_COMPONENTS, RANDOMIZED_PCA, new_run
+from cytoweave.session import concurrently
+from cytoweave.sources.pca_output import describe_result, descriptions_frame
 from cytoweave.sources.stored_matrix import StoredMatrix
 from cytoweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The tools, with their solvers, whose results may stand beside this library's own.
+ACCEPTED_TOOLS = {"tool_a": ("arpack", "randomized"), "tool_c": ("irlba",), TOOL: ("exact", "randomized")}
+
 
 def validate_pca_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule that each PCA result breaks. The published report adds a readable message to each."""
@@ -29,6 +35,30 @@ def pca_output_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts(with_errors(read_table(spark, folder, "pca_outputs")))
 
 
+def validate_own_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts on both solvers' written results and on other tools' results, under one list of accepted tools.
+
+    As a control, a copy of the exact result that lacks its last variance is judged too, as 'damaged'.
+    """
+    run, stored = new_run(spark), StoredMatrix.read(spark, folder)
+    exact, randomized, damaged = runs = [replace(run, name=name) for name in ("exact", "randomized", "damaged")]
+    concurrently(
+        spark, partial(pca_stage, exact, stored, EXACT_PCA), partial(pca_stage, randomized, stored, RANDOMIZED_PCA)
+    )
+    model, copy = exact.open("loadings"), damaged.draft("loadings")
+    shortened = model.read("variance").withColumn("variance", F.when(F.col("pc") < N_COMPONENTS, F.col("variance")))
+    copy.write_all(genes=model.read("genes"), variance=shortened)
+    written = [(own.open("pcas"), own.open("loadings")) for own in runs[:2]] + [(exact.open("pcas"), copy.publish())]
+
+    def judged(name: str, results: DataFrame, result: Column) -> DataFrame:
+        report = validation_stage(replace(run, name=name), results, ACCEPTED_TOOLS).read("verdicts")
+        return report.select(result.alias("result"), "*").drop("run_id", "tool", "tool_version", "solver")
+
+    described = descriptions_frame(spark, [describe_result(*outputs) for outputs in written])
+    ours = judged("own", described, F.element_at(F.lit([own.name for own in runs]), F.col("run_id").cast("int")))
+    return ours.union(judged("others", read_table(spark, folder, "pca_outputs"), F.col("run_id").cast("string")))
+
+
 def pca_phase_log(spark: SparkSession, folder: str) -> DataFrame:
     """The phase events of a PCA stage that succeeds and of one that asks for too many components."""
     stored, good = StoredMatrix.read(spark, folder), new_run(spark, "good")

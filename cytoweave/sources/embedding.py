@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytoweave.arguments import require_choice
+from cytoweave.arguments import require_choice, require_integer
 from cytoweave.functions.arrays import all_finite
 from cytoweave.functions.scalars import fails
 from cytoweave.sources.outputs import Draft
@@ -30,16 +30,10 @@ class EmbeddingText:
     dimensions: int
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str | list[str], dimensions: int | None = None) -> "EmbeddingText":
-        """Open text files. Without `dimensions`, the commonest line width decides."""
-        lines = read_lines(spark, path)
-        if dimensions is None:
-            widths = lines.select(F.regexp_count("line", F.lit("\t")).alias("tabs")).where("tabs > 0")
-            commonest = widths.groupBy("tabs").count().orderBy(F.desc("count"), F.desc("tabs")).first()
-            if commonest is None:
-                raise ValueError(f"{path} holds no tab-separated lines")
-            dimensions = commonest["tabs"]
-        return cls(lines, dimensions)
+    def read(cls, spark: SparkSession, path: str | list[str], dimensions: int) -> "EmbeddingText":
+        """Open text files. The width is declared, since damaged lines could outnumber the sound ones."""
+        require_integer("dimensions", dimensions, 1)
+        return cls(read_lines(spark, path), dimensions)
 
     def points(self) -> DataFrame:
         """Rows (cell_pos, cell_id, vec): each id's first well-formed line, whose number is its cell_pos."""

@@ -87,6 +87,8 @@ def describe_result(scores: Output, loadings: Output) -> dict:
 
     def variances(rows: DataFrame) -> dict:
         columns = rows.select("variance", "variance_ratio").toArrow().to_pydict()
+        # A ratio is undefined where nothing varies, but a null variance is one that is not there.
+        columns["variance"] = [value for value in columns["variance"] if value is not None]
         return {name: dataset(rows, name, len(values)) | {"vals": values} for name, values in columns.items()}
 
     cells, genes, explained = concurrently(

@@ -8,7 +8,7 @@ from cytoweave.operators.joins import as_lookup
 from cytoweave.sources.scratch import materialize
 
 # A field is quoted only if it could not be read back otherwise; padding is part of the value.
-_TSV = {
+TSV_OPTIONS = {
     "sep": "\t",
     "header": True,
     "escape": '"',
@@ -40,9 +40,9 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def write_tsv(rows: DataFrame, path: str) -> None:
     """Write part files that each start with the header; name order is row order."""
-    rows.write.options(**_TSV, escapeQuotes=False, extension="tsv").csv(path)
+    rows.write.options(**TSV_OPTIONS, escapeQuotes=False, extension="tsv").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read what `write_tsv` wrote. Types are declared, and an empty text field is empty text."""
-    return spark.read.schema(schema).options(**_TSV, multiLine=True, mode="FAILFAST").csv(path).fillna("")
+    return spark.read.schema(schema).options(**TSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path).fillna("")

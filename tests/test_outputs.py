@@ -1,6 +1,8 @@
 """Published outputs, scratch tables, text files and row numbering."""
 
+import csv
 import gzip
+import io
 import statistics
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,11 +15,13 @@ from pyspark.sql import functions as F
 
 from cytoweave.operators.ordering import number_rows, order_statistics
 from cytoweave.session import concurrently
-from cytoweave.sources import files, outputs
+from cytoweave.sources import files
+from cytoweave.sources.exports import export_table, read_exported
 from cytoweave.sources.outputs import Draft, find_output, open_output
 from cytoweave.sources.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from cytoweave.sources.tables import read_table
 from cytoweave.sources.text import read_lines
+from cytoweave.streaming.sink import Pruner
 from tests.support import settings, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,15 +53,31 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
         assert open_output(spark, str(tmp_path)).facts == {"written": number}
 
 
-def test_upserts_survive_compaction_also_under_a_null_key(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+def test_upserts_survive_compaction_also_under_a_null_key(spark, tmp_path):
     expected = {}
-    for changes in ({None: 1, "a": 1, "b": 1}, {"a": 2}, {None: 3, "c": 3}, {"b": 4}):
+    for changes in ({None: 1, "a": 1, "b": 1}, {"a": 2}, {None: 3, "c": 3}, {"b": 4}, {None: 5}, {"a": 6}):
         draft = Draft(spark, str(tmp_path), extend=True)
         draft.upsert("table", spark.createDataFrame(list(changes.items()), "key string, value int"), key=["key"])
         published, expected = draft.publish(), expected | changes
         assert set(tuples(published.read("table"))) == set(expected.items())
-        assert len(published.folders("table")) <= 2
+    assert len(published.folders("table")) <= 3
+
+
+def test_forty_small_batches_leave_few_parts_and_files_and_never_rewrite_the_large_one(spark, tmp_path, capsys):
+    first, pruner = Draft(spark, str(tmp_path)), Pruner(kept_versions=2)
+    first.append("log", spark.range(100, 100_000, numPartitions=1), order=["id"])
+    first.publish()
+    for batch in range(40):
+        draft = Draft(spark, str(tmp_path), extend=True)
+        draft.append("log", spark.range(batch, batch + 1, numPartitions=1), order=["id"])
+        output = draft.publish()
+        pruner.after_publishing(draft)
+        assert output.folders("log")[0] == first.folders("log")[0] and len(output.read("log").inputFiles()) <= 6
+        assert len(output.superseded_folders()) <= 5 and len(list(tmp_path.iterdir())) <= 9
+    found = output.read("log", keys=spark.range(38, 42))
+    assert tuples(found) == [(38,), (39,)] and output.read("log").count() == 99_940
+    found.explain("formatted")
+    assert "In(id, " in capsys.readouterr().out
 
 
 def test_tab_separated_text_keeps_awkward_ids_and_exact_numbers(spark, tmp_path):
@@ -68,6 +88,28 @@ def test_tab_separated_text_keeps_awkward_ids_and_exact_numbers(spark, tmp_path)
     assert tuples(draft.publish().read("text")) == sorted(rows)
 
 
+def test_exported_parts_join_into_one_file_and_a_second_export_replaces_the_first(spark, tmp_path):
+    def joined():
+        return b"".join(part.read_bytes() for part in sorted(path.glob("part-*"))).decode()
+
+    path = tmp_path / "table.tsv"
+    ids = ["", " pad ", 'in"side', '"lead', "tab\there", "line\nfeed", "cr\r", "#", "Süd"]
+    rows = [(cell_id, 0.1**place / 3, place) for place, cell_id in enumerate(ids)]
+    frame = spark.createDataFrame(rows, "cell_id string, value double, place int")
+    with settings(spark, MANY_PARTITIONS):
+        export_table(frame, str(path), "place", ["cell_id", "value"])
+    header, *records = csv.reader(io.StringIO(joined(), newline=""), delimiter="\t")
+    assert header == ["cell_id", "value"]
+    assert [(name, float(value)) for name, value in records] == [row[:2] for row in rows]
+    assert tuples(read_exported(spark, str(path), "cell_id string, value double", numbered=True)) == sorted(rows)
+
+    export_table(frame.where("place = 8"), str(path), "place", ["cell_id", "place"])
+    assert joined() == "cell_id\tplace\nSüd\t8\n" and list(tmp_path.iterdir()) == [path]
+    assert tuples(read_exported(spark, str(path), "cell_id string, place int")) == [("Süd", 8)]
+    with pytest.raises(FileExistsError):
+        export_table(frame, str(tmp_path), "place", ["place"])
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     plain = [f"line {number}" for number in range(3000)]
     (tmp_path / "a.txt").write_text("\n".join(plain) + "\n")

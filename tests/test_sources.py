@@ -6,17 +6,18 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cytoweave.matrix import GeneAxis
+from cytoweave.matrix import CellMatrix, GeneAxis
 from cytoweave.operators import packing
 from cytoweave.operators.count_audit import audit_entries, unusable_entries
 from cytoweave.sources.embedding import EmbeddingText, write_vectors
 from cytoweave.sources.graphs import distance_lists, weighted_edges
 from cytoweave.sources.kept_cells import in_list_order, kept_cells, line_statuses
-from cytoweave.sources.matrix_market import read_matrix_market
+from cytoweave.sources.matrix_market import read_matrix_market, write_matrix_market
 from cytoweave.sources.raw_counts import RawCounts
 from cytoweave.sources.stored_matrix import StoredMatrix, name_genes
-from tests.support import gene_axis, lines_frame, points_frame, settings, tuples
+from tests.support import cell_matrix, gene_axis, lines_frame, points_frame, settings, tuples
 
 BIG = 2**40
 
@@ -143,7 +144,7 @@ def test_written_embedding_text_reads_back_exactly_and_in_order(spark, run):
     points, draft = points_frame(spark, vectors).repartition(5), run.draft("embedding")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_vectors(draft, "text", points, 3, labels=["x", "y.1", "z z"])
-    text = EmbeddingText.read(spark, draft.publish().folders("text"))
+    text = EmbeddingText.read(spark, draft.publish().folders("text"), 3)
     assert tuples(text.lines)[0][1] == "cell_id\tx\ty.1\tz z"
     assert [row[1:] for row in tuples(text.points())] == [row[1:] for row in tuples(points)]
     with pytest.raises(ValueError, match="file_format"):
@@ -168,6 +169,31 @@ def test_matrix_market_keeps_an_entry_that_reads_like_its_size_line(spark, tmp_p
         read_matrix_market(spark, str(tmp_path))
 
 
+def test_awkward_ids_survive_matrix_market_text(spark, run):
+    ids = ["a\t1", "a\t2", "line\nfeed", "return\r", "50%", "%09", "%2509", "%\t"]
+    rows = cell_matrix(spark, np.eye(8)).rows.withColumn("cell_id", F.lit(ids)[F.col("cell_pos").cast("int")])
+    draft = run.draft("mtx")
+    write_matrix_market(draft, CellMatrix(rows, GeneAxis(np.arange(8), ids)))
+    entries = read_matrix_market(spark, draft.folder).matrix().named_entries("cell_id")
+    assert tuples(entries, "cell_id", "gene_id") == sorted(zip(ids, ids))
+
+
+def test_positions_on_a_gene_axis_with_gaps_are_looked_up_once(spark, capsys):
+    lists = ["array(int(3 * id)) AS indices", "array(1D) AS data"]
+    cells = spark.range(3).selectExpr("id AS cell_pos", "binary(NULL) AS barcode", *lists)
+    matrix = StoredMatrix(cells, GeneAxis(np.arange(0, 40_000, 2), ["gene"] * 20_000)).sound()
+    assert tuples(matrix.entries("cell_pos")) == [(0, 0, 1.0), (2, 3, 1.0)]
+    matrix.rows.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_the_bound_on_the_gene_axis_is_a_setting(spark):
+    genes = spark.newSession().range(3).selectExpr("id", "string(id) AS gene_id")
+    genes.sparkSession.conf.set("spark.cytoweave.maxGenes", "2")
+    with pytest.raises(ValueError, match="spark.cytoweave.maxGenes"):
+        GeneAxis.load(genes, "id")
+
+
 def test_stored_edges_are_cleaned(spark):
     cells = spark.createDataFrame([(1,), (2,), (BIG,)], "cell_idx bigint")
     rows = [(1, 2, 0.5), (1, 2, 0.25), (2, 1, 0.75), (1, 1, 1.0), (1, 9, 1.0), (9, 1, 1.0), (BIG, 1, 0.0)]

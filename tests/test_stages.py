@@ -16,8 +16,9 @@ from cytoweave.plans import stages
 from cytoweave.plans.incremental import merge_delivery
 from cytoweave.plans.parameters import Cluster, Neighbors, Normalize, Pca, Select
 from cytoweave.plans.run import read_phase_log
+from cytoweave.plans.side_jobs import filter_job
 from cytoweave.plans.workflow import run_from_counts, run_grid
-from cytoweave.sources.kept_cells import kept_cells
+from cytoweave.sources.kept_cells import kept_cells, read_kept_lines
 from cytoweave.sources.matrix_market import write_matrix_market
 from cytoweave.sources.matrix_output import read_matrix
 from cytoweave.sources.outputs import Draft, find_output
@@ -69,11 +70,12 @@ def text_of(output):
         (PCA, {"n_components": 2.5}),
         (NEIGHBORS, {"flavor": "binary"}),
         (NEIGHBORS, {"n_neighbors": 1}),
-        (NEIGHBORS, {"effort": 2}),
+        (NEIGHBORS, {"recall": 2}),
         (CLUSTER, {"flavor": "other"}),
         (CLUSTER, {"objective": "Surprise"}),
         (CLUSTER, {"resolution": float("nan")}),
         (CLUSTER, {"seed": "0"}),
+        (CLUSTER, {"passes": 0}),
     ],
 )
 def test_bad_parameters_are_refused(parameters, change):
@@ -190,6 +192,7 @@ def test_exported_counts_run_through_the_stages_like_the_tables(spark, run, fold
 def test_two_distant_blobs_become_two_clusters(spark, run):
     blobs = np.random.default_rng(0).normal(size=(60, 5)) + 25 * (np.arange(60)[:, None] >= 30)
     graph = stages.neighbors_stage(run, points_frame(spark, blobs), NEIGHBORS)
+    assert graph.facts["recall"] >= NEIGHBORS.recall
     labels = text_of(stages.cluster_stage(run, *stages.read_graph(graph), CLUSTER))
     assert labels == [["cell_id", "cluster"], *([f"c{number}", str(number // 30)] for number in range(60))]
 
@@ -207,6 +210,8 @@ def test_each_stage_runs_alone_from_the_command_line(run, folder, capsys):
     assert command("validate") == 0
     assert "n_cells 59, n_genes 12, n_components 3" in capsys.readouterr().out
 
+    assert command("validate --tool cytoweave=exact --tool other=arpack") == 1
+
     # A made-up damaged output, whose manifest is cut off.
     Path(folder, "broken_pcas", "_versions").mkdir(parents=True)
     Path(folder, "broken_pcas", "_versions", "00000001.json").write_text('{"token": ')
@@ -219,11 +224,33 @@ def test_each_stage_runs_alone_from_the_command_line(run, folder, capsys):
     assert loadings[0] == ["gene_id", "PC1", "PC2", "PC3"] and len(loadings) == 13
 
     text = run.open("pcas").folders("text")[0]
-    assert command(f"neighbors --embedding {text} --n-neighbors 20 --flavor gauss --seed 1") == 0
-    assert command(f"cluster --graph {run.path('neighbors')} --flavor standard --resolution 0.5 --seed 1") == 0
+    assert command(f"neighbors --embedding {text} --n-neighbors 20 --flavor gauss --seed 1") == 2
+    assert command(f"neighbors --embedding {text} --dimensions 3 --n-neighbors 20 --flavor gauss --seed 1") == 0
+    assert command("export-graph") == 0
+    assert command(f"cluster --graph {run.path('csr')} --flavor standard --resolution 0.5 --seed 1") == 0
     ids, clusters = zip(*text_of(run.open("clusters"))[1:])
     assert list(ids) == KEPT[1:] and set(clusters[::2]).isdisjoint(clusters[1::2])
     cells, edges = stages.read_graph(run.open("neighbors"))
     objective = Objective(tuples(edges), 0.5)
     labels = {pos: cluster for (pos, _), cluster in zip(tuples(cells), clusters)}
     assert objective.quality(labels) >= objective.quality(objective.sequential_leiden()) - 1e-9
+
+    assert command("publish") == 0
+    published = "".join(part.read_text() for part in sorted(Path(run.path("clusters.tsv")).glob("part-*")))
+    assert [line.split("\t") for line in published.splitlines()] == text_of(run.open("clusters"))
+    capsys.readouterr()
+    assert command("superseded") == 0
+    assert {Path(line).parents[1].name for line in capsys.readouterr().out.splitlines()} == {"trial_validation"}
+
+
+def test_the_filter_writes_a_list_for_the_normalise_stage_and_reports_ids_that_it_cannot_hold(spark, run, folder):
+    raw = RawCounts.read(spark, folder)
+    ids = F.expr("CASE cell_idx WHEN 3 THEN ' c3' WHEN 4 THEN 'c\\n4' ELSE cell_id END")
+    cells = raw.cells.withColumn("cell_id", ids)
+    counts = F.expr("CASE cell_idx WHEN 1 THEN cnt * 1e4 WHEN 2 THEN cnt / 1e4 ELSE cnt END")
+    report = filter_job(run, replace(raw, cells=cells, entries=raw.entries.withColumn("cnt", counts)), n_mads=12)
+    dropped = tuples(report.read("cells").where("status != 'pass'"), "cell_id", "status")
+    assert dropped == [("c1", "high"), ("c2", "low"), ("c60", "empty")]
+    assert tuples(report.read("set_aside"), "cell_id") == [(" c3",), ("c\n4",)]
+    listed = [line for _, line in tuples(read_kept_lines(spark, folder, run.path("kept.txt.gz")))]
+    assert listed == ["c0", *(f"c{number}" for number in range(5, 60))]
