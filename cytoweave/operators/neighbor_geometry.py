@@ -13,7 +13,7 @@ from cytoweave.functions.segments import ranges
 PIVOT_ITERATIONS = 6
 
 # The mean number of members in a patch.
-PATCH_MEMBERS = 16
+PATCH_MEMBERS = 12
 
 # Visitors whose patches are chosen in one step.
 _PATCH_VISITORS = 4096
@@ -28,6 +28,9 @@ _UNDERFLOW = 1e-30
 # Pairs (visitor row, member row), ordered by visitor, with all pairs of these visitors that are left to judge.
 Pairs = tuple[np.ndarray, np.ndarray]
 
+# Listings (visitor row, member row, distance), ordered by visitor and then by rank.
+Lists = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Buckets:
@@ -52,6 +55,11 @@ class Patches:
         shuffled = np.random.default_rng(0).permutation(vectors)
         return cls(vectors, nearest_pivots(vectors, learn_pivots(shuffled, math.ceil(len(vectors) / PATCH_MEMBERS))))
 
+    def around(self, patch: int, n_members: int) -> np.ndarray:
+        """A patch and as many of the nearest others as it takes to hold `n_members`."""
+        nearest_first = np.argsort(_squared_norms(self.centres - self.centres[patch]), kind="stable")
+        return nearest_first[: np.searchsorted(np.cumsum(self.sizes[nearest_first]), n_members) + 1]
+
     def rows_of(self, patches: np.ndarray) -> np.ndarray:
         return self.order[ranges(self.starts[patches], self.sizes[patches])[1]]
 
@@ -100,7 +108,7 @@ class Meeting:
 
     One single-precision matrix product gives each squared distance, lowered by the most that its error
     can be. Only the few pairs that this leaves in doubt need their distance worked out exactly.
-    `n_compared` counts the visitors' comparisons with members and with the centres of patches.
+    `n_compared` counts the pairs of a visitor and a member that went into such products.
     """
 
     def __init__(self, visitors: pa.Table, members: pa.Table, count: int):
@@ -113,34 +121,32 @@ class Meeting:
         if not self._is_empty:
             self._prepare_products()
 
-    def among_all(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The exact lists, as arrays (visitor row, member row, distance) ordered by visitor and then by rank."""
+    def among_all(self) -> Lists:
+        """The exact lists."""
         return self._lists(self._screen(np.arange(len(self._sources)), np.arange(len(self._targets))))
 
-    def among_nearby(self, patches: Patches, n_members: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lists from each visitor's own patch and as many of the next as it takes to see `n_members`."""
+    def among_nearby(self, patches: Patches, homes: np.ndarray, n_seen: int) -> Lists:
+        """The lists from the `n_seen` or slightly more members around each visitor's patch in `homes`."""
+        looks = ((np.flatnonzero(homes == home), patches.around(home, n_seen)) for home in np.unique(homes))
+        return self._lists(pairs for rows, nearby in looks for pairs in self._screen(rows, patches.rows_of(nearby)))
 
-        def pairs() -> Iterator[Pairs]:
-            homes = nearest_pivots(self._sources, patches.centres)
-            self.n_compared += len(homes) * len(patches.centres)
-            for home in np.unique(homes):
-                nearest_first = np.argsort(_squared_norms(patches.centres - patches.centres[home]), kind="stable")
-                enough = np.searchsorted(np.cumsum(patches.sizes[nearest_first]), n_members) + 1
-                yield from self._screen(np.flatnonzero(homes == home), patches.rows_of(nearest_first[:enough]))
-
-        return self._lists(pairs())
+    def among_reached(self, patches: Patches, homes: np.ndarray, n_seen: int, reach: float) -> Lists:
+        """The lists from the patches whose centre lies within `reach` times each visitor's radius.
 
-    def among_reached(self, patches: Patches, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The lists from the patches whose centre lies within `reach` times each visitor's radius."""
+        What `among_nearby` has shown a visitor is left out. A visitor from elsewhere has the home -1.
+        """
 
         def pairs() -> Iterator[Pairs]:
             for piece, squared, _ in _to_pivots(self._sources, patches.centres, _PATCH_VISITORS):
-                rows, wanted = np.arange(len(squared)) + piece.start, squared <= (reach * self._radii[piece, None]) ** 2
-                self.n_compared += squared.size
+                in_reach = squared <= (reach * self._radii[piece, None]) ** 2
+                rows, wanted = np.arange(len(squared)) + piece.start, in_reach & ~seen[homes[piece]]
                 wants_all = wanted.all(axis=1)
                 yield from self._screen(rows[wants_all], np.arange(len(self._targets)))
                 yield self._screen_patches(rows[~wants_all], patches, np.ascontiguousarray(wanted[~wants_all].T))
 
+        seen = np.zeros((len(patches.sizes) + 1, len(patches.sizes)), bool)
+        for home in np.unique(homes[homes >= 0]):
+            seen[home, patches.around(home, n_seen)] = True
         return self._lists(pairs())
 
     def _prepare_products(self) -> None:
@@ -180,7 +186,7 @@ class Meeting:
         pairs = np.hstack(found)
         return tuple(pairs[:, np.argsort(pairs[0])])
 
-    def _lists(self, screened: Iterable[Pairs]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _lists(self, screened: Iterable[Pairs]) -> Lists:
         results = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for rows, columns in () if self._is_empty else screened:
             distances = np.sqrt(_squared_norms(self._sources[rows] - self._targets[columns]))

@@ -52,11 +52,15 @@ _POINT = ["cell_pos", "vec", "bucket", "slice", "is_member"]
 
 @dataclass(frozen=True, eq=False)
 class Search:
-    """Rows (src, dst, distance, rank), and for an approximate search what was measured of them."""
+    """Rows (src, dst, distance, rank), and for an approximate search what was measured of them.
+
+    Candidates are the points that a query was compared with. Finding the way to them takes one more
+    comparison per pivot, and one per patch of each visited bucket.
+    """
 
     lists: DataFrame
     recall: float | None = 1.0
-    comparisons_per_query: float | None = None
+    candidates_per_query: float | None = None
 
 
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, count: int, **options: float) -> DataFrame:
@@ -94,7 +98,7 @@ def search_neighbors(
 
     def lists_with(effort: Effort) -> DataFrame:
         first = looked.select(F.col("cell_pos").alias("src"), F.inline(zip_named(dst="found", distance="distances")))
-        visited = _visit(looked, buckets, count, effort, slice_rows * VISITORS_PER_MEMBER, compared)
+        visited = _visit(looked, buckets, count, n_seen, effort, slice_rows * VISITORS_PER_MEMBER, compared)
         return keep_nearest(first.union(visited), count)
 
     if recall == 1:
@@ -109,11 +113,9 @@ def search_neighbors(
 
 
 def keep_nearest(lists: DataFrame, count: int) -> DataFrame:
-    """Each list's `count` nearest distinct entries with their `rank` from 1. Spark trims before it shuffles."""
+    """Each list's `count` nearest entries with their `rank` from 1. Spark trims before it shuffles."""
     nearest_first = Window.partitionBy("src").orderBy("distance", "dst")
-    ranked = lists.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= count)
-    is_repeat = F.lag("rank", 1, 0).over(nearest_first) == F.col("rank")
-    return ranked.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
+    return lists.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
 
 
 def _choose_pivots(points: DataFrame, seed: int) -> np.ndarray:
@@ -173,43 +175,48 @@ def _first_look(
 ) -> DataFrame:
     """The queries with what they `found` among `n_seen` members of their own slice, and their new `radius`.
 
-    The members come back too. In a slice that `is_divided`, they have a `patch` and its `centre`.
+    The members come back too. All points have a `patch`, -1 in an undivided slice, and members its `centre`.
     """
 
     def search(group: pa.Table) -> pa.Table:
         visitors, members = _by_role(group)
-        meeting, is_divided = Meeting(visitors, members, count), len(members) > n_seen
-        if is_divided:
+        meeting = Meeting(visitors, members, count)
+        if len(members) > n_seen:
             patches = Patches.learn(to_matrix(members["vec"]))
-            rows, columns, distances = meeting.among_nearby(patches, n_seen)
+            homes = nearest_pivots(to_matrix(visitors["vec"]), patches.centres).astype(int)
             numbers, centres = patches.numbers, patches.centres[patches.numbers]
+            rows, columns, distances = meeting.among_nearby(patches, homes, n_seen)
         else:
+            homes, numbers, centres = np.full(len(visitors), -1), np.full(len(members), -1), np.empty((len(members), 0))
             rows, columns, distances = meeting.among_all()
-            numbers, centres = np.zeros(len(members), int), np.empty((len(members), 0))
         compared.add(meeting.n_compared)
 
         lengths = np.bincount(rows, minlength=len(visitors))
         is_full, radii = lengths == count, visitors["radius"].to_numpy().copy()
         radii[is_full] = distances[np.cumsum(lengths)[is_full] - 1]
         found = to_lists(lengths, np.asarray(members["cell_pos"])[columns])
-        asked = _extended(visitors, radius=radii, found=found, distances=to_lists(lengths, distances))
+        asked = _extended(visitors, radius=radii, found=found, distances=to_lists(lengths, distances), patch=homes)
         indexed = _extended(members, patch=numbers, centre=to_vectors(centres))
         # Every shard has the same members and patches; only the first reports them.
         reported = indexed if group["shard"][0].as_py() == 0 else indexed[:0]
-        both = pa.concat_tables([asked, reported], promote_options="default")
-        return both.append_column("is_divided", pa.repeat(is_divided, len(both)))
+        return pa.concat_tables([asked, reported], promote_options="default")
 
-    added = """radius double, found array<bigint>, distances array<double>, patch bigint, centre array<double>,
-        is_divided boolean"""
+    added = "radius double, found array<bigint>, distances array<double>, patch bigint, centre array<double>"
     shards = buckets.residents / buckets.slices / shard_rows
     groups = _meet(placed.where("is_member"), placed.where("NOT is_member"), shards)
     return groups.applyInArrow(search, schema_with(placed, _POINT, added))
 
 
 def _visit(
-    looked: DataFrame, buckets: Buckets, count: int, effort: Effort, shard_rows: int, compared: Accumulator
+    looked: DataFrame,
+    buckets: Buckets,
+    count: int,
+    n_seen: float,
+    effort: Effort,
+    shard_rows: int,
+    compared: Accumulator,
 ) -> DataFrame:
-    """Rows (src, dst, distance) from all slices within each query's reach that it has not yet seen whole."""
+    """Rows (src, dst, distance) from the members within each query's reach that it has not yet seen."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,8 +230,9 @@ def _visit(
     def search(group: pa.Table) -> pa.Table:
         visitors, members = _by_role(group)
         meeting, numbers = Meeting(visitors, members, count), np.asarray(members["patch"])
-        if numbers.any() and math.isfinite(effort.reach):
-            rows, columns, distances = meeting.among_reached(Patches(to_matrix(members["vec"]), numbers), effort.reach)
+        if len(members) > n_seen:
+            patches, homes = Patches(to_matrix(members["vec"]), numbers), np.asarray(visitors["patch"])
+            rows, columns, distances = meeting.among_reached(patches, homes, n_seen, effort.reach)
         else:
             rows, columns, distances = meeting.among_all()
         compared.add(meeting.n_compared)
@@ -232,7 +240,7 @@ def _visit(
         return pa.table(ends | {"distance": distances})
 
     members = looked.where("is_member").select(*_POINT, "radius", "patch")
-    queries = looked.where("NOT is_member").select(*members.columns, "is_divided")
+    queries = looked.where("NOT is_member").select(*members.columns)
     routed = queries.mapInArrow(route, schema_with(queries, queries.columns, "to_visit array<int>"))
     visits = routed.withColumnsRenamed({"bucket": "home", "slice": "home_slice"})
     visits = visits.withColumn("bucket", F.explode("to_visit"))
@@ -241,8 +249,9 @@ def _visit(
         counted = visits.groupBy("bucket").count().toArrow()
         demand[np.asarray(counted["bucket"])] = counted["count"]
     visitors = visits.withColumn("slice", _each_below(_per_bucket(buckets.slices)))
-    visitors = visitors.where("is_divided OR bucket != home OR slice != home_slice").select(*members.columns)
-    return _meet(members, visitors, demand / shard_rows).applyInArrow(search, LISTS)
+    is_away, patch = F.expr("bucket != home OR slice != home_slice"), F.col("patch")
+    visitors = visitors.where(is_away | (patch >= 0)).withColumn("patch", F.when(is_away, -1).otherwise(patch))
+    return _meet(members, visitors.select(*members.columns), demand / shard_rows).applyInArrow(search, LISTS)
 
 
 def _by_role(group: pa.Table) -> tuple[pa.Table, pa.Table]:

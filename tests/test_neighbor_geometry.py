@@ -34,17 +34,19 @@ def test_screening_in_single_precision_is_exact(vectors, knows_radius):
     radii = [row[2] if knows_radius else np.inf for row in expected[4::5]]
     points = pa.table({"cell_pos": np.arange(80), "vec": to_vectors(vectors), "radius": radii})
     meeting, patches = Meeting(points, points, 5), Patches.learn(vectors)
-    assert list(zip(*meeting.among_all())) == list(zip(*meeting.among_nearby(patches, 80))) == expected
+    assert list(zip(*meeting.among_all())) == list(zip(*meeting.among_nearby(patches, patches.numbers, 80))) == expected
 
 
-def test_a_visitor_finds_the_nearest_members_of_exactly_the_patches_in_its_reach():
+def test_a_visitor_finds_the_nearest_members_of_exactly_the_unseen_patches_in_its_reach():
     vectors = np.random.default_rng(0).normal(size=(400, 3))
     points = pa.table({"cell_pos": range(400), "vec": to_vectors(vectors), "radius": [0.8] * 400})
     patches = Patches.learn(vectors)
     in_reach = np.linalg.norm(vectors[:, None] - patches.centres[patches.numbers], axis=2) <= 0.9 * 0.8
+    homes = np.where(np.arange(400) % 2, patches.numbers, -1)
+    in_reach &= homes[:, None] != patches.numbers
     allowed = [row[:3] for row in neighbor_lists(vectors, 399) if in_reach[row[:2]] and row[2] <= 0.8]
     expected = [row for src, own in groupby(allowed, lambda row: row[0]) for row in list(own)[:5]]
-    assert list(zip(*Meeting(points, points, 5).among_reached(patches, 0.9))) == expected
+    assert list(zip(*Meeting(points, points, 5).among_reached(patches, homes, 1, 0.9))) == expected
 
 
 @repeatable

@@ -67,7 +67,7 @@ def test_the_effort_is_raised_while_the_recall_is_short(spark, monkeypatch):
     assert search_neighbors(points, points, 10, recall=0.98).recall >= 0.98
 
 
-def test_ten_times_the_points_cost_at_most_three_times_the_comparisons_per_query(spark):
+def test_ten_times_the_points_cost_at_most_three_times_the_candidates_per_query(spark):
     rng = np.random.default_rng(0)
     populations = 10 * rng.normal(size=(12, 20))
     searches = []
@@ -76,7 +76,7 @@ def test_ten_times_the_points_cost_at_most_three_times_the_comparisons_per_query
         points = materialize(points_frame(spark, vectors))
         searches.append(search_neighbors(points.where("cell_pos % 25 = 0"), points, 14, recall=0.9))
     assert min(search.recall for search in searches) >= 0.9
-    assert searches[1].comparisons_per_query <= 3 * searches[0].comparisons_per_query
+    assert searches[1].candidates_per_query <= 3 * searches[0].candidates_per_query
 
 
 @pytest.mark.parametrize("row_limit", [1000, 5], ids=["in rows", "by aggregation"])
