@@ -40,7 +40,7 @@ def with_ends(
     nodes = nodes.select(*shared, node, *attributes)
     nodes, is_small = materialize_lookup(nodes) if n_nodes is None else (nodes, fits_broadcast(nodes, n_nodes))
     joined = edges = edges if is_small or n_nodes is not None else materialize(edges)
-    for end, other_end in (("src", "dst"), ("dst", "src")):
+    for end, other_end in (("dst", "src"), ("src", "dst")):
         key = [*shared, end]
         described = nodes.toDF(*key, *[f"{end}_{name}" for name in attributes])
         if is_small:
