@@ -4,11 +4,9 @@ A written table survives the loss of any executor, ends the lineage of iterative
 optimiser a true size to plan the next joins with.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,18 +19,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. A local session that names none uses its warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="cytoweave-")
+    return files.join(spark.conf.get("spark.sql.warehouse.dir"), "cytoweave")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
