@@ -54,7 +54,9 @@ def shard_documents(docs: DataFrame, n_shards: int, links: DataFrame | None = No
     """All rows of `docs` with the `shard` and `slot` that `plan_shards` gives them."""
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     manifest = plan_shards(docs, n_shards, links, seed).select("key", F.struct("shard", "slot")).toDF(key, place)
-    contents = docs.select(_row_key().alias(key), F.struct("*").alias("row")).dropDuplicates([key])
+    # With exactly the stored key's type, the join reuses the shuffle that drops the repeats.
+    own_key = _row_key().cast(manifest.schema[key].dataType)
+    contents = docs.select(own_key.alias(key), F.struct("*").alias("row")).dropDuplicates([key])
     placed = salted_join(manifest, contents, key, place).select("row.*", place)
     return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
 

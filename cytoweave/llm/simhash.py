@@ -82,7 +82,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     firsts = group_near_duplicates(docs, shingle_words, radius).where("is_first").select(F.col("key").alias(key))
     by_content = Window.partitionBy(key).orderBy(copy)
-    keyed = docs.withColumns({key: document_key(), copy: F.struct("*").dropFields("text").cast("string")})
+    # With exactly the stored key's type, the join reuses the window's shuffle of the texts.
+    own_key = document_key().cast(firsts.schema[key].dataType)
+    keyed = docs.withColumns({key: own_key, copy: F.struct("*").dropFields("text").cast("string")})
     once = keyed.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
     return once.join(firsts.hint("merge"), key, "left_semi").drop(key, copy)
 
