@@ -234,7 +234,7 @@ _OPTIONS = {
     "recall": {"type": float, "help": f"share of true neighbours to find; 1 is exact (default: {Neighbors.recall})"},
     "objective": {"choices": OBJECTIVES, "help": f"what clusters optimise (default: {Cluster.objective})"},
     "resolution": {"required": True, "type": float, "help": "higher gives more and smaller clusters"},
-    "passes": {"type": int, "help": "Leiden passes (default: 2, or 3 for CPM)"},
+    "passes": {"type": int, "help": "Leiden passes (default: 2, or 4 for CPM)"},
     "seed": {"required": True, "type": int},
 }
 

@@ -25,7 +25,7 @@ ANCHOR_SHARE = 0.4
 _OWN_SHARE, _TARGET_SHARE = 1 / 4, 1 / 16
 
 # A node waits for a later step if the moves open to it gain less than this share of its best move.
-_PATIENCE = 0.5
+_PATIENCE = 0.75
 
 # A gain counts above this share of the terms it is made of, and a mass above this share of its label's.
 _LEAST_GAIN, _LEAST_MASS = 1e-9, 1e-6
@@ -82,7 +82,8 @@ def improve_block(links: pa.Table) -> pa.Table:
         is_anchor=np.concatenate([own["is_anchor"], links["dst_is_anchor"]])[first_seen],
         scale=own["scale"][0].as_py(),
     )
-    parts, labels = _find_parts(block, np.concatenate([np.arange(len(names)), labels]), rng)
+    labels = np.concatenate([np.arange(len(names)), labels])
+    parts, labels = _find_parts(block, labels, rng, has_moved=own["has_moved"][0].as_py())
 
     part_ids = ids[np.unique(parts, return_index=True)[1]][parts]
     names = np.append(names, rng.integers(2**62, size=max(0, labels.max() + 1 - len(names))))
@@ -106,17 +107,23 @@ def _leaving(parts: np.ndarray, far_ids: np.ndarray, weights: np.ndarray) -> pa.
     return pa.table({"part": ids[src], "dst": ids[dst], "weight": weights})
 
 
-def _find_parts(block: _Block, labels: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """The part number and the label of each of the block's own nodes. Fused nodes go on moving as one."""
+def _find_parts(
+    block: _Block, labels: np.ndarray, rng: np.random.Generator, has_moved: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The part number and the label of each of the block's own nodes. Fused nodes go on moving as one.
+
+    With `has_moved`, the labels stem from moves between the previous level's blocks. What those brought
+    together is fused first; otherwise nodes would keep leaving each other for slightly better partners.
+    """
     n_stand_ins = len(block.is_anchor)
     parts = np.arange(n_stand_ins, len(labels))
     while True:
-        moved = _settle(block, labels, rng, fusing=False)
+        moved = labels if has_moved else _settle(block, labels, rng, fusing=False)
         fused = _settle(block.within(moved), np.arange(len(moved)), rng, fusing=True)
         leaders, groups = np.unique(fused, return_inverse=True)
-        if len(leaders) == len(labels) and np.array_equal(moved, labels):
+        if not has_moved and len(leaders) == len(labels) and np.array_equal(moved, labels):
             return parts - n_stand_ins, labels[parts]
-        block, labels, parts = block.merged(groups), moved[leaders], groups[parts]
+        block, labels, parts, has_moved = block.merged(groups), moved[leaders], groups[parts], False
 
 
 def _settle(block: _Block, labels: np.ndarray, rng: np.random.Generator, fusing: bool) -> np.ndarray:

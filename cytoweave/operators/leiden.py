@@ -35,7 +35,7 @@ from cytoweave.sources.scratch import materialize, materialize_counted, material
 log = logging.getLogger(__name__)
 
 # The objectives, and how many passes each gets by default; the Potts objective has many more borders to correct.
-OBJECTIVES = {"RBConfiguration": 2, "CPM": 3, "Modularity": 2}
+OBJECTIVES = {"RBConfiguration": 2, "CPM": 4, "Modularity": 2}
 
 # The links that a block holds on average, and the most that one community or node may bring to it.
 # An edge has one link at each end.
@@ -45,7 +45,7 @@ BLOCK_LINKS = 2**17
 CELL_BLOCKS = 8
 
 # The share of the nodes that found the first communities.
-FOUNDER_SHARE = 0.25
+FOUNDER_SHARE = 0.5
 
 # A merge must gain more than this share of the weight between the two nodes.
 _LEAST_GAIN = 1e-5
@@ -183,7 +183,7 @@ def _climb(level: _Level, pass_no: int, block_links: int) -> list[_Parts]:
     while level.n_nodes:
         n_blocks = max(math.ceil(level.n_links / block_links), 1 if merges else CELL_BLOCKS)
         log.info("pass %d: %d nodes with %d links in %d blocks", pass_no + 1, level.n_nodes, level.n_links, n_blocks)
-        merges.append(_improve(level, seed(), n_blocks, block_links))
+        merges.append(_improve(level, seed(), n_blocks, block_links, has_moved=bool(merges)))
         if n_blocks == 1:
             break
         level = _contract(level, merges[-1])
@@ -195,7 +195,7 @@ def _climb(level: _Level, pass_no: int, block_links: int) -> list[_Parts]:
     return merges
 
 
-def _improve(level: _Level, seed: Column, n_blocks: int, block_links: int) -> _Parts:
+def _improve(level: _Level, seed: Column, n_blocks: int, block_links: int, has_moved: bool) -> _Parts:
     """Improve all blocks at once. A hub is in none of them and stays a part of its own."""
     links = level.described_links("label", "label_mass", "load", "home", "degree", "mass", "volume", "scale")
     links = links.toDF(*[name.removeprefix("src_") for name in links.columns])
@@ -207,6 +207,7 @@ def _improve(level: _Level, seed: Column, n_blocks: int, block_links: int) -> _P
         (seeded_fraction(seed, F.lit("anchor"), "label") < ANCHOR_SHARE).alias("is_anchor"),
         (seeded_fraction(seed, F.lit("anchor"), "dst_label") < ANCHOR_SHARE).alias("dst_is_anchor"),
         seed.alias("seed"),
+        F.lit(has_moved).alias("has_moved"),
     )
     blocks = by_block(placed, n_blocks * level.n_graphs)
     rows = materialize(blocks.applyInArrow(improve_block, schema_with(placed, ["graph"], PARTS)))

@@ -193,7 +193,13 @@ def test_two_distant_blobs_become_two_clusters(spark, run):
     blobs = np.random.default_rng(0).normal(size=(60, 5)) + 25 * (np.arange(60)[:, None] >= 30)
     graph = stages.neighbors_stage(run, points_frame(spark, blobs), NEIGHBORS)
     assert graph.facts["recall"] >= NEIGHBORS.recall
-    labels = text_of(stages.cluster_stage(run, *stages.read_graph(graph), CLUSTER))
+    cells, edges = stages.read_graph(graph)
+    # At resolution 1, halving the second blob raises modularity by 0.008, so a good search may do that.
+    fine = dict(enumerate(cluster for _, cluster in text_of(stages.cluster_stage(run, cells, edges, CLUSTER))[1:]))
+    objective = Objective(tuples(edges))
+    assert objective.is_connected(fine)
+    assert objective.quality(fine) >= objective.quality({cell: cell // 30 for cell in fine}) - 1e-12
+    labels = text_of(stages.cluster_stage(run, cells, edges, replace(CLUSTER, resolution=0.5)))
     assert labels == [["cell_id", "cluster"], *([f"c{number}", str(number // 30)] for number in range(60))]
 
 
