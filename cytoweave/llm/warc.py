@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from cytoweave.llm.html_text import Page, decode_text, read_html
 from cytoweave.llm.warc_format import (
+    GZIP_MAGIC,
     RECORD_END,
     DamagedRecord,
     Message,
@@ -37,20 +39,33 @@ RECORD_SCHEMA = "file string, offset bigint, record binary"
 DERIVATIVE_SCHEMA = """warc_type string, record_id string, refers_to string, target_uri string, source_digest string,
     block_digest string, content_length bigint, record binary, problem string"""
 
+# A file up to this size reaches its task as one row. A larger one is opened there and streamed.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+# Hadoop's names of the file systems that Arrow can stream from, with Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
 _BATCH_BYTES = 8 * 2**20
-_GZIP_MAGIC = b"\x1f\x8b"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Rows (file, offset in the unpacked file, record) of the plain or gzipped WARC files at `path`.
 
-    A task holds one file as it is stored and unpacks it record by record. After unreadable bytes, reading
-    resumes at the next record. Each such stretch, and a broken gzip stream, leaves a row with a null record.
+    After unreadable bytes, reading resumes at the next record. Each such stretch, and a broken gzip stream,
+    leaves a row with a null record. An empty file or folder yields no rows.
+
+    Files above `whole_file_bytes` are streamed by Arrow, with the credentials of the executor's environment,
+    and give the same rows. On a file system that only Spark can open, every file is held whole, up to 2 GB.
     """
-    stored = spark.read.format("binaryFile").load(path).select("path", "content")
-    return _expand_rows(stored, _split_file, RECORD_SCHEMA)
+    listed = spark.read.format("binaryFile").load(path)
+    # Spark skips a file's content only for a condition on its metadata.
+    scheme = F.substring_index("_metadata.file_path", ":", 1)
+    is_streamed = (F.col("_metadata.file_size") > whole_file_bytes) & scheme.isin(*_ARROW_SCHEMES)
+    held = _expand_rows(listed.where(~is_streamed).select("path", "content"), _split_content, RECORD_SCHEMA)
+    addresses = listed.where(is_streamed).select("path", "_metadata.file_path")
+    return held.union(_expand_rows(addresses, _split_file, RECORD_SCHEMA))
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -90,9 +105,19 @@ def _expand_rows(frame: DataFrame, expand: Callable[..., Iterable[dict]], ddl: s
     return frame.mapInArrow(expand_batches, schema)
 
 
-def _split_file(name: str, content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+def _split_content(name: str, content: bytes) -> Iterator[dict]:
+    return _split_stream(name, io.BufferedReader(io.BytesIO(content)))
+
+
+def _split_file(name: str, uri: str) -> Iterator[dict]:
+    scheme, _, rest = uri.partition(":")
+    file_system, location = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}:{rest}")
+    with file_system.open_input_file(location) as stored:
+        yield from _split_stream(name, io.BufferedReader(stored, _BATCH_BYTES))
+
+
+def _split_stream(name: str, stored: io.BufferedReader) -> Iterator[dict]:
+    stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(GZIP_MAGIC) else stored
     offset, is_lost = 0, False
     try:
         while line := stream.readline():

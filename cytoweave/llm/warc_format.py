@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 RECORD_END = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b"
 
 # The most bytes that a record's block, or a compressed payload once unpacked, may have.
 MAX_CONTENT_BYTES = 256 * 2**20
@@ -86,7 +87,9 @@ def decoded_payload(response: Message) -> bytes:
         return payload
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise DamagedRecord("unknown content encoding")
-    inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    # Many servers send "deflate" without the zlib header, whose two bytes are a multiple of 31.
+    is_bare = encoding == "deflate" and int.from_bytes(payload[:2]) % 31 and not payload.startswith(GZIP_MAGIC)
+    inflater = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
     try:
         payload = inflater.decompress(payload, MAX_CONTENT_BYTES)
     except zlib.error as error:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cytoweave.llm.html_text import decode_text, read_html
 from cytoweave.llm.warc import build_derivatives, read_warc, write_warc
-from cytoweave.llm.warc_format import Message
+from cytoweave.llm.warc_format import Message, decoded_payload
 from tests.llm.support import frame
 from tests.support import tuples
 
@@ -56,6 +57,12 @@ def test_any_bytes_can_be_read(payload, charset):
     read_html(decode_text(payload, f"text/html; charset={charset}"))
 
 
+@pytest.mark.parametrize("window_bits", [15, -15, 31], ids=["zlib header", "no header", "gzip header"])
+def test_deflated_payloads_are_read_as_browsers_read_them(window_bits):
+    packed = zlib.compress(PAGE.encode(), wbits=window_bits)
+    assert decoded_payload(Message("HTTP/1.1 200 OK", [("Content-Encoding", "deflate")], packed)) == PAGE.encode()
+
+
 def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
     source = response("<urn:x:1>", PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b,\r\n c")
     conversion, again, metadata, _ = sorted(derive(spark, [source, source]).collect())
@@ -108,9 +115,22 @@ def test_records_survive_files_byte_for_byte(spark, tmp_path, compression):
     assert [record for (record,) in tuples(read_warc(spark, str(tmp_path / "archive")), "record")] == records
 
 
-def test_reading_goes_on_after_junk_and_reports_a_broken_stream(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["held whole", "streamed"])
+def test_reading_goes_on_after_junk_and_reports_a_broken_stream(spark, tmp_path, whole_file_bytes):
     first, second = response("1"), response("2")
     (tmp_path / "a.warc").write_bytes(first + b"junk\nmore junk\n" + second)
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second)[:40])
-    rows = [row[1:] for row in tuples(read_warc(spark, str(tmp_path)))]
+    rows = [row[1:] for row in tuples(read_warc(spark, str(tmp_path), whole_file_bytes))]
     assert rows == [(0, first), (len(first), None), (len(first) + 15, second), (0, first), (len(first), None)]
+
+
+def test_a_file_too_large_for_a_row_is_streamed_beside_small_and_empty_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    assert tuples(read_warc(session, str(tmp_path))) == []
+    records = [response(f"<urn:x:{number}>", bytes(range(256))) for number in range(300)]
+    stored = {"small.warc": records[:1], "large 100%.warc": records[1:], "empty.warc": []}
+    for name, own in stored.items():
+        (tmp_path / name).write_bytes(b"".join(own))
+    found = tuples(read_warc(session, str(tmp_path), whole_file_bytes=1000), "file", "record")
+    assert found == sorted((f"file:{tmp_path / name}", record) for name, own in stored.items() for record in own)
