@@ -1,11 +1,12 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cytoweave.llm import quality, queries
+from cytoweave.llm import quality, queries, sql
 from tests.llm.support import ODD_ROWS, assert_passed_through, base_measurements, documents, frame, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 # Made-up junk, each breaking just the rule that it is listed under.
 JUNK = {
@@ -66,3 +67,8 @@ def test_verdicts_on_the_sample_keep_good_documents_and_drop_junk(spark, tables,
         assert mine == [*measured, base_failed] and not (kept and base_failed)
         judged.update([kept == good] if good is not None and not base_failed else [])
     assert not found and judged[False] <= 0.01 * judged.total()
+
+
+def test_every_failure_bit_of_the_sample_equals_its_sql(spark, tables, corpus):
+    expected = pa.table(corpus.sql(sql.QUALITY_VERDICTS))
+    assert_same_rows(queries.quality_verdicts(spark, tables.folder).toArrow(), expected)
