@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 # The largest matrix of log probabilities that is collected and broadcast: 256 languages at 17 bits.
 MAX_MODEL_BYTES = 128 * 2**20
 
+# A text's n-grams overlap and repeat, so their plain posterior is 1 even for junk. In the score they
+# all count, but together they weigh at most as much as this many independent ones.
+INDEPENDENT_NGRAMS = 2
+
 # Characters hashed in one numpy call.
 _BLOCK_CHARS = 2**16
 
@@ -95,17 +99,18 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each UTF-8 text, the first by name on a tie, and its posterior."""
+        """The likeliest language of each UTF-8 text, the first by name on a tie, and its tempered posterior."""
         labels, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            evidence, readable = np.tile(self.log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+            evidence, n_ngrams = np.tile(self.log_priors, (len(texts), 1)), np.zeros(len(texts), np.int64)
             for owners, sizes, buckets in self.features.sparse_blocks(texts):
                 starts = np.cumsum(sizes) - sizes
                 per_position = (row[buckets].sum(axis=0) for row in self.log_probabilities)
                 sums = [np.add.reduceat(terms, starts, dtype=float) for terms in per_position]
                 np.add.at(evidence, owners, np.transpose(sums))
-                readable[owners] = True
-            evidence = evidence[readable]
+                np.add.at(n_ngrams, owners, sizes * self.features.order)
+            readable = n_ngrams > 0
+            evidence = evidence[readable] / np.maximum(n_ngrams[readable, None] / INDEPENDENT_NGRAMS, 1)
             labels[readable] = evidence.argmax(axis=1)
             scores[readable] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(labels)
@@ -137,7 +142,11 @@ def train_language_model(docs: DataFrame, features: Features = Features(), smoot
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its posterior `score`, which is 0 for `und`. Only `text` is looked at."""
+    """Add `lang_pred` and a `score` from 0 to 1. Only `text` is looked at.
+
+    The score is near 1 for plain text in one learned language, lower for mixed or foreign text of any
+    length, and 0 for `und`.
+    """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     with_matrix = partial(LanguageModel, model.features, model.languages, model.log_priors)
 

@@ -39,6 +39,15 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark):
     assert model.predict(pa.array([b"B"])).to_pylist() == [{"lang_pred": "y", "score": pytest.approx(1 / (1 + odds))}]
 
 
+def test_long_mixed_and_foreign_texts_score_lower_than_plain_ones(spark):
+    rows = [("latin", prose(0, 300, "abcdefgh")), ("greek", prose(1, 300, GREEK))]
+    model = train_language_model(examples(spark, rows))
+    plain, foreign = prose(2, 5000, GREEK), prose(3, 5000, "абвгдежз")
+    texts = pa.array([text.encode() for text in (plain, plain + prose(4, 5000, "abcdefgh"), foreign)])
+    plain_score, *others = model.predict(texts).field("score").to_pylist()
+    assert plain_score > 0.99 and max(others) < 0.8
+
+
 def test_a_long_text_has_the_same_ngrams_in_pieces(monkeypatch):
     def ngrams():
         texts = pa.array([b"", prose(0).encode(), b"ab"])
