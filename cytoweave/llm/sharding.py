@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cytoweave.arguments import require_integer
 from cytoweave.functions.arrays import count_at_most, literal_array
-from cytoweave.llm.documents import content_hash, document_key, or_blank, spare_name
+from cytoweave.llm.documents import SPACES, content_hash, document_key, or_blank, spare_name
 from cytoweave.llm.label_propagation import propagate_shards, shard_loads
 from cytoweave.operators.joins import salted_join
 from cytoweave.operators.ordering import number_rows
@@ -24,6 +24,9 @@ from cytoweave.sources.scratch import materialize, materialize_counted
 # Bytes that frame a document in a shard, beside its text.
 RECORD_OVERHEAD = 16
 
+# Two documents do not agree by chance in a line of this many bytes, about forty words.
+PARAGRAPH_BYTES = 250
+
 
 def plan_shards(docs: DataFrame, n_shards: int, links: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The manifest: per row its key, doc_id, size in bytes, text_crc32, shard, and gapless `slot` there.
@@ -61,6 +64,23 @@ def shard_documents(docs: DataFrame, n_shards: int, links: DataFrame | None = No
     return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
 
 
+def paragraph_links(docs: DataFrame, min_bytes: int = PARAGRAPH_BYTES) -> DataFrame:
+    """Links (src, dst) between documents that share a paragraph, for a corpus without hyperlinks or copies.
+
+    Keeping them together means that little of a held-out shard's text also stands in the other shards.
+    A paragraph is a line of at least `min_bytes` without its outer white space. Each gives a star: one link
+    from every other document with it to the least id, however often they repeat it. Null ids and null or
+    empty texts have no links.
+    """
+    require_integer("min_bytes", min_bytes, 1)
+    lines = F.transform(F.split(or_blank("text"), "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
+    paragraphs = F.filter(lines, lambda line: F.octet_length(line) >= min_bytes)
+    uses = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("src"), F.explode(paragraphs).alias("line"))
+    uses = materialize(uses.select("src", F.xxhash64("line").alias("paragraph")).distinct())
+    stars = uses.groupBy("paragraph").agg(F.min("src").alias("dst"), F.count("*").alias("n_docs")).where("n_docs > 1")
+    return salted_join(uses, stars, "paragraph", "src").where("src != dst").select("src", "dst")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one Parquet folder `shard=N` per shard, whose files in name order hold its rows by slot."""
     ranged = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

@@ -6,9 +6,9 @@ from itertools import combinations
 import pyarrow.parquet as pq
 
 from cytoweave.llm import queries
-from cytoweave.llm.sharding import plan_shards, shard_documents, write_shards
+from cytoweave.llm.sharding import paragraph_links, plan_shards, shard_documents, write_shards
 from cytoweave.operators import joins
-from tests.llm.support import ODD_ROWS, assert_passed_through, documents, frame
+from tests.llm.support import ODD_ROWS, assert_passed_through, documents, frame, prose
 from tests.support import tuples
 
 
@@ -38,6 +38,15 @@ def test_given_links_are_cut_less_by_exchanges_when_no_shard_has_room(spark):
     assert sum(rows[src][1] != rows[dst][1] for src, dst in links) <= 0.45 * len(links), "at random, 3 in 4 are cut"
 
 
+def test_a_shared_paragraph_gives_one_star_whatever_repeats_it(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SALTED_ROWS", 20)
+    notice, quote = prose("notice"), prose("quote")
+    rows = [(doc_id, f"menu\n{prose(doc_id)}\n{notice}") for doc_id in range(100, 160)]
+    rows += [(200, f"{quote}\n{quote}"), (201, f"menu\n \t{quote}\r\n"), (201, quote), (None, quote), (202, "menu")]
+    links = tuples(paragraph_links(documents(spark, ODD_ROWS + rows)))
+    assert links == [(doc_id, 100) for doc_id in range(101, 160)] + [(201, 200)]
+
+
 def test_every_odd_row_gets_a_place_of_its_own_whatever_the_split(spark, tmp_path):
     docs = documents(spark, ODD_ROWS)
     sharded = shard_documents(docs, 3)
