@@ -37,8 +37,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document a shard and a slot in it."""
-    return sharding.shard_documents(docs, N_SHARDS)
+    """Give every document a shard and a slot in it, keeping together those that still share paragraphs."""
+    return sharding.shard_documents(docs, N_SHARDS, sharding.paragraph_links(docs))
 
 
 STAGES = [
