@@ -9,6 +9,7 @@ from tests.support import tuples
 
 # A made-up corpus with one planted case for each stage.
 CLEAN = [(doc_id, prose(doc_id)) for doc_id in range(100, 180)]
+QUOTING = [(doc_id, f"{prose(doc_id, 200)}\n{prose(-(doc_id // 2))}") for doc_id in range(400, 406)]
 TOXIC = [(doc_id, f"{prose(doc_id)} grumble snarl hiss") for doc_id in range(200, 230)]
 PLANTED = [
     (300, prose(300).replace(" ", " ### ")),
@@ -30,12 +31,14 @@ def write_tables(spark, folder, rows):
 
 
 def test_each_stage_removes_its_planted_cases_and_clean_documents_get_a_place(spark, tmp_path):
-    write_tables(spark, tmp_path, ODD_ROWS + CLEAN + TOXIC + PLANTED)
+    write_tables(spark, tmp_path, ODD_ROWS + CLEAN + QUOTING + TOXIC + PLANTED)
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "text", *CLASHING, "lang", "slot"]
-    assert Counter(tuples(result, "doc_id", "text")) == Counter({*CLEAN, ODD_ROWS[4], *ODD_ROWS[6:]})
+    assert Counter(tuples(result, "doc_id", "text")) == Counter({*CLEAN, *QUOTING, ODD_ROWS[4], *ODD_ROWS[6:]})
     assert set(tuples(result, "key", "`a.b`", "lang")) == {("my key", "my a.b", None)}
-    assert sorted(Counter(tuples(result, "shard")).values()) == [2] * 35 + [3] * 5
+    assert sorted(Counter(tuples(result, "shard")).values()) == [2] * 29 + [3] * 11
+    shard_of = dict(tuples(result, "doc_id", "shard"))
+    assert all(shard_of[doc_id] == shard_of[doc_id + 1] for doc_id, _ in QUOTING[::2])
 
 
 def test_no_documents_in_and_none_out(spark, tmp_path):
