@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -38,6 +39,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> dict:
+    """A digest of the names, sizes and change times of all files at `paths`; none of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    n_files, digest = listed.agg(F.count("*"), F.hex(F.bit_xor(file_hash))).first()
+    return {"files": n_files, "digest": digest}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
