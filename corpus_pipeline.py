@@ -8,11 +8,21 @@ may be null or bear any name and pass through; the last stage sets `shard` and `
 gives no documents out. Each stage also accepts all of these on its own, as its operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytoweave.llm import decontamination, quality, sharding, simhash
 from cytoweave.llm.queries import N_SHARDS, read_input, training_mixture
+from cytoweave.session import build_session
+from cytoweave.sources import files
+from cytoweave.sources.outputs import Draft, Output, find_output
 from cytoweave.sources.scratch import scratch_scope, transient_path
+from cytoweave.sources.tables import table_path
+
+TABLES = ("documents", "benchmark", "labels")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +69,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, Output]:
+    """Like `run`, but keep each stage's `documents` in `output_dir/<stage>`, with their number as the fact `n_docs`.
+
+    A second start reuses the stages that were finished on the same input files, so a stopped application
+    loses one stage at most. A stage that is done again invalidates those after it.
+    """
+    inputs = files.fingerprint(spark, [table_path(sf_dir, table) for table in TABLES])
+    docs, outputs = read_input(spark, sf_dir), {}
+    for name, stage in STAGES:
+        path = files.join(output_dir, name)
+        output = find_output(spark, path)
+        if output is None or output.facts.get("inputs") != inputs:
+            draft = Draft(spark, path)
+            with scratch_scope(spark):
+                counted = draft.write("documents", stage(spark, docs, sf_dir), n_docs=F.count("*"))
+            output = draft.publish(inputs=inputs, **counted)
+        outputs[name] = output
+        docs, inputs = output.read("documents"), {"version": output.token}
+    return outputs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards, reusing finished stages.")
+    parser.add_argument("--tables", required=True, help=f"the folder of the Parquet tables {', '.join(TABLES)}")
+    parser.add_argument("--output-dir", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    for name, output in publish(build_session(), options.tables, options.output_dir).items():
+        print(name, output.facts["n_docs"], *output.folders("documents"), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
