@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,3 +45,29 @@ def test_each_stage_removes_its_planted_cases_and_clean_documents_get_a_place(sp
 def test_no_documents_in_and_none_out(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "shard", "slot") == []
+
+
+def test_a_restart_redoes_only_unfinished_stages_until_the_input_changes(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [100, 101]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def sizes():
+        outputs = corpus_pipeline.publish(spark, str(tmp_path), str(tmp_path / "out"))
+        return [output.facts["n_docs"] for output in outputs.values()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(100), dropping(101)])
+    write_tables(spark, tmp_path, CLEAN)
+    with pytest.raises(InterruptedError):
+        sizes()
+    assert sizes() == sizes() == [79, 78] and started == [100, 101, 101]
+    more = documents(spark, TOXIC).withColumn("lang", F.lit("en"))
+    more.write.mode("append").parquet(table_path(tmp_path, "documents"))
+    assert sizes() == [109, 108] and started[3:] == [100, 101]
