@@ -1,6 +1,9 @@
 """The visible text, title and links of one web page. Broken markup is tolerated, in linear time."""
 
+import codecs
 import re
+from collections.abc import Iterator
+from contextlib import suppress
 from html import unescape
 from typing import NamedTuple
 
@@ -27,6 +30,11 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 # A page must declare its character set within this many bytes.
 _DECLARATION_BYTES = 1024
 
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+
+# Character sets that pages name while using a wider one, which browsers therefore read instead.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
+
 
 class Page(NamedTuple):
     text: str
@@ -35,13 +43,24 @@ class Page(NamedTuple):
 
 
 def decode_text(payload: bytes, content_type: str) -> str:
-    """Decode by the HTTP header's character set, else the page's own, else UTF-8; bad bytes become U+FFFD."""
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, _DECLARATION_BYTES)
-    try:
-        text = payload.decode(declared[1].decode() if declared else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        text = payload.decode(errors="replace")
-    return text.removeprefix("\N{BYTE ORDER MARK}")
+    """Decode as browsers do: by a byte order mark, the HTTP header, the page's own declaration, or else as UTF-8.
+
+    An unknown character set counts as none, and bad bytes become U+FFFD.
+    """
+    for charset in _named_charsets(payload, content_type):
+        with suppress(LookupError, UnicodeError):
+            name = codecs.lookup(charset).name
+            return payload.decode(_SUPERSETS.get(name, name), errors="replace").removeprefix("\N{BYTE ORDER MARK}")
+    return payload.decode(errors="replace")
+
+
+def _named_charsets(payload: bytes, content_type: str) -> Iterator[str]:
+    yield from (charset for mark, charset in _BYTE_ORDER_MARKS.items() if payload.startswith(mark))
+    if sent := _CHARSET.search(content_type.encode()):
+        yield sent[1].decode()
+    # A declaration that can be read as ASCII cannot be right about a wider form of Unicode.
+    if (own := _CHARSET.search(payload, 0, _DECLARATION_BYTES)) and not own[1].lower().startswith(b"utf"):
+        yield own[1].decode()
 
 
 def read_html(html: str) -> Page:

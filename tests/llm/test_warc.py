@@ -57,6 +57,22 @@ def test_any_bytes_can_be_read(payload, charset):
     read_html(decode_text(payload, f"text/html; charset={charset}"))
 
 
+# Made-up pages whose character set is named wrongly or too narrowly.
+@pytest.mark.parametrize(
+    ("text", "used", "sent"),
+    [
+        ("“café” €5", "cp1252", "ISO-8859-1"),
+        ("①番", "cp932", "Shift_JIS"),
+        ("café", "utf-8-sig", "latin-1"),
+        ("café", "utf-16", "utf-8"),
+        ("<meta charset=koi8-r>да", "koi8-r", "unheard-of"),
+        ("<meta charset=UTF-16>café", "utf-8", ""),
+    ],
+)
+def test_mislabelled_pages_are_decoded_as_browsers_decode_them(text, used, sent):
+    assert decode_text(text.encode(used), f"text/html; charset={sent}") == text
+
+
 @pytest.mark.parametrize("window_bits", [15, -15, 31], ids=["zlib header", "no header", "gzip header"])
 def test_deflated_payloads_are_read_as_browsers_read_them(window_bits):
     packed = zlib.compress(PAGE.encode(), wbits=window_bits)
