@@ -1,5 +1,7 @@
 """What clustering shuffles and broadcasts."""
 
+from pyspark.sql import functions as F
+
 from cytoweave.operators import joins
 from cytoweave.operators import leiden as clustering
 from tests.support import edges_frame, tuples
@@ -28,3 +30,18 @@ def test_shuffled_and_salted_links_give_the_communities_of_broadcast_nodes(spark
     monkeypatch.setattr(joins, "SALTED_ROWS", 20)
     monkeypatch.setattr(clustering, "BLOCK_LINKS", 30)
     assert tuples(clustering.leiden(edges, passes=1)) == expected
+
+
+def test_nodes_that_one_broadcast_could_hold_are_not_broadcast_again_and_again(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+
+    def recording(frame):
+        sent.append(frame.count() * 8 * (len(frame.columns) + 1))
+        return broadcast(frame)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    pairs = [(2 * number, 2 * number + 1) for number in range(100)]
+    found = clustering.leiden(edges_frame(spark, [(*pair, 1.0) for pair in pairs]), passes=1)
+    assert groups_of(dict(tuples(found, "node", "community"))) == set(map(frozenset, pairs))
+    assert sum(sent) <= joins.BROADCAST_BYTES
