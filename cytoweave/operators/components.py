@@ -7,13 +7,15 @@ of steps grows with the logarithm of the graph's size and not with its diameter.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.functions.arrow import schema_with
+from cytoweave.functions.arrow import BLOCK_ENTRIES, schema_with
 from cytoweave.functions.scalars import hash_bucket
 from cytoweave.operators.edges import as_graphs, by_block
 from cytoweave.operators.joins import salted_join
@@ -84,10 +86,29 @@ def _collapse_blocks(edges: DataFrame, n_blocks: int, step: int) -> DataFrame:
     return by_block(ranked, n_blocks).applyInArrow(_collapse, schema)
 
 
-def _collapse(block: pa.Table) -> pa.Table:
-    ends = np.concatenate([block["src_rank"], block["dst_rank"]])
-    ranks, first_seen, places = np.unique(ends, return_index=True, return_inverse=True)
-    nodes = np.concatenate([block["src"], block["dst"]])[first_seen]
-    roots = merge_roots(np.arange(len(nodes)), places.reshape(2, -1))
-    graph = pa.repeat(block["graph"][0], len(nodes))
-    return pa.table({"graph": graph, "src": nodes, "dst": nodes[roots], "rank": ranks[roots]})
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches)
+    ranks, nodes, pairs = _numbered(chain([first], batches))
+    roots = merge_roots(np.arange(len(nodes), dtype=np.int32), pairs)
+    for start in range(0, len(nodes), BLOCK_ENTRIES):
+        own, leaders = nodes[start : start + BLOCK_ENTRIES], roots[start : start + BLOCK_ENTRIES]
+        graph = pa.repeat(first["graph"][0], len(own))
+        yield pa.record_batch({"graph": graph, "src": own, "dst": nodes[leaders], "rank": ranks[leaders]})
+
+
+def _numbered(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct ranks in ascending order, their nodes, and its edges as two rows of places among them.
+
+    Only the ranks are sorted as a whole. The edges are renumbered batch by batch and let go on the way.
+    """
+    held = [[np.stack([batch[f"src{kind}"], batch[f"dst{kind}"]]) for kind in ("_rank", "")] for batch in batches]
+    ranks = np.concatenate([end_ranks.ravel() for end_ranks, _ in held])
+    ranks.sort()
+    ranks = ranks[np.append(True, ranks[1:] != ranks[:-1])]
+    nodes, pairs = np.empty(len(ranks), np.int64), []
+    while held:
+        end_ranks, ends = held.pop()
+        ascending, places = np.unique(end_ranks, return_inverse=True)
+        pairs.append(np.searchsorted(ranks, ascending).astype(np.int32)[places.reshape(2, -1)])
+        nodes[pairs[-1]] = ends
+    return ranks, nodes, np.hstack(pairs)

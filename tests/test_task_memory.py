@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cytoweave.functions.arrow import list_values, to_lists
+from cytoweave.operators import components
 from cytoweave.operators.packing import pack_entries
 from cytoweave.operators.residuals import NoiseModel, rank_by_residuals
 from tests.support import cell_matrix, gene_axis
@@ -73,3 +74,16 @@ def test_residuals_of_deep_cells_and_many_depths_take_little_memory(spark, tasks
     summed, peak = with_peak_megabytes(lambda: total([*zeros([rows]), *corrections([rows])], "values"))
     residuals = model.residuals(1.0, np.outer(depths, model.shares))
     assert summed == pytest.approx((residuals + residuals**2).sum(), rel=1e-10) and peak < 30
+
+
+def test_collapsing_a_block_of_a_million_edges_takes_little_memory():
+    src = np.arange(1_000_000)
+    ends = {"src": src, "dst": src // 10 * 10}
+    block = pa.table({"graph": np.zeros(len(src), int), **ends, **{f"{end}_rank": -ids for end, ids in ends.items()}})
+
+    def count_right():
+        stars = components._collapse(iter(block.to_batches(10_000)))
+        return sum((np.asarray(star["src"]) // 10 * 10 + 9 == np.asarray(star["dst"])).sum() for star in stars)
+
+    n_right, peak = with_peak_megabytes(count_right)
+    assert n_right == len(src) and peak < 80
