@@ -10,10 +10,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from cytoweave.functions.segments import first_maxima, ranges, sum_pairs, sums_before
+from cytoweave.functions.segments import first_maxima, ranges, stable_order, sum_pairs, sums_before
+from cytoweave.operators.link_runs import Links
 
-# A row with a `node` says which part it joined. A row with a `dst` is the part's weight to that node.
-PARTS = "node bigint, part bigint, label bigint, mass double, volume bigint, scale double, dst bigint, weight double"
+MEMBERS = "node bigint, part bigint, label bigint, mass double, volume bigint, scale double"
 
 WAVES, LEAST_WAVE = 6, 64
 
@@ -57,32 +57,33 @@ class _Block:
         return replace(self, src=self.src[inner], dst=self.dst[inner], weights=self.weights[inner])
 
 
-def improve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
+def improve_block(nodes: pa.Table, links: Links) -> tuple[pa.Table, Links]:
     """Each node's `part`, a connected set of nodes that now share a label, and the links that leave the parts.
 
-    A part is named by its least node, and label, mass and volume are the whole part's.
+    A part is named by its least node, and label, mass and volume are the whole part's. On the way in, the
+    mass of a label that is an anchor has a minus sign.
     """
-    if not len(links):
-        return pa.table({})
-    links, nodes = links.sort_by([("src", "ascending"), ("dst", "ascending")]), nodes.sort_by("node")
-    ids, src = np.unique(np.asarray(links["src"]), return_inverse=True)
+    nodes = nodes.sort_by("node")
+    (ids, src), (far_ids, far) = (np.unique(links[end], return_inverse=True) for end in ("src", "dst"))
     own = nodes.take(np.searchsorted(np.asarray(nodes["node"]), ids))
-    far_ids, weights = np.asarray(links["dst"]), np.asarray(links["weight"])
+    link_to = _places(far, len(far_ids))
+    order = stable_order(src * len(far_ids) + far)
+    src, far, weights = src[order], far[order], links["weight"][order]
     dst = np.searchsorted(ids, far_ids) % len(ids)
     is_inside = ids[dst] == far_ids
     rng = np.random.default_rng([own["seed"][0].as_py() % 2**64, int(ids[0]) % 2**64])
 
-    known = np.concatenate([own["label"], links["dst_label"]])
-    names, first_seen, numbers = np.unique(known, return_index=True, return_inverse=True)
+    names, numbers = np.unique(np.concatenate([own["label"], links["dst_label"][link_to]]), return_inverse=True)
     labels, far_labels = np.split(numbers, [len(ids)])
-    label_masses = np.concatenate([own["label_mass"], links["dst_label_mass"]])[first_seen]
+    signed = np.concatenate([own["label_mass"], links["dst_label_mass"][link_to]])[_places(numbers, len(names))]
+    label_masses = np.abs(signed)
     elsewhere = label_masses - np.bincount(labels, np.asarray(own["mass"]), len(names))
     block = _Block(
         src=len(names) + src,
-        dst=np.where(is_inside, len(names) + dst, far_labels),
+        dst=np.where(is_inside, len(names) + dst, far_labels)[far],
         weights=weights,
         masses=np.concatenate([elsewhere * (elsewhere > _LEAST_MASS * label_masses), own["mass"]]),
-        is_anchor=np.concatenate([own["is_anchor"], links["dst_is_anchor"]])[first_seen],
+        is_anchor=np.signbit(signed),
         scale=own["scale"][0].as_py(),
     )
     labels = np.concatenate([np.arange(len(names)), labels])
@@ -98,16 +99,18 @@ def improve_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
         "volume": np.bincount(parts, np.asarray(own["volume"])).astype(np.int64)[parts],
         "scale": own["scale"],
     }
-    leaving = _leaving(part_ids[src], np.where(is_inside, part_ids[dst], far_ids), weights)
-    rows = pa.concat_tables([pa.table(members), leaving], promote_options="default")
-    return rows.add_column(0, "graph", pa.repeat(own["graph"][0], len(rows)))
-
-
-def _leaving(parts: np.ndarray, far_ids: np.ndarray, weights: np.ndarray) -> pa.Table:
-    apart = parts != far_ids
-    ids, ends = np.unique([parts[apart], far_ids[apart]], return_inverse=True)
-    src, dst, weights = sum_pairs(*ends.reshape(2, -1), weights[apart])
-    return pa.table({"part": ids[src], "dst": ids[dst], "weight": weights})
+    ends, end_nos = np.unique(np.where(is_inside, part_ids[dst], far_ids), return_inverse=True)
+    apart = parts[src] != np.where(is_inside, parts[dst], -1)[far]
+    leaders = np.searchsorted(ids, part_ids)
+    src, far, weights = sum_pairs(leaders[src[apart]], end_nos[far[apart]], weights[apart])
+    return pa.table(members), {"src": ids[src], "dst": ends[far], "weight": weights}
+
+
+def _places(numbers: np.ndarray, count: int) -> np.ndarray:
+    """For each number below `count`, one of the places where it stands."""
+    places = np.empty(count, np.intp)
+    places[numbers] = np.arange(len(numbers))
+    return places
 
 
 def _find_parts(
