@@ -24,3 +24,13 @@ def assert_patches_give_exact_lists(n_members, radius, count, megabytes):
 
 def test_choosing_among_many_patches_takes_little_memory():
     assert_patches_give_exact_lists(n_members=24_000, radius=3.0, count=14, megabytes=40)
+
+
+def test_visitors_with_wide_radii_take_little_memory():
+    vectors = np.random.default_rng(0).normal(size=(2412, 20))
+    vectors[2400:] += 20
+    visitors, members = points(vectors[:2400], 5.8), points(vectors, 0.0)
+    meeting, patches = Meeting(visitors, members, 30), Patches(vectors, np.arange(2412) // 12)
+    found, peak = with_peak_megabytes(lambda: meeting.among_reached(patches, np.full(2400, -1), 512, 3.0))
+    np.testing.assert_equal(found, Meeting(visitors, members, 30).among_all())
+    assert meeting.n_compared == 2400 * 2400 and peak < 40
