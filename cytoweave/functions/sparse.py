@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from cytoweave.functions.arrow import BLOCK_VALUES, in_blocks, list_lengths, list_values, to_dense
+from cytoweave.functions.arrow import BLOCK_ENTRIES, in_blocks, list_lengths, list_values, to_dense
 from cytoweave.functions.segments import ranges, sum_pairs
 
 # Dense products take about this much less time per value, so rows with more nonzeros than one in so many go dense.
@@ -63,7 +63,7 @@ def add_cross_products(total: np.ndarray, matrix: np.ndarray | SparseRows, offse
     )
     lengths = np.bincount(rows, minlength=n_rows)
     starts, wanted = np.cumsum(lengths) - lengths, np.flatnonzero((columns >= first) & (columns < first + len(total)))
-    for entries in np.array_split(wanted, 1 + lengths[rows[wanted]].sum() // BLOCK_VALUES):
+    for entries in np.array_split(wanted, 1 + lengths[rows[wanted]].sum() // BLOCK_ENTRIES):
         owners, partners = ranges(starts[rows[entries]], lengths[rows[entries]])
         places = ((columns[entries] - first) * len(offsets))[owners] + columns[partners]
         np.add.at(total.reshape(-1), places, values[entries][owners] * values[partners])

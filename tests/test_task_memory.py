@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cytoweave.functions.arrow import list_values, to_lists
+from cytoweave.functions.sparse import SparseRows, add_cross_products
 from cytoweave.operators import components
 from cytoweave.operators.packing import pack_entries
 from cytoweave.operators.residuals import NoiseModel, rank_by_residuals
@@ -87,3 +88,12 @@ def test_collapsing_a_block_of_a_million_edges_takes_little_memory():
 
     n_right, peak = with_peak_megabytes(count_right)
     assert n_right == len(src) and peak < 80
+
+
+def test_cross_products_of_a_batch_of_sparse_cells_take_little_memory():
+    dense = (np.random.default_rng(0).random((10_000, 500)) < 0.035).astype(float)
+    rows, columns = np.nonzero(dense)
+    matrix, products = SparseRows(rows, columns, np.ones(len(rows)), dense.shape), np.zeros((500, 500))
+    _, peak = with_peak_megabytes(lambda: add_cross_products(products, matrix, np.zeros(500), 0))
+    np.testing.assert_array_equal(products, dense.T @ dense)
+    assert peak < 30
