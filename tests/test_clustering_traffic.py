@@ -45,3 +45,17 @@ def test_nodes_that_one_broadcast_could_hold_are_not_broadcast_again_and_again(s
     found = clustering.leiden(edges_frame(spark, [(*pair, 1.0) for pair in pairs]), passes=1)
     assert groups_of(dict(tuples(found, "node", "community"))) == set(map(frozenset, pairs))
     assert sum(sent) <= joins.BROADCAST_BYTES
+
+
+def test_no_pass_broadcasts_the_nodes_to_their_links(spark, monkeypatch):
+    sent, broadcast = set(), F.broadcast
+
+    def recording(frame):
+        sent.update(frame.columns)
+        return broadcast(frame)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    cliques, edges = four_cliques()
+    found = clustering.leiden(edges_frame(spark, edges), objective="CPM", resolution=0.01, passes=2)
+    assert groups_of(dict(tuples(found, "node", "community"))) == cliques
+    assert not sent & {"src", "dst"}
