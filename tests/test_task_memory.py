@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cytoweave.functions.arrow import list_values, to_lists
+from cytoweave.functions.arrow import list_values, to_lists, to_vectors
 from cytoweave.functions.sparse import SparseRows, add_cross_products
-from cytoweave.operators import components
+from cytoweave.operators import components, neighbors
+from cytoweave.operators.neighbor_geometry import Buckets
+from cytoweave.operators.neighbor_recall import EXHAUSTIVE
 from cytoweave.operators.packing import pack_entries
 from cytoweave.operators.residuals import NoiseModel, rank_by_residuals
 from tests.support import cell_matrix, gene_axis
@@ -97,3 +99,19 @@ def test_cross_products_of_a_batch_of_sparse_cells_take_little_memory():
     _, peak = with_peak_megabytes(lambda: add_cross_products(products, matrix, np.zeros(500), 0))
     np.testing.assert_array_equal(products, dense.T @ dense)
     assert peak < 30
+
+
+def test_routing_a_batch_of_queries_to_many_buckets_takes_little_memory(spark, tasks):
+    n_queries, n_buckets = 10_000, 600
+    vectors = np.random.default_rng(0).normal(size=(n_queries, 20))
+    buckets = Buckets(vectors[:n_buckets], np.full(n_buckets, 9.0), np.ones(n_buckets, int), np.zeros(n_buckets))
+    schema = "cell_pos bigint, vec array<double>, bucket int, slice int, is_member boolean, radius double, patch bigint"
+    neighbors._visit(spark.createDataFrame([], schema), buckets, np.arange(n_buckets) // 15, 14, 0, EXHAUSTIVE, 1, None)
+    route, _ = tasks
+
+    def count_stops():
+        return sum(len(batch["trips"].flatten().flatten()) for batch in route([pa.record_batch(queries)]))
+
+    queries = {"vec": to_vectors(vectors), "radius": np.full(n_queries, 20.0), "bucket": np.zeros(n_queries, int)}
+    n_stops, peak = with_peak_megabytes(count_stops)
+    assert n_stops == n_queries * n_buckets and peak < 30
