@@ -1,5 +1,6 @@
 """What clustering shuffles and broadcasts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cytoweave.operators import joins
@@ -8,6 +9,19 @@ from tests.support import edges_frame, tuples
 from tests.test_graph_operators import four_cliques, groups_of, neighbor_graph
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The tables that are marked for broadcast, in order."""
+    marked, broadcast = [], F.broadcast
+
+    def recording(frame):
+        marked.append(frame)
+        return broadcast(frame)
+
+    monkeypatch.setattr(F, "broadcast", recording)
+    return marked
+
+
 def test_a_block_gets_the_attributes_of_a_node_once_and_not_with_every_link(spark, monkeypatch):
     dealt, by_block = [], clustering.by_block
 
@@ -59,3 +73,22 @@ def test_no_pass_broadcasts_the_nodes_to_their_links(spark, monkeypatch):
     found = clustering.leiden(edges_frame(spark, edges), objective="CPM", resolution=0.01, passes=2)
     assert groups_of(dict(tuples(found, "node", "community"))) == cliques
     assert not sent & {"src", "dst"}
+
+
+def test_two_levels_leave_enough_of_the_broadcast_allowance_for_thirty_more(spark, monkeypatch, broadcasts):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 64_000)
+    pairs = [(2 * number, 2 * number + 1) for number in range(100)]
+    edges = edges_frame(spark, [(*pair, 1.0) for pair in pairs])
+    found = clustering.leiden(edges, objective="CPM", resolution=0.01, passes=2)
+    assert groups_of(dict(tuples(found, "node", "community"))) == set(map(frozenset, pairs))
+    assert 16 * sum(frame.count() * 8 * (len(frame.columns) + 1) for frame in broadcasts) <= joins.BROADCAST_BYTES
+
+
+@pytest.mark.parametrize(("repeats", "sent"), [(1, "total"), (2, "total"), (20, "_n_salts")])
+def test_group_sums_are_broadcast_by_their_own_number_and_else_salted(spark, monkeypatch, broadcasts, repeats, sent):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2400)
+    monkeypatch.setattr(joins, "SALTED_ROWS", 7)
+    rows = spark.range(100).selectExpr("if(id < 90, 0, id) AS key", "id")
+    summed = joins.with_group_sums(rows, ["key"], "id", [F.sum("id").alias("total")], 100, repeats)
+    assert dict(tuples(summed, "id", "total")) == {row: sum(range(90)) if row < 90 else row for row in range(100)}
+    assert {name for frame in broadcasts for name in frame.columns} == {"key", sent}
