@@ -22,7 +22,8 @@ def cluster_cells(cells: DataFrame, edges: DataFrame, **options: Any) -> DataFra
 
     The options are those of `leiden`.
     """
-    communities = leiden(edges, **options)
+    # Community numbers compress so well that Spark would broadcast those of a million cells.
+    communities = leiden(edges, **options).hint("merge")
     members = as_graphs(cells).join(communities.withColumnRenamed("node", "cell_pos"), ["graph", "cell_pos"], "left")
     return label_by_size(members.withColumn("community", F.coalesce("community", "cell_pos")), "community")
 

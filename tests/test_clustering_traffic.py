@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cytoweave.operators import joins
+from cytoweave.operators import clusters, joins
 from cytoweave.operators import leiden as clustering
 from tests.support import edges_frame, tuples
 from tests.test_graph_operators import four_cliques, groups_of, neighbor_graph
@@ -92,3 +92,14 @@ def test_group_sums_are_broadcast_by_their_own_number_and_else_salted(spark, mon
     summed = joins.with_group_sums(rows, ["key"], "id", [F.sum("id").alias("total")], 100, repeats)
     assert dict(tuples(summed, "id", "total")) == {row: sum(range(90)) if row < 90 else row for row in range(100)}
     assert {name for frame in broadcasts for name in frame.columns} == {"key", sent}
+
+
+def test_cells_meet_their_communities_without_a_broadcast_of_either(spark, monkeypatch, capsys):
+    cells = spark.range(50).selectExpr("string(id % 2) AS graph", "id AS cell_pos")
+    communities = spark.range(40).selectExpr("string(id % 2) AS graph", "id AS node", "id % 4 AS community")
+    monkeypatch.setattr(clusters, "leiden", lambda edges: communities)
+    monkeypatch.setattr(clusters, "label_by_size", lambda members, group: members)
+    members = clusters.cluster_cells(cells, None)
+    assert dict(tuples(members, "cell_pos", "community")) == {pos: pos % 4 if pos < 40 else pos for pos in range(50)}
+    members.explain()
+    assert "Broadcast" not in capsys.readouterr().out
