@@ -103,3 +103,17 @@ def test_cells_meet_their_communities_without_a_broadcast_of_either(spark, monke
     assert dict(tuples(members, "cell_pos", "community")) == {pos: pos % 4 if pos < 40 else pos for pos in range(50)}
     members.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_parts_that_fit_a_block_hand_down_their_labels_without_lists_of_hot_keys(spark, monkeypatch, broadcasts):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SALTED_ROWS", 2)
+
+    def parts(nodes, size):
+        columns = ["0 AS graph", "id AS node", f"id div {size} * {size} AS part", "0 AS label", f"{size} AS volume"]
+        return clustering._Parts(nodes.selectExpr(*columns), None, nodes.count(), None)
+
+    found = clustering._descend([parts(spark.range(50), 10), parts(spark.range(0, 40, 10), 20)], block_links=10)
+    expected = {(node, node // 20 * 20, node // 10 * 10) for node in range(50)}
+    assert set(tuples(found, "node", "label", "home")) == expected
+    assert not broadcasts
