@@ -57,7 +57,7 @@ def normalize_stage(run: Run, raw: RawCounts, kept_lines: DataFrame, parameters:
     Listed ids that are unknown or repeated are set aside.
     """
     raw.require_counts_layer()
-    kept = kept_cells(kept_lines, raw.cells.select("cell_idx", "cell_id"))
+    kept = materialize(kept_cells(kept_lines, raw.cells.select("cell_idx", "cell_id")))
     draft = run.draft("normalized")
 
     def write_values() -> None:

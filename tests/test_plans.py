@@ -9,10 +9,11 @@ from cytoweave.operators import clusters, joins
 from cytoweave.operators.normalize import log_normalize
 from cytoweave.operators.pca import fit_pca, project
 from cytoweave.operators.reshape import take_genes
+from cytoweave.plans.stages import normalize_stage
 from cytoweave.queries import inputs, monitoring
 from cytoweave.sources.raw_counts import RawCounts
 from cytoweave.sources.stored_matrix import StoredMatrix
-from tests.support import cell_matrix, settings, tuples
+from tests.support import cell_matrix, gene_axis, settings, tuples
 
 
 @pytest.fixture
@@ -73,3 +74,21 @@ def test_many_clusters_are_numbered_like_few(spark, monkeypatch):
     monkeypatch.setattr(clusters, "WINDOW_GROUPS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     assert tuples(clusters.label_by_size(members, "part")) == by_window
+
+
+def test_the_normalise_stage_matches_the_kept_list_with_the_cells_once(spark, run):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    cells = spark.range(6).selectExpr("id AS cell_idx", "string(id) AS cell_id")
+    entries = spark.range(6).selectExpr("id AS cell_idx", "id % 2 AS gene_idx", "'counts' AS layer", "1D AS cnt")
+    raw = RawCounts(entries, cells.mapInArrow(counting, cells.schema), gene_axis(2))
+    lines = spark.range(4).selectExpr("id AS line_no", "string(6 - id) AS line")
+    output = normalize_stage(run, raw, lines, inputs.NORMALIZE)
+    assert dict(tuples(output.read("cells"), "cell_pos", "cell_id")) == {0: "5", 1: "4", 2: "3"}
+    assert dict(tuples(output.read("set_aside"), "cell_id", "reason")) == {"6": "unknown"}
+    assert n_read.value == 6
