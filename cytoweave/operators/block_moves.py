@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from cytoweave.functions.segments import first_maxima, ranges, stable_order, sum_pairs, sums_before
+from cytoweave.functions.segments import first_maxima, number_keys, ranges, stable_order, sum_pairs, sums_before
 from cytoweave.operators.link_runs import Links
 
 MEMBERS = "node bigint, part bigint, label bigint, mass double, volume bigint, scale double"
@@ -64,11 +64,12 @@ def improve_block(nodes: pa.Table, links: Links) -> tuple[pa.Table, Links]:
     mass of a label that is an anchor has a minus sign.
     """
     nodes = nodes.sort_by("node")
-    (ids, src), (far_ids, far) = (np.unique(links[end], return_inverse=True) for end in ("src", "dst"))
+    (ids, src), (far_ids, far) = number_keys(links["src"]), number_keys(links["dst"])
     own = nodes.take(np.searchsorted(np.asarray(nodes["node"]), ids))
     link_to = _places(far, len(far_ids))
     order = stable_order(src * len(far_ids) + far)
     src, far, weights = src[order], far[order], links["weight"][order]
+    del order
     dst = np.searchsorted(ids, far_ids) % len(ids)
     is_inside = ids[dst] == far_ids
     rng = np.random.default_rng([own["seed"][0].as_py() % 2**64, int(ids[0]) % 2**64])

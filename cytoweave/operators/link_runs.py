@@ -88,7 +88,8 @@ class LinkRuns:
             held = []
             for batch in batches:
                 held.append(batch)
-                if sum(map(len, held)) >= SHARD_LINKS:
+                # Each edge becomes two links.
+                if 2 * sum(map(len, held)) >= SHARD_LINKS:
                     yield from to_graph_runs(held)
                     held = []
             if held:
@@ -124,8 +125,7 @@ class LinkRuns:
             links = from_runs(runs, types)
             places = pc.index_in(pa.array(links[end]), value_set=known["node"].combine_chunks())
             if places.null_count:
-                is_known = np.asarray(places.is_valid())
-                links = {name: values[is_known] for name, values in links.items()}
+                keep_links(links, np.asarray(places.is_valid()))
             places = np.asarray(places.drop_null())
             links |= {f"{end}_{name}": np.asarray(known[name])[places] for name in attributes}
             return in_graph_of(runs, finish(links))
@@ -181,7 +181,24 @@ def to_runs(links: Links, blocks: np.ndarray) -> pa.Table:
 
 
 def from_runs(runs: pa.Table, types: dict[str, str]) -> Links:
-    return {name: np.frombuffer(b"".join(runs[name].to_numpy()), _STORED_AS[kind]) for name, kind in types.items()}
+    """The links of the runs. Those of a single batch already lie end to end, and are not copied."""
+
+    def unpacked(column: pa.ChunkedArray) -> pa.Buffer | bytes:
+        pieces = [_content(chunk.cast(pa.binary())) for chunk in column.chunks if len(chunk)]
+        return pieces[0] if len(pieces) == 1 else b"".join(pieces)
+
+    return {name: np.frombuffer(unpacked(runs[name]), _STORED_AS[kind]) for name, kind in types.items()}
+
+
+def _content(values: pa.BinaryArray) -> pa.Buffer:
+    _, offsets, data = values.buffers()
+    return data.slice(np.frombuffer(offsets, np.int32, values.offset + 1)[-1], values.total_values_length)
+
+
+def keep_links(links: Links, wanted: np.ndarray) -> None:
+    """Drop the other links column by column, so that only one column is ever held twice."""
+    for name in links:
+        links[name] = links[name][wanted]
 
 
 def in_graph_of(group: pa.Table, *results: pa.Table) -> pa.Table:

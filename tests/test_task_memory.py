@@ -9,6 +9,7 @@ import pytest
 from cytoweave.functions.arrow import list_values, to_lists, to_vectors
 from cytoweave.functions.sparse import SparseRows, add_cross_products
 from cytoweave.operators import components, neighbors
+from cytoweave.operators.link_runs import LINK_TYPES, LinkRuns, Shards, from_runs
 from cytoweave.operators.neighbor_geometry import Buckets
 from cytoweave.operators.neighbor_recall import EXHAUSTIVE
 from cytoweave.operators.packing import pack_entries
@@ -115,3 +116,16 @@ def test_routing_a_batch_of_queries_to_many_buckets_takes_little_memory(spark, t
     queries = {"vec": to_vectors(vectors), "radius": np.full(n_queries, 20.0), "bucket": np.zeros(n_queries, int)}
     n_stops, peak = with_peak_megabytes(count_stops)
     assert n_stops == n_queries * n_buckets and peak < 30
+
+
+def test_packing_millions_of_edges_takes_little_memory(spark, tasks):
+    LinkRuns.pack(spark.createDataFrame([], "graph bigint, src bigint, dst bigint, weight double"), Shards(200, ()), 1)
+    (pack,) = tasks
+
+    def sum_sources():
+        return sum(from_runs(pa.table(runs), LINK_TYPES)["src"].sum() for runs in pack(iter(edges.to_batches(10_000))))
+
+    src = np.arange(2_000_000)
+    edges = pa.table({"graph": np.zeros(len(src), int), "src": src, "dst": 2 * src, "weight": np.ones(len(src))})
+    summed, peak = with_peak_megabytes(sum_sources)
+    assert summed == 3 * src.sum() and peak < 45
